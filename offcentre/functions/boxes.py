@@ -1,99 +1,116 @@
-"""A balanced k-d tree with bounding boxes, in a few NumPy arrays. Points here are ``n x width``."""
+"""A balanced k-d tree with bounding boxes, searched for a whole block of queries at a time."""
 
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 
-LEAF_ROWS = 32
+from offcentre.functions.kernels import Block
+
 _QUERIES_PER_STEP = 1024
-_PAIRS_PER_STEP = 4096
+_POINTS_PER_AXIS_CHOICE = 32
 
 
 @dataclass(frozen=True, eq=False)
 class BoxTree:
-    """Node 1 is the root and node n has children 2n and 2n+1. Leaves are numbered from 0."""
+    """Node 1 is the root and node n has children 2n and 2n+1. Leaves are numbered from 0.
+
+    Boxes are ``width x nodes``. ``members`` has the positions of each leaf's points in the input.
+    """
 
-    points: np.ndarray
     members: np.ndarray
     axes: np.ndarray
     cuts: np.ndarray
-    lows: np.ndarray | None = None
-    highs: np.ndarray | None = None
+    lows: Block | None = None
+    highs: Block | None = None
 
     @classmethod
-    def of(cls, points: np.ndarray, max_leaves: int | None = None) -> Self:
-        """Halve the points along their widest feature, level by level. A few repeat to even the leaves."""
-        n_leaves = max(1, min(len(points) // LEAF_ROWS, max_leaves or len(points)))
-        depth = n_leaves.bit_length() - 1
-        members = np.resize(np.arange(len(points)), (1, -(-len(points) // 2**depth) * 2**depth))
+    def of(cls, points: Block, max_leaves: int | None = None) -> Self:
+        """Halve the points along their widest feature, by default until each leaf is a single point.
+
+        Some points are repeated so that all leaves are of one size.
+        """
+        n_points = points.shape[1]
+        depth = (min(n_points, max_leaves or n_points) - 1).bit_length()
+        members = np.resize(np.arange(n_points), (1, -(-n_points // 2**depth) * 2**depth))
         axes, cuts = [np.zeros(1, dtype=np.intp)], [np.zeros(1)]
         for _ in range(depth):
             half = members.shape[1] // 2
-            axes.append(points[members[:, :: max(1, half // LEAF_ROWS)]].var(axis=1).argmax(axis=1))
-            order = points[members, axes[-1][:, None]].argpartition(half, axis=1)
+            some = members[:, :: max(1, half // _POINTS_PER_AXIS_CHOICE)]
+            axes.append(points.take(some.T, axis=1).var(axis=1).argmax(axis=0))
+            order = points[axes[-1][:, None], members].argpartition(half, axis=1)
             members = np.take_along_axis(members, order, axis=1)
-            cuts.append(points[members[:, half], axes[-1]])
+            cuts.append(points[axes[-1], members[:, half]])
             members = members.reshape(-1, half)
-        tree = cls(points, members, np.concatenate(axes), np.concatenate(cuts))
-        return tree.with_boxes(points[members.T].min(axis=0), points[members.T].max(axis=0))
+        by_leaf = points.take(members.T, axis=1)
+        return cls(members, np.concatenate(axes), np.concatenate(cuts)).with_boxes(by_leaf.min(1), by_leaf.max(1))
 
     @property
     def n_leaves(self) -> int:
         return len(self.members)
 
-    def with_boxes(self, lows: np.ndarray, highs: np.ndarray) -> Self:
+    def with_boxes(self, lows: Block, highs: Block) -> Self:
         """Give the leaves these boxes, and every other node the box around its children's."""
         return replace(self, lows=_up_the_tree(lows, np.minimum), highs=_up_the_tree(highs, np.maximum))
 
-    def leaf_of(self, queries: np.ndarray) -> np.ndarray:
+    def leaf_of(self, queries: Block) -> np.ndarray:
         """Return the leaf on whose side of the cuts each query lies."""
-        nodes, each = np.ones(len(queries), dtype=np.intp), np.arange(len(queries))
-        for _ in range(self.n_leaves.bit_length() - 1):
-            nodes = 2 * nodes + (queries[each, self.axes[nodes]] >= self.cuts[nodes])
+        each = np.arange(queries.shape[1])
+        nodes = np.ones_like(each)
+        for _ in range(self._depth):
+            nodes = 2 * nodes + (queries[self.axes[nodes], each] >= self.cuts[nodes])
         return nodes - self.n_leaves
 
-    def leaves_within(self, queries: np.ndarray, sq_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_within(self, queries: Block, sq_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return, ordered by query, the ``(query, leaf)`` positions whose box is within the query's radius."""
-        asking, nodes = np.arange(len(queries)), np.ones(len(queries), dtype=np.intp)
-        for _ in range(self.n_leaves.bit_length() - 1):
-            asking, nodes = asking.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
-            near = self._sq_gap(queries[asking], nodes) <= sq_radii[asking] * (1 + 1e-12)
-            asking, nodes = asking[near], nodes[near]
+        asking = np.arange(queries.shape[1])
+        nodes = np.ones_like(asking)
+        for _ in range(self._depth):
+            asking, nodes = self._children_within(queries, sq_radii, asking, nodes)
         return asking, nodes - self.n_leaves
 
-    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the position of each query's nearest point and the squared distance to it, exactly."""
-        steps = np.array_split(queries, len(queries) // _QUERIES_PER_STEP + 1)
-        positions, sq_dists = zip(*map(self._nearest, steps), strict=True)
-        return np.concatenate(positions), np.concatenate(sq_dists)
-
-    def _nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nodes = np.ones(len(queries), dtype=np.intp)
-        for _ in range(self.n_leaves.bit_length() - 1):
-            nodes = 2 * nodes + (self._sq_gap(queries, 2 * nodes + 1) < self._sq_gap(queries, 2 * nodes))
-        positions, least = self._search_leaves(queries, nodes - self.n_leaves)
-        asking, leaves = self.leaves_within(queries, least)
-        unvisited = np.flatnonzero(leaves != nodes[asking] - self.n_leaves)
-        for step in np.array_split(unvisited, len(unvisited) // _PAIRS_PER_STEP + 1):
-            found, sq_dists = self._search_leaves(queries[asking[step]], leaves[step])
-            np.minimum.at(least, asking[step], sq_dists)
-            wins = sq_dists == least[asking[step]]
-            positions[asking[step][wins]] = found[wins]
+    def nearest(self, queries: Block, sq_radii: np.ndarray | float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Return the position of each query's nearest point and the squared distance to it, exactly.
+
+        The position is -1 if no point is within the query's radius. The leaves must be single points.
+        """
+        n_queries = queries.shape[1]
+        positions, least = np.full(n_queries, -1), np.full(n_queries, sq_radii)
+        for asking in np.array_split(np.arange(n_queries), n_queries // _QUERIES_PER_STEP + 1):
+            nodes = np.ones_like(asking)
+            for height in range(self._depth, -1, -1):
+                # Trying one point of every open box shrinks the radius as fast as the boxes shrink.
+                leaves = ((2 * nodes + 1) << height) >> 1
+                sq_dists = _sum_of_squares(queries.take(asking, axis=1) - self.lows.take(leaves, axis=1))
+                np.minimum.at(least, asking, sq_dists)
+                if height:
+                    asking, nodes = self._children_within(queries, least, asking, nodes)
+            wins = sq_dists == least[asking]
+            positions[asking[wins]] = self.members[nodes[wins] - self.n_leaves, 0]
         return positions, least
 
-    def _search_leaves(self, queries: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        gaps = self.points.take(self.members[leaves], axis=0) - queries[:, None]
-        sq_dists = np.einsum("ijk,ijk->ij", gaps, gaps)
-        return self.members[leaves, sq_dists.argmin(axis=1)], sq_dists.min(axis=1)
+    @property
+    def _depth(self) -> int:
+        return self.n_leaves.bit_length() - 1
+
+    def _children_within(
+        self, queries: Block, sq_radii: np.ndarray, asking: np.ndarray, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        asking, nodes = asking.repeat(2), 2 * nodes.repeat(2)
+        nodes[1::2] += 1
+        points = queries.take(asking, axis=1)
+        closest = np.minimum(np.maximum(points, self.lows.take(nodes, axis=1)), self.highs.take(nodes, axis=1))
+        near = np.flatnonzero(_sum_of_squares(points - closest) <= sq_radii.take(asking))
+        return asking.take(near), nodes.take(near)
+
 
-    def _sq_gap(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        gaps = np.maximum(np.maximum(self.lows[nodes] - queries, queries - self.highs[nodes]), 0.0)
-        return np.einsum("ij,ij->i", gaps, gaps)
+def _sum_of_squares(gaps: Block) -> np.ndarray:
+    """Always add in feature order, so that a box is never computed as further than a point inside it."""
+    return sum(gap * gap for gap in gaps)
 
 
-def _up_the_tree(leaves: np.ndarray, combine: np.ufunc) -> np.ndarray:
+def _up_the_tree(leaves: Block, combine: np.ufunc) -> Block:
     levels = [leaves]
-    while len(levels[0]) > 1:
-        levels.insert(0, combine(levels[0][::2], levels[0][1::2]))
-    return np.concatenate([levels[0], *levels])
+    while levels[0].shape[1] > 1:
+        levels.insert(0, combine(levels[0][:, ::2], levels[0][:, 1::2]))
+    return np.hstack([levels[0], *levels])

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from offcentre.functions.features import Features
 from offcentre.functions.names import quoted
-from offcentre.model import ROOT, ClusterModel
+from offcentre.model import ROOT, ClusterModel, SplitTree
 
 
 def centre_array(model: ClusterModel) -> Column:
-    """The centres as an ``array<array<double>>`` constant, to be indexed by cluster number."""
+    """The centres as an ``array<array<double>>`` constant, in cluster order."""
     return F.expr(_array(_array(_constants(centre)) for centre in model.centres))
 
 
@@ -28,51 +28,51 @@ def own_centre(model: ClusterModel) -> Column:
 
 def sq_distances(model: ClusterModel) -> Column:
     """The squared distances to all centres, in cluster order."""
-    return F.expr(_array(_to_each_centre(model)))
+    return F.expr(_array(_sq_dist(model.features, _constants(centre)) for centre in model.centres))
 
 
-def nearest_sq_dist(model: ClusterModel) -> Column:
-    """The squared distance to the nearest of all centres; null if a feature is null or NaN."""
-    distances = _to_each_centre(model)
-    least = f"least({', '.join(distances)})" if model.k > 1 else distances[0]
-    return F.expr(f"nanvl({least}, NULL)")
+def nearest(model: ClusterModel) -> Column:
+    """A struct of the nearest centre's ``cluster_no``, the lowest on a tie, and the ``sq_dist`` to it.
 
+    Both fields are null if a feature is null or NaN.
+    """
+    return _nearest(model.features, map(_constants, model.centres))
 
-def nearest_cluster(model: ClusterModel) -> Column:
-    """The position of the nearest centre, the lowest on a tie."""
-    return position_of(sq_distances(model), nearest_sq_dist(model))
 
+def nearest_in_column(features: Features, coordinates: str, max_k: int) -> Column:
+    """Like ``nearest``, for up to ``max_k`` centres per row, laid end to end in the array ``coordinates``."""
+    positions = np.arange(max_k * features.width).reshape(max_k, features.width)
+    return _nearest(features, ([f"get({quoted(coordinates)}, {at})" for at in centre] for centre in positions))
 
-def tree_cluster(model: ClusterModel) -> Column:
-    """The cluster number of the leaf that a row reaches. Only the nodes on its way are measured."""
-    tree = model.tree
 
-    def descend(node: int) -> str:
-        if node in tree.leaves:
-            return str(tree.leaves.index(node))
-        lower, upper = (_sq_dist(model.features, _constants(tree.centres[2 * node + side])) for side in (0, 1))
-        return f"IF({lower} <= {upper}, {descend(2 * node)}, {descend(2 * node + 1)})"
+def tree_turns(model: ClusterModel) -> Column:
+    """A struct that tells for each inner node of the model's tree whether a row would take the upper child."""
 
-    return F.expr(descend(ROOT))
+    def to_node(node: int) -> str:
+        return _sq_dist(model.features, _constants(model.tree.centres[node]))
 
+    inner = (node for node in model.tree.centres if node not in model.tree.leaves)
+    turns = (f"{to_node(2 * node + 1)} < {to_node(2 * node)} AS at_{node}" for node in inner)
+    return F.expr(f"struct({', '.join(turns)})")
 
-def sq_distances_to_column(features: Features, centres: str) -> Column:
-    """The squared distances to centres that differ from row to row and are held in column ``centres``."""
-    coordinates = (f"_centre[{position}]" for position in range(features.width))
-    return F.expr(f"transform({quoted(centres)}, _centre -> {_sq_dist(features, coordinates)})")
 
+def leaf_after(tree: SplitTree, turns: Column, node: int = ROOT) -> Column:
+    """The cluster number of the leaf that ``tree_turns`` lead to."""
+    if node in tree.leaves:
+        return F.lit(tree.leaves.index(node))
+    lower, upper = (leaf_after(tree, turns, 2 * node + side) for side in (0, 1))
+    return F.when(turns[f"at_{node}"], upper).otherwise(lower)
 
-def position_of(values: Column, value: Column) -> Column:
-    """The first position of ``value`` in the array ``values``, from 0."""
-    return (F.array_position(values, value) - 1).cast("int")
 
+def _nearest(features: Features, centres: Iterable[list[str]]) -> Column:
+    distances = [_sq_dist(features, centre) for centre in centres]
+    least = f"nanvl(least({', '.join(distances)}, NULL), NULL)"
+    position = f"int(array_position({_array(distances)}, {least}) - 1)"
+    return F.expr(f"struct({position} AS cluster_no, {least} AS sq_dist)")
 
-def _to_each_centre(model: ClusterModel) -> list[str]:
-    return [_sq_dist(model.features, _constants(centre)) for centre in model.centres]
 
-
-def _sq_dist(features: Features, coordinates: Iterable[str]) -> str:
-    gaps = (f"({term} - {value})" for term, value in zip(features.terms(), coordinates, strict=True))
+def _sq_dist(features: Features, centre: list[str]) -> str:
+    gaps = (f"({term} - {value})" for term, value in zip(features.terms(), centre, strict=True))
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 

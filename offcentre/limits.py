@@ -22,10 +22,10 @@ FETCHED_PARTIALS = 4096
 # Most coordinates of cluster means handed to tasks at once; more are handed over page by page.
 PAGE_VALUES = 1_000_000
 
-# Most coordinates written into one SQL expression. Beyond it the generated Java method outgrows
-# what the JVM compiles, and NumPy is faster.
-INLINE_VALUES = 48
+# Most coordinates of a model that are written into SQL expressions. A larger model is applied with
+# NumPy, because its generated Java code could outgrow what the JVM is willing to compile.
+INLINE_VALUES = 80
 
 # Rows on either side of one task of a nearest-neighbour search, and the most cells in its index.
-SEARCH_TILE_ROWS = 500_000
+SEARCH_TILE_ROWS = 250_000
 SEARCH_CELLS = 16_384

@@ -1,9 +1,9 @@
-"""Look rows up in a side table whose size is measured, not assumed."""
+"""Joins and groupings whose plan follows from measured sizes and measured skew, not from assumed ones."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -60,6 +60,12 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None)
     return sized(hot.drop("_n_rows"))
 
 
+def grouped_for_heavy_work(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group over all shuffle partitions, which adaptive execution would merge as it only weighs bytes."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *keys).groupBy(*keys)
+
+
 def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
     """Left-join ``rows`` to ``table`` on equal ``keys`` and an optional further condition.
 

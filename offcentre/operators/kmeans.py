@@ -61,7 +61,7 @@ def refine(
     fits = list(starts)
     moving = list(range(len(fits)))
     for _ in range(max_iterations):
-        steps = [(fits[at].group, partial(assign_and_sum, fits[at].centres, trim_radius)) for at in moving]
+        steps = [(fits[at].group, partial(_assign_and_sum, fits[at].centres, trim_radius)) for at in moving]
         still_moving = []
         for at, sums in zip(moving, points.totals(steps), strict=True):
             before = fits[at]
@@ -74,7 +74,7 @@ def refine(
     return fits
 
 
-def assign_and_sum(centres: np.ndarray, trim_radius: float | None, block: Block) -> np.ndarray:
+def _assign_and_sum(centres: np.ndarray, trim_radius: float | None, block: Block) -> np.ndarray:
     """Give each point to its nearest centre and return the centres' ``cluster_sums``."""
     labels = kernels.nearest_centre(block, centres)
     if trim_radius is None:

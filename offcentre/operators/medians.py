@@ -45,10 +45,11 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column | str, n
 def _narrow(values: DataFrame, groups: Sequence[str], ranges: Sized) -> DataFrame:
     """Shrink each range to the bins of its two middle rows, whose ranks are counted from the range's start."""
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
-    # The highest value has a bin of its own, so that every pass makes progress.
+    # Both ends have a bin of their own, so that every pass makes progress even on an infinite range.
     scaled = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * BINS)
     bin_no = (
         F.when(F.col("n_inside") <= limits.TASK_ROWS, value)
+        .when(value == low, -1.0)
         .when(value == high, BINS + 1.0)
         .otherwise(scaled.cast("double"))
     )

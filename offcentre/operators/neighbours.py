@@ -5,23 +5,25 @@ must look, so the query is sent only to the cells whose true bounding box is wit
 cells are split into tiles on both sides, each tile is searched in one task, and the best answer wins.
 """
 
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offcentre import limits
-from offcentre.functions.boxes import LEAF_ROWS, BoxTree
+from offcentre.functions.boxes import BoxTree
 from offcentre.functions.features import Features
-from offcentre.functions.kernels import as_block
+from offcentre.functions.kernels import Block, as_block
 from offcentre.functions.names import column
+from offcentre.operators.joins import grouped_for_heavy_work
 from offcentre.workspace import checkpointed, ship_library
 
 _MIN_SAMPLE_ROWS = 8192
+_SAMPLE_ROWS_PER_CELL = 32
+_TILE = ("cell", "query_tile", "target_tile")
 
 
 def nearest_targets(
@@ -40,70 +42,43 @@ def nearest_targets(
         nothing = (F.lit(None).cast(field.dataType) for field in schema.fields[1:])
         return asking.select("query_id", *nothing).toDF(query_id, target_id, "sq_dist")
 
-    index = _CellIndex.of(places, n_places, features.width)
-    places = places.withColumn("cell", index.cell_of("vector"))
+    sample, grid = _divide_space(places, n_places, features.width)
+    places = _with_cell(places, grid)
     cells = _describe_cells(places, features.width)
-    visits = checkpointed(asking.withColumn("cell", F.explode(index.cells_near("vector", cells))))
-
-    def search(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
-        if not tile_queries.num_rows or not tile_targets.num_rows:
-            tile_queries, found, sq_dists = tile_queries[:0], np.empty(0, dtype=int), np.empty(0)
-        else:
-            tree = BoxTree.of(_matrix(tile_targets["vector"], features.width))
-            found, sq_dists = tree.nearest(_matrix(tile_queries["vector"], features.width))
-        return pa.table([tile_queries["query_id"], tile_targets["target_id"].take(found), sq_dists], schema.names)
-
-    query_tiles, target_tiles = _tiles(visits, places, cells)
-    tile = ["cell", "query_tile", "target_tile"]
-    best = F.min(F.struct("sq_dist", "target_id"))
-    return (
-        query_tiles.groupBy(*tile)
-        .cogroup(target_tiles.groupBy(*tile))
-        .applyInArrow(search, schema)
-        .groupBy("query_id")
-        .agg(best["target_id"], best["sq_dist"])
-        .toDF(query_id, target_id, "sq_dist")
-    )
-
-
-@dataclass(frozen=True, eq=False)
-class _CellIndex:
-    """A tree over a bounded sample of the targets, whose leaves are the cells."""
-
-    grid: BoxTree
+    visits = checkpointed(_with_cells_to_visit(asking, sample, _with_true_boxes(grid, cells)))
+    query_tiles, target_tiles = (grouped_for_heavy_work(side, _TILE) for side in _tiles(visits, places, cells))
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        found, sq_dists = np.full(asked.num_rows, -1), asked["sq_reach"].to_numpy()
+        if offered.num_rows:
+            tree = BoxTree.of(as_block(offered["vector"], features.width))
+            found, sq_dists = tree.nearest(as_block(asked["vector"], features.width), sq_dists)
+        hits = np.flatnonzero(found >= 0)
+        answers = [asked["query_id"].take(hits), offered["target_id"].take(found[hits]), sq_dists[hits]]
+        return pa.table(answers, schema.names)
 
-    @classmethod
-    def of(cls, places: DataFrame, n_places: int, width: int) -> Self:
-        parallelism = places.sparkSession.sparkContext.defaultParallelism
-        n_cells = min(limits.SEARCH_CELLS, max(2 * parallelism, 4 * n_places // limits.SEARCH_TILE_ROWS))
-        fraction = min(1.0, max(_MIN_SAMPLE_ROWS, 1.5 * LEAF_ROWS * n_cells) / n_places)
-        sample = places.select("vector").sample(fraction, seed=0).toArrow()
-        return cls(BoxTree.of(_matrix(sample["vector"], width), max_leaves=n_cells))
-
-    def cell_of(self, vectors: str) -> Column:
-        """The cell that a vector belongs to."""
+    best = F.min(F.struct("sq_dist", "target_id"))
+    answers = query_tiles.cogroup(target_tiles).applyInArrow(search, schema)
+    winners = answers.groupBy("query_id").agg(best["target_id"], best["sq_dist"])
+    return winners.toDF(query_id, target_id, "sq_dist")
 
-        @F.arrow_udf("bigint")
-        def locate(batch: pa.Array) -> pa.Array:
-            return pa.array(self.grid.leaf_of(_matrix(batch, self.grid.points.shape[1])))
 
-        return locate.asNondeterministic()(vectors)
+def _divide_space(places: DataFrame, n_places: int, width: int) -> tuple[Block, BoxTree]:
+    """Return a sample of the targets, bounded by the number of cells, and a tree with a leaf per cell."""
+    parallelism = places.sparkSession.sparkContext.defaultParallelism
+    n_cells = min(limits.SEARCH_CELLS, max(2 * parallelism, 4 * n_places // limits.SEARCH_TILE_ROWS))
+    fraction = min(1.0, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells) / n_places)
+    sample = as_block(places.select("vector").sample(fraction, seed=0).toArrow()["vector"], width)
+    return sample, BoxTree.of(sample, max_leaves=n_cells)
 
-    def cells_near(self, vectors: str, cells: DataFrame) -> Column:
-        """The cells that could hold a vector's nearest target."""
-        width = self.grid.points.shape[1]
-        lows, highs = np.full((self.grid.n_leaves, width), np.inf), np.full((self.grid.n_leaves, width), -np.inf)
-        for cell, low, high in cells.select("cell", "low", "high").collect():
-            lows[cell], highs[cell] = low, high
-        boxes, sampled = self.grid.with_boxes(lows, highs), BoxTree.of(self.grid.points)
 
-        @F.arrow_udf("array<bigint>")
-        def reach(batch: pa.Array) -> pa.Array:
-            points = _matrix(batch, width)
-            asking, found = boxes.leaves_within(points, sampled.nearest(points)[1])
-            return pa.ListArray.from_arrays(asking.searchsorted(np.arange(len(points) + 1)), found)
+def _with_cell(places: DataFrame, grid: BoxTree) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def locate(vectors: pa.Array) -> pa.Array:
+        return pa.array(grid.leaf_of(as_block(vectors, len(grid.lows))))
 
-        return reach.asNondeterministic()(vectors)
+    # Marked so that the null check of a later join does not evaluate the function a second time.
+    return places.withColumn("cell", locate.asNondeterministic()("vector"))
 
 
 def _describe_cells(places: DataFrame, width: int) -> DataFrame:
@@ -117,33 +92,48 @@ def _describe_cells(places: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _with_true_boxes(grid: BoxTree, cells: DataFrame) -> BoxTree:
+    lows = np.full((len(grid.lows), grid.n_leaves), np.inf)
+    highs = -lows
+    for cell, low, high in cells.select("cell", "low", "high").collect():
+        lows[:, cell], highs[:, cell] = low, high
+    return grid.with_boxes(lows, highs)
+
+
+def _with_cells_to_visit(asking: DataFrame, sample: Block, grid: BoxTree) -> DataFrame:
+    """Repeat each query for every ``cell`` within its ``sq_reach``, the bound that the sample gives."""
+
+    @F.arrow_udf("sq_reach double, cells array<bigint>")
+    def plan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sampled = BoxTree.of(sample)
+        for vectors in batches:
+            block = as_block(vectors, len(sample))
+            _, sq_reach = sampled.nearest(block)
+            visitors, cells = grid.leaves_within(block, sq_reach)
+            lists = pa.ListArray.from_arrays(visitors.searchsorted(np.arange(len(vectors) + 1)), cells)
+            yield pa.StructArray.from_arrays([pa.array(sq_reach), lists], ["sq_reach", "cells"])
+
+    planned = asking.withColumn("plan", plan.asNondeterministic()("vector"))
+    return planned.select("query_id", "vector", "plan.sq_reach", F.explode("plan.cells").alias("cell"))
+
+
 def _tiles(visits: DataFrame, places: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of each cell, so that every query meets every target of the cell in one tile."""
-    # One row per visited cell, so at most SEARCH_CELLS. Targets in other cells are never shuffled.
-    layout = F.broadcast(
-        checkpointed(
-            visits.groupBy("cell")
-            .count()
-            .join(cells, "cell")
-            .select(
-                "cell",
-                F.ceil(F.col("count") / limits.SEARCH_TILE_ROWS).alias("n_query_tiles"),
-                F.ceil(F.col("n_targets") / limits.SEARCH_TILE_ROWS).alias("n_target_tiles"),
-            )
+    sizes = visits.groupBy("cell").count().join(cells, "cell")
+    layout = checkpointed(
+        sizes.select(
+            "cell",
+            F.ceil(F.col("count") / limits.SEARCH_TILE_ROWS).alias("n_query_tiles"),
+            F.ceil(F.col("n_targets") / limits.SEARCH_TILE_ROWS).alias("n_target_tiles"),
         )
     )
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(layout, "cell").select(
-            "cell",
+        # The layout has at most SEARCH_CELLS rows. Targets in cells that no query visits stop here.
+        return rows.join(F.broadcast(layout), "cell").select(
+            *rows.columns,
             F.pmod(F.xxhash64(f"{own}_id"), F.col(f"n_{own}_tiles")).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}_tiles") - 1)).alias(f"{other}_tile"),
-            f"{own}_id",
-            "vector",
         )
 
     return spread(visits, "query", "target"), spread(places, "target", "query")
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.ascontiguousarray(as_block(vectors, width).T)

@@ -18,7 +18,7 @@ from offcentre.functions.features import Features, ListFeatures
 from offcentre.functions.kernels import as_block
 from offcentre.functions.names import column
 from offcentre.model import ClusterModel
-from offcentre.operators.joins import hot_groups, not_matching
+from offcentre.operators.joins import grouped_for_heavy_work, hot_groups, not_matching
 from offcentre.operators.kmeans import SEED, Fit, random_starts, refine
 from offcentre.operators.points import WHOLE, PointBlocks, Points, TaskPoints
 from offcentre.operators.quality import assess, cluster_moments
@@ -95,9 +95,7 @@ def _train_in_tasks(vectors: DataFrame, width: int, train: Trainer, schema: Stru
         records = train(TaskPoints(as_block(table["vector"], width)), [WHOLE])
         return arrow_table([(key[0].as_py(), *values) for _, *values in records], schema)
 
-    # Training costs far more per byte than adaptive execution assumes, so it must not merge partitions.
-    n_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return vectors.repartition(n_partitions, "key").groupBy("key").applyInArrow(train_one, schema)
+    return grouped_for_heavy_work(vectors, ["key"]).applyInArrow(train_one, schema)
 
 
 def _train_spread_out(vectors: DataFrame, keys: list, width: int, train: Trainer, schema: StructType) -> DataFrame:

@@ -145,7 +145,7 @@ def with_main_feature(scored: DataFrame, model: ClusterModel) -> DataFrame:
     centre = distances.own_centre(model)
     gaps = [F.expr(term) - centre[position] for position, term in enumerate(model.features.terms())]
     sizes = F.array(*map(F.abs, gaps))
-    main = distances.position_of(sizes, F.array_max(sizes))
+    main = (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
     explained = scored.withColumns(
         {"main_feature": F.lit(list(model.features.columns))[main], "deviation": F.array(*gaps)[main]}
     )

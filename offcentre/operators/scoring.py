@@ -25,9 +25,7 @@ def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
     features = require_model(model).features
     features.check(rows.schema)
     if model.centres.size <= limits.INLINE_VALUES:
-        return rows.withColumns(
-            {"cluster_no": distances.nearest_cluster(model), "sq_dist": distances.nearest_sq_dist(model)}
-        )
+        return with_fields(rows, distances.nearest(model))
 
     @F.arrow_udf("cluster_no int, sq_dist double")
     def measure(vectors: pa.Array) -> pa.Array:
@@ -37,10 +35,7 @@ def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
         return _with_nulls_of(vectors, pa.StructArray.from_arrays(found, ["cluster_no", "sq_dist"]))
 
     ship_library(rows.sparkSession)
-    # Marked so that a later filter on the distance does not evaluate the function a second time.
-    nearest = measure.asNondeterministic()(F.when(features.complete(), features.vector()))
-    fields = {name: F.col("_nearest")[name] for name in ("cluster_no", "sq_dist")}
-    return rows.withColumn("_nearest", nearest).withColumns(fields).drop("_nearest")
+    return with_fields(rows, measure(F.when(features.complete(), features.vector())))
 
 
 def with_distance(rows: DataFrame, model: ClusterModel) -> DataFrame:
@@ -55,11 +50,13 @@ def with_cluster(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """
     features = require_model(model).features
     features.check(rows.schema)
-    n_values = features.width * (len(model.tree.centres) if model.tree else model.k)
-    if n_values > limits.INLINE_VALUES:
-        return rows.withColumn("cluster_no", labels_under(rows, [model])[0])
-    label = distances.tree_cluster(model) if model.tree else distances.nearest_cluster(model)
-    return rows.withColumn("cluster_no", F.when(features.finite(), label))
+    if features.width * (len(model.tree.centres) if model.tree else model.k) > limits.INLINE_VALUES:
+        return rows.withColumn("cluster_no", F.get(labels_under(rows, [model]), 0))
+    if model.tree:
+        step, label = distances.tree_turns(model), distances.leaf_after(model.tree, F.col("_once"))
+    else:
+        step, label = distances.nearest(model), F.col("_once.cluster_no")
+    return _computed_once(rows, step).withColumn("cluster_no", F.when(features.finite(), label)).drop("_once")
 
 
 def labels_under(rows: DataFrame, models: Sequence[ClusterModel]) -> Column:
@@ -93,11 +90,24 @@ def with_each_model(rows: DataFrame, models: Mapping[str, ClusterModel]) -> Data
 
 def beyond(radius: float | Column = RADIUS, sq_dist: str = "sq_dist") -> Column:
     """True where a row is strictly further than ``radius``. Comparing squares keeps the boundary exact."""
-    if not isinstance(radius, Column) and not radius >= 0:
-        raise ValueError(f"The radius must not be negative: {radius}")
     return F.col(sq_dist) > radius * radius
 
 
+def with_fields(rows: DataFrame, nearest: Column) -> DataFrame:
+    """Add the ``cluster_no`` and ``sq_dist`` fields of a costly struct as columns."""
+    fields = {name: F.col("_once")[name] for name in ("cluster_no", "sq_dist")}
+    return _computed_once(rows, nearest).withColumns(fields).drop("_once")
+
+
+def _computed_once(rows: DataFrame, value: Column) -> DataFrame:
+    """Add ``value`` as ``_once``, passed through a generator that yields exactly one row.
+
+    Catalyst would otherwise copy the whole expression into every later filter on it, where the code grows
+    too long for the JVM to compile and runs ten times slower. Filters on other columns still reach the scan.
+    """
+    return rows.withColumn("_once", value).withColumn("_once", F.explode(F.array("_once")))
+
+
 def _with_nulls_of(vectors: pa.Array, results: pa.Array) -> pa.Array:
     """Put the results for the non-null vectors back in their places."""
     if not vectors.null_count:

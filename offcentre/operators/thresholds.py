@@ -26,6 +26,10 @@ class RadiusRule:
     radius: float = RADIUS
     allows_infinite: bool = True
 
+    def __post_init__(self) -> None:
+        if not self.radius >= 0:
+            raise ValueError(f"The radius must not be negative: {self.radius}")
+
     def judge(self, scored: DataFrame, baseline: Column | None = None) -> DataFrame:
         """Add ``is_anomaly`` to rows that have ``sq_dist``. No row's verdict depends on another row."""
         return scored.withColumn("is_anomaly", beyond(self.radius))

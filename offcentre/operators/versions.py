@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offcentre.functions import distances
 from offcentre.functions.features import Features
 from offcentre.operators.joins import lookup, sized
-from offcentre.operators.scoring import RADIUS, beyond
+from offcentre.operators.scoring import RADIUS, beyond, with_fields
 
 
 def score_as_of(rows: DataFrame, features: Features, group: str, time: str, versions: DataFrame) -> DataFrame:
@@ -23,14 +23,11 @@ def score_as_of(rows: DataFrame, features: Features, group: str, time: str, vers
         F.col("valid_from").alias("_from"),
         successor.alias("_until"),
         F.coalesce("radius", F.lit(RADIUS)).alias("_radius"),
-        F.col("centres").alias("_centres"),
+        F.flatten("centres").alias("_coordinates"),
     )
+    ((max_k,),) = versions.agg(F.max(F.size("centres"))).collect()
     in_force = (F.col("_from") <= F.col(time)) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    least = F.array_min("_sq_dists")
-    return (
-        lookup(rows, sized(spans), [group], in_force)
-        .withColumn("_sq_dists", distances.sq_distances_to_column(features, "_centres"))
-        .withColumns({"cluster_no": distances.position_of(F.col("_sq_dists"), least), "sq_dist": least})
-        .withColumn("is_anomaly", beyond(F.col("_radius")))
-        .drop("_from", "_until", "_radius", "_centres", "_sq_dists")
-    )
+    matched = lookup(rows, sized(spans), [group], in_force)
+    scored = with_fields(matched, distances.nearest_in_column(features, "_coordinates", max_k or 1))
+    judged = scored.withColumn("is_anomaly", beyond(F.col("_radius")))
+    return judged.drop("_from", "_until", "_radius", "_coordinates")

@@ -1,13 +1,13 @@
 """Streams that append each anomaly to a table as it arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offcentre.functions.formatting import anomaly_message
-from offcentre.functions.names import column
+from offcentre.model import ClusterModel
 from offcentre.operators.encoding import text_columns
-from offcentre.operators.scoring import beyond, with_nearest
+from offcentre.operators.scoring import RADIUS, beyond, with_nearest
 from offcentre.operators.screening import Screen
 from offcentre.sources.batch_tables import BatchTable
 from offcentre.streaming.job import StreamingJob
@@ -62,45 +62,40 @@ class AnomalyFeed(StreamingJob):
 class FileScorer(StreamingJob):
     """Score a stream of CSV records that carry their ``file_name``, and keep a summary per file.
 
-    A record is skipped if a text field is null, or a feature null or NaN.
+    ``schema`` declares the CSV fields. A record is skipped if a text field is null or a feature null or NaN.
     """
 
+    def __init__(
+        self, spark: SparkSession, model: ClusterModel, folder: str, schema: str, radius: float = RADIUS
+    ) -> None:
+        super().__init__(spark, model, folder, radius)
+        report_schema = f"file_name string, {schema}, sq_dist double, message string"
+        counts_schema = "file_name string, n_records bigint, n_skipped bigint, n_anomalies bigint"
+        self._report = BatchTable(spark, f"{folder}/report", report_schema)
+        self._counts = BatchTable(spark, f"{folder}/summary", counts_schema)
+
     def result(self) -> DataFrame:
         """Return ``n_records``, ``n_skipped`` and ``n_anomalies`` for every file that has records."""
         counts = self._counts.read()
         return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
     def report(self) -> DataFrame:
-        """Read the anomalous records as JSON, each with its file, distance and a readable message."""
+        """Read the anomalous records, each with its file, distance and a readable message."""
         return self._report.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         screen = Screen(self.model.features, text_columns(stream), allow_infinite=True)
-        is_anomaly = screen.passes() & beyond(self.radius)
-        record = F.to_json(F.struct(*(column(name) for name in stream.columns if name != "file_name")))
-        message = anomaly_message(self.model.features, self.model.algorithm)
-        finding = F.struct(record.alias("record"), "sq_dist", message)
-        outcomes = with_nearest(stream, self.model).select(
-            "file_name", (~screen.passes()).alias("is_skipped"), F.when(is_anomaly, finding).alias("finding")
-        )
-        return outcomes.writeStream.foreachBatch(self._store)
+        is_anomaly = F.when(screen.passes(), beyond(self.radius))
+        judged = with_nearest(stream, self.model).withColumn("is_anomaly", is_anomaly)
+        return judged.writeStream.foreachBatch(self._store)
 
-    def _store(self, outcomes: DataFrame, batch_id: int) -> None:
-        with cached(outcomes):
-            self._report.append(batch_id, outcomes.dropna(subset="finding").select("file_name", "finding.*"))
-            counts = outcomes.groupBy("file_name").agg(
+    def _store(self, judged: DataFrame, batch_id: int) -> None:
+        message = anomaly_message(self.model.features, self.model.algorithm)
+        with cached(judged):
+            self._report.append(batch_id, judged.where("is_anomaly").select("*", message))
+            counts = judged.groupBy("file_name").agg(
                 F.count("*").alias("n_records"),
-                F.count_if("is_skipped").alias("n_skipped"),
-                F.count("finding").alias("n_anomalies"),
+                F.count_if(F.col("is_anomaly").isNull()).alias("n_skipped"),
+                F.count_if("is_anomaly").alias("n_anomalies"),
             )
             self._counts.append(batch_id, counts)
-
-    @property
-    def _report(self) -> BatchTable:
-        schema = "file_name string, record string, sq_dist double, message string"
-        return BatchTable(self.spark, f"{self.folder}/report", schema)
-
-    @property
-    def _counts(self) -> BatchTable:
-        schema = "file_name string, n_records bigint, n_skipped bigint, n_anomalies bigint"
-        return BatchTable(self.spark, f"{self.folder}/summary", schema)

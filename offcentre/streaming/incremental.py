@@ -34,10 +34,9 @@ class VerdictTable:
         dated = readings.withColumn("upload_month", month_of("uploaded_at"))
         pending = dated.where(~F.col("upload_month").isin(self.finished_months()))
         verdict = F.when(beyond(self._radius), "anomaly").when(F.col("sq_dist").isNotNull(), "normal")
-        verdicts = with_nearest(pending, self._model).select(
-            "reading_id", "upload_month", "cluster_no", "sq_dist", verdict.otherwise("unscored").alias("verdict")
-        )
-        for month, batch in by_upload_month(verdicts):
+        scored = with_nearest(pending, self._model).select("reading_id", "upload_month", "cluster_no", "sq_dist")
+        for month, rows in by_upload_month(scored):
+            batch = rows.dropDuplicates(["reading_id"]).withColumn("verdict", verdict.otherwise("unscored"))
             # All copies of a reading carry its first upload time, so ids clash only within a month.
             self._table.merge_new(month, batch, "reading_id", scope=F.col("upload_month") == month)
         return self.read()

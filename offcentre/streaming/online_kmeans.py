@@ -3,17 +3,17 @@
 import datetime
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offcentre.functions import kernels
 from offcentre.functions.names import column
 from offcentre.functions.periods import month_of
-from offcentre.operators.kmeans import assign_and_sum
-from offcentre.operators.points import WHOLE, PointBlocks
+from offcentre.model import ClusterModel
+from offcentre.operators.scoring import with_nearest
 from offcentre.sources.batch_tables import BatchTable
 from offcentre.sources.local import small_table
 from offcentre.streaming.incremental import by_upload_month
@@ -56,11 +56,19 @@ class OnlineKMeans(StreamingJob):
             if (step := f"{batch_id}-{month}") in finished:
                 continue
             centres, _ = self._after({earlier: sums[earlier] for earlier in sums if earlier < month})
-            points = PointBlocks.of(rows, self.model.features)
-            (found,) = points.totals([(WHOLE, partial(assign_and_sum, centres, None))])
-            sums[month] = sums.get(month, 0.0) + found
+            sums[month] = sums.get(month, 0.0) + self._assign_and_sum(rows, centres)
             self._store(step, sums)
 
+    def _assign_and_sum(self, rows: DataFrame, centres: np.ndarray) -> np.ndarray:
+        """Return each centre's number of nearest rows, followed by their coordinate sums."""
+        features = self.model.features
+        totals = (F.expr(f"sum({term})") for term in ["1D", *features.terms()])
+        by_cluster = with_nearest(rows, ClusterModel(features, centres)).groupBy("cluster_no").agg(*totals)
+        sums = np.zeros((len(centres), 1 + features.width))
+        for cluster_no, *found in by_cluster.collect():
+            sums[cluster_no] = found
+        return sums
+
     def _after(self, sums: MonthlySums) -> tuple[np.ndarray, np.ndarray]:
         """Return the centres and weights after applying the given months in order."""
         centres, weights = self.model.centres, np.zeros((self.model.k, 1))

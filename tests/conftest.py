@@ -53,8 +53,24 @@ def data_dir(request):
 
 
 @pytest.fixture
-def tight_limits(monkeypatch):
+def setting(spark):
+    """Return a function that changes a session setting until the test ends."""
+    changed = set()
+
+    def change(key, value):
+        changed.add(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def tight_limits(monkeypatch, setting):
     """Shrink every size bound, so that small tables take the routes meant for huge ones."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     bounds = {
         "BROADCAST_BYTES": 200,
         "TASK_ROWS": 40,
