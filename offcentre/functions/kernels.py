@@ -41,9 +41,10 @@ def nearest_centre(block: Block, centres: np.ndarray) -> np.ndarray:
     scores = (-2 * centres) @ block
     scores += norms[:, None]
     error = 16 * (len(block) + 2) * np.finfo(float).eps * (np.einsum("ij,ij->j", block, block) + norms.max())
-    contenders = (scores <= scores.min(axis=0) + error).astype(np.float32)
-    labels = (np.arange(len(centres), dtype=np.float32) @ contenders).astype(np.intp)
-    unsure = np.flatnonzero(contenders.sum(axis=0) != 1)
+    contenders = (scores <= scores.min(axis=0) + error).view(np.uint8)
+    positions = _positions(len(centres))
+    labels = (contenders * positions).sum(axis=0, dtype=positions.dtype).astype(np.intp)
+    unsure = np.flatnonzero(contenders.sum(axis=0, dtype=positions.dtype) != 1)
     if len(unsure):
         labels[unsure] = squared_distances(block[:, unsure], centres).argmin(axis=0)
     return labels
@@ -59,8 +60,10 @@ def distance_to_own(block: Block, centres: np.ndarray, labels: np.ndarray) -> np
 
 def cluster_sums(block: Block, labels: np.ndarray, k: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Return ``k x (1 + width)`` totals: each cluster's weight, then its weighted coordinate sums."""
-    members = np.zeros((k, len(labels)))
-    members[labels, np.arange(len(labels))] = 1.0 if weights is None else weights
+    positions = _positions(k)
+    members = (labels.astype(positions.dtype) == positions).astype(float)
+    if weights is not None:
+        members *= weights
     return np.column_stack([members.sum(axis=1), members @ block.T])
 
 
@@ -131,3 +134,8 @@ class Moments:
     def variances(self) -> np.ndarray:
         """Return each cluster's mean squared distance to its mean."""
         return self.costs() / np.maximum(self.sizes, 1)
+
+
+def _positions(k: int) -> np.ndarray:
+    """The numbers below ``k`` as a column of the narrowest type, on which NumPy is fastest."""
+    return np.arange(k, dtype=np.min_scalar_type(k))[:, None]

@@ -1,67 +1,64 @@
 """Exact medians of groups of any size.
 
 Spark's own ``median`` gathers all distinct values of a group in one task. Here each group keeps a range
-that is known to hold its middle, and a histogram narrows that range until few enough rows remain to
-count them by value. Only pre-aggregated counts are shuffled, and every pass narrows about 4096-fold.
+that is known to hold its middle. While a range has too many rows for one task, a histogram narrows it
+about 4096-fold per pass, shuffling only counts. Only the rows left in the ranges are then sorted.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offcentre import limits
-from offcentre.operators.joins import Sized, lookup, measured, sized
+from offcentre.operators.joins import Sized, lookup, measured
 from offcentre.workspace import checkpointed
 
 BINS = 4096
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column | str, name: str) -> DataFrame:
-    """Return the group columns and, as ``name``, the median of a double ``value`` that is never NaN.
+    """Return the group columns and, as ``name``, the median of a double ``value``.
 
-    For an even count it is the mean of the two middle values. Rows with a null group or value are ignored.
+    For an even count it is the mean of the two middle values. Nulls, NaNs and null groups are ignored.
     """
     values = rows.select(*groups, value).toDF(*groups, "_value").dropna()
-    n_rows = F.count("*")
-    ranges = sized(
-        values.groupBy(*groups).agg(
-            F.min("_value").alias("low"),
-            F.max("_value").alias("high"),
-            n_rows.alias("n_inside"),
-            F.shiftright(n_rows - 1, 1).alias("lower_middle"),
-            F.shiftright(n_rows, 1).alias("upper_middle"),
-        )
+    is_open = F.col("median").isNull()
+    is_crowded = is_open & (F.col("n_inside") > limits.TASK_ROWS)
+    ranges = checkpointed(_whole_ranges(values, groups))
+    while (crowded := measured(ranges.where(is_crowded))).n_rows:
+        ranges = checkpointed(ranges.where(~is_crowded).unionByName(_narrow(values, groups, crowded)))
+    by_sorting = _pick_middle(values, groups, measured(ranges.where(is_open)))
+    return by_sorting.union(ranges.where(~is_open).select(*groups, "median")).withColumnRenamed("median", name)
+
+
+def _whole_ranges(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Start each range as the whole group. The ranks of the two middle rows count from the range's start."""
+    low, high, n_rows = F.min("_value"), F.max("_value"), F.count("*")
+    return values.groupBy(*groups).agg(
+        low.alias("low"),
+        high.alias("high"),
+        n_rows.alias("n_inside"),
+        F.shiftright(n_rows - 1, 1).alias("lower_middle"),
+        F.shiftright(n_rows, 1).alias("upper_middle"),
+        F.when(low == high, low).alias("median"),
     )
-    found = []
-    while not found or ranges.n_rows:
-        narrowed = checkpointed(_narrow(values, groups, ranges))
-        found.append(narrowed.where(F.col("median").isNotNull()).select(*groups, F.col("median").alias(name)))
-        ranges = measured(narrowed.where(F.col("median").isNull()).drop("median"))
-    return functools.reduce(DataFrame.unionByName, found)
 
 
 def _narrow(values: DataFrame, groups: Sequence[str], ranges: Sized) -> DataFrame:
-    """Shrink each range to the bins of its two middle rows, whose ranks are counted from the range's start."""
+    """Shrink each range to the one or two histogram bins that hold its middle rows."""
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
-    # Both ends have a bin of their own, so that every pass makes progress even on an infinite range.
     scaled = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * BINS)
-    bin_no = (
-        F.when(F.col("n_inside") <= limits.TASK_ROWS, value)
-        .when(value == low, -1.0)
-        .when(value == high, BINS + 1.0)
-        .otherwise(scaled.cast("double"))
-    )
-    bins = (
-        lookup(values, ranges, groups)
-        .where(value.between(low, high))
+    # Both ends have a bin of their own, so that every pass makes progress even on an infinite range.
+    bin_no = F.when(value == low, -1).when(value == high, BINS + 1).otherwise(scaled)
+    middle_bins = (
+        _inside(values, groups, ranges)
         .groupBy(*groups, "lower_middle", "upper_middle", bin_no)
         .agg(F.count("*").alias("size"), F.min(value).alias("first"), F.max(value).alias("last"))
         .withColumn("n_before", F.sum("size").over(Window.partitionBy(*groups).orderBy("first")) - F.col("size"))
+        .where("n_before <= upper_middle AND lower_middle < n_before + size")
     )
-    middle_bins = bins.where("n_before <= upper_middle AND lower_middle < n_before + size")
-    # Either one bin of equal values, or two bins with the middle rows at their facing ends.
+    # The median is known from one bin of equal values, or from two bins: it lies between their facing ends.
     lower, upper = F.min("last"), F.max("first")
     return middle_bins.groupBy(*groups).agg(
         F.min("first").alias("low"),
@@ -71,3 +68,18 @@ def _narrow(values: DataFrame, groups: Sequence[str], ranges: Sized) -> DataFram
         F.max(F.col("upper_middle") - F.col("n_before")).alias("upper_middle"),
         F.when(lower <= upper, lower / 2 + upper / 2).alias("median"),
     )
+
+
+def _pick_middle(values: DataFrame, groups: Sequence[str], ranges: Sized) -> DataFrame:
+    """Sort the rows of each range, which are at most ``limits.TASK_ROWS``."""
+    median = F.expr("get(ordered, int(lower_middle)) / 2 + get(ordered, int(upper_middle)) / 2")
+    return (
+        _inside(values, groups, ranges)
+        .groupBy(*groups, "lower_middle", "upper_middle")
+        .agg(F.sort_array(F.collect_list("_value")).alias("ordered"))
+        .select(*groups, median.alias("median"))
+    )
+
+
+def _inside(values: DataFrame, groups: Sequence[str], ranges: Sized) -> DataFrame:
+    return lookup(values, ranges, groups).where("_value BETWEEN low AND high")

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions import aggregates
-from offcentre.operators.joins import lookup, measured, sized
+from offcentre.operators.joins import lookup, sized
 from offcentre.operators.medians import exact_medians
 from offcentre.operators.scoring import RADIUS, beyond
+from offcentre.workspace import cached, checkpointed
 
 # Turns the median absolute deviation of normally distributed values into their standard deviation.
 MAD_TO_SIGMA = 1.4826
 
+# An estimated quantile is off by at most one part in this many of the rows.
+QUANTILE_ACCURACY = 4000
+
 
 @dataclass(frozen=True)
 class RadiusRule:
@@ -69,9 +73,10 @@ def distance_statistics(scored: DataFrame, groups: Sequence[str], n_sigmas: floa
 
 def robust_thresholds(scored: DataFrame, groups: Sequence[str], n_sigmas: float) -> DataFrame:
     """Return each group's median distance plus ``n_sigmas`` deviations, estimated from the exact MAD."""
-    medians = measured(exact_medians(scored, groups, "distance", "_median"))
-    gap = F.nanvl(F.abs(F.col("distance") - F.col("_median")), F.lit(0.0))
-    spreads = exact_medians(lookup(scored, medians, groups), groups, gap, "_spread")
+    with cached(scored.select(*groups, "distance")) as distances:
+        medians = sized(exact_medians(distances, groups, "distance", "_median"))
+        gap = F.abs(F.col("distance") - F.col("_median"))
+        spreads = checkpointed(exact_medians(lookup(distances, medians, groups), groups, gap, "_spread"))
     threshold = F.col("_median") + n_sigmas * MAD_TO_SIGMA * F.col("_spread")
     return spreads.join(medians.for_join(), list(groups)).select(*groups, threshold.alias("threshold"))
 
@@ -119,7 +124,12 @@ def above_thresholds(
     return with_default.where(F.col("distance") > F.col("threshold"))
 
 
-def flag_top_share(scored: DataFrame, share: float, accuracy: int = 10_000) -> DataFrame:
+def above_sigma(scored: DataFrame, groups: Sequence[str], n_sigmas: float) -> DataFrame:
+    """Keep the rows whose ``distance`` exceeds their own group's mean by over ``n_sigmas`` deviations."""
+    return above_thresholds(scored, distance_statistics(scored, groups, n_sigmas), groups)
+
+
+def flag_top_share(scored: DataFrame, share: float, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Add ``threshold`` and ``is_anomaly`` so that ``share`` of the rows, within ``1 / accuracy``, is flagged."""
     threshold = scored.agg(F.percentile_approx("distance", 1 - share, accuracy)).scalar()
     return _flagged(scored.withColumn("threshold", threshold))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offcentre.functions import aggregates
 from offcentre.operators.ranking import top_per_group
 from offcentre.operators.scoring import beyond
+from offcentre.operators.thresholds import QUANTILE_ACCURACY
 
 
 def count_flagged(scored: DataFrame, settings: Sequence[float]) -> DataFrame:
@@ -35,7 +36,7 @@ def count_flagged(scored: DataFrame, settings: Sequence[float]) -> DataFrame:
 
 
 def distance_quantiles(
-    scored: DataFrame, groups: Sequence[str], per_milles: Sequence[int], accuracy: int = 10_000
+    scored: DataFrame, groups: Sequence[str], per_milles: Sequence[int], accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Estimate quantiles of ``distance`` per group with a mergeable sketch, to ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("distance", [per_mille / 1000 for per_mille in per_milles], accuracy)

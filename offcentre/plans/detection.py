@@ -130,9 +130,7 @@ def sigma_anomalies(
     models = saved_models(spark, data_dir, model_names)
     readings = read_table(spark, data_dir, "readings").select("reading_id", *MEASUREMENTS.columns)
     usable = Screen(MEASUREMENTS, strict=strict).set_aside(readings, f"{output_dir}/set_aside").usable
-    scored = _distances_by_model(usable, models)
-    limits = thresholds.distance_statistics(scored, ["model_name"], n_sigmas)
-    flagged = thresholds.above_thresholds(scored, limits, ["model_name"])
+    flagged = thresholds.above_sigma(_distances_by_model(usable, models), ["model_name"], n_sigmas)
     return flagged.select("model_name", "reading_id", "distance", "threshold")
 
 

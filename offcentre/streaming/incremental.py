@@ -22,27 +22,26 @@ class VerdictTable:
         self._model, self._radius = require_model(model), radius
         self._table = BatchTable(spark, folder, _SCHEMA)
 
-    def finished_months(self) -> list[datetime.date]:
-        """Return the months whose batch is merged."""
-        return list(map(datetime.date.fromisoformat, self._table.finished()))
-
     def catch_up(self, readings: DataFrame) -> DataFrame:
-        """Score and merge every unfinished month, earliest first, and return the table.
+        """Score and merge every unfinished batch of a growing table, earliest first, and return all verdicts.
 
-        A month is finished by its first batch, so pass only months that are complete.
+        A batch is recorded by its month and number of rows. So a month that has grown since it was
+        merged is a new batch, which adds only the ids that the table lacks.
         """
         dated = readings.withColumn("upload_month", month_of("uploaded_at"))
-        pending = dated.where(~F.col("upload_month").isin(self.finished_months()))
-        verdict = F.when(beyond(self._radius), "anomaly").when(F.col("sq_dist").isNotNull(), "normal")
-        scored = with_nearest(pending, self._model).select("reading_id", "upload_month", "cluster_no", "sq_dist")
-        for month, rows in by_upload_month(scored):
-            batch = rows.dropDuplicates(["reading_id"]).withColumn("verdict", verdict.otherwise("unscored"))
+        batches = {month: f"{month}-{n_rows}" for month, n_rows in dated.groupBy("upload_month").count().collect()}
+        finished = set(self._table.finished())
+        pending = [month for month, batch in batches.items() if batch not in finished]
+        scored = with_nearest(dated.where(F.col("upload_month").isin(pending)), self._model)
+        verdict = F.when(F.col("sq_dist").isNull(), "unscored").when(beyond(self._radius), "anomaly").otherwise("normal")
+        for month, rows in by_upload_month(scored.select("reading_id", "upload_month", "cluster_no", "sq_dist")):
+            verdicts = rows.dropDuplicates(["reading_id"]).withColumn("verdict", verdict)
             # All copies of a reading carry its first upload time, so ids clash only within a month.
-            self._table.merge_new(month, batch, "reading_id", scope=F.col("upload_month") == month)
+            self._table.merge_new(batches[month], verdicts, "reading_id", rivals=str(month))
         return self.read()
 
     def read(self) -> DataFrame:
-        """Return the verdicts of all finished months."""
+        """Return the verdicts of all finished batches."""
         return self._table.read()
 
 

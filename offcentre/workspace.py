@@ -1,6 +1,7 @@
 """The shared folder that holds intermediate tables, default outputs and the code that tasks run."""
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -9,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="offcentre-"))
     return context.getCheckpointDir()
@@ -61,20 +63,35 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application."""
+    """Make this package importable in Python workers, once per application.
+
+    Local workers are pointed to it. A cluster gets an archive of it through the shared folder.
+    """
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            _add_modules(archive, resources.files(__package__), __package__)
-        path = f"{new_folder(spark, 'library')}.zip"
-        folders.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(folders.qualified(spark, path))
+        if _is_local(spark):
+            paths = [str(Path(__file__).parent.parent), context.environment.get("PYTHONPATH")]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        else:
+            context.addPyFile(_write_archive(spark))
         _shipped_to.add(context.applicationId)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _write_archive(spark: SparkSession) -> str:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_modules(archive, resources.files(__package__), __package__)
+    path = f"{new_folder(spark, 'library')}.zip"
+    folders.write_bytes(spark, path, content.getvalue())
+    return folders.qualified(spark, path)
+
+
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

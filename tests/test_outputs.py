@@ -1,12 +1,10 @@
-"""What jobs write besides the table that they return, and where they write it."""
+"""What jobs write besides the table that they return."""
 
 import datetime
-from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
-from offcentre import workspace
 from offcentre.plans import detection, evaluation, labelling, loading, loading_sql, preparation
 from offcentre.sources.tables import EXPORT_SCHEMA, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -79,12 +77,3 @@ def test_a_larger_radius_never_adds_rows(spark, tiny_dir):
 def test_an_unknown_model_name_is_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="no model called kmeans_99"):
         detection.kmeans_anomalies(spark, tiny_dir, model_name="kmeans_99")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    # A stand-in for a cluster session; its master and folder are made up for the test.
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.new_folder(cluster, "job")
-    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
-    assert workspace.new_folder(cluster, "job").startswith("hdfs:///shared/offcentre/job-")

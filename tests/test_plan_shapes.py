@@ -4,7 +4,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from offcentre import ClusterModel, ColumnFeatures, limits
 from offcentre.operators.scoring import with_cluster, with_nearest
@@ -58,9 +57,10 @@ def test_the_largest_inlined_models_stay_small_enough_to_compile(spark, tiny_dir
     scaled = ColumnFeatures(MEASUREMENTS.columns, [1.0] * 4, [2.0] * 4)
     flat = ClusterModel(scaled, np.arange(limits.INLINE_VALUES).reshape(-1, 4))
     tree = ClusterModel.of_tree(scaled, saved_model(spark, tiny_dir, "bisecting_10").tree)
-    for model in (flat, tree):
-        labelled = with_cluster(read_table(spark, tiny_dir, "readings"), model).where(F.col("cluster_no") > 1)
-        code = plan_of(labelled, "codegen")
+    readings = read_table(spark, tiny_dir, "readings")
+    labelled = (with_cluster(readings, model).where("cluster_no > 1") for model in (flat, tree))
+    for table in (*labelled, with_nearest(readings, flat).where("sq_dist > 4").select("reading_id")):
+        code = plan_of(table, "codegen")
         assert "Python" not in code
         assert largest_method(code) < HUGE_METHOD
 

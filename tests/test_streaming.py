@@ -106,6 +106,13 @@ def test_incremental_scoring_resumes_without_redoing_finished_months(spark, odd_
     assert len(set(tmp_path.iterdir()) - finished) == 4
 
 
+def test_incremental_scoring_merges_months_that_have_grown(spark, odd_dir, landing):
+    for part in sorted(Path(odd_dir, "readings.parquet").iterdir())[:2]:
+        shutil.copy(part, landing / "readings.parquet")
+        verdicts = streams.incremental_scoring(spark, str(landing), output_dir=f"{landing}/output")
+    assert_matches_sql(verdicts, str(landing), streams_sql.INCREMENTAL_SCORING_SQL)
+
+
 def monthly_updates(data_dir: str) -> list[tuple]:
     readings = brute.measured(data_dir, "readings")
     centres, weights = brute.saved_centres(data_dir, "kmeans_5"), np.zeros(5)
@@ -196,7 +203,7 @@ def test_a_batch_is_stored_once_and_a_failed_write_is_invisible(spark, tmp_path)
     table.append("first", spark.range(100))
     with pytest.raises(Exception, match="made up"):
         table.append("second", spark.range(9).selectExpr("IF(id < 8, id, raise_error('made up')) AS id"))
-    table.merge_new("second", spark.range(5), "id", scope="id >= 0")
+    table.merge_new("second", spark.range(5), "id")
     assert table.finished() == ["first", "second"]
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
 
