@@ -28,6 +28,8 @@ from offcentre.workspace import cached, written
 
 DEFAULT_RULE = RadiusRule()
 
+_RESULT_COLUMNS = ("cluster_no", "sq_dist", "distance", "threshold", "is_anomaly", "problem", "finding")
+
 
 @dataclass(frozen=True, eq=False)
 class Detector:
@@ -123,26 +125,27 @@ def detect(
 ) -> Detection:
     """Score rows against the nearest of all centres, and keep those that need attention.
 
-    One scan writes both the anomalies and the unusable rows to ``findings``, divided by ``outcome``, and
-    counts them. Rows with a null in one of ``categories`` are unusable even if it is no feature.
+    One scan writes both the anomalies and the unusable rows to ``findings``, partitioned by ``finding``,
+    and counts them. A row with a null in one of ``categories`` is unusable even if that is no feature.
+    Findings keep their text columns next to the codes, so that people can read them.
     """
     detector = _as_detector(detector)
+    if taken := [name for name in rows.columns if name.lower() in _RESULT_COLUMNS]:
+        raise ValueError(f"Rename or drop the columns {taken}: results are delivered under those names.")
     screen = Screen(detector.model.features, categories, rule.allows_infinite, strict)
     scored = with_nearest(detector.codes.append(rows) if detector.codes else rows, detector.model)
-    judged = rule.judge(scored, baseline=screen.passes())
+    flagged = rule.flag(scored, baseline=screen.passes())
 
     folder, tally = f"{output_dir}/findings", Observation()
-    findings = judged.where(~screen.passes() | F.col("is_anomaly")).withColumn("problem", screen.problem())
-    findings = findings.withColumn("outcome", F.expr("IF(problem IS NULL, 'anomaly', 'set_aside')"))
-    counters = [F.count_if(F.col("outcome") == "anomaly").alias("n_anomalies"), *problem_counters()]
-    findings.observe(tally, *counters).write.partitionBy("outcome").parquet(folder)
-    stored = rows.sparkSession.read.schema(findings.schema).parquet(folder)
+    findings = _write_findings(flagged, screen, folder, tally)
+    n_set_aside = screen.checked_counts(tally, folder)
+    coded = detector.codes.columns_in(rows) if detector.codes else []
     return Detection(
-        n_set_aside=screen.review(tally, folder),
+        verdicts=flagged.where(screen.passes()).drop(*map(column, coded)),
+        anomalies=findings.where("finding = 'anomaly'").drop("is_anomaly", "problem", "finding"),
+        set_aside=findings.where("finding = 'set_aside'").select(*map(column, rows.columns), "problem"),
         n_anomalies=tally.get.get("n_anomalies", 0),
-        verdicts=judged.where(screen.passes()),
-        anomalies=stored.where(F.col("outcome") == "anomaly").drop("is_anomaly", "problem", "outcome"),
-        set_aside=stored.where(F.col("outcome") == "set_aside").select(*map(column, rows.columns), "problem"),
+        n_set_aside=n_set_aside,
     )
 
 
@@ -215,12 +218,22 @@ def train_and_detect(
     training = train_on_csv(
         spark, train_path, features, algorithm, f"{output_dir}/training", **shared, **training_options
     )
-    detection = detect_in_csv(
-        spark, score_path, training.detector, f"{output_dir}/detection", rule=rule, relearn_codes=relearn_codes, **shared
-    )
+    detection_options = {"rule": rule, "relearn_codes": relearn_codes, **shared}
+    detection = detect_in_csv(spark, score_path, training.detector, f"{output_dir}/detection", **detection_options)
     return training, detection
 
 
+def _write_findings(flagged: DataFrame, screen: Screen, folder: str, tally: Observation) -> DataFrame:
+    findings = (
+        flagged.where(~screen.passes() | F.col("is_anomaly"))
+        .withColumn("problem", screen.problem())
+        .withColumn("finding", F.expr("IF(problem IS NULL, 'anomaly', 'set_aside')"))
+    )
+    counters = [F.count_if(F.col("problem").isNull()).alias("n_anomalies"), *problem_counters()]
+    findings.observe(tally, *counters).write.partitionBy("finding").parquet(folder)
+    return flagged.sparkSession.read.schema(findings.schema).parquet(folder)
+
+
 def _as_detector(detector: Detector | ClusterModel) -> Detector:
     return detector if isinstance(detector, Detector) else Detector(detector)
 

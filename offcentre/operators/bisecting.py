@@ -13,6 +13,9 @@ from offcentre.operators.points import WHOLE, Piece, PointBlocks
 from offcentre.operators.quality import cluster_moments
 from offcentre.operators.seeding import describe_groups
 
+# No later split can mend a poor one, so each starts from the best of this many tries on the sample.
+SPLIT_ATTEMPTS = 10
+
 
 def grow_trees(points: PointBlocks, ks: Sequence[int], seed: int = SEED) -> list[SplitTree]:
     """Return a tree with k leaves for each of ``ks``, or with fewer if the distinct points run out.
@@ -25,7 +28,7 @@ def grow_trees(points: PointBlocks, ks: Sequence[int], seed: int = SEED) -> list
     centres = {ROOT: newest[ROOT].means[0]}
     while nodes := _largest_divisible(newest)[: max(ks) - (len(centres) + 1) // 2]:
         with _reaching(points, SplitTree.of(centres), nodes) as level:
-            starts = random_starts(level, dict(enumerate(newest[node] for node in nodes)), [2], seed)
+            starts = random_starts(level, dict(enumerate(newest[node] for node in nodes)), [2], seed, SPLIT_ATTEMPTS)
             splits = refine(level, starts, tolerance=0.0)
             halves = cluster_moments(level, splits)
         newest = {}

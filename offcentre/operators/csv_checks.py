@@ -19,7 +19,7 @@ _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Return each header field's ``n_values`` and ``inferred_type``, judged by every record.
+    """Return each header field's ``n_values`` and the ``inferred_type`` that fits every record.
 
     Each value yields the set of types that fit it as bits, and a column's sets are intersected.
     """
@@ -99,7 +99,7 @@ def _fitting_types(text: Column) -> Column:
     as_time = F.when(text.contains(" "), _bits("timestamp")).otherwise(_bits("date", "timestamp"))
     return (
         F.when(text.isNull(), None)
-        .when(text.rlike(_WHOLE_NUMBER), as_whole_number)
+        .when(~text.contains(".") & text.rlike(_WHOLE_NUMBER), as_whole_number)
         .when(text.rlike(_NUMBER), _bits("double"))
         .when(text.rlike(_DATE_AND_TIME) & text.try_cast("timestamp_ntz").isNotNull(), as_time)
         .when(text.rlike(r"(?i)\A(?:true|false)\z"), _bits("boolean"))

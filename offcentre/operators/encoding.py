@@ -52,7 +52,7 @@ class CategoryCodes:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for each coded text column of ``rows``; it is null where the text is."""
-        for name in self._present_in(rows):
+        for name in self.columns_in(rows):
             code = F.coalesce(column(index_name(name)), F.lit(self.unseen_code(name)))
             rows = lookup(rows, self.by_column[name], [name])
             rows = rows.withColumn(index_name(name), F.when(column(name).isNotNull(), code))
@@ -60,10 +60,11 @@ class CategoryCodes:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each coded text column by ``<column>_index``, dropping the rows where one is null."""
-        names = self._present_in(rows)
+        names = self.columns_in(rows)
         return self.append(rows.where(all_present(names))).drop(*map(column, names))
 
-    def _present_in(self, rows: DataFrame) -> list[str]:
+    def columns_in(self, rows: DataFrame) -> list[str]:
+        """Return the text columns of ``rows`` that have codes."""
         return [name for name in text_columns(rows) if name in self.by_column]
 
 

@@ -90,7 +90,7 @@ def matching(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:
 
 def not_matching(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:
     """Keep the rows that ``matching`` leaves out."""
-    return _filter_join(rows, table, keys, "left_anti")
+    return _filter_join(rows, table, keys, "left_anti") if table.n_rows else rows
 
 
 def _filter_join(rows: DataFrame, table: Sized, keys: Sequence[str], how: str) -> DataFrame:

@@ -36,7 +36,7 @@ def estimate_plain_silhouette(
         scores = [None] * len(clusters)
         if len(clusters) > 1:
             random = np.random.default_rng(seed)
-            samples = draw_samples(points, clusters, n_cells, seed)
+            samples = draw_samples(points, clusters, n_cells)
             grids = [Fit(sample.spread_out(n_cells, random), group) for group, sample in samples.items()]
             cells = cluster_moments(points, grids)
             measures = [(group, partial(_score_sum, own, cells, sizes)) for own, group in enumerate(clusters)]

@@ -26,9 +26,9 @@ def anomaly_runs(scored: DataFrame, group: str, time: str, key: str, radius: flo
 def _sliced(events: DataFrame) -> DataFrame:
     """Cut hot groups into consecutive slices by range partitioning; any other group is one slice."""
     hot = hot_groups(events, ["group"])
-    if not hot.n_rows:
-        return events.withColumn("slice_no", F.lit(0))
     whole = not_matching(events, hot, ["group"]).withColumn("slice_no", F.lit(0))
+    if not hot.n_rows:
+        return whole
     # No range can divide copies of one row, so they are merged first.
     ranged = matching(events, hot, ["group"]).distinct().repartitionByRange("group", "time", "key")
     return whole.unionByName(ranged.withColumn("slice_no", F.spark_partition_id()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offcentre import limits
 from offcentre.functions import distances, kernels
+from offcentre.functions.features import Features
 from offcentre.model import ClusterModel, require_model
 from offcentre.workspace import ship_library
 
@@ -25,7 +26,7 @@ def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
     features = require_model(model).features
     features.check(rows.schema)
     if model.centres.size <= limits.INLINE_VALUES:
-        return with_fields(rows, distances.nearest(model))
+        return _with_fields(rows, distances.nearest(model))
 
     @F.arrow_udf("cluster_no int, sq_dist double")
     def measure(vectors: pa.Array) -> pa.Array:
@@ -35,7 +36,12 @@ def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
         return _with_nulls_of(vectors, pa.StructArray.from_arrays(found, ["cluster_no", "sq_dist"]))
 
     ship_library(rows.sparkSession)
-    return with_fields(rows, measure(F.when(features.complete(), features.vector())))
+    return _with_fields(rows, measure(F.when(features.complete(), features.vector())))
+
+
+def with_nearest_in_column(rows: DataFrame, features: Features, coordinates: str, max_k: int) -> DataFrame:
+    """Like ``with_nearest``, for rows that carry up to ``max_k`` centres of their own, end to end in an array."""
+    return _with_fields(rows, distances.nearest_in_column(features, coordinates, max_k))
 
 
 def with_distance(rows: DataFrame, model: ClusterModel) -> DataFrame:
@@ -93,7 +99,7 @@ def beyond(radius: float | Column = RADIUS, sq_dist: str = "sq_dist") -> Column:
     return F.col(sq_dist) > radius * radius
 
 
-def with_fields(rows: DataFrame, nearest: Column) -> DataFrame:
+def _with_fields(rows: DataFrame, nearest: Column) -> DataFrame:
     """Add the ``cluster_no`` and ``sq_dist`` fields of a costly struct as columns."""
     fields = {name: F.col("_once")[name] for name in ("cluster_no", "sq_dist")}
     return _computed_once(rows, nearest).withColumns(fields).drop("_once")

@@ -66,9 +66,9 @@ class Screen:
         tally = Observation()
         unusable = rows.where(~self.passes()).withColumn("problem", self.problem())
         unusable.observe(tally, *problem_counters()).write.parquet(folder)
-        return Screened(rows.where(self.passes()), self.review(tally, folder))
+        return Screened(rows.where(self.passes()), self.checked_counts(tally, folder))
 
-    def review(self, tally: Observation, folder: str) -> dict[str, int]:
+    def checked_counts(self, tally: Observation, folder: str) -> dict[str, int]:
         """Return the non-zero ``problem_counters`` of a finished write; raise if being strict demands it."""
         observed = tally.get
         counts = {problem.value: observed[problem] for problem in Problem if observed.get(problem)}

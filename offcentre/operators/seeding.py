@@ -33,10 +33,10 @@ class Sample:
     def __add__(self, other: Self) -> "Sample":
         return Sample(np.hstack([self.block, other.block]), np.hstack([self.weights, other.weights]))
 
-    def starting_centres(self, k: int, seed: int) -> np.ndarray:
+    def starting_centres(self, k: int, seed: int, attempts: int = ATTEMPTS) -> np.ndarray:
         """Return the best of a few k-means runs on the sample: ``k`` centres, or one per distinct point."""
         random = np.random.default_rng([abs(seed), k])
-        return min((self._settled(self.spread_out(k, random)) for _ in range(ATTEMPTS)), key=self._cost)
+        return min((self._settled(self.spread_out(k, random)) for _ in range(attempts)), key=self._cost)
 
     def spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
         """Pick up to ``k`` distinct points by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
@@ -98,9 +98,9 @@ def describe_groups(points: Points, groups: Sequence[int]) -> dict[int, Moments]
     return dict(zip(groups, found, strict=True))
 
 
-def draw_samples(points: Points, groups: Mapping[int, Moments], k: int, seed: int) -> dict[int, Sample]:
+def draw_samples(points: Points, groups: Mapping[int, Moments], k: int) -> dict[int, Sample]:
     """Sample each group in one pass. A sample has ``k`` distinct points whenever its group does."""
-    draws = [(group, partial(_draw, whole=moments, seed=seed)) for group, moments in groups.items()]
+    draws = [(group, partial(_draw, whole=moments)) for group, moments in groups.items()]
     samples = dict(zip(groups, points.totals(draws), strict=True))
     short = [group for group, sample in samples.items() if len(Distinct.of(sample.block, k)) < k]
     extras = points.totals([(group, partial(Distinct.of, limit=k)) for group in short])
@@ -109,11 +109,11 @@ def draw_samples(points: Points, groups: Mapping[int, Moments], k: int, seed: in
     return samples
 
 
-def _draw(block: Block, whole: Moments, seed: int) -> Sample:
+def _draw(block: Block, whole: Moments) -> Sample:
     """Draw from one block. The block's content seeds the draw, so a retried task repeats it."""
     far = kernels.squared_distances(block, whole.means)[0] / (whole.costs()[0] or 1.0)
     chances = np.minimum(1.0, SAMPLE_ROWS / 2 * (1 / whole.sizes[0] + far))
-    random = np.random.default_rng([abs(seed), zlib.crc32(block.tobytes())])
+    random = np.random.default_rng(zlib.crc32(block.tobytes()))
     taken = random.random(len(chances)) < chances
     return Sample(block[:, taken], 1 / chances[taken])
 

@@ -34,7 +34,7 @@ class RadiusRule:
         if not self.radius >= 0:
             raise ValueError(f"The radius must not be negative: {self.radius}")
 
-    def judge(self, scored: DataFrame, baseline: Column | None = None) -> DataFrame:
+    def flag(self, scored: DataFrame, baseline: Column | None = None) -> DataFrame:
         """Add ``is_anomaly`` to rows that have ``sq_dist``. No row's verdict depends on another row."""
         return scored.withColumn("is_anomaly", beyond(self.radius))
 
@@ -46,7 +46,7 @@ class SigmaRule:
     n_sigmas: float
     allows_infinite: ClassVar[bool] = False
 
-    def judge(self, scored: DataFrame, baseline: Column | None = None) -> DataFrame:
+    def flag(self, scored: DataFrame, baseline: Column | None = None) -> DataFrame:
         """Add ``distance``, ``threshold`` and ``is_anomaly``.
 
         The threshold is computed now, from the rows where ``baseline`` holds or else from all rows.
@@ -117,7 +117,7 @@ def above_thresholds(
 ) -> DataFrame:
     """Keep the rows whose ``distance`` is strictly above their group's ``threshold``.
 
-    A group that has none takes ``default``; without that its rows are not judged.
+    A group that has none takes ``default``; without that none of its rows is kept.
     """
     joined = lookup(scored, sized(thresholds), groups)
     with_default = joined.withColumn("threshold", F.coalesce("threshold", F.lit(default)))

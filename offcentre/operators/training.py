@@ -100,7 +100,7 @@ def fit_seeds(
 ) -> dict[int, tuple[ClusterModel, float]]:
     """Train k-means once per seed, side by side, and return each seed's model and cost."""
     with PointBlocks.of(rows, features) as points:
-        sample = draw_samples(points, describe_groups(points, [WHOLE]), k, seeds[0])[WHOLE]
+        sample = draw_samples(points, describe_groups(points, [WHOLE]), k)[WHOLE]
         fits = refine(points, [Fit(sample.starting_centres(k, seed)) for seed in seeds])
         return {
             seed: (ClusterModel(features, each.centres), float(sum(sorted(moments.costs(each.centres)))))

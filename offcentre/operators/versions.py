@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offcentre.functions import distances
 from offcentre.functions.features import Features
 from offcentre.operators.joins import lookup, sized
-from offcentre.operators.scoring import RADIUS, beyond, with_fields
+from offcentre.operators.scoring import RADIUS, beyond, with_nearest_in_column
 
 
 def score_as_of(rows: DataFrame, features: Features, group: str, time: str, versions: DataFrame) -> DataFrame:
@@ -28,6 +27,6 @@ def score_as_of(rows: DataFrame, features: Features, group: str, time: str, vers
     ((max_k,),) = versions.agg(F.max(F.size("centres"))).collect()
     in_force = (F.col("_from") <= F.col(time)) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
     matched = lookup(rows, sized(spans), [group], in_force)
-    scored = with_fields(matched, distances.nearest_in_column(features, "_coordinates", max_k or 1))
-    judged = scored.withColumn("is_anomaly", beyond(F.col("_radius")))
-    return judged.drop("_from", "_until", "_radius", "_coordinates")
+    scored = with_nearest_in_column(matched, features, "_coordinates", max_k or 1)
+    flagged = scored.withColumn("is_anomaly", beyond(F.col("_radius")))
+    return flagged.drop("_from", "_until", "_radius", "_coordinates")

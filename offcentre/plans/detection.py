@@ -137,14 +137,15 @@ def sigma_anomalies(
 def cluster_sigma_anomalies(
     spark: SparkSession, data_dir: str, *, model_name: str = KMEANS_MODEL, n_sigmas: float = N_SIGMAS
 ) -> DataFrame:
-    """Flag readings against their own cluster's specimens, so that tight and wide clusters are judged fairly.
+    """Flag readings against their own cluster's specimens, so that tight and wide clusters are treated fairly.
 
     A cluster without specimens falls back on the default radius.
     """
     model = saved_model(spark, data_dir, model_name)
-    specimens, readings = (with_distance(read_measured(spark, data_dir, name), model) for name in ("specimens", "readings"))
-    limits = thresholds.distance_statistics(specimens, ["cluster_no"], n_sigmas)
-    flagged = thresholds.above_thresholds(readings, limits, ["cluster_no"], default=RADIUS)
+    specimens = with_distance(read_measured(spark, data_dir, "specimens"), model)
+    readings = with_distance(read_measured(spark, data_dir, "readings"), model)
+    cutoffs = thresholds.distance_statistics(specimens, ["cluster_no"], n_sigmas)
+    flagged = thresholds.above_thresholds(readings, cutoffs, ["cluster_no"], default=RADIUS)
     return flagged.select("reading_id", "cluster_no", "distance", "threshold")
 
 
@@ -154,8 +155,8 @@ def site_robust_anomalies(
     """Flag readings by a median-based threshold per site, which a few huge outliers cannot inflate."""
     readings = read_measured(spark, data_dir, "readings").dropna(subset="site_id")
     scored = with_distance(readings, saved_model(spark, data_dir, model_name))
-    limits = thresholds.robust_thresholds(scored, ["site_id"], n_sigmas)
-    flagged = thresholds.above_thresholds(scored, limits, ["site_id"])
+    cutoffs = thresholds.robust_thresholds(scored, ["site_id"], n_sigmas)
+    flagged = thresholds.above_thresholds(scored, cutoffs, ["site_id"])
     return flagged.select("reading_id", "site_id", "distance", "threshold")
 
 
@@ -172,8 +173,8 @@ def trailing_sigma_anomalies(
     readings = read_measured(spark, data_dir, "readings").dropna(subset=["site_id", "measured_at"])
     dated = readings.withColumn("measured_on", day_of("measured_at"))
     scored = with_distance(dated, saved_model(spark, data_dir, model_name))
-    limits = thresholds.trailing_thresholds(scored, ["site_id"], "measured_on", n_days, n_sigmas)
-    reliable = limits.where(F.col("n_baseline") >= min_baseline)
+    cutoffs = thresholds.trailing_thresholds(scored, ["site_id"], "measured_on", n_days, n_sigmas)
+    reliable = cutoffs.where(F.col("n_baseline") >= min_baseline)
     flagged = thresholds.above_thresholds(scored, reliable, ["site_id", "measured_on"])
     return flagged.select("reading_id", "site_id", "measured_on", "n_baseline", "distance", "threshold")
 

@@ -30,12 +30,12 @@ def train_and_detect(
     strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Cluster the training CSV files with the best k, then judge every new CSV record by a fixed radius.
+    """Cluster the training CSV files with the best k, then test every new CSV record against a fixed radius.
 
     Records without a species or with a null or NaN measurement are set aside. See
     ``offcentre.jobs.train_and_detect`` for what is written.
     """
-    verdicts = _judge_new_files(spark, data_dir, algorithm, RadiusRule(radius), strict, output_dir)
+    verdicts = _verdicts_on_new_files(spark, data_dir, algorithm, RadiusRule(radius), strict, output_dir)
     return verdicts.select(*record_columns(), "k", "silhouette", "centre", "sq_dist", "is_anomaly")
 
 
@@ -43,7 +43,9 @@ def train_and_detect_kmeans(
     spark: SparkSession, data_dir: str, *, radius: float = RADIUS, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Run ``train_and_detect`` with k-means instead of bisecting k-means."""
-    return train_and_detect(spark, data_dir, algorithm=Algorithm.KMEANS, radius=radius, strict=strict, output_dir=output_dir)
+    return train_and_detect(
+        spark, data_dir, algorithm=Algorithm.KMEANS, radius=radius, strict=strict, output_dir=output_dir
+    )
 
 
 def train_and_detect_sigma(
@@ -56,7 +58,7 @@ def train_and_detect_sigma(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run ``train_and_detect`` with a threshold of the new records' mean distance plus ``n_sigmas`` deviations."""
-    verdicts = _judge_new_files(spark, data_dir, algorithm, SigmaRule(n_sigmas), strict, output_dir)
+    verdicts = _verdicts_on_new_files(spark, data_dir, algorithm, SigmaRule(n_sigmas), strict, output_dir)
     return verdicts.select(*record_columns(), "k", "centre", "distance", "threshold", "is_anomaly")
 
 
@@ -121,7 +123,7 @@ def category_feature_detect(
     return _fit_save_and_score(encoded, _readings(spark, data_dir, category), features, k, radius, output_dir, codes)
 
 
-def _judge_new_files(
+def _verdicts_on_new_files(
     spark: SparkSession, data_dir: str, algorithm: str, rule: Rule, strict: bool, output_dir: str | None
 ) -> DataFrame:
     algorithm, output_dir = Algorithm.named(algorithm), output_dir or new_folder(spark, "train-and-detect")

@@ -1,4 +1,4 @@
-"""Judge labellings and saved models, and describe their clusters."""
+"""Evaluate labellings and saved models, and describe their clusters."""
 
 from collections.abc import Mapping
 

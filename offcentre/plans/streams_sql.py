@@ -60,11 +60,11 @@ FROM numbered GROUP BY site_id, n
 """
 
 STREAM_CSV_SCORING_SQL = f"""
-WITH judged AS (
+WITH flagged AS (
     SELECT file_name, CASE WHEN species IS NOT NULL AND {COMPLETE} THEN sq_dist > 4 END AS is_anomaly
     FROM {scored(csv_records("score_lines"), "bisecting_6")}
 )
 SELECT file_name, count(*) AS n_records, count(*) - count(is_anomaly) AS n_skipped,
     count(*) FILTER (is_anomaly) AS n_anomalies
-FROM judged GROUP BY file_name
+FROM flagged GROUP BY file_name
 """

@@ -52,7 +52,8 @@ def repeatable_bisecting_fit(spark: SparkSession, data_dir: str, *, k: int = 6)
         (node_no, node_no in tree.leaves, *moments.means[0], moments.sizes[0], moments.costs()[0])
         for node_no, moments in sorted(nodes.items())
     ]
-    return small_table(spark, records, f"node_no int, is_leaf boolean, {MEASUREMENT_FIELDS}, n_rows bigint, cost double")
+    schema = f"node_no int, is_leaf boolean, {MEASUREMENT_FIELDS}, n_rows bigint, cost double"
+    return small_table(spark, records, schema)
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

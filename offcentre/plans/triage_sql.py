@@ -21,7 +21,7 @@ QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY abs(deviation) DESC,
 """
 
 ANOMALY_RATE_ROLLUP_SQL = f"""
-WITH judged AS (
+WITH flagged AS (
     SELECT district, site_id, measured_at::DATE AS measured_on,
         if(isnan(sq_dist), NULL, sq_dist > 4) AS is_anomaly
     FROM {scored("readings", "kmeans_5")} LEFT JOIN sites USING (site_id)
@@ -30,7 +30,7 @@ SELECT CASE grouping(district, site_id, measured_on)
         WHEN 0 THEN 'day' WHEN 1 THEN 'site' WHEN 3 THEN 'district' ELSE 'all' END AS grain,
     district, site_id, measured_on, count(*) AS n_rows, count(*) - count(is_anomaly) AS n_unscored,
     count(*) FILTER (is_anomaly) AS n_anomalies, avg(is_anomaly::INT) AS anomaly_rate
-FROM judged GROUP BY ROLLUP (district, site_id, measured_on) HAVING n_rows > 0
+FROM flagged GROUP BY ROLLUP (district, site_id, measured_on) HAVING n_rows > 0
 """
 
 ANOMALY_RUNS_SQL = f"""

@@ -7,14 +7,14 @@ WITH rated AS (
     SELECT distance, avg(distance) OVER () AS mean, stddev_pop(distance) OVER () AS deviation,
         unnest([1, 1.5, 2, 2.5, 3, 4]::DOUBLE[]) AS setting
     FROM {scored(READINGS, "kmeans_5")}
-), judged AS (
+), flagged AS (
     SELECT distance, setting, unnest(['radius', 'sigma']) AS rule_name,
         unnest([setting, mean + setting * deviation]) AS threshold
     FROM rated
 )
 SELECT rule_name, setting, threshold, count(*) FILTER (distance > threshold) AS n_flagged,
     n_flagged / count(*) AS flagged_share
-FROM judged GROUP BY rule_name, setting, threshold
+FROM flagged GROUP BY rule_name, setting, threshold
 """
 
 LEARN_RADIUS_FROM_REVIEWS_SQL = f"""

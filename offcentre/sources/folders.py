@@ -27,7 +27,10 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names of the subfolders in which a Spark write has finished."""
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, pattern = _locate(spark, f"{literal}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
+    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(pattern))
+    # Fetched as one string, since a call into the JVM per path would slow a long-running stream.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
+    return sorted(re.findall(r"([^/]+)/_SUCCESS", listing))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

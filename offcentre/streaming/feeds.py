@@ -1,18 +1,25 @@
 """Streams that append each anomaly to a table as it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offcentre.functions.formatting import anomaly_message
-from offcentre.model import ClusterModel
 from offcentre.operators.encoding import text_columns
-from offcentre.operators.scoring import RADIUS, beyond, with_nearest
+from offcentre.operators.scoring import beyond, with_nearest
 from offcentre.operators.screening import Screen
 from offcentre.sources.batch_tables import BatchTable
 from offcentre.streaming.job import StreamingJob
 from offcentre.workspace import cached
 
+_FINDINGS = (
+    "reading_id bigint, site_id bigint, measured_at timestamp_ntz, cluster_no int, sq_dist double, "
+    "features array<double>, finding string"
+)
+_FILE_COUNTS = "file_name string, n_records bigint, n_skipped bigint, n_anomalies bigint"
+
 
 class AnomalyFeed(StreamingJob):
     """Append every anomalous reading once, and quarantine those that cannot be scored.
@@ -20,11 +27,6 @@ class AnomalyFeed(StreamingJob):
     Copies are removed after scoring, so the state holds only the ids of the few readings that are kept.
     """
 
-    _SCHEMA = (
-        "reading_id bigint, site_id bigint, measured_at timestamp_ntz, cluster_no int, sq_dist double, "
-        "features array<double>, outcome string"
-    )
-
     def result(self) -> DataFrame:
         return self._findings("anomaly")
 
@@ -44,35 +46,35 @@ class AnomalyFeed(StreamingJob):
                 "cluster_no",
                 "sq_dist",
                 self.model.features.unscaled().vector().alias("features"),
-                F.when(unscorable, "quarantine").otherwise("anomaly").alias("outcome"),
+                F.when(unscorable, "quarantine").otherwise("anomaly").alias("finding"),
             )
             .dropDuplicates(["reading_id"])
         )
-        return findings.writeStream.format("parquet").partitionBy("outcome").option("path", self._path)
+        return findings.writeStream.format("parquet").partitionBy("finding").option("path", self._path)
 
-    def _findings(self, outcome: str) -> DataFrame:
-        stored = self.spark.read.schema(self._SCHEMA).parquet(self._path)
-        return stored.where(F.col("outcome") == outcome).drop("outcome")
+    def _findings(self, kind: str) -> DataFrame:
+        stored = self.spark.read.schema(_FINDINGS).parquet(self._path)
+        return stored.where(F.col("finding") == kind).drop("finding")
 
     @property
     def _path(self) -> str:
         return f"{self.folder}/findings"
 
 
+@dataclass(kw_only=True)
 class FileScorer(StreamingJob):
     """Score a stream of CSV records that carry their ``file_name``, and keep a summary per file.
 
     ``schema`` declares the CSV fields. A record is skipped if a text field is null or a feature null or NaN.
     """
 
-    def __init__(
-        self, spark: SparkSession, model: ClusterModel, folder: str, schema: str, radius: float = RADIUS
-    ) -> None:
-        super().__init__(spark, model, folder, radius)
-        report_schema = f"file_name string, {schema}, sq_dist double, message string"
-        counts_schema = "file_name string, n_records bigint, n_skipped bigint, n_anomalies bigint"
-        self._report = BatchTable(spark, f"{folder}/report", report_schema)
-        self._counts = BatchTable(spark, f"{folder}/summary", counts_schema)
+    schema: str
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        report_schema = f"file_name string, {self.schema}, sq_dist double, message string"
+        self._report = BatchTable(self.spark, f"{self.folder}/report", report_schema)
+        self._counts = BatchTable(self.spark, f"{self.folder}/summary", _FILE_COUNTS)
 
     def result(self) -> DataFrame:
         """Return ``n_records``, ``n_skipped`` and ``n_anomalies`` for every file that has records."""
@@ -86,14 +88,14 @@ class FileScorer(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         screen = Screen(self.model.features, text_columns(stream), allow_infinite=True)
         is_anomaly = F.when(screen.passes(), beyond(self.radius))
-        judged = with_nearest(stream, self.model).withColumn("is_anomaly", is_anomaly)
-        return judged.writeStream.foreachBatch(self._store)
+        flagged = with_nearest(stream, self.model).withColumn("is_anomaly", is_anomaly)
+        return flagged.writeStream.foreachBatch(self._store)
 
-    def _store(self, judged: DataFrame, batch_id: int) -> None:
+    def _store(self, flagged: DataFrame, batch_id: int) -> None:
         message = anomaly_message(self.model.features, self.model.algorithm)
-        with cached(judged):
-            self._report.append(batch_id, judged.where("is_anomaly").select("*", message))
-            counts = judged.groupBy("file_name").agg(
+        with cached(flagged):
+            self._report.append(batch_id, flagged.where("is_anomaly").select("*", message))
+            counts = flagged.groupBy("file_name").agg(
                 F.count("*").alias("n_records"),
                 F.count_if(F.col("is_anomaly").isNull()).alias("n_skipped"),
                 F.count_if("is_anomaly").alias("n_anomalies"),

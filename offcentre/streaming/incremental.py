@@ -33,7 +33,8 @@ class VerdictTable:
         finished = set(self._table.finished())
         pending = [month for month, batch in batches.items() if batch not in finished]
         scored = with_nearest(dated.where(F.col("upload_month").isin(pending)), self._model)
-        verdict = F.when(F.col("sq_dist").isNull(), "unscored").when(beyond(self._radius), "anomaly").otherwise("normal")
+        is_anomaly = beyond(self._radius)
+        verdict = F.when(is_anomaly, "anomaly").when(~is_anomaly, "normal").otherwise("unscored")
         for month, rows in by_upload_month(scored.select("reading_id", "upload_month", "cluster_no", "sq_dist")):
             verdicts = rows.dropDuplicates(["reading_id"]).withColumn("verdict", verdict)
             # All copies of a reading carry its first upload time, so ids clash only within a month.

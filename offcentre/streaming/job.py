@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +16,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass
 class StreamingJob(ABC):
     """A stream scored with one model. Starting it again on the same ``folder`` resumes it.
 
@@ -22,8 +24,13 @@ class StreamingJob(ABC):
     kept in RocksDB rather than on the heap, unless the session has chosen a store itself.
     """
 
-    def __init__(self, spark: SparkSession, model: ClusterModel, folder: str, radius: float = RADIUS) -> None:
-        self.spark, self.model, self.folder, self.radius = spark, require_model(model), folder, radius
+    spark: SparkSession
+    model: ClusterModel
+    folder: str
+    radius: float = RADIUS
+
+    def __post_init__(self) -> None:
+        require_model(self.model)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""

@@ -1,5 +1,7 @@
 """Streams of readings that keep a table up to date: rates, statistics, statuses and incidents."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,18 +10,28 @@ from offcentre.operators.thresholds import distance_statistics
 from offcentre.sources.batch_tables import BatchTable, KeyedTable
 from offcentre.streaming.job import StreamingJob, stateful_sink
 
+_WINDOWS = "site_id bigint, window_start timestamp_ntz, n_rows bigint, n_anomalies bigint, anomaly_rate double"
+_STATISTICS = (
+    "cluster_no int, n_rows bigint, mean_distance double, stddev_distance double, max_distance double, threshold double"
+)
+_STATUS = (
+    "plant_id bigint, reading_id bigint, measured_at timestamp_ntz, cluster_no int, sq_dist double, is_anomaly boolean"
+)
+_SLOTS = "site_id bigint, slot timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz, n_anomalies bigint"
+
 
+@dataclass(kw_only=True)
 class SiteRates(StreamingJob):
     """Anomaly rates per site over sliding windows of measuring time. Late rows update their own windows.
 
     State and shuffle hold one pair of counts per site and window, whatever the number of readings.
     """
 
-    length = "24 hours"
-    step = "6 hours"
+    length: str = "24 hours"
+    step: str = "6 hours"
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._table().read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         rates = (
@@ -28,72 +40,66 @@ class SiteRates(StreamingJob):
             .agg(F.count("*").alias("n_rows"), F.count_if("is_anomaly").alias("n_anomalies"))
             .withColumn("anomaly_rate", F.col("n_anomalies") / F.col("n_rows"))
         )
-        return rates.writeStream.outputMode("update").foreachBatch(stateful_sink(self._table, self._table.upsert))
+        table = self._table()
+        return rates.writeStream.outputMode("update").foreachBatch(stateful_sink(table, table.upsert))
 
-    @property
     def _table(self) -> KeyedTable:
-        schema = "site_id bigint, window_start timestamp_ntz, n_rows bigint, n_anomalies bigint, anomaly_rate double"
-        return KeyedTable(self.spark, f"{self.folder}/windows", schema, ["site_id", "window_start"], ["n_rows"])
+        keys = ["site_id", "window_start"]
+        return KeyedTable(self.spark, f"{self.folder}/windows", _WINDOWS, keys, version=["n_rows"])
 
 
+@dataclass(kw_only=True)
 class DistanceMonitor(StreamingJob):
     """Each cluster's running distance statistics and threshold, published after every batch."""
 
-    n_sigmas = 2.0
+    n_sigmas: float = 2.0
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._table().read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scored = self._scored(stream).withColumn("distance", F.sqrt("sq_dist"))
-        writer = distance_statistics(scored, ["cluster_no"], self.n_sigmas).writeStream.outputMode("complete")
-        return writer.foreachBatch(stateful_sink(self._table, self._table.replace))
+        statistics = distance_statistics(scored, ["cluster_no"], self.n_sigmas)
+        table = self._table()
+        return statistics.writeStream.outputMode("complete").foreachBatch(stateful_sink(table, table.replace))
 
-    @property
     def _table(self) -> BatchTable:
-        schema = (
-            "cluster_no int, n_rows bigint, mean_distance double, stddev_distance double, "
-            "max_distance double, threshold double"
-        )
-        return BatchTable(self.spark, f"{self.folder}/statistics", schema)
+        return BatchTable(self.spark, f"{self.folder}/statistics", _STATISTICS)
 
 
 class PlantStatus(StreamingJob):
     """Each plant's cluster and verdict from its latest reading. An older reading never replaces a newer one."""
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._table().read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = self._scored(stream.dropna(subset=["plant_id", "measured_at"]))
-        statuses = scored.select("plant_id", "reading_id", "measured_at", "cluster_no", "sq_dist", "is_anomaly")
-        return statuses.writeStream.foreachBatch(lambda rows, batch_id: self._table.upsert(batch_id, rows))
+        table = self._table()
+        statuses = self._scored(stream.dropna(subset=["plant_id", "measured_at"])).select(table.schema.names)
+        return statuses.writeStream.foreachBatch(lambda rows, batch_id: table.upsert(batch_id, rows))
 
-    @property
     def _table(self) -> KeyedTable:
-        schema = (
-            "plant_id bigint, reading_id bigint, measured_at timestamp_ntz, cluster_no int, sq_dist double, "
-            "is_anomaly boolean"
-        )
-        return KeyedTable(self.spark, f"{self.folder}/status", schema, ["plant_id"], ["measured_at", "reading_id"])
+        version = ["measured_at", "reading_id"]
+        return KeyedTable(self.spark, f"{self.folder}/status", _STATUS, ["plant_id"], version)
 
 
+@dataclass(kw_only=True)
 class Incidents(StreamingJob):
-    """A site's anomalies grouped into incidents, which end at a gap of more than ``gap``.
+    """A site's anomalies grouped into incidents, which end at a pause of more than ``gap``.
 
     The stream counts distinct anomalies into fixed slots as long as the gap, so a slot never spans two
     incidents and a busy site is spread over many keys. Reading chains the slots, of which a site has at
     most one per gap length; a late anomaly may thus join two incidents.
     """
 
-    gap = "30 minutes"
+    gap: str = "30 minutes"
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("site_id").orderBy("slot")
         previous_end = F.lag("ended_at").over(in_order)
+        slots = self._table().read()
         return (
-            self._table.read()
-            .withColumn("follows_gap", F.col("started_at") > previous_end + F.expr(f"INTERVAL {self.gap}"))
+            slots.withColumn("follows_gap", F.col("started_at") > previous_end + F.expr(f"INTERVAL {self.gap}"))
             .withColumn("incident_no", F.count_if("follows_gap").over(in_order))
             .groupBy("site_id", "incident_no")
             .agg(
@@ -117,9 +123,8 @@ class Incidents(StreamingJob):
                 F.count("*").alias("n_anomalies"),
             )
         )
-        return slots.writeStream.outputMode("update").foreachBatch(stateful_sink(self._table, self._table.upsert))
+        table = self._table()
+        return slots.writeStream.outputMode("update").foreachBatch(stateful_sink(table, table.upsert))
 
-    @property
     def _table(self) -> KeyedTable:
-        schema = "site_id bigint, slot timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz, n_anomalies bigint"
-        return KeyedTable(self.spark, f"{self.folder}/slots", schema, ["site_id", "slot"], ["n_anomalies"])
+        return KeyedTable(self.spark, f"{self.folder}/slots", _SLOTS, ["site_id", "slot"], version=["n_anomalies"])

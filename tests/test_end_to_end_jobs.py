@@ -64,7 +64,7 @@ def test_train_and_detect_sigma(spark, data_dir, tmp_path):
         for record, label, distance in zip(new, labels, distances.tolist(), strict=True)
     ]
     assert_same_rows(result, expected)
-    flagged = pd.read_parquet(tmp_path / "detection/findings/outcome=anomaly")
+    flagged = pd.read_parquet(tmp_path / "detection/findings/finding=anomaly")
     assert sorted(flagged.distance) == approx(sorted(distances[distances > threshold]))
 
 
@@ -82,7 +82,7 @@ def assert_counts_follow(result, specimens: np.ndarray, readings: np.ndarray, k:
 
 
 def written_anomalies(folder) -> np.ndarray:
-    return pd.read_parquet(folder / "findings/outcome=anomaly")[FEATURES].to_numpy()
+    return pd.read_parquet(folder / "findings/finding=anomaly")[FEATURES].to_numpy()
 
 
 def test_train_save_and_score(spark, data_dir, tmp_path):

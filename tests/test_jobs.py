@@ -93,6 +93,11 @@ def test_features_must_be_present_and_numeric(spark, tmp_path, name, error):
         offcentre.detect(rows, ClusterModel(ColumnFeatures([name]), [[0.0]]), str(tmp_path))
 
 
+def test_input_columns_are_not_silently_replaced_by_results(spark, tmp_path):
+    with pytest.raises(ValueError, match="Distance"):
+        offcentre.detect(small_table(spark, [], "x int, y int, Distance int"), TWO_CENTRES, str(tmp_path))
+
+
 def test_training_fails_with_the_scores_if_none_is_positive(spark, tmp_path):
     rows = small_table(spark, [(0.1, 0.7)] * 9, "x double, y double")
     with pytest.raises(ValueError, match="3: None, 4: None"):

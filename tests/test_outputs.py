@@ -50,7 +50,7 @@ def test_every_row_is_either_returned_or_set_aside(spark, odd_dir, tmp_path, job
 
 def test_unusable_outlines_are_set_aside_with_their_reason(spark, odd_dir, tmp_path):
     detection.outline_anomalies(spark, odd_dir, output_dir=str(tmp_path))
-    set_aside = pd.read_parquet(tmp_path / "findings/outcome=set_aside")
+    set_aside = pd.read_parquet(tmp_path / "findings/finding=set_aside")
     assert set(set_aside.problem) == {"wrong_length", "missing_feature", "infinite_feature"}
 
 

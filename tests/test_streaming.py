@@ -146,7 +146,7 @@ def test_months_may_span_batches_and_are_never_applied_twice(spark, odd_dir, lan
 
 def test_files_are_scored_once_as_they_land(spark, tmp_path, crash_in):
     schema, inbox = "x double, y double, kind string", tmp_path / "inbox"
-    job = FileScorer(spark, ClusterModel(XY, GROUPS), f"{tmp_path}/output", schema)
+    job = FileScorer(spark, ClusterModel(XY, GROUPS), f"{tmp_path}/output", schema=schema)
 
     def run():
         return job.catch_up(watch_csv(spark, str(inbox), schema, maxFilesPerTrigger=1))
@@ -158,7 +158,7 @@ def test_files_are_scored_once_as_they_land(spark, tmp_path, crash_in):
     (inbox / "empty.csv").write_text("x,y,kind\n")
     for _ in range(2):
         assert sorted(run().collect()) == [("b.csv", 2, 1, 1), ("day 1+2 100%.csv", 3, 1, 1)]
-    assert sorted(row.message[-15:] for row in job.report().collect()) == ["[Infinity, 0.0]", "ans: [9.0, 9.0]"]
+    assert sorted(row.message.split(": ")[1] for row in job.report().collect()) == ["[9.0, 9.0]", "[Infinity, 0.0]"]
 
 
 def test_drift_brings_a_new_model_that_survives_a_crash(spark, tmp_path, crash_in):
@@ -177,7 +177,7 @@ def test_drift_brings_a_new_model_that_survives_a_crash(spark, tmp_path, crash_i
         return job.catch_up(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"))
 
     training = small_table(spark, points(GROUPS), "x double, y double")
-    job = DriftRetrainer(spark, ClusterModel(XY, GROUPS), f"{tmp_path}/output", training)
+    job = DriftRetrainer(spark, ClusterModel(XY, GROUPS), f"{tmp_path}/output", training=training)
     (tmp_path / "inbox").mkdir()
     deliver(1, GROUPS)
     deliver(2, GROUPS)

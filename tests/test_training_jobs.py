@@ -6,7 +6,9 @@ import pytest
 from pytest import approx
 
 from offcentre import Detector
+from offcentre.operators.training import sweep_k
 from offcentre.plans import training
+from offcentre.sources.tables import read_measured
 from tests import brute_force as brute
 from tests.brute_force import FEATURES
 from tests.comparing import assert_same_rows
@@ -81,19 +83,29 @@ def test_bisecting_k_sweep(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [training.auto_cluster_kmeans, training.auto_cluster_bisecting])
-def test_auto_cluster_finds_the_five_groups(spark, data_dir, tmp_path, job):
+def test_auto_cluster(spark, data_dir, tmp_path, job):
     specimens = brute.measured(data_dir, "specimens")
     result = job(spark, data_dir, output_dir=str(tmp_path)).toPandas()
     labelled = specimens.merge(result, on="specimen_id", validate="one_to_one")
     scores = result.scores[0]
     assert len(labelled) == len(specimens) == len(result)
-    assert set(result.k) == {5} == {3 + np.argmax(scores)}
+    assert set(result.k) == {3 + np.argmax(scores)}
     assert max(scores) == approx(brute.silhouettes(labelled[FEATURES].to_numpy(), labelled.cluster_no).mean())
-    assert Detector.load(spark, f"{tmp_path}/model").model.k == 5
+    assert Detector.load(spark, f"{tmp_path}/model").model.k == result.k[0]
     n_rows = len(pd.read_parquet(f"{data_dir}/specimens.parquet"))
     assert len(pd.read_parquet(tmp_path / "set_aside")) == n_rows - len(specimens)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize(
+    ("algorithm", "folder"), [("kmeans", "sample_dir"), ("kmeans", "odd_dir"), ("bisectingkmeans", "sample_dir")]
+)
+def test_the_five_groups_are_found_from_any_seed(spark, request, algorithm, folder, seed):
+    # Bisecting cannot find them in the odd tables: it splits the largest cluster first, a single group there.
+    specimens = read_measured(spark, request.getfixturevalue(folder), "specimens")
+    assert sweep_k(specimens, FEATURES, algorithm, seed=seed).best_k == 5
+
+
 def test_outline_auto_cluster(spark, data_dir):
     outlines = pd.read_parquet(f"{data_dir}/petal_outlines.parquet").dropna(subset="radii")
     outlines = outlines[[len(radii) == 48 and np.isfinite(radii).all() for radii in outlines.radii]]
