@@ -11,7 +11,7 @@ from offcentre.operators.encoding import text_columns
 from offcentre.operators.scoring import beyond, with_nearest
 from offcentre.operators.screening import Screen
 from offcentre.sources.batch_tables import BatchTable
-from offcentre.streaming.job import StreamingJob
+from offcentre.streaming.job import StreamingJob, without_copies
 from offcentre.workspace import cached
 
 _FINDINGS = (
@@ -48,9 +48,9 @@ class AnomalyFeed(StreamingJob):
                 self.model.features.unscaled().vector().alias("features"),
                 F.when(unscorable, "quarantine").otherwise("anomaly").alias("finding"),
             )
-            .dropDuplicates(["reading_id"])
         )
-        return findings.writeStream.format("parquet").partitionBy("finding").option("path", self._path)
+        writer = without_copies(findings, "reading_id").writeStream
+        return writer.format("parquet").partitionBy("finding").option("path", self._path)
 
     def _findings(self, kind: str) -> DataFrame:
         stored = self.spark.read.schema(_FINDINGS).parquet(self._path)

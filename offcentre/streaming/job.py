@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,6 +59,20 @@ class StreamingJob(ABC):
         return scored.withColumn("is_anomaly", beyond(self.radius))
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` that the stream ever delivers.
+
+    Spark's streaming deduplication shuffles every row, so masses of copies would all reach one task. They
+    are therefore first thinned to one per Arrow batch, in the partitions where they arrive.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def stateful_sink(table: BatchTable, store: Callable[[int, DataFrame], None]) -> Callable[[DataFrame, int], None]:
     """Return a ``foreachBatch`` function that passes new batches to ``store``, a method of ``table``.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offcentre.operators.thresholds import distance_statistics
 from offcentre.sources.batch_tables import BatchTable, KeyedTable
-from offcentre.streaming.job import StreamingJob, stateful_sink
+from offcentre.streaming.job import StreamingJob, stateful_sink, without_copies
 
 _WINDOWS = "site_id bigint, window_start timestamp_ntz, n_rows bigint, n_anomalies bigint, anomaly_rate double"
 _STATISTICS = (
@@ -111,11 +111,9 @@ class Incidents(StreamingJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        anomalies = self._scored(stream.dropna(subset=["site_id", "measured_at"])).where("is_anomaly")
         slots = (
-            self._scored(stream.dropna(subset=["site_id", "measured_at"]))
-            .where("is_anomaly")
-            .select("reading_id", "site_id", "measured_at")
-            .dropDuplicates(["reading_id"])
+            without_copies(anomalies.select("reading_id", "site_id", "measured_at"), "reading_id")
             .groupBy("site_id", F.window("measured_at", self.gap)["start"].alias("slot"))
             .agg(
                 F.min("measured_at").alias("started_at"),
