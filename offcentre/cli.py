@@ -1,4 +1,4 @@
-"""Command line for the CSV jobs. The session's master and settings come from ``spark-submit`` or its defaults."""
+"""The command line. The session's master and settings come from ``spark-submit`` or its defaults."""
 
 import argparse
 import logging
@@ -13,6 +13,8 @@ from offcentre.operators.mllib import sweep_k_with_mllib
 from offcentre.operators.scoring import RADIUS
 from offcentre.operators.thresholds import RadiusRule, SigmaRule
 from offcentre.operators.training import K_RANGE, sweep_k
+from offcentre.plans.listing import all_jobs
+from offcentre.workspace import written
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -21,12 +23,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("offcentre").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("offcentre").getOrCreate()
-    if options.command == "detect":
-        detector = jobs.Detector.load(spark, options.model)
-    else:
-        detector = _train(spark, options)
-    if options.command != "train":
-        _detect(spark, detector, options)
+    match options.command:
+        case "train":
+            _train(spark, options)
+        case "detect":
+            _detect(spark, jobs.Detector.load(spark, options.model), options)
+        case "train-and-detect":
+            _detect(spark, _train(spark, options), options)
+        case "run":
+            result = all_jobs()[options.job](spark, options.data_dir)
+            (written(result, options.output) if options.output else result).show()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> jobs.Detector:
@@ -90,4 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     detect = commands.add_parser("detect", parents=[detection, common], help="report anomalies with a saved model")
     detect.add_argument("--model", required=True, help="the training/model folder of an earlier run")
     commands.add_parser("train-and-detect", parents=[training, detection, common], help="do both")
+    run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
+    by_name = run.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in all_jobs().items():
+        one = by_name.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        one.add_argument("data_dir", help="folder of Parquet tables")
+        one.add_argument("--output", help="new Parquet folder for the whole result; the first rows are shown")
     return parser

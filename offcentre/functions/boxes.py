@@ -7,7 +7,8 @@ import numpy as np
 
 from offcentre.functions.kernels import Block
 
-_QUERIES_PER_STEP = 1024
+# Bounds the memory of a search, however many boxes stay open.
+_PAIRS_PER_STEP = 8192
 _POINTS_PER_AXIS_CHOICE = 32
 
 
@@ -69,25 +70,33 @@ class BoxTree:
             asking, nodes = self._children_within(queries, sq_radii, asking, nodes)
         return asking, nodes - self.n_leaves
 
-    def nearest(self, queries: Block, sq_radii: np.ndarray | float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Return the position of each query's nearest point and the squared distance to it, exactly.
+    def nearest(
+        self, queries: Block, sq_radii: np.ndarray | float = np.inf, barred: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the position of each query's nearest point, the lowest on a tie, and the squared distance.
 
-        The position is -1 if no point is within the query's radius. The leaves must be single points.
+        The search is exact, and needs leaves of one point. ``barred`` names a position per query that must not
+        be chosen. The position is -1 if no point is within the query's radius.
         """
-        n_queries = queries.shape[1]
-        positions, least = np.full(n_queries, -1), np.full(n_queries, sq_radii)
-        for asking in np.array_split(np.arange(n_queries), n_queries // _QUERIES_PER_STEP + 1):
-            nodes = np.ones_like(asking)
-            for height in range(self._depth, -1, -1):
-                # Trying one point of every open box shrinks the radius as fast as the boxes shrink.
-                leaves = ((2 * nodes + 1) << height) >> 1
-                sq_dists = _sum_of_squares(queries.take(asking, axis=1) - self.lows.take(leaves, axis=1))
-                np.minimum.at(least, asking, sq_dists)
-                if height:
-                    asking, nodes = self._children_within(queries, least, asking, nodes)
-            wins = sq_dists == least[asking]
-            positions[asking[wins]] = self.members[nodes[wins] - self.n_leaves, 0]
-        return positions, least
+        n_queries, owners = queries.shape[1], self.members[:, 0]
+        positions, least = np.full(n_queries, self.n_leaves), np.full(n_queries, sq_radii)
+        pending = [(self._depth, np.arange(n_queries), np.ones(n_queries, dtype=np.intp))]
+        while pending:
+            height, asking, nodes = pending.pop()
+            if len(asking) > _PAIRS_PER_STEP:
+                pending += zip([height] * 2, np.array_split(asking, 2), np.array_split(nodes, 2), strict=True)
+                continue
+            # Trying one point of every open box shrinks the radius as fast as the boxes shrink.
+            leaves = ((2 * nodes + 1) << height) >> 1
+            sq_dists = _sum_of_squares(queries.take(asking, axis=1) - self.lows.take(leaves, axis=1))
+            tried = owners.take(leaves - self.n_leaves)
+            useful = sq_dists <= least.take(asking)
+            if barred is not None:
+                useful &= tried != barred.take(asking)
+            _keep_best(positions, least, asking[useful], tried[useful], sq_dists[useful])
+            if height:
+                pending.append((height - 1, *self._children_within(queries, least, asking, nodes)))
+        return np.where(positions < self.n_leaves, positions, -1), least
 
     @property
     def _depth(self) -> int:
@@ -104,6 +113,17 @@ class BoxTree:
         return asking.take(near), nodes.take(near)
 
 
+def _keep_best(
+    positions: np.ndarray, least: np.ndarray, asking: np.ndarray, tried: np.ndarray, sq_dists: np.ndarray
+) -> None:
+    """Update each query's best answer in place from candidates that are no further than it."""
+    is_nearer = sq_dists < least[asking]
+    np.minimum.at(least, asking, sq_dists)
+    wins = sq_dists == least[asking]
+    positions[asking[wins & is_nearer]] = tried[wins & is_nearer]
+    np.minimum.at(positions, asking[wins], tried[wins])
+
+
 def _sum_of_squares(gaps: Block) -> np.ndarray:
     """Always add in feature order, so that a box is never computed as further than a point inside it."""
     return sum(gap * gap for gap in gaps)

@@ -22,6 +22,9 @@ FETCHED_PARTIALS = 4096
 # Most coordinates of cluster means handed to tasks at once; more are handed over page by page.
 PAGE_VALUES = 1_000_000
 
+# Most clusters that a row's silhouette is measured against one by one; more are searched through a tree.
+SCANNED_CLUSTERS = 256
+
 # Most coordinates of a model that are written into SQL expressions. A larger model is applied with
 # NumPy, because its generated Java code could outgrow what the JVM is willing to compile.
 INLINE_VALUES = 80

@@ -5,8 +5,10 @@ another cluster, the silhouette is ``(b - a) / max(a, b)``. Both follow from eac
 variance, so the cost is one aggregation and one scan, with no pairs of rows.
 """
 
+import functools
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,11 @@ from pyspark.sql.types import StructType
 
 from offcentre import limits
 from offcentre.functions import aggregates, kernels
-from offcentre.functions.features import FeatureSpec, Features, as_features
+from offcentre.functions.boxes import BoxTree
+from offcentre.functions.features import Features, FeatureSpec, as_features
 from offcentre.functions.names import column
 from offcentre.workspace import checkpointed, ship_library
 
-_CLUSTERS_PER_STEP = 16
-
 
 def with_silhouette(rows: DataFrame, features: FeatureSpec, label: str) -> DataFrame:
     """Add ``silhouette`` and ``neighbour``, the label that gives ``b`` (the lowest on a tie).
@@ -87,22 +88,11 @@ def _summaries(rows: DataFrame, features: Features, label: str) -> DataFrame:
 def _compare(rows: DataFrame, features: Features, label: str, page: Sequence[Row]) -> DataFrame:
     """Update ``_found`` with the rows' mean squared distances to one page of clusters."""
     labels, sizes, means, variances = zip(*page, strict=True)
-    sizes, means, variances = np.array(sizes), np.array(means), np.sum(variances, axis=1)
+    clusters = _Clusters(pa.array(labels), np.array(sizes), np.array(means), np.sum(variances, axis=1))
 
     @F.arrow_udf(rows.schema["_found"].dataType)
     def measure(vectors: pa.Array, own_labels: pa.Array) -> pa.Array:
-        block = kernels.as_block(vectors, features.width)
-        known = pa.array(labels, own_labels.type)
-        own = pc.index_in(own_labels, known).fill_null(-1).to_numpy()
-        n_others = np.where(own < 0, 0, sizes[own] - 1)
-        inside = (kernels.distance_to_own(block, means, own) + variances[own]) * sizes[own]
-        outside, neighbours = _nearest_other(block, own, means, variances)
-        found = [
-            pa.array(inside / np.maximum(n_others, 1), mask=n_others == 0),
-            pa.array(outside, mask=neighbours < 0),
-            known.take(pa.array(neighbours, mask=neighbours < 0)),
-        ]
-        return pa.StructArray.from_arrays(found, ["inside", "outside", "neighbour"])
+        return clusters.measure(kernels.as_block(vectors, features.width), own_labels)
 
     old, new = F.col("_found"), F.col("_page")
     best = F.when(old["outside"].isNull() | (new["outside"] < old["outside"]), new).otherwise(old)
@@ -111,15 +101,41 @@ def _compare(rows: DataFrame, features: Features, label: str, page: Sequence[Row
     return measured.withColumn("_found", merged).drop("_page")
 
 
-def _nearest_other(
-    block: kernels.Block, own: np.ndarray, means: np.ndarray, variances: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    least, positions = np.full(len(own), np.inf), np.full(len(own), -1)
-    for first in range(0, len(means), _CLUSTERS_PER_STEP):
-        step = kernels.squared_distances(block, means[first : first + _CLUSTERS_PER_STEP])
-        for position, to_mean in enumerate(step, first):
-            to_cluster = to_mean + variances[position]
-            nearer = (to_cluster < least) & (own != position)
-            np.putmask(least, nearer, to_cluster)
-            np.putmask(positions, nearer, position)
-    return least, positions
+@dataclass(frozen=True, eq=False)
+class _Clusters:
+    """The summaries of some clusters, in label order."""
+
+    labels: pa.Array
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def measure(self, block: kernels.Block, own_labels: pa.Array) -> pa.Array:
+        """Return ``a`` as ``inside``, ``b`` as ``outside`` and its ``neighbour``; null where these give none."""
+        labels = self.labels.cast(own_labels.type)
+        own = pc.index_in(own_labels, labels).fill_null(-1).to_numpy()
+        n_others = np.where(own < 0, 0, self.sizes[own] - 1)
+        inside = self._mean_sq_dist(block, own) * self.sizes[own] / np.maximum(n_others, 1)
+        neighbours = self._nearest_other(block, own)
+        found = [
+            pa.array(inside, mask=n_others == 0),
+            pa.array(self._mean_sq_dist(block, neighbours), mask=neighbours < 0),
+            labels.take(pa.array(neighbours, mask=neighbours < 0)),
+        ]
+        return pa.StructArray.from_arrays(found, ["inside", "outside", "neighbour"])
+
+    def _mean_sq_dist(self, block: kernels.Block, positions: np.ndarray) -> np.ndarray:
+        return kernels.distance_to_own(block, self.means, positions) + self.variances[positions]
+
+    def _nearest_other(self, block: kernels.Block, own: np.ndarray) -> np.ndarray:
+        if len(self.sizes) > limits.SCANNED_CLUSTERS:
+            return self._tree.nearest(np.vstack([block, np.zeros(len(own))]), barred=own)[0]
+        to_clusters = kernels.squared_distances(block, self.means) + self.variances[:, None]
+        to_clusters[own[own >= 0], own >= 0] = np.inf
+        nearest = to_clusters.argmin(axis=0)
+        return np.where(nearest == own, -1, nearest)
+
+    @functools.cached_property
+    def _tree(self) -> BoxTree:
+        """With its deviation as one more coordinate, the cluster that gives ``b`` is simply the nearest."""
+        return BoxTree.of(np.vstack([self.means.T, np.sqrt(self.variances)]))

@@ -79,6 +79,7 @@ def tight_limits(monkeypatch, setting):
         "GROUPS_PER_TURN": 2,
         "FETCHED_PARTIALS": 4,
         "PAGE_VALUES": 12,
+        "SCANNED_CLUSTERS": 2,
         "INLINE_VALUES": 0,
         "SEARCH_TILE_ROWS": 40,
         "SEARCH_CELLS": 8,

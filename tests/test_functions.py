@@ -43,9 +43,14 @@ def test_moments_do_not_depend_on_how_points_are_divided(points, n_parts):
 @repeatable
 @given(POINTS, POINTS)
 def test_tree_search_is_exact(points, queries):
-    positions, sq_dists = BoxTree.of(points.T).nearest(queries.T)
-    assert np.array_equal(sq_dists, brute.nearest(queries, points)[1])
-    assert np.array_equal(sq_dists, brute.sq_distances(queries, points)[np.arange(len(queries)), positions])
+    assert np.array_equal(BoxTree.of(points.T).nearest(queries.T), brute.nearest(queries, points))
+
+
+def test_tree_search_skips_barred_points_even_where_no_box_can_be_ruled_out():
+    points = np.random.default_rng(0).normal(size=(700, 40))
+    to_others = brute.sq_distances(points, points) + np.diag(np.full(700, np.inf))
+    positions, _ = BoxTree.of(points.T).nearest(points.T, barred=np.arange(700))
+    assert np.array_equal(positions, to_others.argmin(axis=1))
 
 
 @pytest.mark.parametrize("n_points", [1, 2, 5])

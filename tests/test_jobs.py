@@ -68,6 +68,11 @@ def test_command_line_trains_once_and_detects_later(spark, training_csv, new_csv
     assert report_lines(spark, tmp_path)[0].endswith("[10.0, 25.0]")
 
 
+def test_command_line_runs_a_ready_made_job(spark, tiny_dir, tmp_path):
+    cli.main(["run", "preview", tiny_dir, "--output", f"{tmp_path}/preview"])
+    assert spark.read.parquet(f"{tmp_path}/preview").count() == 20
+
+
 def test_bad_arguments_are_rejected_before_any_file_is_read(spark, tmp_path):
     absent = str(tmp_path / "absent")
     with pytest.raises(ValueError, match="Unknown algorithm"):
