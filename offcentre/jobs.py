@@ -14,7 +14,7 @@ from offcentre.functions.features import Features, FeatureSpec, as_features
 from offcentre.functions.formatting import anomaly_message
 from offcentre.functions.names import column
 from offcentre.model import Algorithm, ClusterModel, require_model
-from offcentre.operators.encoding import CODE_SCHEMA, CategoryCodes, index_name, text_columns
+from offcentre.operators.encoding import CODE_SCHEMA, NO_CODES, CategoryCodes, index_name, text_columns
 from offcentre.operators.kmeans import SEED
 from offcentre.operators.profiling import standard_units
 from offcentre.operators.scoring import with_cluster, with_nearest
@@ -36,16 +36,16 @@ class Detector:
     """All that scoring needs: a model and, if text columns were encoded for it, the training codes."""
 
     model: ClusterModel
-    codes: CategoryCodes | None = None
+    codes: CategoryCodes = NO_CODES
 
     def __post_init__(self) -> None:
         require_model(self.model)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the detector to a new folder. The model file comes last, and marks it as complete."""
-        if self.codes:
+        if self.codes.by_column:
             self.codes.table.write.parquet(f"{folder}/codes")
-        save_model(spark, self.model, folder, list(self.codes.by_column) if self.codes else [])
+        save_model(spark, self.model, folder, list(self.codes.by_column))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -101,14 +101,16 @@ def train(
     """
     algorithm, features, spark = Algorithm.named(algorithm), as_features(features), rows.sparkSession
     _check_features(rows, features, categories)
-    codes = CategoryCodes.learn(rows, categories) if categories else None
+    codes = CategoryCodes.learn(rows, categories)
     screen = Screen(features, categories, strict=strict)
-    screened = screen.set_aside(codes.append(rows) if codes else rows, f"{output_dir}/set_aside")
-    usable = screened.usable.drop(*map(column, categories))
+    screened = screen.set_aside(codes.needed_by(features).append(rows), f"{output_dir}/set_aside")
+    if standardise:
+        features = standard_units(screened.usable, features)
 
-    sweep = solver(usable, standard_units(usable, features) if standardise else features, algorithm, ks, seed)
+    sweep = solver(screened.usable, features, algorithm, ks, seed)
     sweep.table(spark).coalesce(1).write.parquet(f"{output_dir}/scores")
-    labelled = written(with_cluster(usable, sweep.winner), f"{output_dir}/clusters")
+    encoded = codes.encode(rows).where(features.finite())
+    labelled = written(with_cluster(encoded, sweep.winner), f"{output_dir}/clusters")
     detector = Detector(sweep.winner, codes)
     detector.save(spark, f"{output_dir}/model")
     return Training(detector, sweep, labelled, screened.counts)
@@ -133,15 +135,14 @@ def detect(
     if taken := [name for name in rows.columns if name.lower() in _RESULT_COLUMNS]:
         raise ValueError(f"Rename or drop the columns {taken}: results are delivered under those names.")
     screen = Screen(detector.model.features, categories, rule.allows_infinite, strict)
-    scored = with_nearest(detector.codes.append(rows) if detector.codes else rows, detector.model)
+    scored = with_nearest(detector.codes.append(rows), detector.model)
     flagged = rule.flag(scored, baseline=screen.passes())
 
     folder, tally = f"{output_dir}/findings", Observation()
     findings = _write_findings(flagged, screen, folder, tally)
     n_set_aside = screen.checked_counts(tally, folder)
-    coded = detector.codes.columns_in(rows) if detector.codes else []
     return Detection(
-        verdicts=flagged.where(screen.passes()).drop(*map(column, coded)),
+        verdicts=flagged.where(screen.passes()).drop(*map(column, detector.codes.columns_in(rows))),
         anomalies=findings.where("finding = 'anomaly'").drop("is_anomaly", "problem", "finding"),
         set_aside=findings.where("finding = 'set_aside'").select(*map(column, rows.columns), "problem"),
         n_anomalies=tally.get.get("n_anomalies", 0),
@@ -212,7 +213,7 @@ def train_and_detect(
 ) -> tuple[Training, Detection]:
     """Train on one set of CSV files and report the anomalies of another.
 
-    The results are in ``training`` and ``detection`` under ``output_dir``.
+    The results are in ``training`` and ``detection`` under ``output_dir``; see ``train`` and ``detect_in_csv``.
     """
     shared = {"schema": schema, "strict": strict}
     training = train_on_csv(

@@ -5,14 +5,15 @@ over the rows that are left by then. The code table stays a DataFrame, so a colu
 of distinct values.
 """
 
+import dataclasses
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from offcentre.functions.features import Features
 from offcentre.functions.names import column
 from offcentre.operators.joins import Sized, lookup, row_bytes
 from offcentre.operators.ranking import number_rows
@@ -21,18 +22,21 @@ from offcentre.workspace import checkpointed
 CODE_SCHEMA = "column_name string, category string, n_rows bigint, code double"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclasses.dataclass(frozen=True, eq=False)
 class CategoryCodes:
-    """Learned codes: the whole ``table`` (see ``CODE_SCHEMA``), and each column's part of it for joins."""
+    """Learned codes: the whole ``table`` (see ``CODE_SCHEMA``), and each column's part of it for joins.
 
-    table: DataFrame
-    by_column: Mapping[str, Sized]
+    Without arguments it codes no column, and leaves rows as they are.
+    """
+
+    table: DataFrame | None = None
+    by_column: Mapping[str, Sized] = dataclasses.field(default_factory=dict)
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str] | None = None) -> Self:
         """Learn the codes of ``columns``, by default of all text columns."""
         columns = text_columns(rows) if columns is None else columns
-        return cls.of_table(checkpointed(code_table(rows, columns)), columns)
+        return cls.of_table(checkpointed(code_table(rows, columns)), columns) if columns else cls()
 
     @classmethod
     def of_table(cls, table: DataFrame, columns: Sequence[str]) -> Self:
@@ -46,6 +50,11 @@ class CategoryCodes:
 
         return cls(table, {name: part(name) for name in columns})
 
+    def needed_by(self, features: Features) -> Self:
+        """Keep only the columns whose codes are among the features."""
+        needed = {name: part for name, part in self.by_column.items() if index_name(name) in features.columns}
+        return dataclasses.replace(self, by_column=needed)
+
     def unseen_code(self, name: str) -> float:
         """The code given to values that were not learned: the number of codes of the column."""
         return float(self.by_column[name].n_rows)
@@ -68,6 +77,9 @@ class CategoryCodes:
         return [name for name in text_columns(rows) if name in self.by_column]
 
 
+NO_CODES = CategoryCodes()
+
+
 def encode_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace text columns by codes learned from the same rows."""
     return CategoryCodes.learn(rows, columns).encode(rows)

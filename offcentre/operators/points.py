@@ -61,8 +61,8 @@ class TaskPoints:
 class PointBlocks:
     """Points spread over the cluster. They are cached inside a ``with`` block, and else read afresh."""
 
-    def __init__(self, blocks: DataFrame, n_partitions: int) -> None:
-        self._blocks, self._n_partitions = blocks, n_partitions
+    def __init__(self, blocks: DataFrame, parent: "PointBlocks | None" = None) -> None:
+        self._blocks, self._parent = blocks, parent
 
     @classmethod
     def of(cls, rows: DataFrame, features: Features, group_no: Column | None = None) -> Self:
@@ -75,7 +75,7 @@ class PointBlocks:
 
         group_no = F.lit(WHOLE) if group_no is None else group_no
         vectors = rows.select(features.vector().alias("vector"), group_no.alias("group_no"))
-        return cls(vectors.mapInArrow(pack, _BLOCK_SCHEMA), vectors.rdd.getNumPartitions())
+        return cls(vectors.mapInArrow(pack, _BLOCK_SCHEMA))
 
     def __enter__(self) -> Self:
         self._blocks.persist()
@@ -90,7 +90,7 @@ class PointBlocks:
         def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack(piece for _, block in _unpack(batches) for piece in divide(block))
 
-        return PointBlocks(self._blocks.mapInArrow(repack, _BLOCK_SCHEMA), self._n_partitions)
+        return PointBlocks(self._blocks.mapInArrow(repack, _BLOCK_SCHEMA), parent=self)
 
     def totals(self, measures: Sequence[Measure]) -> list:
         if not measures:
@@ -104,6 +104,10 @@ class PointBlocks:
             found[measure_no].append(pickle.loads(total))
         return [_add(found[number]) if number in found else None for number in range(len(measures))]
 
+    @functools.cached_property
+    def _n_partitions(self) -> int:
+        return self._parent._n_partitions if self._parent else self._blocks.alias("blocks").rdd.getNumPartitions()
+
 
 def split_by(block: Block, labels: np.ndarray) -> Iterator[Piece]:
     """Divide a block into one piece per label."""

@@ -54,8 +54,10 @@ def count_categories(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*map(count, text_columns(rows))).alias("counts")).select(F.inline("counts"))
 
 
-def standard_units(rows: DataFrame, features: ColumnFeatures) -> ColumnFeatures:
-    """Return the features scaled by their means and population deviations in ``rows``."""
+def standard_units(rows: DataFrame, features: Features) -> ColumnFeatures:
+    """Return feature columns scaled by their means and population deviations in ``rows``."""
+    if not isinstance(features, ColumnFeatures):
+        raise TypeError("Only separate feature columns can be standardised, not a list column.")
     values = list(map(F.expr, features.unscaled().terms()))
     summaries = (F.array(*map(summary, values)) for summary in (aggregates.mean, aggregates.deviation))
     ((means, deviations),) = rows.agg(*summaries).collect()

@@ -8,7 +8,7 @@ from offcentre.functions import distances
 from offcentre.functions.features import ColumnFeatures, Features
 from offcentre.model import Algorithm
 from offcentre.operators import training
-from offcentre.operators.encoding import CategoryCodes, index_name
+from offcentre.operators.encoding import NO_CODES, CategoryCodes, index_name
 from offcentre.operators.profiling import standard_units
 from offcentre.operators.scoring import RADIUS
 from offcentre.operators.thresholds import RadiusRule, Rule, SigmaRule
@@ -152,7 +152,7 @@ def _fit_save_and_score(
     k: int,
     radius: float,
     output_dir: str | None,
-    codes: CategoryCodes | None = None,
+    codes: CategoryCodes = NO_CODES,
 ) -> DataFrame:
     spark = specimens.sparkSession
     output_dir = output_dir or new_folder(spark, "train-and-score")

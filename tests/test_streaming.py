@@ -6,7 +6,6 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
@@ -161,31 +160,38 @@ def test_files_are_scored_once_as_they_land(spark, tmp_path, crash_in):
     assert sorted(row.message.split(": ")[1] for row in job.report().collect()) == ["[9.0, 9.0]", "[Infinity, 0.0]"]
 
 
-def test_drift_brings_a_new_model_that_survives_a_crash(spark, tmp_path, crash_in):
-    random = np.random.default_rng(0)
+class DriftingSeason:
+    """A retrainer that starts with three known groups, and the folder in which its readings land."""
+
+    def __init__(self, spark, folder: Path) -> None:
+        self.random, self.inbox = np.random.default_rng(0), folder / "inbox"
+        self.inbox.mkdir()
+        training = small_table(spark, self.points(GROUPS), "x double, y double")
+        self.job = DriftRetrainer(spark, ClusterModel(XY, GROUPS), f"{folder}/output", training=training)
 
-    def points(groups) -> np.ndarray:
-        return np.resize(groups, (600, 2)) + random.normal(0, 0.3, size=(600, 2))
+    def points(self, groups) -> np.ndarray:
+        return np.resize(groups, (600, 2)) + self.random.normal(0, 0.3, size=(600, 2))
 
-    def deliver(month: int, groups) -> None:
-        rows = pd.DataFrame([*points(groups), (900, 900)], columns=["x", "y"])
+    def deliver(self, month: int, groups) -> None:
+        """Add a month of readings around ``groups``, and one gross error."""
+        rows = pd.DataFrame([*self.points(groups), (900, 900)], columns=["x", "y"])
         rows = rows.assign(reading_id=1000 * month + rows.index, uploaded_at=datetime.datetime(2024, month, 9))
-        pq.write_table(pa.Table.from_pandas(rows), tmp_path / f"inbox/{month}.parquet", coerce_timestamps="us")
+        rows.to_parquet(self.inbox / f"{month}.parquet", coerce_timestamps="us")
 
-    def run():
+    def run(self) -> list:
         schema = "reading_id bigint, uploaded_at timestamp_ntz, x double, y double"
-        return job.catch_up(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"))
-
-    training = small_table(spark, points(GROUPS), "x double, y double")
-    job = DriftRetrainer(spark, ClusterModel(XY, GROUPS), f"{tmp_path}/output", training=training)
-    (tmp_path / "inbox").mkdir()
-    deliver(1, GROUPS)
-    deliver(2, GROUPS)
-    run()
-    deliver(3, [*GROUPS, (26, 0)])
-    crash_in(run)
-    deliver(4, [*GROUPS, (26, 0)])
-    periods = sorted(run().collect())
+        return sorted(self.job.catch_up(self.job.spark.readStream.schema(schema).parquet(str(self.inbox))).collect())
+
+
+def test_drift_brings_a_new_model_that_survives_a_crash(spark, tmp_path, crash_in):
+    season = DriftingSeason(spark, tmp_path)
+    season.deliver(1, GROUPS)
+    season.deliver(2, GROUPS)
+    season.run()
+    season.deliver(3, [*GROUPS, (26, 0)])
+    crash_in(season.run)
+    season.deliver(4, [*GROUPS, (26, 0)])
+    periods = season.run()
 
     assert [(row.model_version, row.k, row.n_anomalies, row.decision) for row in periods] == [
         (1, 3, 1, "kept"),
@@ -194,7 +200,24 @@ def test_drift_brings_a_new_model_that_survives_a_crash(spark, tmp_path, crash_i
         (2, 4, 1, "kept"),
     ]
     assert max(periods[2].new_centres) == approx([26, 0], abs=0.1)
-    assert job.verdicts().count() == job.verdicts().select("reading_id").distinct().count() == 4 * 601
+    verdicts = season.job.verdicts()
+    assert verdicts.count() == verdicts.select("reading_id").distinct().count() == 4 * 601
+
+
+def test_retraining_keeps_a_known_group_that_is_out_of_season(spark, tmp_path):
+    season = DriftingSeason(spark, tmp_path)
+    season.deliver(1, GROUPS)
+    season.deliver(2, [*GROUPS[:2], (26, 0)])
+    _, sq_dists = brute.nearest(np.array([*GROUPS, (26, 0)]), season.run()[-1].new_centres)
+    assert sq_dists.max() < 0.01
+
+
+@pytest.mark.parametrize("sound_groups", [GROUPS, []])
+def test_a_wave_of_gross_errors_does_not_become_the_new_normal(spark, tmp_path, sound_groups):
+    season = DriftingSeason(spark, tmp_path)
+    season.deliver(1, GROUPS)
+    season.deliver(2, [*sound_groups, (200, 0)])
+    assert [row.decision for row in season.run()] == ["kept", "rejected"]
 
 
 def test_a_batch_is_stored_once_and_a_failed_write_is_invisible(spark, tmp_path):
