@@ -1,4 +1,4 @@
-"""Mean and deviation that are exact when all values are equal.
+"""Mean and deviation that are exact when all values are equal. ``values`` is a column name or SQL expression.
 
 A plain average of equal doubles can fall a hair below them, and a threshold of "mean plus some
 deviations" would then flag every row.
@@ -8,25 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def mean(values: Column | str) -> Column:
+def mean(values: str) -> Column:
     """The arithmetic mean."""
-    return F.when(_all_equal(values), F.min(values)).otherwise(F.avg(values))
+    return F.expr(f"IF(min({values}) = max({values}), min({values}), avg({values}))")
 
 
-def variance(values: Column | str) -> Column:
+def variance(values: str) -> Column:
     """The population variance."""
-    return F.when(_all_equal(values), 0.0).otherwise(F.var_pop(values))
+    return F.expr(f"IF(min({values}) = max({values}), 0D, var_pop({values}))")
 
 
-def deviation(values: Column | str) -> Column:
+def deviation(values: str) -> Column:
     """The population standard deviation."""
     return F.sqrt(variance(values))
 
 
-def sigma_threshold(values: Column | str, n_sigmas: float) -> Column:
+def sigma_threshold(values: str, n_sigmas: float) -> Column:
     """The mean plus ``n_sigmas`` population standard deviations."""
     return mean(values) + n_sigmas * deviation(values)
-
-
-def _all_equal(values: Column | str) -> Column:
-    return F.min(values) == F.max(values)

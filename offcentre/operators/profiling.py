@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions import aggregates, distances
-from offcentre.functions.features import INFINITY, ColumnFeatures, Features
-from offcentre.functions.names import column
+from offcentre.functions.features import ColumnFeatures, Features
+from offcentre.functions.names import column, quoted
 from offcentre.model import ClusterModel
 from offcentre.operators.encoding import text_columns
 from offcentre.operators.medians import exact_medians
@@ -22,16 +22,16 @@ def audit_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each column's null, NaN, infinite and finite values and describe the finite ones, in one scan."""
 
     def audit(name: str) -> Column:
-        value = column(name).cast("double")
-        finite = F.when(F.abs(value) < INFINITY, value)
+        value = f"double({quoted(name)})"
+        finite = f"IF(abs({value}) < double('inf'), {value}, NULL)"
         return F.struct(
             F.lit(name).alias("feature"),
-            F.count_if(value.isNull()).alias("n_null"),
-            F.count_if(F.isnan(value)).alias("n_nan"),
-            F.count_if(F.abs(value) == INFINITY).alias("n_infinite"),
-            F.count(finite).alias("n_finite"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
+            F.expr(f"count_if({value} IS NULL) AS n_null"),
+            F.expr(f"count_if(isnan({value})) AS n_nan"),
+            F.expr(f"count_if(abs({value}) = double('inf')) AS n_infinite"),
+            F.expr(f"count({finite}) AS n_finite"),
+            F.expr(f"min({finite}) AS min_value"),
+            F.expr(f"max({finite}) AS max_value"),
             aggregates.mean(finite).alias("mean_value"),
             aggregates.deviation(finite).alias("stddev_value"),
         )
@@ -58,7 +58,7 @@ def standard_units(rows: DataFrame, features: Features) -> ColumnFeatures:
     """Return feature columns scaled by their means and population deviations in ``rows``."""
     if not isinstance(features, ColumnFeatures):
         raise TypeError("Only separate feature columns can be standardised, not a list column.")
-    values = list(map(F.expr, features.unscaled().terms()))
+    values = features.unscaled().terms()
     summaries = (F.array(*map(summary, values)) for summary in (aggregates.mean, aggregates.deviation))
     ((means, deviations),) = rows.agg(*summaries).collect()
     if None in means:
