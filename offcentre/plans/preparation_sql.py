@@ -50,12 +50,13 @@ FROM specimens WHERE {COMPLETE} AND potted IS NOT NULL AND bloom_count IS NOT NU
 
 FEATURE_AUDIT_SQL = f"""
 WITH both_tables AS (
-    SELECT 'specimens' AS source_table, {FEATURES} FROM specimens
-    UNION ALL SELECT 'readings', {FEATURES} FROM readings
+    SELECT 'specimens' AS source_table, specimen_id AS id, {FEATURES} FROM specimens
+    UNION ALL SELECT 'readings', reading_id, {FEATURES} FROM readings
 ), cells AS (
-    SELECT source_table, unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURES}]) AS x FROM both_tables
+    SELECT source_table, id, unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURES}]) AS x
+    FROM (VALUES ('specimens'), ('readings')) AS names(source_table) LEFT JOIN both_tables USING (source_table)
 )
-SELECT source_table, feature, count(*) - count(x) AS n_null, count(*) FILTER (isnan(x)) AS n_nan,
+SELECT source_table, feature, count(id) - count(x) AS n_null, count(*) FILTER (isnan(x)) AS n_nan,
     count(*) FILTER (isinf(x)) AS n_infinite, count(finite) AS n_finite, min(finite) AS min_value,
     max(finite) AS max_value, avg(finite) AS mean_value, stddev_pop(finite) AS stddev_value
 FROM (SELECT *, if(isfinite(x), x, NULL) AS finite FROM cells) GROUP BY ALL
