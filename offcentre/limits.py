@@ -16,6 +16,12 @@ HOT_KEYS = 10_000
 # How many hot groups are trained side by side; the others wait for their turn.
 GROUPS_PER_TURN = 256
 
+# With more hot groups than that, each one of up to this many coordinates is trained in a task of its own.
+TASK_VALUES = 16_000_000
+
+# Cached points that one task of a training pass should read, so that starting it is worth the while.
+PASS_TASK_BYTES = 128 * 1024 * 1024
+
 # Most partial results fetched straight from tasks; more are first merged on the cluster.
 FETCHED_PARTIALS = 4096
 

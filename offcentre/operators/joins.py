@@ -52,12 +52,10 @@ def sized(table: DataFrame) -> Sized:
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Sized:
-    """Return the keys that have too many rows for one task, or only the ``at_most`` hottest of them."""
-    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_n_rows"))
-    hot = counts.where(F.col("_n_rows") > limits.TASK_ROWS)
-    if at_most is not None:
-        hot = hot.orderBy(F.desc("_n_rows")).limit(at_most)
-    return sized(hot.drop("_n_rows"))
+    """Return the keys with too many rows for one task, and their ``group_size``; optionally only the hottest."""
+    sizes = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("group_size"))
+    hot = sizes.where(F.col("group_size") > limits.TASK_ROWS)
+    return sized(hot if at_most is None else hot.orderBy(F.desc("group_size")).limit(at_most))
 
 
 def grouped_for_heavy_work(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

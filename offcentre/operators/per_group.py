@@ -6,7 +6,7 @@ spread over the cluster and are trained side by side in shared passes. Both run
 
 import functools
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 
 from offcentre import limits
 from offcentre.functions.features import Features, ListFeatures
-from offcentre.functions.kernels import as_block
+from offcentre.functions.kernels import Moments, as_block
 from offcentre.functions.names import column
 from offcentre.model import ClusterModel
-from offcentre.operators.joins import grouped_for_heavy_work, hot_groups, not_matching
+from offcentre.operators.joins import grouped_for_heavy_work, hot_groups, measured, not_matching
 from offcentre.operators.kmeans import SEED, Fit, random_starts, refine
 from offcentre.operators.points import WHOLE, PointBlocks, Points, TaskPoints
 from offcentre.operators.quality import assess, cluster_moments
-from offcentre.operators.seeding import Distinct, describe_groups
+from offcentre.operators.seeding import describe_groups, distinct_points
 from offcentre.operators.training import K_RANGE, best_scoring
 from offcentre.sources.local import arrow_table, small_table
 from offcentre.workspace import checkpointed, ship_library
@@ -63,30 +63,41 @@ def sweep_per_group(
     """
 
     def train(points: Points, groups: Sequence[int]) -> Iterator[tuple]:
-        varied = describe_groups(points, groups)
-        distinct = points.totals([(each, functools.partial(Distinct.of, limit=min_distinct)) for each in groups])
-        for group_no, found in zip(groups, distinct, strict=True):
-            if len(found) < min_distinct:
-                yield group_no, varied.pop(group_no).sizes[0], None, None, None, False
-        fits = refine(points, random_starts(points, varied, ks, seed))
-        for sweep in itertools.batched(zip(itertools.cycle(ks), fits, assess(points, fits)), len(ks)):
-            best = best_scoring({k: quality.silhouette for k, _, quality in sweep})
-            for k, fit, quality in sweep:
-                yield fit.group, quality.n_rows, k, fit.centres, quality.silhouette, k == best
+        distinct = distinct_points(points, groups, limit=min_distinct)
+        varied = {}
+        for group_no, moments in describe_groups(points, groups).items():
+            if len(distinct[group_no]) >= min_distinct:
+                varied[group_no] = moments
+            else:
+                yield group_no, moments.sizes[0], None, None, None, False
+        yield from _sweep_groups(points, varied, ks, seed)
 
     fields = "n_rows bigint, k int, centres array<array<double>>, silhouette double, is_best boolean"
     return _train_groups(rows, group, features, train, fields)
 
 
+def _sweep_groups(points: Points, groups: Mapping[int, Moments], ks: Sequence[int], seed: int) -> Iterator[tuple]:
+    fits = refine(points, random_starts(points, groups, ks, seed))
+    qualities = dict(zip(fits, assess(points, fits), strict=True))
+    for group_fits in itertools.batched(fits, len(ks)):
+        by_k = dict(zip(ks, group_fits, strict=True))
+        best = best_scoring({k: qualities[fit].silhouette for k, fit in by_k.items()})
+        for k, fit in by_k.items():
+            yield fit.group, qualities[fit].n_rows, k, fit.centres, qualities[fit].silhouette, k == best
+
+
 def _train_groups(rows: DataFrame, group: str, features: Features, train: Trainer, fields: str) -> DataFrame:
     ship_library(rows.sparkSession)
     vectors = rows.select(column(group).alias("key"), features.vector().alias("vector")).dropna(subset="key")
     schema = StructType([vectors.schema["key"], *StructType.fromDDL(fields)])
     hot = hot_groups(vectors, ["key"])
+    if hot.n_rows > limits.GROUPS_PER_TURN:
+        # So many groups keep the cluster busy one to a task. Only those too large for that take turns.
+        hot = measured(hot.rows.where(F.col("group_size") * features.width > limits.TASK_VALUES))
     results = [_train_in_tasks(not_matching(vectors, hot, ["key"]), features.width, train, schema)]
     if hot.n_rows:
-        for keys in itertools.batched(hot.rows.toLocalIterator(), limits.GROUPS_PER_TURN):
-            results.append(_train_spread_out(vectors, [key for (key,) in keys], features.width, train, schema))
+        for turn in itertools.batched(hot.rows.toLocalIterator(), limits.GROUPS_PER_TURN):
+            results.append(_train_spread_out(vectors, [row.key for row in turn], features.width, train, schema))
     return functools.reduce(DataFrame.unionByName, results).withColumnRenamed("key", group)
 
 

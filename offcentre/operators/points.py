@@ -78,11 +78,12 @@ class PointBlocks:
         return cls(vectors.mapInArrow(pack, _BLOCK_SCHEMA))
 
     def __enter__(self) -> Self:
-        self._blocks.persist()
+        self._cached = self._blocks.persist()
+        self._join_small_partitions()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
 
     def regrouped(self, divide: Callable[[Block], Iterable[Piece]]) -> "PointBlocks":
         """Return the ``(group, block)`` pieces that ``divide`` makes of every block, without a shuffle."""
@@ -97,16 +98,26 @@ class PointBlocks:
             return []
         partials = self._blocks.mapInArrow(functools.partial(_measure, measures), _PARTIAL_SCHEMA)
         if self._n_partitions * len(measures) > limits.FETCHED_PARTIALS:
-            lane = F.spark_partition_id() % math.isqrt(self._n_partitions)
-            partials = _merged(_merged(partials.withColumn("lane", lane), "measure_no", "lane"), "measure_no")
+            partials = _merged_on_cluster(partials, n_lanes=math.isqrt(self._n_partitions))
         found = defaultdict(list)
         for measure_no, total in partials.collect():
             found[measure_no].append(pickle.loads(total))
         return [_add(found[number]) if number in found else None for number in range(len(measures))]
 
+    def _join_small_partitions(self) -> None:
+        """Size tasks by their points, which may be a small part of the source's splits. Nothing is shuffled."""
+        enough = 2 * self._blocks.sparkSession.sparkContext.defaultParallelism
+        if self._n_partitions > enough:
+            ((n_bytes,),) = self._blocks.agg(F.sum(F.length("block"))).collect()
+            self._n_partitions = min(self._n_partitions, max(enough, (n_bytes or 0) // limits.PASS_TASK_BYTES))
+            self._blocks = self._blocks.coalesce(self._n_partitions)
+
     @functools.cached_property
     def _n_partitions(self) -> int:
-        return self._parent._n_partitions if self._parent else self._blocks.alias("blocks").rdd.getNumPartitions()
+        if self._parent:
+            return self._parent._n_partitions
+        # A derived DataFrame is planned on the cache, so any join below the blocks runs only once.
+        return self._blocks.select("group_no").rdd.getNumPartitions()
 
 
 def split_by(block: Block, labels: np.ndarray) -> Iterator[Piece]:
@@ -157,12 +168,17 @@ def _measure(measures: Sequence[Measure], batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"measure_no": list(totals), "total": list(map(pickle.dumps, totals.values()))})
 
 
-def _merged(partials: DataFrame, *keys: str) -> DataFrame:
+def _merged_on_cluster(partials: DataFrame, n_lanes: int) -> DataFrame:
+    """Merge in two steps so that no task gets all partials, and in partition order so that sums repeat exactly."""
+
     def merge(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part_no")
         total = _add(pickle.loads(value.as_buffer()) for value in table["total"])
-        return pa.table({"measure_no": table["measure_no"][:1], "total": [pickle.dumps(total)]})
+        return table[:1].drop_columns("total").add_column(1, "total", [[pickle.dumps(total)]])
 
-    return partials.groupBy(*keys).applyInArrow(merge, _PARTIAL_SCHEMA)
+    numbered = partials.withColumn("part_no", F.spark_partition_id()).withColumn("lane", F.col("part_no") % n_lanes)
+    by_lane = numbered.groupBy("measure_no", "lane").applyInArrow(merge, numbered.schema)
+    return by_lane.groupBy("measure_no").applyInArrow(merge, numbered.schema).select(partials.columns)
 
 
 def _add(results: Iterable) -> Any:

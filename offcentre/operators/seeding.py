@@ -94,7 +94,13 @@ def describe_groups(points: Points, groups: Sequence[int]) -> dict[int, Moments]
     if any(moments is None for moments in found):
         raise ValueError("There are no usable rows to train on.")
     if not all(np.isfinite(moments.costs()).all() for moments in found):
-        raise ValueError("The features are too large for their squares to be added up.")
+        raise ValueError("Features must be finite, and small enough for their squares to be added up.")
+    return dict(zip(groups, found, strict=True))
+
+
+def distinct_points(points: Points, groups: Sequence[int], limit: int) -> dict[int, Distinct]:
+    """Return up to ``limit`` different points of each non-empty group."""
+    found = points.totals([(group, partial(Distinct.of, limit=limit)) for group in groups])
     return dict(zip(groups, found, strict=True))
 
 
@@ -103,8 +109,7 @@ def draw_samples(points: Points, groups: Mapping[int, Moments], k: int) -> dict[
     draws = [(group, partial(_draw, whole=moments)) for group, moments in groups.items()]
     samples = dict(zip(groups, points.totals(draws), strict=True))
     short = [group for group, sample in samples.items() if len(Distinct.of(sample.block, k)) < k]
-    extras = points.totals([(group, partial(Distinct.of, limit=k)) for group in short])
-    for group, extra in zip(short, extras, strict=True):
+    for group, extra in distinct_points(points, short, limit=k).items():
         samples[group] += Sample(extra.block, np.ones(len(extra)))
     return samples
 

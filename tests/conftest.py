@@ -77,6 +77,7 @@ def tight_limits(monkeypatch, setting):
         "TASK_ROWS": 40,
         "HOT_KEYS": 2,
         "GROUPS_PER_TURN": 2,
+        "TASK_VALUES": 170,
         "FETCHED_PARTIALS": 4,
         "PAGE_VALUES": 12,
         "SCANNED_CLUSTERS": 2,

@@ -14,7 +14,7 @@ from offcentre.operators.scoring import with_cluster
 from offcentre.operators.silhouette import mean_silhouette, with_silhouette
 from offcentre.operators.training import best_scoring, fit, sweep_k
 from offcentre.sources.local import small_table
-from offcentre.sources.tables import MEASUREMENTS, read_measured
+from offcentre.sources.tables import MEASUREMENT_FIELDS, MEASUREMENTS, read_measured
 from tests import brute_force as brute
 
 XY = ColumnFeatures(["x", "y"])
@@ -56,8 +56,8 @@ def test_groups_far_from_the_origin_lose_no_precision(spark, algorithm):
 
 
 @each_algorithm
-def test_a_seed_repeats_a_fit(spark, sample_dir, algorithm):
-    specimens = read_measured(spark, sample_dir, "specimens")
+def test_a_seed_repeats_a_fit(spark, sample_dir, algorithm, any_limits):
+    specimens = small_table(spark, brute.points_of(sample_dir, "specimens"), MEASUREMENT_FIELDS)
     first, second = (fit(specimens, MEASUREMENTS, algorithm, k=6)[0] for _ in range(2))
     assert np.array_equal(first.centres, second.centres)
 

@@ -4,8 +4,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from offcentre import ClusterModel, ColumnFeatures, limits
+from offcentre.operators.points import WHOLE, PointBlocks
 from offcentre.operators.scoring import with_cluster, with_nearest
 from offcentre.operators.training import sweep_k
 from offcentre.plans import detection, evaluation, labelling, preparation, triage
@@ -78,6 +80,14 @@ def test_a_large_code_table_is_not_broadcast(spark, odd_dir, plan_of, monkeypatc
     ]
 
 
+def test_passes_over_many_small_partitions_use_few_tasks(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    with PointBlocks.of(spark.range(0, 1000, 1, 5 * n_cores), ColumnFeatures(["id"])) as points:
+        total, tasks = points.totals([(WHOLE, np.sum), (WHOLE, lambda _: [TaskContext.get().partitionId()])])
+    assert total == sum(range(1000))
+    assert len(set(tasks)) == 2 * n_cores
+
+
 def test_a_sweep_shares_its_passes_and_releases_its_cache(spark, tiny_dir):
     context = spark.sparkContext
     n_cached = context._jsc.getPersistentRDDs().size()

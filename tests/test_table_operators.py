@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer
 
-from offcentre import ColumnFeatures
+from offcentre import ClusterModel, ColumnFeatures
 from offcentre.operators.csv_checks import infer_types
 from offcentre.operators.encoding import encode_text
 from offcentre.operators.joins import lookup, sized
 from offcentre.operators.medians import exact_medians
 from offcentre.operators.neighbours import nearest_targets
+from offcentre.operators.per_group import refit_per_group
 from offcentre.operators.runs import anomaly_runs
 from offcentre.sources.local import small_table
 from offcentre.sources.tables import read_table
@@ -52,6 +53,14 @@ def test_lookup_keeps_every_row_of_hot_null_and_unknown_keys(spark, any_limits):
     assert_same_rows(found.collect(), [(key, key * key if key in range(40) else None) for key in keys])
 
 
+def test_every_group_is_trained_once_whichever_route_it_takes(spark, tight_limits):
+    sizes = {"small": 5, "fits a task": 100, "turn 1": 200, "turn 1 too": 300, "turn 2": 400, None: 50}
+    records = [(name, float(x)) for name, size in sizes.items() for x in range(size)]
+    rows = small_table(spark, records, "name string, x double")
+    refits = refit_per_group(rows, "name", ClusterModel(ColumnFeatures(["x"]), [[-1.0]]))
+    assert_same_rows(refits.collect(), [(name, 0, [(size - 1) / 2], size, 2) for name, size in sizes.items() if name])
+
+
 def test_medians_are_exact(spark, any_limits):
     random = np.random.default_rng(0)
     groups = {
