@@ -17,7 +17,6 @@ from offcentre.functions.features import Features
 from offcentre.functions.names import column
 from offcentre.operators.joins import Sized, lookup, row_bytes
 from offcentre.operators.ranking import number_rows
-from offcentre.workspace import checkpointed
 
 CODE_SCHEMA = "column_name string, category string, n_rows bigint, code double"
 
@@ -36,7 +35,7 @@ class CategoryCodes:
     def learn(cls, rows: DataFrame, columns: Sequence[str] | None = None) -> Self:
         """Learn the codes of ``columns``, by default of all text columns."""
         columns = text_columns(rows) if columns is None else columns
-        return cls.of_table(checkpointed(code_table(rows, columns)), columns) if columns else cls()
+        return cls.of_table(code_table(rows, columns), columns) if columns else cls()
 
     @classmethod
     def of_table(cls, table: DataFrame, columns: Sequence[str]) -> Self:

@@ -1,10 +1,12 @@
 """Ranks within groups that may be too large for one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offcentre.sources.local import small_table
 from offcentre.workspace import checkpointed
 
 
@@ -30,9 +32,12 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str)
             {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    parts = placed.groupBy(group, "_part").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    n_before = F.sum("size").over(Window.partitionBy(group).orderBy("_part")) - F.col("size")
     # At most one row per partition, plus one per group.
-    offsets = F.broadcast(parts.select(group, "_part", (n_before - F.col("first")).alias("_offset")))
-    numbered = placed.join(offsets, [group, "_part"]).withColumn(name, F.col("_place") + F.col("_offset"))
+    parts = placed.groupBy("_part", group).agg(F.min("_place").alias("first_place"), F.count("*")).collect()
+    n_before, offsets = Counter(), []
+    for part, key, first_place, size in sorted(parts, key=lambda row: row.first_place):
+        offsets.append((part, key, n_before[key] - first_place))
+        n_before[key] += size
+    offsets = small_table(rows.sparkSession, offsets, placed.select("_part", group).schema.add("_offset", "long"))
+    numbered = placed.join(F.broadcast(offsets), [group, "_part"]).withColumn(name, F.expr("_place + _offset"))
     return numbered.drop("_part", "_place", "_offset")
