@@ -119,7 +119,7 @@ def as_features(features: FeatureSpec) -> Features:
 
 def _standardised(value: str, mean: float, deviation: float) -> str:
     if deviation:
-        return f"(({value} - {mean!r}D) / {deviation!r}D)"
+        return f"(({value} - {float(mean)!r}D) / {float(deviation)!r}D)"
     return f"IF(abs({value}) < double('inf'), 0D, {value})"
 
 

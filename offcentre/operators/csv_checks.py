@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from offcentre.functions.features import INFINITY
 from offcentre.sources.csv_lines import column_names, is_record
+from offcentre.workspace import cached, written
 
 # A column takes the first of these types that fits all of its values.
 TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean", "string")
@@ -72,6 +73,14 @@ def validate(lines: DataFrame, schema: str, features: Sequence[str], required: S
     )
 
 
+def store_validated(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write and return the typed ``records`` that passed ``validate``, and a ``quarantine`` of the other lines."""
+    is_ok = F.col("status") == "ok"
+    with cached(checked.withColumn("line_text", F.when(~is_ok, F.col("line_text")))) as outcomes:
+        records = written(outcomes.where(is_ok).select("line_id", "record.*"), f"{folder}/records")
+        return records, written(outcomes.where(~is_ok).drop("record"), f"{folder}/quarantine")
+
+
 def _with_fields(lines: DataFrame, n_fields: int) -> DataFrame:
     """Split record lines into unquoted text fields; ``ragged`` is set if there are not ``n_fields``."""
     schema = ", ".join([*(f"field_{position} string" for position in range(n_fields)), "ragged string"])

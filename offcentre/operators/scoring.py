@@ -1,6 +1,9 @@
-"""Apply trained models to rows. Nothing here shuffles, and all of it works on streams too."""
+"""Apply trained models to rows. Nothing here shuffles, and all of it works on streams too.
 
-from collections.abc import Mapping, Sequence
+Small models become native expressions. Beyond ``limits.INLINE_VALUES`` an Arrow UDF gives the same results.
+"""
+
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from offcentre import limits
 from offcentre.functions import distances, kernels
 from offcentre.functions.features import Features
+from offcentre.functions.kernels import Block
 from offcentre.model import ClusterModel, require_model
 from offcentre.workspace import ship_library
 
@@ -23,20 +27,14 @@ def with_nearest(rows: DataFrame, model: ClusterModel) -> DataFrame:
     A tree plays no role. Both are null if a feature is null or NaN; an infinite feature gives cluster 0
     at Infinity.
     """
-    features = require_model(model).features
-    features.check(rows.schema)
+    features = _features_of([model], rows)
     if model.centres.size <= limits.INLINE_VALUES:
         return _with_fields(rows, distances.nearest(model))
 
-    @F.arrow_udf("cluster_no int, sq_dist double")
-    def measure(vectors: pa.Array) -> pa.Array:
-        block = kernels.as_block(vectors.drop_null(), features.width)
-        labels = kernels.nearest_centre(block, model.centres)
-        found = [labels.astype(np.int32), kernels.distance_to_own(block, model.centres, labels)]
-        return _with_nulls_of(vectors, pa.StructArray.from_arrays(found, ["cluster_no", "sq_dist"]))
+    def measure(block: Block) -> pa.Array:
+        return pa.StructArray.from_arrays(_nearest(block, model), ["cluster_no", "sq_dist"])
 
-    ship_library(rows.sparkSession)
-    return _with_fields(rows, measure(F.when(features.complete(), features.vector())))
+    return _with_fields(rows, _by_blocks(rows, features, measure, "cluster_no int, sq_dist double"))
 
 
 def with_nearest_in_column(rows: DataFrame, features: Features, coordinates: str, max_k: int) -> DataFrame:
@@ -54,30 +52,23 @@ def with_cluster(rows: DataFrame, model: ClusterModel) -> DataFrame:
 
     The label is null unless all features are finite.
     """
-    features = require_model(model).features
-    features.check(rows.schema)
+    features = _features_of([model], rows)
     if features.width * (len(model.tree.centres) if model.tree else model.k) > limits.INLINE_VALUES:
-        return rows.withColumn("cluster_no", F.get(labels_under(rows, [model]), 0))
-    if model.tree:
+        step, label = labels_under(rows, [model]), F.get("_once", 0)
+    elif model.tree:
         step, label = distances.tree_turns(model), distances.leaf_after(model.tree, F.col("_once"))
     else:
         step, label = distances.nearest(model), F.col("_once.cluster_no")
     return _computed_once(rows, step).withColumn("cluster_no", F.when(features.finite(), label)).drop("_once")
 
 
-def labels_under(rows: DataFrame, models: Sequence[ClusterModel]) -> Column:
-    """A row's labels under several models of the same features, as an array; null unless they are finite."""
-    features = models[0].features
+def labels_under(rows: DataFrame, models: Collection[ClusterModel]) -> Column:
+    """A row's labels under several models of the same features, as an array."""
 
-    @F.arrow_udf("array<int>")
-    def label(vectors: pa.Array) -> pa.Array:
-        block = kernels.as_block(vectors.drop_null(), features.width)
-        labels = np.column_stack([model.label(block) for model in models]).astype(np.int32)
-        offsets = np.arange(len(labels) + 1, dtype=np.int32) * len(models)
-        return _with_nulls_of(vectors, pa.ListArray.from_arrays(offsets, labels.ravel()))
+    def label(block: Block) -> pa.Array:
+        return _as_lists([model.label(block).astype(np.int32) for model in models])
 
-    ship_library(rows.sparkSession)
-    return label(F.when(features.finite(), features.vector()))
+    return _by_blocks(rows, _features_of(models, rows), label, "array<int>")
 
 
 def with_each_centre(rows: DataFrame, model: ClusterModel) -> DataFrame:
@@ -87,11 +78,18 @@ def with_each_centre(rows: DataFrame, model: ClusterModel) -> DataFrame:
 
 def with_each_model(rows: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
     """Repeat each row once per model, with ``model_name`` and the ``sq_dist`` to that model's nearest centre."""
-    names = [f"_sq_dist_{position}" for position in range(len(models))]
-    for name, model in zip(names, models.values(), strict=True):
-        rows = with_nearest(rows, model).withColumnRenamed("sq_dist", name).drop("cluster_no")
-    stacked = rows.select("*", F.posexplode(F.array(*names)).alias("model_no", "sq_dist")).drop(*names)
-    return stacked.withColumn("model_name", F.get(F.lit(list(models)), "model_no")).drop("model_no")
+    features = _features_of(models.values(), rows)
+
+    def measure(block: Block) -> pa.Array:
+        return _as_lists([_nearest(block, model)[1] for model in models.values()])
+
+    if sum(model.centres.size for model in models.values()) <= limits.INLINE_VALUES:
+        sq_dists = F.array(*(distances.nearest(model)["sq_dist"] for model in models.values()))
+    else:
+        sq_dists = _by_blocks(rows, features, measure, "array<double>")
+    model_names = F.posexplode(F.lit(list(models))).alias("_position", "model_name")
+    stacked = rows.withColumn("_sq_dists", sq_dists).select("*", model_names)
+    return stacked.withColumn("sq_dist", F.get("_sq_dists", "_position")).drop("_sq_dists", "_position")
 
 
 def beyond(radius: float | Column = RADIUS, sq_dist: str = "sq_dist") -> Column:
@@ -99,6 +97,14 @@ def beyond(radius: float | Column = RADIUS, sq_dist: str = "sq_dist") -> Column:
     return F.col(sq_dist) > radius * radius
 
 
+def _features_of(models: Collection[ClusterModel], rows: DataFrame) -> Features:
+    features, *others = (require_model(model).features for model in models)
+    if any(other != features for other in others):
+        raise ValueError("Models that are applied together must have the same features.")
+    features.check(rows.schema)
+    return features
+
+
 def _with_fields(rows: DataFrame, nearest: Column) -> DataFrame:
     """Add the ``cluster_no`` and ``sq_dist`` fields of a costly struct as columns."""
     fields = {name: F.col("_once")[name] for name in ("cluster_no", "sq_dist")}
@@ -114,9 +120,25 @@ def _computed_once(rows: DataFrame, value: Column) -> DataFrame:
     return rows.withColumn("_once", value).withColumn("_once", F.explode(F.array("_once")))
 
 
-def _with_nulls_of(vectors: pa.Array, results: pa.Array) -> pa.Array:
-    """Put the results for the non-null vectors back in their places."""
-    if not vectors.null_count:
-        return results
-    is_null = vectors.is_null().to_numpy(zero_copy_only=False)
-    return results.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
+def _by_blocks(rows: DataFrame, features: Features, function: Callable[[Block], pa.Array], returns: str) -> Column:
+    """Apply ``function`` to the rows' features, a block at a time; null where a feature is null or NaN."""
+
+    @F.arrow_udf(returns)
+    def apply(vectors: pa.Array) -> pa.Array:
+        with np.errstate(invalid="ignore", over="ignore"):
+            results = function(kernels.as_block(vectors.drop_null(), features.width))
+        is_null = vectors.is_null().to_numpy(zero_copy_only=False)
+        return results.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
+
+    ship_library(rows.sparkSession)
+    return apply(F.when(features.complete(), features.vector()))
+
+
+def _nearest(block: Block, model: ClusterModel) -> tuple[np.ndarray, np.ndarray]:
+    labels = kernels.nearest_centre(block, model.centres)
+    return labels.astype(np.int32), kernels.distance_to_own(block, model.centres, labels)
+
+
+def _as_lists(columns: list[np.ndarray]) -> pa.Array:
+    values = np.column_stack(columns).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns), dtype=np.int32), values)

@@ -56,22 +56,31 @@ def best_radii(labelled: DataFrame, groups: Sequence[str], label: str, radii: Se
     """
     radii = sorted(map(float, radii))
     n_exceeded = F.coalesce(*(F.when(~beyond(radius), at) for at, radius in enumerate(radii)), F.lit(len(radii)))
-    flagged, is_odd = F.col("position") < F.col("n_exceeded"), F.col(label)
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    outcomes = (
+    trials = (
         labelled.groupBy(*groups, label, n_exceeded.alias("n_exceeded"))
         .count()
         .select("*", F.posexplode(F.lit(radii)).alias("position", "radius"))
-        .groupBy(*groups, "radius")
-        .agg(
-            F.sum("count").alias("n_labelled"),
-            rows_where(flagged & is_odd).alias("tp"),
-            rows_where(flagged & ~is_odd).alias("fp"),
-            rows_where(~flagged & is_odd).alias("fn"),
-        )
-        .withColumn("f1", F.expr("coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D)"))
     )
+    outcomes = _outcomes(trials, [*groups, "radius"], F.col("position") < F.col("n_exceeded"), label, F.col("count"))
     return top_per_group(outcomes, groups, [F.desc("f1"), F.asc("radius")], 1).drop("rank_no")
+
+
+def radius_accuracy(labelled: DataFrame, groups: Sequence[str], label: str, radius: float) -> DataFrame:
+    """Return each group's counts, ``f1``, ``precision`` and ``recall`` of one radius against a boolean ``label``."""
+    outcomes = _outcomes(labelled, groups, beyond(radius), label, F.lit(1))
+    return outcomes.selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")
+
+
+def _outcomes(rows: DataFrame, groups: Sequence[str], flagged: Column, label: str, weight: Column) -> DataFrame:
+    """Count true and false positives and false negatives. F1 is 0 if there are none of them."""
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, weight).otherwise(0))
+
+    counts = rows.groupBy(*groups).agg(
+        F.sum(weight).alias("n_labelled"),
+        rows_where(flagged & F.col(label)).alias("tp"),
+        rows_where(flagged & ~F.col(label)).alias("fp"),
+        rows_where(~flagged & F.col(label)).alias("fn"),
+    )
+    return counts.withColumn("f1", F.expr("coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D)"))

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offcentre.operators.csv_checks import infer_types, validate
+from offcentre import jobs
+from offcentre.operators.csv_checks import infer_types, store_validated, validate
 from offcentre.operators.encoding import encode_text
+from offcentre.operators.scoring import RADIUS
+from offcentre.operators.thresholds import RadiusRule
+from offcentre.plans import BISECTING_MODEL
 from offcentre.plans.layout import for_each_table, record_columns
 from offcentre.sources.csv_files import read_csv
 from offcentre.sources.csv_lines import restore_folder
+from offcentre.sources.models import saved_model
 from offcentre.sources.tables import CSV_MEASUREMENTS, SHEET_SCHEMA, read_table
-from offcentre.workspace import cached, new_folder, written
+from offcentre.workspace import new_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str, *, schema: str | None = None) -> DataFrame:
@@ -36,12 +41,32 @@ def csv_validate(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Good records are written to ``records`` with their types, the others to ``quarantine`` as raw text.
     """
     output_dir = output_dir or new_folder(spark, "csv-validate")
-    lines = read_table(spark, data_dir, "sheet_lines")
-    is_ok = F.col("status") == "ok"
-    checked = validate(lines, SHEET_SCHEMA, CSV_MEASUREMENTS.columns, required=["Species"])
-    with cached(checked.withColumn("line_text", F.when(~is_ok, F.col("line_text")))) as outcomes:
-        records = written(outcomes.where(is_ok).select("line_id", "record.*"), f"{output_dir}/records")
-        quarantine = written(outcomes.where(~is_ok).drop("record"), f"{output_dir}/quarantine")
+    records, quarantine = _validated_sheets(spark, data_dir, output_dir)
     return quarantine.select("line_id", "status", "bad_column").unionByName(
         records.select("line_id", F.lit("ok").alias("status")), allowMissingColumns=True
     )
+
+
+def sheet_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = BISECTING_MODEL,
+    radius: float = RADIUS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Find hand-typed records that are well formed but far from every centre, as after a slipped digit.
+
+    Loading the sheets directly would fail, since one ``NA`` turns a measurement into text. So they are
+    validated as in ``csv_validate``, and the good records are scored. Anomalies are written to ``findings``.
+    """
+    output_dir = output_dir or new_folder(spark, "sheet-anomalies")
+    model = saved_model(spark, data_dir, model_name, CSV_MEASUREMENTS)
+    records, _ = _validated_sheets(spark, data_dir, output_dir)
+    anomalies = jobs.detect(records, model, output_dir, rule=RadiusRule(radius)).anomalies
+    return anomalies.select("line_id", *record_columns(), "cluster_no", "sq_dist")
+
+
+def _validated_sheets(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, data_dir, "sheet_lines")
+    return store_validated(validate(lines, SHEET_SCHEMA, CSV_MEASUREMENTS.columns, required=["Species"]), output_dir)

@@ -1,6 +1,6 @@
 """The results of the ``loading`` jobs, as DuckDB SQL."""
 
-from offcentre.plans.sql_fragments import FEATURES, codes, csv_fields, csv_records
+from offcentre.plans.sql_fragments import FEATURES, codes, csv_fields, csv_records, scored
 from offcentre.sources.tables import CSV_MEASUREMENTS
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Inf"
@@ -58,3 +58,9 @@ SELECT line_id,
     END AS bad_column
 FROM faults
 """
+
+SHEET_ANOMALIES_SQL = f"""
+SELECT line_id, id, {FEATURES}, cluster_no, sq_dist
+FROM {scored(csv_records("sheet_lines"), "bisecting_6")} JOIN ({CSV_VALIDATE_SQL}) USING (line_id)
+WHERE status = 'ok' AND sq_dist > 4
+"""

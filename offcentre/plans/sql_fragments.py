@@ -95,10 +95,10 @@ def csv_fields(table: str) -> str:
 
 
 def csv_records(table: str) -> str:
-    """The typed records of a table of exported CSV lines."""
+    """The first six fields of each record in a table of CSV lines, typed."""
     numbers = (f"try_cast(fields[{at}] AS DOUBLE) AS {name}" for at, name in enumerate(MEASUREMENTS.columns, 2))
     return f"""(
-        SELECT file_name, try_cast(fields[1] AS BIGINT) AS id, {", ".join(numbers)}, fields[6] AS species
+        SELECT line_id, file_name, try_cast(fields[1] AS BIGINT) AS id, {", ".join(numbers)}, fields[6] AS species
         FROM {csv_fields(table)} WHERE line_no > 1
     )"""
 

@@ -1,4 +1,4 @@
-"""Choose a radius or a multiplier from the readings and from people's verdicts on them."""
+"""Choose a model, a radius or a multiplier from the readings and from people's verdicts on them."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offcentre.operators import tuning
-from offcentre.operators.scoring import with_distance, with_nearest
+from offcentre.operators.scoring import RADIUS, with_distance, with_each_model, with_nearest
 from offcentre.plans import KMEANS_MODEL
-from offcentre.sources.models import saved_model
-from offcentre.sources.tables import read_measured, read_table
+from offcentre.sources.models import saved_model, saved_models
+from offcentre.sources.tables import MEASUREMENTS, read_measured, read_table
 
 # 0.25, 0.5 and so on up to 10.
 CANDIDATE_RADII = tuple(step / 4 for step in range(1, 41))
@@ -43,13 +43,25 @@ def learn_radius_from_reviews(
     spark: SparkSession, data_dir: str, *, model_name: str = KMEANS_MODEL, radii: Sequence[float] = CANDIDATE_RADII
 ) -> DataFrame:
     """Learn each cluster's radius from the latest decided verdict on each distinct reading."""
-    labels = (
-        read_table(spark, data_dir, "reviews")
+    scored = with_nearest(read_measured(spark, data_dir, "readings"), saved_model(spark, data_dir, model_name))
+    labelled = _with_verdict(scored.select("reading_id", "cluster_no", "sq_dist"), data_dir)
+    return tuning.best_radii(labelled, ["cluster_no"], "is_odd", radii)
+
+
+def verdict_scorecard(spark: SparkSession, data_dir: str, *, radius: float = RADIUS) -> DataFrame:
+    """Rate every saved model as a detector by people's verdicts, since tight clusters need not flag well."""
+    readings = read_measured(spark, data_dir, "readings").select("reading_id", *MEASUREMENTS.columns)
+    scored = with_each_model(_with_verdict(readings, data_dir), saved_models(spark, data_dir))
+    return tuning.radius_accuracy(scored, ["model_name"], "is_odd", radius)
+
+
+def _with_verdict(readings: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one copy of each reading that has a decided verdict, with the latest as ``is_odd``."""
+    verdicts = (
+        read_table(readings.sparkSession, data_dir, "reviews")
         .dropna(subset="is_odd")
         .groupBy("reading_id")
         .agg(F.max_by("is_odd", F.struct("reviewed_at", "review_id")).alias("is_odd"))
     )
-    scored = with_nearest(read_measured(spark, data_dir, "readings"), saved_model(spark, data_dir, model_name))
     # Both sides reach the join with one row per id and already partitioned by it, so no id can be hot.
-    distinct = scored.select("reading_id", "cluster_no", "sq_dist").dropDuplicates(["reading_id"])
-    return tuning.best_radii(distinct.join(labels, "reading_id"), ["cluster_no"], "is_odd", radii)
+    return readings.dropDuplicates(["reading_id"]).join(verdicts, "reading_id")

@@ -2,6 +2,11 @@
 
 from offcentre.plans.sql_fragments import DISTINCT_READINGS, READINGS, scored
 
+_VERDICTS = """(
+    SELECT reading_id, is_odd FROM reviews WHERE is_odd IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+)"""
+
 THRESHOLD_SWEEP_SQL = f"""
 WITH rated AS (
     SELECT distance, avg(distance) OVER () AS mean, stddev_pop(distance) OVER () AS deviation,
@@ -18,10 +23,7 @@ FROM flagged GROUP BY rule_name, setting, threshold
 """
 
 LEARN_RADIUS_FROM_REVIEWS_SQL = f"""
-WITH verdicts AS (
-    SELECT reading_id, is_odd FROM reviews WHERE is_odd IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reviewed_at DESC, review_id DESC) = 1
-), trials AS (
+WITH verdicts AS {_VERDICTS}, trials AS (
     SELECT cluster_no, is_odd, distance, unnest(range(1, 41)) / 4 AS radius
     FROM {scored(DISTINCT_READINGS, "kmeans_5")} JOIN verdicts USING (reading_id)
 ), outcomes AS (
@@ -34,3 +36,11 @@ WITH verdicts AS (
 SELECT *, if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1 FROM outcomes
 QUALIFY row_number() OVER (PARTITION BY cluster_no ORDER BY f1 DESC, radius) = 1
 """
+
+VERDICT_SCORECARD_SQL = f"""
+SELECT model_name, count(*) AS n_labelled, count(*) FILTER (sq_dist > 4 AND is_odd) AS tp,
+    count(*) FILTER (sq_dist > 4 AND NOT is_odd) AS fp, count(*) FILTER (sq_dist <= 4 AND is_odd) AS fn,
+    if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1,
+    avg(is_odd::INT) FILTER (sq_dist > 4) AS "precision", avg((sq_dist > 4)::INT) FILTER (is_odd) AS recall
+FROM {scored(DISTINCT_READINGS)} JOIN {_VERDICTS} USING (reading_id) GROUP BY model_name
+"""
