@@ -93,9 +93,11 @@ class FileScorer(StreamingJob):
 
     def _store(self, flagged: DataFrame, batch_id: int) -> None:
         message = anomaly_message(self.model.features, self.model.algorithm)
-        with cached(flagged):
-            self._report.append(batch_id, flagged.where("is_anomaly").select("*", message))
-            counts = flagged.groupBy("file_name").agg(
+        record = F.when(F.col("is_anomaly"), F.struct("*")).alias("record")
+        # Cached so that the files are parsed once for both tables. Only anomalies keep their fields.
+        with cached(flagged.select("file_name", "is_anomaly", record)) as outcomes:
+            self._report.append(batch_id, outcomes.where("is_anomaly").select("record.*").select("*", message))
+            counts = outcomes.groupBy("file_name").agg(
                 F.count("*").alias("n_records"),
                 F.count_if(F.col("is_anomaly").isNull()).alias("n_skipped"),
                 F.count_if("is_anomaly").alias("n_anomalies"),
