@@ -161,6 +161,5 @@ class KneserNey:
         left_over = sum(discounts[min(count, 3)] for count in counts.values())
         return (own - discounts[min(own, 3)] + left_over * shorter) / sum(counts.values())
 
-    def perplexity(self, text):
-        logs = [math.log(self.probability(gram)) for gram in self.grams(text)]
-        return math.exp(-sum(logs) / len(logs)) if logs else None
+    def log_probability(self, text):
+        return sum(math.log(self.probability(gram)) for gram in self.grams(text))
