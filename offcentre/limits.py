@@ -25,8 +25,11 @@ PASS_TASK_BYTES = 128 * 1024 * 1024
 # Most partial results fetched straight from tasks; more are first merged on the cluster.
 FETCHED_PARTIALS = 4096
 
-# Most coordinates of cluster means handed to tasks at once; more are handed over page by page.
-PAGE_VALUES = 1_000_000
+# Most coordinates of cluster means that are handed to tasks; more clusters are searched by a join.
+HANDED_VALUES = 1_000_000
+
+# Most cells that summarise one cluster. An estimate that needs more fails instead of being less exact.
+SUMMARY_CELLS = 16_384
 
 # Most clusters that a row's silhouette is measured against one by one; more are searched through a tree.
 SCANNED_CLUSTERS = 256

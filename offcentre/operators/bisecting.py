@@ -13,7 +13,7 @@ from offcentre.operators.points import WHOLE, Piece, PointBlocks
 from offcentre.operators.quality import cluster_moments
 from offcentre.operators.seeding import describe_groups
 
-# No later split can mend a poor one, so each starts from the best of this many tries on the sample.
+# No later split can mend a poor one, so each starts from the best of this many reductions of its candidates.
 SPLIT_ATTEMPTS = 10
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from offcentre.functions import kernels
 from offcentre.functions.kernels import Block, Moments
 from offcentre.operators.points import WHOLE, Points
-from offcentre.operators.seeding import ATTEMPTS, draw_samples
+from offcentre.operators.seeding import ATTEMPTS, Candidates, seed_cells
 
 # Training defaults: the random seed, the most iterations, and the move that counts as standing still.
 SEED = 1
@@ -40,9 +40,10 @@ class Fit:
 def random_starts(
     points: Points, groups: Mapping[int, Moments], ks: Sequence[int], seed: int = SEED, attempts: int = ATTEMPTS
 ) -> list[Fit]:
-    """Return a start for every group and k, ordered by group and then by k."""
-    samples = draw_samples(points, groups, max(ks))
-    return [Fit(sample.starting_centres(k, seed, attempts), group) for group, sample in samples.items() for k in ks]
+    """Return a start for every group and k, ordered by group and then by k. All share their passes."""
+    means = [Candidates(group, moments.means, seed) for group, moments in groups.items()]
+    summaries = zip(groups, seed_cells(points, means, max(ks)), strict=True)
+    return [Fit(cells.starting_centres(k, seed, attempts), group) for group, cells in summaries for k in ks]
 
 
 def refine(

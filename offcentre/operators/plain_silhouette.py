@@ -1,66 +1,82 @@
-"""An estimate of the silhouette on unsquared distances (Rousseeuw, 1987) in time linear in the rows.
+"""An estimate of the silhouette on unsquared distances (Rousseeuw, 1987), with a proven error, in linear time.
 
-Unsquared distances have no shortcut through a cluster's mean. So each cluster is cut into small cells,
-every row is counted into its cell, and every row is then measured against the cells instead of against
-the other rows. A cluster with no more distinct points than cells is represented exactly.
+Unsquared distances have no shortcut through a cluster's mean. So each cluster is cut into small cells, every row
+is counted into its cell, and every row is then measured against the cells instead of against the other rows.
+
+A row's mean distance to a cell is at least its distance to the cell's mean, and at most the root of that squared
+plus the cell's variance. Those bounds enclose every silhouette, and cells are added until they are close enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from offcentre import limits
 from offcentre.functions import kernels
 from offcentre.functions.kernels import Block, Moments
 from offcentre.model import ClusterModel
-from offcentre.operators.kmeans import SEED, Fit
+from offcentre.operators.kmeans import SEED
 from offcentre.operators.points import PointBlocks, split_by
-from offcentre.operators.quality import cluster_moments
-from offcentre.operators.seeding import draw_samples
+from offcentre.operators.seeding import Candidates, summarise, with_draws
 from offcentre.sources.local import small_table
 
-CELLS_PER_CLUSTER = 96
-_POINTS_PER_STEP = 512
+TOLERANCE = 0.02
+
+_FIRST_DRAW = 48
+_DISTANCES_PER_STEP = 1 << 16
 
 
 def estimate_plain_silhouette(
-    rows: DataFrame, model: ClusterModel, n_cells: int = CELLS_PER_CLUSTER, seed: int = SEED
+    rows: DataFrame, model: ClusterModel, tolerance: float = TOLERANCE, seed: int = SEED
 ) -> DataFrame:
-    """Return ``cluster_no``, exact ``n_rows`` and the estimated mean ``silhouette`` of each non-empty cluster."""
+    """Return ``cluster_no``, exact ``n_rows`` and the mean ``silhouette`` of each non-empty cluster.
+
+    The true mean lies between ``at_least`` and ``at_most``, and both are within ``tolerance`` of the estimate.
+    Raises ``ValueError`` if proving that would take more cells than ``limits.SUMMARY_CELLS``.
+    """
     unlabelled = PointBlocks.of(rows, model.features)
     with unlabelled.regrouped(lambda block: split_by(block, model.label(block))) as points:
         found = points.totals([(cluster_no, Moments.of) for cluster_no in range(model.k)])
         clusters = {cluster_no: moments for cluster_no, moments in enumerate(found) if moments is not None}
-        sizes = np.array([moments.sizes[0] for moments in clusters.values()])
-        scores = [None] * len(clusters)
-        if len(clusters) > 1:
-            random = np.random.default_rng(seed)
-            samples = draw_samples(points, clusters, n_cells)
-            grids = [Fit(sample.spread_out(n_cells, random), group) for group, sample in samples.items()]
-            cells = cluster_moments(points, grids)
-            measures = [(group, partial(_score_sum, own, cells, sizes)) for own, group in enumerate(clusters)]
-            scores = np.array(points.totals(measures)) / sizes
-    records = zip(clusters, sizes, scores, strict=True)
-    return small_table(rows.sparkSession, records, "cluster_no int, n_rows bigint, silhouette double")
-
-
-def _score_sum(own: int, clusters: Sequence[Moments], sizes: np.ndarray, block: Block) -> float:
-    total = 0.0
-    for first in range(0, block.shape[1], _POINTS_PER_STEP):
-        step = block[:, first : first + _POINTS_PER_STEP]
-        to_clusters = np.stack([_mean_distance(step, cells) for cells in clusters])
-        total += kernels.silhouettes(to_clusters, np.full(step.shape[1], own), sizes).sum()
-    return total
-
-
-def _mean_distance(block: Block, cells: Moments) -> np.ndarray:
-    """Estimate each point's mean distance to the rows in ``cells``.
-
-    The mean distance to a cell lies between the distance to its mean and the root of that squared plus
-    its variance. Only the variance across the line of sight adds to it, taken here as an even share.
+        unscored = [[None] * 3] * len(clusters)
+        scores = _proven_scores(points, clusters, tolerance, seed) if len(clusters) > 1 else unscored
+    records = [(no, moments.sizes[0], *score) for (no, moments), score in zip(clusters.items(), scores, strict=True)]
+    schema = "cluster_no int, n_rows bigint, at_least double, silhouette double, at_most double"
+    return small_table(rows.sparkSession, records, schema)
+
+
+def _proven_scores(points: PointBlocks, clusters: Mapping[int, Moments], tolerance: float, seed: int) -> np.ndarray:
+    """Return each cluster's lower bound, estimate and upper bound, doubling the cells until they agree."""
+    sizes = np.array([moments.sizes[0] for moments in clusters.values()])
+    means = [Candidates(cluster_no, moments.means, seed) for cluster_no, moments in clusters.items()]
+    candidates = with_draws(points, means, _FIRST_DRAW)
+    while (n_cells := max(len(each.places) for each in candidates)) <= limits.SUMMARY_CELLS // 2:
+        candidates = with_draws(points, candidates, max(n_cells, _FIRST_DRAW))
+        cells = [summary.moments for summary in summarise(points, candidates)]
+        sums = points.totals([(group, partial(_score_sums, own, cells, sizes)) for own, group in enumerate(clusters)])
+        scores = np.array(sums) / sizes[:, None]
+        if np.diff(scores).max() <= tolerance or not any(each.costs().any() for each in cells):
+            return scores
+    raise ValueError(f"A tolerance of {tolerance} cannot be proven with {limits.SUMMARY_CELLS} cells per cluster.")
+
+
+def _score_sums(own: int, clusters: Sequence[Moments], sizes: np.ndarray, block: Block) -> np.ndarray:
+    totals, step = np.zeros(3), max(1, _DISTANCES_PER_STEP // max(len(cells.sizes) for cells in clusters))
+    for first in range(0, block.shape[1], step):
+        distances = np.stack([_mean_distances(block[:, first : first + step], cells) for cells in clusters], axis=1)
+        # A silhouette is lowest where the row's own cluster is furthest.
+        distances[:, own] = distances[::-1, own]
+        totals += [kernels.silhouettes(each, np.full(each.shape[1], own), sizes).sum() for each in distances]
+    return totals
+
+
+def _mean_distances(block: Block, cells: Moments) -> np.ndarray:
+    """Return a lower bound, an estimate and an upper bound of each point's mean distance to the rows in ``cells``.
+
+    Only the variance across the line of sight adds to a mean distance. The estimate takes it as an even share.
     """
-    across = cells.variances() * (1 - 1 / len(block))
-    squares = kernels.squared_distances(block, cells.means)
-    squares += across[:, None]
-    return cells.sizes / cells.sizes.sum() @ np.sqrt(squares, out=squares)
+    squares, shares = kernels.squared_distances(block, cells.means), cells.sizes / cells.sizes.sum()
+    across = (share * cells.variances()[:, None] for share in (0, 1 - 1 / len(block), 1))
+    return np.stack([shares @ np.sqrt(squares + variances) for variances in across])

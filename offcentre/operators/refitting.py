@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from offcentre.functions.kernels import Moments
 from offcentre.model import ClusterModel
 from offcentre.operators.kmeans import MAX_ITERATIONS, SEED, Fit, refine
-from offcentre.operators.points import PointBlocks
+from offcentre.operators.points import WHOLE, PointBlocks
 from offcentre.operators.quality import cluster_moments, count_by_radius
+from offcentre.operators.seeding import Candidates, summarise, with_draws
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,19 +39,17 @@ def trimmed_refit(rows: DataFrame, model: ClusterModel, radius: float) -> tuple[
 
 
 def quick_refresh(
-    rows: DataFrame, model: ClusterModel, fraction: float = 0.02, min_gain: float = 1e-4, seed: int = SEED
+    rows: DataFrame, model: ClusterModel, cells_per_centre: int = 32, min_gain: float = 1e-4, seed: int = SEED
 ) -> tuple[Refit, Moments]:
-    """Approximate ``warm_start`` with about three scans, and without caching the table.
+    """Approximate ``warm_start`` with about four scans, and without caching the table.
 
-    K-means first runs on a random ``fraction`` of the rows. Scans of all rows then correct the centres
-    until one more would lower the cost by less than ``min_gain`` of it. The moments are exact.
+    Two scans summarise all rows as small cells, on which the centres make most of their way. Further scans
+    correct the centres until one more would lower the cost by less than ``min_gain`` of it. The moments are exact.
     """
-    with PointBlocks.of(rows.sample(fraction, seed), model.features) as sample:
-        (moments,) = cluster_moments(sample, [model.flattened()])
-        # A handful of rows per centre could lead to another local optimum than all rows would.
-        is_telling = moments.sizes.sum() >= 200 * model.k
-        moved = Fit(refine(sample, [Fit(model.centres)])[0].centres if is_telling else model.centres)
     points = PointBlocks.of(rows, model.features)
+    candidates = with_draws(points, [Candidates(WHOLE, model.centres, seed)], cells_per_centre * model.k)
+    (cells,) = summarise(points, candidates)
+    moved = Fit(cells.settled(model.centres) if cells else model.centres)
     while True:
         (moments,) = cluster_moments(points, [moved])
         cost = moments.costs(moved.centres).sum()

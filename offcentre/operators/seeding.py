@@ -1,15 +1,17 @@
-"""Starting centres for k-means, chosen from a weighted sample of fixed size.
+"""Starting centres for k-means by k-means|| (Bahmani and others, 2012).
 
-The sample is a lightweight coreset (Bachem, Lucic and Krause, 2018): half of it is drawn evenly and
-half by squared distance from the mean, so small, distant groups are not missed. It only supplies the
-start; every later iteration reads all points.
+Each of a few passes over all points draws some of them, by squared distance from the candidates so far. So a
+group that no candidate is near gets drawn whatever its size and wherever it lies. One more pass gives every
+candidate the exact number and mean of its nearest points. Only those summaries, about a dozen per centre, are
+collected and reduced to k.
 """
 
 import math
 import zlib
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -18,51 +20,60 @@ from offcentre.functions import kernels
 from offcentre.functions.kernels import Block, Moments
 from offcentre.operators.points import Points
 
-SAMPLE_ROWS = 4096
+# The passes that draw candidates, and how many each draws per centre.
+DRAWING_PASSES = 3
+DRAWS_PER_CENTRE = 4
+
+# Reductions of the candidates to k centres, of which the cheapest is kept, and the iterations of each.
 ATTEMPTS = 3
-SAMPLE_ITERATIONS = 30
+CELL_ITERATIONS = 30
 
 
 @dataclass(frozen=True, eq=False)
-class Sample:
-    """Points, each weighted by the number of rows that it stands for."""
+class Candidates:
+    """Places in one group of points, and the seed by which more are drawn."""
 
-    block: Block
-    weights: np.ndarray
+    group: int
+    places: np.ndarray
+    seed: int
 
-    def __add__(self, other: Self) -> "Sample":
-        return Sample(np.hstack([self.block, other.block]), np.hstack([self.weights, other.weights]))
+
+@dataclass(frozen=True, eq=False)
+class Cells:
+    """A summary of all points of a group: the size, mean and spread of those that are nearest to each candidate."""
+
+    moments: Moments
 
     def starting_centres(self, k: int, seed: int, attempts: int = ATTEMPTS) -> np.ndarray:
-        """Return the best of a few k-means runs on the sample: ``k`` centres, or one per distinct point."""
+        """Reduce the cells to ``k`` centres, or to one per cell if there are fewer."""
         random = np.random.default_rng([abs(seed), k])
-        return min((self._settled(self.spread_out(k, random)) for _ in range(attempts)), key=self._cost)
+        return min((self.settled(self._spread_out(k, random)) for _ in range(attempts)), key=self._cost)
 
-    def spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Pick up to ``k`` distinct points by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-        points = self.block.T
-        chosen = list(_draw_by(self.weights, 1, random))
-        nearest = kernels.squared_distances(self.block, points[chosen])[0]
-        while len(chosen) < k and nearest.any():
-            trials = _draw_by(self.weights * nearest, 2 + int(math.log(k)), random)
-            outcomes = np.minimum(nearest, kernels.squared_distances(self.block, points[trials]))
-            best = (outcomes @ self.weights).argmin()
-            chosen.append(trials[best])
-            nearest = outcomes[best]
-        return points[chosen]
-
-    def _settled(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(SAMPLE_ITERATIONS):
-            labels = kernels.nearest_centre(self.block, centres)
-            sums = kernels.cluster_sums(self.block, labels, len(centres), self.weights)
+    def settled(self, centres: np.ndarray) -> np.ndarray:
+        """Move the centres as k-means would if each cell's points all went the same way."""
+        block = self.moments.means.T
+        for _ in range(CELL_ITERATIONS):
+            sums = kernels.cluster_sums(block, kernels.nearest_centre(block, centres), len(centres), self.moments.sizes)
             centres, previous = kernels.moved_to_means(centres, sums), centres
             if np.array_equal(centres, previous):
                 break
         return centres
 
+    def _spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Pick up to ``k`` cells by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+        means, sizes = self.moments.means, self.moments.sizes
+        chosen = list(_draw_by(sizes, 1, random))
+        nearest = kernels.squared_distances(means.T, means[chosen])[0]
+        while len(chosen) < k and nearest.any():
+            trials = _draw_by(sizes * nearest, 2 + int(math.log(k)), random)
+            outcomes = np.minimum(nearest, kernels.squared_distances(means.T, means[trials]))
+            best = (outcomes @ sizes).argmin()
+            chosen.append(trials[best])
+            nearest = outcomes[best]
+        return means[chosen]
+
     def _cost(self, centres: np.ndarray) -> float:
-        labels = kernels.nearest_centre(self.block, centres)
-        return self.weights @ kernels.distance_to_own(self.block, centres, labels)
+        return kernels.squared_distances(self.moments.means.T, centres).min(axis=0) @ self.moments.sizes
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,23 +115,68 @@ def distinct_points(points: Points, groups: Sequence[int], limit: int) -> dict[i
     return dict(zip(groups, found, strict=True))
 
 
-def draw_samples(points: Points, groups: Mapping[int, Moments], k: int) -> dict[int, Sample]:
-    """Sample each group in one pass. A sample has ``k`` distinct points whenever its group does."""
-    draws = [(group, partial(_draw, whole=moments)) for group, moments in groups.items()]
-    samples = dict(zip(groups, points.totals(draws), strict=True))
-    short = [group for group, sample in samples.items() if len(Distinct.of(sample.block, k)) < k]
-    for group, extra in distinct_points(points, short, limit=k).items():
-        samples[group] += Sample(extra.block, np.ones(len(extra)))
-    return samples
+def seed_cells(points: Points, starts: Sequence[Candidates], k: int) -> list[Cells]:
+    """Run k-means|| from every start in shared passes. There are ``k`` cells or more if there are as many points."""
+    candidates, drawing = list(starts), list(range(len(starts)))
+    for pass_no in count(1):
+        grown = with_draws(points, [candidates[at] for at in drawing], DRAWS_PER_CENTRE * k)
+        # A pass may draw only copies of a few points, and then more passes are needed.
+        unfinished = [
+            at
+            for at, now in zip(drawing, grown, strict=True)
+            if len(now.places) > len(candidates[at].places) and (pass_no < DRAWING_PASSES or len(now.places) <= k)
+        ]
+        for at, now in zip(drawing, grown, strict=True):
+            candidates[at] = now
+        if not (drawing := unfinished):
+            return summarise(points, candidates)
+
+
+def with_draws(points: Points, candidates: Sequence[Candidates], n: int) -> list[Candidates]:
+    """Add up to ``n`` points to each set of candidates in one pass, by squared distance from the nearest of them."""
+    draws = points.totals([(each.group, partial(_Draw.of, each, n)) for each in candidates])
+    return [
+        each if draw is None else replace(each, places=np.vstack([each.places, np.unique(draw.points, axis=0)]))
+        for each, draw in zip(candidates, draws, strict=True)
+    ]
+
+
+def summarise(points: Points, candidates: Sequence[Candidates]) -> list[Cells | None]:
+    """Count all points into the cells of their nearest candidates, in one pass. An empty group gives None."""
+    found = points.totals([(each.group, partial(_cell_moments, each.places)) for each in candidates])
+    return [moments and Cells(moments.only(moments.sizes > 0)) for moments in found]
+
+
+@dataclass(frozen=True, eq=False)
+class _Draw:
+    """The first ``n`` points of a race in which a point's time is exponential, with its squared distance as rate.
+
+    That is a weighted draw without replacement which needs no total weight, and whose parts merge in any order.
+    """
+
+    points: np.ndarray
+    log_times: np.ndarray
+    n: int
+
+    @classmethod
+    def of(cls, candidates: Candidates, n: int, block: Block) -> "_Draw":
+        """Draw from one block. Its content is part of the seed, so a retried task repeats the draw."""
+        sq_dists = kernels.distance_to_own(block, candidates.places, kernels.nearest_centre(block, candidates.places))
+        random = np.random.default_rng([abs(candidates.seed), len(candidates.places), zlib.crc32(block.tobytes())])
+        apart = np.flatnonzero(sq_dists)
+        return cls(block.T[apart], -random.gumbel(np.log(sq_dists[apart])), n)._first()
+
+    def __add__(self, other: Self) -> "_Draw":
+        points, log_times = np.vstack([self.points, other.points]), np.hstack([self.log_times, other.log_times])
+        return _Draw(points, log_times, self.n)._first()
+
+    def _first(self) -> "_Draw":
+        winners = np.argsort(self.log_times)[: self.n]
+        return _Draw(self.points[winners], self.log_times[winners], self.n)
 
 
-def _draw(block: Block, whole: Moments) -> Sample:
-    """Draw from one block. The block's content seeds the draw, so a retried task repeats it."""
-    far = kernels.squared_distances(block, whole.means)[0] / (whole.costs()[0] or 1.0)
-    chances = np.minimum(1.0, SAMPLE_ROWS / 2 * (1 / whole.sizes[0] + far))
-    random = np.random.default_rng(zlib.crc32(block.tobytes()))
-    taken = random.random(len(chances)) < chances
-    return Sample(block[:, taken], 1 / chances[taken])
+def _cell_moments(places: np.ndarray, block: Block) -> Moments:
+    return Moments.of(block, kernels.nearest_centre(block, places), len(places))
 
 
 def _draw_by(weights: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:

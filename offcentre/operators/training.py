@@ -16,7 +16,7 @@ from offcentre.operators.bisecting import grow_trees
 from offcentre.operators.kmeans import SEED, Fit, random_starts, refine
 from offcentre.operators.points import WHOLE, PointBlocks
 from offcentre.operators.quality import Quality, assess, cluster_moments
-from offcentre.operators.seeding import describe_groups, draw_samples
+from offcentre.operators.seeding import Candidates, describe_groups, seed_cells
 from offcentre.sources.local import small_table
 
 log = logging.getLogger(__name__)
@@ -98,10 +98,14 @@ def score_candidates(points: PointBlocks, models: Mapping[int, ClusterModel]) ->
 def fit_seeds(
     rows: DataFrame, features: Features, k: int, seeds: Sequence[int]
 ) -> dict[int, tuple[ClusterModel, float]]:
-    """Train k-means once per seed, side by side, and return each seed's model and cost."""
+    """Train k-means once per seed, side by side, and return each seed's model and cost.
+
+    Each seed draws candidates of its own and takes the first start that they give, so the runs are independent.
+    """
     with PointBlocks.of(rows, features) as points:
-        sample = draw_samples(points, describe_groups(points, [WHOLE]), k)[WHOLE]
-        fits = refine(points, [Fit(sample.starting_centres(k, seed)) for seed in seeds])
+        mean = describe_groups(points, [WHOLE])[WHOLE].means
+        summaries = zip(seeds, seed_cells(points, [Candidates(WHOLE, mean, seed) for seed in seeds], k), strict=True)
+        fits = refine(points, [Fit(cells.starting_centres(k, seed, attempts=1)) for seed, cells in summaries])
         return {
             seed: (ClusterModel(features, each.centres), float(sum(sorted(moments.costs(each.centres)))))
             for seed, each, moments in zip(seeds, fits, cluster_moments(points, fits), strict=True)

@@ -37,6 +37,11 @@ def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory):
     return odd_tables.write_odd(tiny_dir, tmp_path_factory.mktemp("odd"))
@@ -79,7 +84,7 @@ def tight_limits(monkeypatch, setting):
         "GROUPS_PER_TURN": 2,
         "TASK_VALUES": 170,
         "FETCHED_PARTIALS": 4,
-        "PAGE_VALUES": 12,
+        "HANDED_VALUES": 12,
         "SCANNED_CLUSTERS": 2,
         "INLINE_VALUES": 0,
         "SEARCH_TILE_ROWS": 40,

@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
-from offcentre import Algorithm, ClusterModel, ColumnFeatures, Detector
+from offcentre import Algorithm, ClusterModel, ColumnFeatures, Detector, limits
 from offcentre.operators.mllib import from_mllib, sweep_k_with_mllib
 from offcentre.operators.plain_silhouette import estimate_plain_silhouette
 from offcentre.operators.scoring import with_cluster
@@ -47,6 +47,29 @@ def test_a_tiny_distant_group_is_found(spark, any_limits):
     assert sorted(clusters.sizes) == [3, 50_000]
 
 
+def test_a_tiny_group_at_the_mean_is_found_from_any_seed(spark):
+    centres = np.repeat([(-50, 0), (50, 0), (0, 0)], [150_000, 150_000, 20], axis=0)
+    rows = table(spark, centres + np.random.default_rng(0).normal(0, 0.1, size=centres.shape))
+    for seed in range(4):
+        _, clusters = fit(rows, XY, "kmeans", k=3, seed=seed)
+        assert sorted(clusters.sizes) == [20, 150_000, 150_000]
+
+
+@each_algorithm
+def test_a_tiny_group_that_is_neither_at_the_mean_nor_far_from_it_is_found(spark, algorithm):
+    centres = np.repeat([(-50, 0), (50, 0), (20, 0)], [50_000, 50_000, 20], axis=0)
+    rows = table(spark, centres + np.random.default_rng(0).normal(0, 0.1, size=centres.shape))
+    assert sorted(fit(rows, XY, algorithm, k=3)[1].sizes) == [20, 50_000, 50_000]
+
+
+def test_the_cost_on_a_large_table_of_unequal_groups_is_no_higher_than_that_of_mllib(spark):
+    random = np.random.default_rng(0)
+    centres = np.repeat(random.uniform(-100, 100, size=(12, 2)), [30 * 2**no for no in range(12)], axis=0)
+    rows = table(spark, centres + random.normal(size=centres.shape))
+    own, other = (solver(rows, XY, "kmeans", [12]).qualities[12].cost for solver in (sweep_k, sweep_k_with_mllib))
+    assert own <= 1.001 * other
+
+
 @each_algorithm
 def test_groups_far_from_the_origin_lose_no_precision(spark, algorithm):
     offsets = np.random.default_rng(0).normal(0, 0.1, size=(300, 2)) + np.tile([(0, 0), (4, 0), (0, 9)], (100, 1))
@@ -116,3 +139,13 @@ def test_plain_silhouette_estimate_on_hard_shapes(spark, shape):
     exact = np.bincount(labels, brute.silhouettes(points, labels, squared=False)) / np.bincount(labels)
     estimates = estimate_plain_silhouette(table(spark, points), model).collect()
     assert [row.silhouette for row in estimates] == approx(exact, abs=0.01)
+    assert all(row.at_least - 1e-9 <= true <= row.at_most + 1e-9 for row, true in zip(estimates, exact, strict=True))
+
+
+def test_plain_silhouette_adds_cells_until_the_tolerance_is_proven(spark, monkeypatch):
+    rows, model = table(spark, np.random.default_rng(0).normal(size=(4000, 2))), ClusterModel(XY, [(-1, 0), (1, 0)])
+    for row in estimate_plain_silhouette(rows, model, tolerance=0.001).collect():
+        assert row.silhouette - 0.001 <= row.at_least < row.at_most <= row.silhouette + 0.001
+    monkeypatch.setattr(limits, "SUMMARY_CELLS", 100)
+    with pytest.raises(ValueError, match="cannot be proven"):
+        estimate_plain_silhouette(rows, model, tolerance=0.001)

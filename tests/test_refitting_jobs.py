@@ -1,6 +1,7 @@
 """Refits start from known centres, so they must equal a plain k-means loop."""
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from offcentre import ClusterModel, ColumnFeatures
@@ -52,7 +53,9 @@ def test_site_kmeans_refit(spark, odd_dir, any_limits):
     assert_same_rows(refitting.site_kmeans_refit(spark, odd_dir).collect(), expected)
 
 
-def test_approx_kmeans_refresh(spark, data_dir):
+@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "large_dir", "odd_dir"])
+def test_approx_kmeans_refresh(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     points = brute.points_of(data_dir, "specimens")
     rows = refitting.approx_kmeans_refresh(spark, data_dir).collect()
     labels, sq_dists = brute.nearest(points, [row.centre for row in rows])

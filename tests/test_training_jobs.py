@@ -12,6 +12,7 @@ from offcentre.sources.tables import read_measured
 from tests import brute_force as brute
 from tests.brute_force import FEATURES
 from tests.comparing import assert_same_rows
+from tests.hand_tables import measuring, write_tables
 
 
 def test_kmeans_fit(spark, data_dir):
@@ -138,9 +139,10 @@ def test_site_auto_cluster(spark, odd_dir, tmp_path, any_limits):
     assert sum(row.k is not None for row in rows) > 1
 
 
-def test_seed_stability(spark, data_dir):
+@pytest.mark.parametrize("options", [{}, {"k": 8}], ids=["default", "eight"])
+def test_seed_stability(spark, data_dir, options):
     points = brute.points_of(data_dir, "specimens")
-    rows = sorted(training.seed_stability(spark, data_dir, k=8).collect())
+    rows = sorted(training.seed_stability(spark, data_dir, **options).collect())
     best = min(rows, key=lambda row: row.cost)
     assert [row.seed for row in rows] == [1, 2, 3, 4, 5]
     assert [row for row in rows if row.is_best] == [best]
@@ -151,6 +153,13 @@ def test_seed_stability(spark, data_dir):
         assert brute.gain_from_moving(points, row.centres) < 1e-3
 
 
+def test_seeds_disagree_where_there_are_two_optima(spark, tmp_path):
+    corners = [measuring(float(no % 2), float(no // 2 % 2), specimen_id=no) for no in range(400)]
+    rows = training.seed_stability(spark, write_tables(spark, tmp_path, specimens=corners), k=2).collect()
+    assert [row.adjusted_rand for row in rows if row.is_best] == [1]
+    assert min(row.adjusted_rand for row in rows) < 0.5
+
+
 def test_feature_subset_search(spark, data_dir):
     specimens = brute.measured(data_dir, "specimens")
     rows = training.feature_subset_search(spark, data_dir).collect()
