@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,9 +17,10 @@ from pyspark.sql.types import StructType
 from offcentre import limits
 from offcentre.functions.boxes import BoxTree
 from offcentre.functions.features import Features
-from offcentre.functions.kernels import Block, as_block
+from offcentre.functions.kernels import as_block
 from offcentre.functions.names import column
 from offcentre.operators.joins import grouped_for_heavy_work
+from offcentre.operators.ranking import top_per_group
 from offcentre.workspace import checkpointed, ship_library
 
 _MIN_SAMPLE_ROWS = 8192
@@ -27,16 +29,21 @@ _TILE = ("cell", "query_tile", "target_tile")
 
 
 def nearest_targets(
-    queries: DataFrame, query_id: str, targets: DataFrame, target_id: str, features: Features
+    queries: DataFrame, query_id: str, targets: DataFrame, target_id: str, features: Features, barred: str | None = None
 ) -> DataFrame:
     """Return ``query_id``, the ``target_id`` of a nearest target, and the ``sq_dist`` between them.
 
     Both tables need finite features. There is one row per query id; without targets it has two nulls.
+    ``barred`` names a column of the queries with a target id that must not be chosen. A query to which that
+    leaves no target has no row.
     """
     ship_library(queries.sparkSession)
     vector = features.vector().alias("vector")
-    asking = queries.select(column(query_id).alias("query_id"), vector).distinct()
-    places = checkpointed(targets.groupBy(vector).agg(F.min(column(target_id)).alias("target_id")))
+    barred_id = column(barred) if barred else F.lit(None).cast(targets.schema[target_id].dataType)
+    asking = queries.select(column(query_id).alias("query_id"), vector, barred_id.alias("barred_id")).distinct()
+    # Of the targets in one place, only the first can be chosen, or the second if that one is barred.
+    places = targets.select(vector, column(target_id).alias("target_id"))
+    places = checkpointed(top_per_group(places, ["vector"], [F.col("target_id")], 2 if barred else 1).drop("rank_no"))
     schema = StructType([asking.schema["query_id"], places.schema["target_id"]]).add("sq_dist", "double")
     if not (n_places := places.count()):
         nothing = (F.lit(None).cast(field.dataType) for field in schema.fields[1:])
@@ -51,8 +58,10 @@ def nearest_targets(
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found, sq_dists = np.full(asked.num_rows, -1), asked["sq_reach"].to_numpy()
         if offered.num_rows:
+            offered = offered.sort_by("target_id")
             tree = BoxTree.of(as_block(offered["vector"], features.width))
-            found, sq_dists = tree.nearest(as_block(asked["vector"], features.width), sq_dists)
+            skipped = _positions(asked["barred_id"], offered)
+            found, sq_dists = tree.nearest(as_block(asked["vector"], features.width), sq_dists, skipped)
         hits = np.flatnonzero(found >= 0)
         answers = [asked["query_id"].take(hits), offered["target_id"].take(found[hits]), sq_dists[hits]]
         return pa.table(answers, schema.names)
@@ -63,13 +72,18 @@ def nearest_targets(
     return winners.toDF(query_id, target_id, "sq_dist")
 
 
-def _divide_space(places: DataFrame, n_places: int, width: int) -> tuple[Block, BoxTree]:
+def _positions(ids: pa.Array | pa.ChunkedArray, targets: pa.Table) -> np.ndarray:
+    """Return where each id is among the targets, or -1."""
+    return pc.index_in(ids, targets["target_id"], skip_nulls=True).fill_null(-1).to_numpy()
+
+
+def _divide_space(places: DataFrame, n_places: int, width: int) -> tuple[pa.Table, BoxTree]:
     """Return a sample of the targets, bounded by the number of cells, and a tree with a leaf per cell."""
     parallelism = places.sparkSession.sparkContext.defaultParallelism
     n_cells = min(limits.SEARCH_CELLS, max(2 * parallelism, 4 * n_places // limits.SEARCH_TILE_ROWS))
     fraction = min(1.0, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells) / n_places)
-    sample = as_block(places.select("vector").sample(fraction, seed=0).toArrow()["vector"], width)
-    return sample, BoxTree.of(sample, max_leaves=n_cells)
+    sample = places.sample(fraction, seed=0).toArrow()
+    return sample, BoxTree.of(as_block(sample["vector"], width), max_leaves=n_cells)
 
 
 def _with_cell(places: DataFrame, grid: BoxTree) -> DataFrame:
@@ -100,21 +114,21 @@ def _with_true_boxes(grid: BoxTree, cells: DataFrame) -> BoxTree:
     return grid.with_boxes(lows, highs)
 
 
-def _with_cells_to_visit(asking: DataFrame, sample: Block, grid: BoxTree) -> DataFrame:
+def _with_cells_to_visit(asking: DataFrame, sample: pa.Table, grid: BoxTree) -> DataFrame:
     """Repeat each query for every ``cell`` within its ``sq_reach``, the bound that the sample gives."""
 
     @F.arrow_udf("sq_reach double, cells array<bigint>")
-    def plan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sampled = BoxTree.of(sample)
-        for vectors in batches:
-            block = as_block(vectors, len(sample))
-            _, sq_reach = sampled.nearest(block)
+    def plan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        sampled = BoxTree.of(as_block(sample["vector"], len(grid.lows)))
+        for vectors, barred_ids in batches:
+            block = as_block(vectors, len(grid.lows))
+            _, sq_reach = sampled.nearest(block, barred=_positions(barred_ids, sample))
             visitors, cells = grid.leaves_within(block, sq_reach)
             lists = pa.ListArray.from_arrays(visitors.searchsorted(np.arange(len(vectors) + 1)), cells)
             yield pa.StructArray.from_arrays([pa.array(sq_reach), lists], ["sq_reach", "cells"])
 
-    planned = asking.withColumn("plan", plan.asNondeterministic()("vector"))
-    return planned.select("query_id", "vector", "plan.sq_reach", F.explode("plan.cells").alias("cell"))
+    planned = asking.withColumn("plan", plan.asNondeterministic()("vector", "barred_id"))
+    return planned.select(*asking.columns, "plan.sq_reach", F.explode("plan.cells").alias("cell"))
 
 
 def _tiles(visits: DataFrame, places: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,22 +6,22 @@ variance, so the cost is one aggregation and one scan, with no pairs of rows.
 """
 
 import functools
-import itertools
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offcentre import limits
 from offcentre.functions import aggregates, kernels
 from offcentre.functions.boxes import BoxTree
-from offcentre.functions.features import Features, FeatureSpec, as_features
+from offcentre.functions.features import Features, FeatureSpec, ListFeatures, as_features
 from offcentre.functions.names import column
+from offcentre.operators.joins import lookup, measured, sized
+from offcentre.operators.neighbours import nearest_targets
 from offcentre.workspace import checkpointed, ship_library
 
 
@@ -29,18 +29,18 @@ def with_silhouette(rows: DataFrame, features: FeatureSpec, label: str) -> DataF
     """Add ``silhouette`` and ``neighbour``, the label that gives ``b`` (the lowest on a tie).
 
     Rows need finite features and a non-null label. A row that is alone in its cluster scores 0; with a
-    single cluster both columns are null. There may be any number of labels: beyond one page of cluster
-    summaries, the rows meet them page by page and keep the best neighbour so far.
+    single cluster both columns are null. There may be any number of labels: beyond a bound, their summaries
+    stay a table, and the rows meet them by joins.
     """
     features = as_features(features)
     features.check(rows.schema)
     ship_library(rows.sparkSession)
-    found = StructType().add("inside", "double").add("outside", "double")
-    found.add("neighbour", rows.schema[label].dataType)
-    summaries = _summaries(rows, features, label).orderBy("label").toLocalIterator()
-    compared = rows.withColumn("_found", F.lit(None).cast(found))
-    for page_no, page in enumerate(itertools.batched(summaries, max(1, limits.PAGE_VALUES // features.width))):
-        compared = _compare(checkpointed(compared) if page_no else compared, features, label, page)
+    summaries, most_labels = _summaries(rows, features, label), limits.HANDED_VALUES // features.width
+    some = summaries.limit(most_labels + 1).toArrow()
+    if some.num_rows <= most_labels:
+        compared = _compare_in_tasks(rows, features, label, some.sort_by("label"))
+    else:
+        compared = _compare_by_joins(rows, features, label, checkpointed(summaries))
 
     inside, outside = F.col("_found.inside"), F.col("_found.outside")
     score = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
@@ -82,28 +82,45 @@ def _summaries(rows: DataFrame, features: Features, label: str) -> DataFrame:
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "mean", "variance")))
-    return by_feature.groupBy("label", "size").agg(in_order["mean"], in_order["variance"])
+    variance = F.aggregate(in_order["variance"], F.lit(0.0), lambda total, part: total + part)
+    return by_feature.groupBy("label", "size").agg(in_order["mean"].alias("mean"), variance.alias("variance"))
 
 
-def _compare(rows: DataFrame, features: Features, label: str, page: Sequence[Row]) -> DataFrame:
-    """Update ``_found`` with the rows' mean squared distances to one page of clusters."""
-    labels, sizes, means, variances = zip(*page, strict=True)
-    clusters = _Clusters(pa.array(labels), np.array(sizes), np.array(means), np.sum(variances, axis=1))
+def _compare_in_tasks(rows: DataFrame, features: Features, label: str, summaries: pa.Table) -> DataFrame:
+    """Add ``_found`` from summaries that every task is handed, in one scan and without a shuffle."""
+    found = StructType().add("inside", "double").add("outside", "double").add("neighbour", rows.schema[label].dataType)
+    if not summaries.num_rows:
+        return rows.withColumn("_found", F.lit(None).cast(found))
+    labels, sizes, means, variances = (values.combine_chunks() for values in summaries.columns)
+    clusters = _Clusters(labels, sizes.to_numpy(), kernels.as_block(means, features.width).T, variances.to_numpy())
 
-    @F.arrow_udf(rows.schema["_found"].dataType)
+    @F.arrow_udf(found)
     def measure(vectors: pa.Array, own_labels: pa.Array) -> pa.Array:
         return clusters.measure(kernels.as_block(vectors, features.width), own_labels)
 
-    old, new = F.col("_found"), F.col("_page")
-    best = F.when(old["outside"].isNull() | (new["outside"] < old["outside"]), new).otherwise(old)
-    merged = best.withField("inside", F.coalesce(old["inside"], new["inside"]))
-    measured = rows.withColumn("_page", measure(features.vector(), column(label)))
-    return measured.withColumn("_found", merged).drop("_page")
+    return rows.withColumn("_found", measure(features.vector(), column(label)))
+
+
+def _compare_by_joins(rows: DataFrame, features: Features, label: str, summaries: DataFrame) -> DataFrame:
+    """Add ``_found`` by a lookup of each row's own cluster, and a nearest-neighbour join with the others."""
+    points = rows.withColumn("_point", F.struct(column(label).alias("label"), features.vector().alias("vector")))
+    # With its deviation as one more coordinate, the cluster that gives ``b`` is simply the nearest.
+    queries = points.select("_point", "_point.label", F.array_append("_point.vector", 0.0).alias("place"))
+    targets = summaries.select("label", F.array_append("mean", F.sqrt("variance")).alias("place"))
+    nearest = nearest_targets(queries, "_point", targets, "label", ListFeatures("place", features.width + 1), "label")
+    nearest = checkpointed(nearest.toDF("_point", "neighbour", "outside").withColumn("label", F.col("_point.label")))
+
+    squares = F.zip_with("_point.vector", "mean", lambda value, mean: (value - mean) * (value - mean))
+    to_own = F.aggregate(squares, F.lit(0.0), lambda total, part: total + part) + F.col("variance")
+    inside = F.try_divide(to_own * F.col("size"), F.col("size") - 1).alias("inside")
+    found = F.struct(inside, "outside", "neighbour").alias("_found")
+    by_point = lookup(nearest, measured(summaries), ["label"]).select("_point", found)
+    return lookup(points, sized(by_point), ["_point"]).drop("_point")
 
 
 @dataclass(frozen=True, eq=False)
 class _Clusters:
-    """The summaries of some clusters, in label order."""
+    """The summaries of all clusters, in label order."""
 
     labels: pa.Array
     sizes: np.ndarray
@@ -111,10 +128,10 @@ class _Clusters:
     variances: np.ndarray
 
     def measure(self, block: kernels.Block, own_labels: pa.Array) -> pa.Array:
-        """Return ``a`` as ``inside``, ``b`` as ``outside`` and its ``neighbour``; null where these give none."""
+        """Return ``a`` as ``inside``, ``b`` as ``outside`` and its ``neighbour``; null where there is none."""
         labels = self.labels.cast(own_labels.type)
-        own = pc.index_in(own_labels, labels).fill_null(-1).to_numpy()
-        n_others = np.where(own < 0, 0, self.sizes[own] - 1)
+        own = pc.index_in(own_labels, labels).to_numpy()
+        n_others = self.sizes[own] - 1
         inside = self._mean_sq_dist(block, own) * self.sizes[own] / np.maximum(n_others, 1)
         neighbours = self._nearest_other(block, own)
         found = [
@@ -131,7 +148,7 @@ class _Clusters:
         if len(self.sizes) > limits.SCANNED_CLUSTERS:
             return self._tree.nearest(np.vstack([block, np.zeros(len(own))]), barred=own)[0]
         to_clusters = kernels.squared_distances(block, self.means) + self.variances[:, None]
-        to_clusters[own[own >= 0], own >= 0] = np.inf
+        to_clusters[own, np.arange(len(own))] = np.inf
         nearest = to_clusters.argmin(axis=0)
         return np.where(nearest == own, -1, nearest)
 

@@ -64,6 +64,13 @@ def test_approx_plain_silhouette(spark, data_dir):
     assert result.silhouette.tolist() == approx(exact.mean().tolist(), abs=0.005)
 
 
+def test_the_silhouette_of_a_label_with_very_many_values(spark, tiny_dir, any_limits):
+    specimens = brute.measured(tiny_dir, "specimens").dropna(subset="lot_code")
+    exact = brute.silhouettes(specimens[FEATURES].to_numpy(), specimens.lot_code).mean()
+    result = evaluation.silhouette(spark, tiny_dir, label="lot_code").first()
+    assert result == approx((len(specimens), specimens.lot_code.nunique(), exact))
+
+
 def test_anomaly_nearest_specimen(spark, data_dir, any_limits):
     specimens = brute.measured(data_dir, "specimens").set_index("specimen_id")[FEATURES]
     anomalies = distinct_anomalies(data_dir)
