@@ -43,6 +43,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> jobs.Detector:
         options.algorithm,
         f"{options.output}/training",
         schema=options.schema,
+        known_types=options.known_types,
         strict=options.strict,
         ks=range(options.min_k, options.max_k + 1),
         seed=options.seed,
@@ -60,6 +61,7 @@ def _detect(spark: SparkSession, detector: jobs.Detector, options: argparse.Name
         detector,
         f"{options.output}/detection",
         schema=options.schema,
+        known_types=options.known_types,
         strict=options.strict,
         rule=RadiusRule(options.radius) if options.sigmas is None else SigmaRule(options.sigmas),
         relearn_codes=options.relearn_codes,
@@ -71,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="new folder for the results")
     common.add_argument("--schema", help="CSV column types as DDL, instead of inferring them")
+    common.add_argument("--known-types", help="types of some columns as DDL, such as ids; the others are inferred")
     common.add_argument("--strict", action="store_true", help="fail on a null or NaN feature")
 
     training = argparse.ArgumentParser(add_help=False)

@@ -163,11 +163,12 @@ def train_on_csv(
     output_dir: str,
     *,
     schema: str | None = None,
+    known_types: str | None = None,
     **options: object,
 ) -> Training:
-    """Run ``train`` on CSV files, encoding every text column."""
+    """Run ``train`` on CSV files, encoding every text column. ``read_csv`` explains the two schema arguments."""
     algorithm, features = Algorithm.named(algorithm), as_features(features)
-    with cached(read_csv(spark, path, schema, numeric=features.columns)) as rows:
+    with cached(read_csv(spark, path, schema, known_types=known_types, features=features.columns)) as rows:
         return train(rows, features, algorithm, output_dir, categories=text_columns(rows), **options)
 
 
@@ -178,6 +179,7 @@ def detect_in_csv(
     output_dir: str,
     *,
     schema: str | None = None,
+    known_types: str | None = None,
     relearn_codes: bool = False,
     **options: object,
 ) -> Detection:
@@ -187,7 +189,7 @@ def detect_in_csv(
     the new files instead, at the risk that a code means something else to the model.
     """
     detector = _as_detector(detector)
-    rows = read_csv(spark, path, schema, numeric=detector.model.features.columns)
+    rows = read_csv(spark, path, schema, known_types=known_types, features=detector.model.features.columns)
     categories = text_columns(rows)
     if relearn_codes and categories:
         detector = Detector(detector.model, CategoryCodes.learn(rows))
@@ -207,6 +209,7 @@ def train_and_detect(
     *,
     rule: Rule = DEFAULT_RULE,
     schema: str | None = None,
+    known_types: str | None = None,
     strict: bool = False,
     relearn_codes: bool = False,
     **training_options: object,
@@ -215,7 +218,7 @@ def train_and_detect(
 
     The results are in ``training`` and ``detection`` under ``output_dir``; see ``train`` and ``detect_in_csv``.
     """
-    shared = {"schema": schema, "strict": strict}
+    shared = {"schema": schema, "known_types": known_types, "strict": strict}
     training = train_on_csv(
         spark, train_path, features, algorithm, f"{output_dir}/training", **shared, **training_options
     )

@@ -17,7 +17,7 @@ from offcentre.plans.layout import record_columns
 from offcentre.sources.csv_lines import restore_folder
 from offcentre.sources.local import small_table
 from offcentre.sources.models import saved_model
-from offcentre.sources.tables import CSV_MEASUREMENTS, MEASUREMENTS, read_measured, read_table
+from offcentre.sources.tables import CSV_MEASUREMENTS, EXPORT_SCHEMA, MEASUREMENTS, read_measured, read_table
 from offcentre.workspace import new_folder
 
 
@@ -75,7 +75,9 @@ def detect_in_new_files(
     output_dir = output_dir or new_folder(spark, "detect")
     model = saved_model(spark, data_dir, model_name, CSV_MEASUREMENTS)
     files = restore_folder(read_table(spark, data_dir, "score_lines"))
-    detection = jobs.detect_in_csv(spark, files, model, output_dir, rule=RadiusRule(radius), strict=strict)
+    detection = jobs.detect_in_csv(
+        spark, files, model, output_dir, known_types=EXPORT_SCHEMA, rule=RadiusRule(radius), strict=strict
+    )
     return detection.anomalies.select(*record_columns(), "sq_dist")
 
 
@@ -129,7 +131,7 @@ def _verdicts_on_new_files(
     algorithm, output_dir = Algorithm.named(algorithm), output_dir or new_folder(spark, "train-and-detect")
     paths = [restore_folder(read_table(spark, data_dir, name)) for name in ("train_lines", "score_lines")]
     trained, detection = jobs.train_and_detect(
-        spark, *paths, CSV_MEASUREMENTS, algorithm, output_dir, rule=rule, strict=strict
+        spark, *paths, CSV_MEASUREMENTS, algorithm, output_dir, known_types=EXPORT_SCHEMA, rule=rule, strict=strict
     )
     sweep = trained.sweep
     return detection.verdicts.withColumns(

@@ -13,20 +13,21 @@ from offcentre.plans.layout import for_each_table, record_columns
 from offcentre.sources.csv_files import read_csv
 from offcentre.sources.csv_lines import restore_folder
 from offcentre.sources.models import saved_model
-from offcentre.sources.tables import CSV_MEASUREMENTS, SHEET_SCHEMA, read_table
+from offcentre.sources.tables import CSV_MEASUREMENTS, EXPORT_SCHEMA, SHEET_SCHEMA, read_table
 from offcentre.workspace import new_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str, *, schema: str | None = None) -> DataFrame:
     """Read the new CSV files into one typed table, inferring the types unless ``schema`` declares them."""
-    records = read_csv(spark, restore_folder(read_table(spark, data_dir, "score_lines")), schema)
-    return records.select(*record_columns(), F.col("Species").cast("string").alias("species"))
+    files = restore_folder(read_table(spark, data_dir, "score_lines"))
+    records = read_csv(spark, files, schema, known_types=EXPORT_SCHEMA)
+    return records.select(*record_columns(), F.col("Species").alias("species"))
 
 
 def load_and_encode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the training CSV files as an all-numeric table; records without a species are dropped."""
     files = restore_folder(read_table(spark, data_dir, "train_lines"))
-    records = read_csv(spark, files, numeric=["Id", *CSV_MEASUREMENTS.columns])
+    records = read_csv(spark, files, known_types=EXPORT_SCHEMA)
     return encode_text(records).select(*record_columns(), F.col("Species_index").alias("species_index"))
 
 

@@ -8,23 +8,36 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StringType, StructField, StructType
 
 from offcentre.functions.names import column
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, numeric: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    known_types: str | None = None,
+    features: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file or folder, with names from the header and types inferred from all records.
 
-    Inference costs a scan of its own. A declared ``schema`` gives the same rows without it. Files
-    with no record at all would come out as all text; their ``numeric`` columns are made doubles instead.
+    Inference costs a scan of its own. A declared ``schema`` gives the same rows without it.
+
+    Inference takes an empty column or one ``NA`` for text, and codes such as ``007`` for numbers. So it yields to
+    ``known_types``, the DDL of any columns whose role is known. One of the ``features`` that comes out as text
+    is read as numbers unless most of its values are none; it then stays text, for the caller to reject.
     """
-    rows = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None)
-    if all(kind == "string" for _, kind in rows.dtypes) and rows.isEmpty():
-        return rows.withColumns({name: column(name).cast("double") for name in rows.columns if name in numeric})
-    return rows
+    if schema is not None:
+        return spark.read.csv(path, schema=schema, header=True)
+    rows = spark.read.csv(path, header=True, inferSchema=True)
+    types = {field.name: field.dataType for field in rows.schema}
+    known = {field.name: field.dataType for field in StructType.fromDDL(known_types)} if known_types else {}
+    doubtful = [name for name in features if name not in known and isinstance(types.get(name), StringType)]
+    known |= dict.fromkeys(_mostly_numbers(rows, doubtful), DoubleType())
+    corrected = StructType([StructField(name, _settled(kind, known.get(name, kind))) for name, kind in types.items()])
+    return rows if corrected == rows.schema else read_csv(spark, path, corrected)
 
 
 def watch_csv(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
@@ -33,3 +46,15 @@ def watch_csv(spark: SparkSession, folder: str, schema: StructType | str, **opti
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return records.withColumn("file_name", F.url_decode(escaped))
+
+
+def _settled(inferred: DataType, known: DataType) -> DataType:
+    """Whole numbers may stay so in any numeric column. Otherwise the known type wins."""
+    return inferred if isinstance(inferred, IntegralType) and isinstance(known, NumericType) else known
+
+
+def _mostly_numbers(rows: DataFrame, names: list[str]) -> list[str]:
+    if not names:
+        return []
+    tests = (2 * F.count(column(name).try_cast("double")) >= F.count(column(name)) for name in names)
+    return [name for name, is_numeric in zip(names, rows.agg(*tests).first(), strict=True) if is_numeric]
