@@ -23,14 +23,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names of the subfolders in which a Spark write has finished."""
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    system, pattern = _locate(spark, f"{literal}/*/_SUCCESS")
-    markers = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(pattern))
+    return [subfolder for subfolder, _ in in_subfolders(spark, folder, "_SUCCESS")]
+
+
+def in_subfolders(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str]]:
+    """Return sorted pairs of a subfolder's name and a name in it like ``pattern``, where ``?`` is any character."""
+    system, wanted = _locate(spark, f"{literal(folder)}/*/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(wanted))
     # Fetched as one string, since a call into the JVM per path would slow a long-running stream.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
-    return sorted(re.findall(r"([^/]+)/_SUCCESS", listing))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(re.findall(rf"/([^/]+)/({re.escape(pattern).replace(r'\?', '.')})[,}}]", listing))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

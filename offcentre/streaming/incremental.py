@@ -1,56 +1,60 @@
 """Scoring in scheduled batches, one per calendar month of upload, into a single table of verdicts."""
 
 import datetime
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offcentre.functions.periods import month_of
+from offcentre.functions.periods import in_month, month_of
 from offcentre.model import ClusterModel, require_model
 from offcentre.operators.scoring import RADIUS, beyond, with_nearest
+from offcentre.sources import folders
 from offcentre.sources.batch_tables import BatchTable
-from offcentre.workspace import cached
+from offcentre.sources.local import small_table
 
-_SCHEMA = "reading_id bigint, upload_month date, cluster_no int, sq_dist double, verdict string"
+_VERDICT_SCHEMA = "reading_id bigint, upload_month date, cluster_no int, sq_dist double, verdict string"
+_FILE_SCHEMA = "path string, length bigint, modified_at bigint"
 
 
 class VerdictTable:
     """One verdict per ``reading_id``: ``normal``, ``anomaly``, or ``unscored`` for a null or NaN feature."""
 
     def __init__(self, spark: SparkSession, model: ClusterModel, folder: str, radius: float = RADIUS) -> None:
-        self._model, self._radius = require_model(model), radius
-        self._table = BatchTable(spark, folder, _SCHEMA)
+        self._spark, self._model, self._radius = spark, require_model(model), radius
+        self._verdicts = BatchTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA)
+        self._finished_files = BatchTable(spark, f"{folder}/finished_files", _FILE_SCHEMA)
 
-    def catch_up(self, readings: DataFrame) -> DataFrame:
-        """Score and merge every unfinished batch of a growing table, earliest first, and return all verdicts.
+    def catch_up(self, path: str, schema: str) -> DataFrame:
+        """Score and merge what is new in a growing Parquet table, earliest month first, and return all verdicts.
 
-        A batch is recorded by its month and number of rows. So a month that has grown since it was
-        merged is a new batch, which adds only the ids that the table lacks.
+        Files that an earlier run finished are not opened again. A batch is one month of the other files, and adds
+        only the ids that the table lacks.
         """
-        dated = readings.withColumn("upload_month", month_of("uploaded_at"))
-        batches = {month: f"{month}-{n_rows}" for month, n_rows in dated.groupBy("upload_month").count().collect()}
-        finished = set(self._table.finished())
-        pending = [month for month, batch in batches.items() if batch not in finished]
-        scored = with_nearest(dated.where(F.col("upload_month").isin(pending)), self._model)
-        is_anomaly = beyond(self._radius)
-        verdict = F.when(is_anomaly, "anomaly").when(~is_anomaly, "normal").otherwise("unscored")
-        for month, rows in by_upload_month(scored.select("reading_id", "upload_month", "cluster_no", "sq_dist")):
-            verdicts = rows.dropDuplicates(["reading_id"]).withColumn("verdict", verdict)
-            # All copies of a reading carry its first upload time, so ids clash only within a month.
-            self._table.merge_new(batches[month], verdicts, "reading_id", rivals=str(month))
+        listed = self._spark.read.format("binaryFile").load(path)
+        files = listed.select("path", "length", F.unix_micros("modificationTime"))
+        if new_files := sorted(files.subtract(self._finished_files.read()).collect()):
+            delivery = hashlib.sha256(repr(new_files).encode()).hexdigest()[:16]
+            by_month = self._scan((file.path for file in new_files), schema).groupBy(month_of("uploaded_at"))
+            for month, uris in sorted(by_month.agg(F.collect_set("_metadata.file_path")).collect()):
+                verdicts = self.score_month(self._scan(map(unquote, uris), schema), month)
+                # All copies of a reading carry its first upload time, so ids clash only within a month.
+                self._verdicts.merge_new(f"{month}-{delivery}", verdicts, "reading_id", rivals=str(month))
+            self._finished_files.append(delivery, small_table(self._spark, new_files, _FILE_SCHEMA).coalesce(1))
         return self.read()
 
+    def score_month(self, readings: DataFrame, month: datetime.date) -> DataFrame:
+        """Return the verdicts on the distinct readings that were uploaded in ``month``, without storing them."""
+        scored = with_nearest(readings.where(in_month("uploaded_at", month)), self._model)
+        verdict = F.when(beyond(self._radius), "anomaly").when(~beyond(self._radius), "normal").otherwise("unscored")
+        narrow = scored.select("reading_id", F.lit(month).alias("upload_month"), "cluster_no", "sq_dist")
+        return narrow.dropDuplicates(["reading_id"]).withColumn("verdict", verdict)
+
     def read(self) -> DataFrame:
         """Return the verdicts of all finished batches."""
-        return self._table.read()
-
-
-def by_upload_month(rows: DataFrame) -> Iterator[tuple[datetime.date, DataFrame]]:
-    """Yield each ``upload_month`` with its rows, earliest first, reading the source only once.
+        return self._verdicts.read()
 
-    The rows are cached in month order within each partition, so one month's filter skips the others.
-    """
-    with cached(rows.sortWithinPartitions("upload_month")) as ordered:
-        for (month,) in sorted(ordered.select("upload_month").distinct().collect()):
-            yield month, ordered.where(F.col("upload_month") == month)
+    def _scan(self, paths: Iterable[str], schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*map(folders.literal, paths))

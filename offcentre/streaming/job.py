@@ -10,9 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offcentre.functions.features import ListFeatures
+from offcentre.functions.periods import month_of
 from offcentre.model import ClusterModel, require_model
 from offcentre.operators.scoring import RADIUS, beyond, with_nearest
-from offcentre.sources.batch_tables import BatchTable
+from offcentre.sources.batch_tables import BatchTable, MonthlyTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,9 +38,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _default_setting(self.spark, _STATE_STORE, _ROCKSDB):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return self._started(self._writer(stream), **trigger)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -53,12 +53,58 @@ class StreamingJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """Declare the job's query and sink."""
 
+    def _started(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _default_setting(self.spark, _STATE_STORE, _ROCKSDB):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
     def _scored(self, rows: DataFrame) -> DataFrame:
         """Keep rows with finite features, and add ``cluster_no``, ``sq_dist`` and ``is_anomaly``."""
         scored = with_nearest(rows.where(self.model.features.finite()), self.model)
         return scored.withColumn("is_anomaly", beyond(self.radius))
 
 
+class MonthlyJob(StreamingJob):
+    """A job that learns from one calendar month of ``uploaded_at`` after another, whatever order rows arrive in.
+
+    Each batch is first stored by month, as ``reading_id`` and finite ``features``. So batches can be of bounded
+    size, nothing is cached, and a month can be read again when rows of an earlier one come late.
+    """
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Store the whole backlog, and only then work through its months, so that each is read once."""
+        self._started(self._storing(stream, then=lambda: None), availableNow=True).awaitTermination()
+        self._advance()
+        return self.result()
+
+    @abstractmethod
+    def _advance(self) -> None:
+        """Bring the result up to date with the stored rows. Repeating it, even after a crash, changes nothing."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._storing(stream, then=self._advance)
+
+    def _storing(self, stream: DataFrame, then: Callable[[], None]) -> DataStreamWriter:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self._arrived.append(batch_id, batch)
+            then()
+
+        features = self.model.features
+        dated = stream.where(features.finite()).select(
+            "reading_id", features.vector().alias("features"), month_of("uploaded_at").alias("upload_month")
+        )
+        return dated.writeStream.foreachBatch(store)
+
+    @property
+    def _arrived(self) -> MonthlyTable:
+        schema = "reading_id bigint, features array<double>, upload_month date"
+        return MonthlyTable(self.spark, f"{self.folder}/arrived", schema)
+
+    @property
+    def _vectors(self) -> ListFeatures:
+        return ListFeatures("features", self.model.features.width)
+
+
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first row of each ``key`` that the stream ever delivers.
 

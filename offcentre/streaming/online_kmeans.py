@@ -1,98 +1,96 @@
 """Centres that follow a stream and gradually forget older data."""
 
 import datetime
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from offcentre.functions import kernels
-from offcentre.functions.names import column
-from offcentre.functions.periods import month_of
 from offcentre.model import ClusterModel
 from offcentre.operators.scoring import with_nearest
 from offcentre.sources.batch_tables import BatchTable
 from offcentre.sources.local import small_table
-from offcentre.streaming.incremental import by_upload_month
-from offcentre.streaming.job import StreamingJob
+from offcentre.streaming.job import MonthlyJob
 
-type MonthlySums = Mapping[datetime.date, np.ndarray]
+_SCHEMA = "upload_month date, cluster_no int, centre array<double>, weight double, n_parts int, sums array<double>"
 
 
-class OnlineKMeans(StreamingJob):
+class _Update(NamedTuple):
+    """Each centre's number of nearest rows and their coordinate sums, over the first stored parts of a month."""
+
+    month: datetime.date
+    n_parts: int
+    sums: np.ndarray
+
+
+class OnlineKMeans(MonthlyJob):
     """Update the model's centres once per calendar month of ``uploaded_at``, starting with weight 0.
 
     An update assigns the month's rows to the nearest centre and multiplies all weights by ``decay``.
     A centre ``c`` of weight ``w`` whose ``n`` rows sum to ``s`` then becomes ``(w*c + s) / (w + n)``.
 
-    Each month's sums are kept, so a month may arrive over any number of batches. Rows that come after
-    a later month has begun still count in their own, but do not change how later rows were assigned.
+    The result does not depend on the order of arrival. New rows of a month are added to its stored sums, and
+    any later months are then assigned again, since the centres that they met have changed.
     """
 
     decay = 0.5
 
     def result(self) -> DataFrame:
         """Return ``cluster_no``, ``centre`` and ``weight`` after the last update."""
-        records = zip(range(self.model.k), *self._after(self._stored_sums()), strict=True)
+        records = zip(range(self.model.k), *self._after(self._stored_updates()), strict=True)
         return small_table(self.spark, records, "cluster_no int, centre array<double>, weight double")
 
     def history(self) -> DataFrame:
-        """Return the centres and weights as they stood after each month."""
-        return self._table.read().drop("sums")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        features = self.model.features
-        dated = stream.where(features.finite()).select(
-            month_of("uploaded_at").alias("upload_month"), *map(column, features.columns)
-        )
-        return dated.writeStream.foreachBatch(self._update)
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        sums, finished = self._stored_sums(), self._table.finished()
-        for month, rows in by_upload_month(batch):
-            if (step := f"{batch_id}-{month}") in finished:
+        """Return the centres and weights as they stand after each month."""
+        return self._table.read().drop("n_parts", "sums")
+
+    def _advance(self) -> None:
+        months = self._arrived.months()
+        valid, updates = {update.month: update for update in self._stored_updates()}, []
+        for month, parts in months.items():
+            _, n_done, sums = valid.get(month, (month, 0, 0.0))
+            if n_done == len(parts):
+                updates.append(valid[month])
                 continue
-            centres, _ = self._after({earlier: sums[earlier] for earlier in sums if earlier < month})
-            sums[month] = sums.get(month, 0.0) + self._assign_and_sum(rows, centres)
-            self._store(step, sums)
+            new_sums = self._assign_and_sum(self._arrived.rows_in(parts[n_done:]), self._after(updates)[0])
+            updates.append(_Update(month, len(parts), sums + new_sums))
+            # The later months are left out of what is stored, so that they are redone after a crash too.
+            valid.clear()
+            self._store(f"{sum(map(len, months.values()))}-{month}", updates)
 
     def _assign_and_sum(self, rows: DataFrame, centres: np.ndarray) -> np.ndarray:
-        """Return each centre's number of nearest rows, followed by their coordinate sums."""
-        features = self.model.features
-        totals = (F.expr(f"sum({term})") for term in ["1D", *features.terms()])
-        by_cluster = with_nearest(rows, ClusterModel(features, centres)).groupBy("cluster_no").agg(*totals)
-        sums = np.zeros((len(centres), 1 + features.width))
+        totals = (F.expr(f"sum({term})") for term in ["1D", *self._vectors.terms()])
+        by_cluster = with_nearest(rows, ClusterModel(self._vectors, centres)).groupBy("cluster_no").agg(*totals)
+        sums = np.zeros((len(centres), 1 + self._vectors.width))
         for cluster_no, *found in by_cluster.collect():
             sums[cluster_no] = found
         return sums
 
-    def _after(self, sums: MonthlySums) -> tuple[np.ndarray, np.ndarray]:
-        """Return the centres and weights after applying the given months in order."""
+    def _after(self, updates: Sequence[_Update]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the centres and weights after applying the updates in order."""
         centres, weights = self.model.centres, np.zeros((self.model.k, 1))
-        for month in sorted(sums):
-            remembered = self.decay * np.hstack([weights, weights * centres])
-            totals = remembered + sums[month]
-            centres = np.where(sums[month][:, :1] > 0, kernels.moved_to_means(centres, totals), centres)
+        for update in updates:
+            totals = self.decay * np.hstack([weights, weights * centres]) + update.sums
+            centres = np.where(update.sums[:, :1] > 0, kernels.moved_to_means(centres, totals), centres)
             weights = totals[:, :1]
         return centres, weights[:, 0]
 
-    def _store(self, step: str, sums: MonthlySums) -> None:
+    def _store(self, step: str, updates: Sequence[_Update]) -> None:
         records = []
-        for month in sums:
-            centres, weights = self._after({until: sums[until] for until in sums if until <= month})
-            records += [(month, no, centres[no], weights[no], sums[month][no]) for no in range(self.model.k)]
-        self._table.replace(step, small_table(self.spark, records, self._table.schema).coalesce(1))
+        for n_applied, (month, n_parts, sums) in enumerate(updates, 1):
+            centres, weights = self._after(updates[:n_applied])
+            records += [(month, no, centres[no], weights[no], n_parts, sums[no]) for no in range(self.model.k)]
+        self._table.replace(step, small_table(self.spark, records, _SCHEMA).coalesce(1))
 
-    def _stored_sums(self) -> dict[datetime.date, np.ndarray]:
-        sums = defaultdict(lambda: np.zeros((self.model.k, 1 + self.model.features.width)))
-        for row in self._table.read().collect():
-            sums[row.upload_month][row.cluster_no] = row.sums
-        return dict(sums)
+    def _stored_updates(self) -> list[_Update]:
+        by_month = groupby(sorted(self._table.read().collect()), attrgetter("upload_month", "n_parts"))
+        return [_Update(*key, np.array([row.sums for row in rows])) for key, rows in by_month]
 
     @property
     def _table(self) -> BatchTable:
-        schema = "upload_month date, cluster_no int, centre array<double>, weight double, sums array<double>"
-        return BatchTable(self.spark, f"{self.folder}/centres", schema)
+        return BatchTable(self.spark, f"{self.folder}/centres", _SCHEMA)

@@ -1,6 +1,8 @@
 """Streams fed in several batches, stopped, crashed and resumed must end like one pass over all rows."""
 
 import datetime
+import math
+import os
 import shutil
 from pathlib import Path
 
@@ -16,9 +18,10 @@ from offcentre.sources.batch_tables import BatchTable, KeyedTable
 from offcentre.sources.csv_files import watch_csv
 from offcentre.sources.local import small_table
 from offcentre.sources.models import saved_model
+from offcentre.sources.tables import stream_table
 from offcentre.streaming.feeds import AnomalyFeed, FileScorer
 from offcentre.streaming.online_kmeans import OnlineKMeans
-from offcentre.streaming.retraining import DriftRetrainer
+from offcentre.streaming.retraining import DriftPolicy, DriftRetrainer
 from tests import brute_force as brute
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
@@ -98,11 +101,11 @@ def test_incremental_scoring_resumes_without_redoing_finished_months(spark, odd_
         return streams.incremental_scoring(spark, odd_dir, output_dir=str(tmp_path))
 
     crash_in(run, nth=2)
-    finished = set(tmp_path.iterdir())
+    finished = set(tmp_path.glob("verdicts/*"))
     for _ in range(2):
         assert_matches_sql(run(), odd_dir, streams_sql.INCREMENTAL_SCORING_SQL)
     assert len(finished) == 2
-    assert len(set(tmp_path.iterdir()) - finished) == 4
+    assert len(set(tmp_path.glob("verdicts/*")) - finished) == 4
 
 
 def test_incremental_scoring_merges_months_that_have_grown(spark, odd_dir, landing):
@@ -112,6 +115,19 @@ def test_incremental_scoring_merges_months_that_have_grown(spark, odd_dir, landi
     assert_matches_sql(verdicts, str(landing), streams_sql.INCREMENTAL_SCORING_SQL)
 
 
+def test_incremental_scoring_does_not_open_finished_files_again(spark, odd_dir, landing):
+    first, second = sorted(Path(odd_dir, "readings.parquet").iterdir())[:2]
+    finished = Path(shutil.copy(first, landing / "readings.parquet/week [1] 100%.parquet"))
+    streams.incremental_scoring(spark, str(landing), output_dir=f"{landing}/output")
+    # The finished file is damaged on purpose for the test, and keeps its size and time.
+    status = finished.stat()
+    finished.write_bytes(bytes(status.st_size))
+    os.utime(finished, ns=(status.st_atime_ns, status.st_mtime_ns))
+    shutil.copy(second, landing / "readings.parquet")
+    verdicts = streams.incremental_scoring(spark, str(landing), output_dir=f"{landing}/output")
+    assert verdicts.count() == pd.read_parquet([first, second]).reading_id.nunique()
+
+
 def monthly_updates(data_dir: str) -> list[tuple]:
     readings = brute.measured(data_dir, "readings")
     centres, weights = brute.saved_centres(data_dir, "kmeans_5"), np.zeros(5)
@@ -143,6 +159,24 @@ def test_months_may_span_batches_and_are_never_applied_twice(spark, odd_dir, lan
     assert history.count() == 6 * 5
 
 
+def test_months_delivered_in_reverse_give_the_same_centres(spark, odd_dir, landing, crash_in):
+    def run():
+        return streams.stream_kmeans_update(spark, str(landing), output_dir=f"{landing}/output")
+
+    readings = pq.read_table(f"{odd_dir}/readings.parquet").sort_by("uploaded_at")
+    pq.write_table(readings[1000:], landing / "readings.parquet/late.parquet")
+    run()
+    pq.write_table(readings[:1000], landing / "readings.parquet/early.parquet")
+    crash_in(run, nth=2)
+    assert_same_rows(run().collect(), monthly_updates(odd_dir))
+
+
+def test_a_running_stream_updates_after_every_batch_in_any_order(spark, odd_dir, tmp_path):
+    job = OnlineKMeans(spark, saved_model(spark, odd_dir, "kmeans_5"), str(tmp_path))
+    job.start(stream_table(spark, odd_dir, "readings", maxFilesPerTrigger=2), availableNow=True).awaitTermination()
+    assert_same_rows([(no, *centre, weight) for no, centre, weight in job.result().collect()], monthly_updates(odd_dir))
+
+
 def test_files_are_scored_once_as_they_land(spark, tmp_path, crash_in):
     schema, inbox = "x double, y double, kind string", tmp_path / "inbox"
     job = FileScorer(spark, ClusterModel(XY, GROUPS), f"{tmp_path}/output", schema=schema)
@@ -194,7 +228,7 @@ def test_drift_brings_a_new_model_that_survives_a_crash(spark, tmp_path, crash_i
     periods = season.run()
 
     assert [(row.model_version, row.k, row.n_anomalies, row.decision) for row in periods] == [
-        (1, 3, 1, "kept"),
+        (1, 3, 1, "no_baseline"),
         (1, 3, 1, "kept"),
         (1, 3, 151, "retrained"),
         (2, 4, 1, "kept"),
@@ -217,7 +251,31 @@ def test_a_wave_of_gross_errors_does_not_become_the_new_normal(spark, tmp_path,
     season = DriftingSeason(spark, tmp_path)
     season.deliver(1, GROUPS)
     season.deliver(2, [*sound_groups, (200, 0)])
-    assert [row.decision for row in season.run()] == ["kept", "rejected"]
+    assert [row.decision for row in season.run()] == ["no_baseline", "rejected"]
+    assert [row.n_gross_errors for row in season.run()] == [1, 1 + 600 // (len(sound_groups) + 1)]
+
+
+def test_a_policy_can_let_a_distant_group_be_learned(spark, tmp_path):
+    season = DriftingSeason(spark, tmp_path)
+    season.job.policy = DriftPolicy(gross_error=math.inf)
+    season.deliver(1, GROUPS)
+    season.deliver(2, [*GROUPS, (200, 0)])
+    _, sq_dists = brute.nearest(np.array([*GROUPS, (200, 0)]), season.run()[-1].new_centres)
+    assert sq_dists.max() < 0.01
+
+
+def test_retraining_on_the_sample_gives_each_reading_one_verdict_by_its_months_model(spark, sample_dir, tmp_path):
+    periods = sorted(streams.stream_retrain_on_drift(spark, sample_dir, output_dir=str(tmp_path)).collect())
+    readings = brute.measured(sample_dir, "readings").drop_duplicates("reading_id")
+    centres = brute.saved_centres(sample_dir, "kmeans_5")
+    for period, (_, month) in zip(periods, readings.groupby(readings.uploaded_at.dt.to_period("M")), strict=True):
+        _, sq_dists = brute.nearest(month[brute.FEATURES].to_numpy(), centres)
+        assert period[2:6] == (len(centres), len(month), (sq_dists > 4).sum(), (sq_dists > 64).sum())
+        assert (period.decision == "too_few_rows") == (len(month) < 200)
+        centres = period.new_centres or centres
+    assert "retrained" in {period.decision for period in periods}
+    stored = pd.read_parquet(list(tmp_path.glob("verdicts/*/*.parquet")))
+    assert sorted(stored.reading_id) == sorted(readings.reading_id)
 
 
 def test_a_batch_is_stored_once_and_a_failed_write_is_invisible(spark, tmp_path):
