@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -91,6 +92,22 @@ def not_matching(rows: DataFrame, table: Sized, keys: Sequence[str]) -> DataFram
     return _filter_join(rows, table, keys, "left_anti") if table.n_rows else rows
 
 
+def possibly_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``wanted``, and none whose key is, without shuffling them.
+
+    The wanted keys set three bits each in a Bloom filter. That is broadcast as a table of 64-bit words, whose
+    number is bounded whatever the size of ``wanted``.
+    """
+    n_words = max(1, limits.BROADCAST_BYTES // (_ROW_OVERHEAD_BYTES + 16))
+    hashed = F.xxhash64(column(key))
+    word_no = F.pmod(hashed, F.lit(n_words))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(hashed, F.lit(no))) for no in range(3))
+    pattern = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(pattern).alias("_word"))
+    is_set = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(pattern) == pattern)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _filter_join(rows: DataFrame, table: Sized, keys: Sequence[str], how: str) -> DataFrame:
     aliases = _aliases(keys)
     same = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -7,6 +7,7 @@ distance to the cluster's mean plus the cluster's variance, so no pair of rows i
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 
@@ -39,14 +40,16 @@ def cluster_moments(points: Points, clusterings: Sequence[Clustering]) -> list[M
 
 def assess(points: Points, clusterings: Sequence[Clustering]) -> list[Quality]:
     """Return the cost and mean silhouette of every clustering, in two passes."""
-    moments = dict(zip(clusterings, cluster_moments(points, clusterings), strict=True))
-    divided = [each for each in moments if np.count_nonzero(moments[each].sizes) > 1]
-    sums = points.totals([(_group_of(each), partial(_silhouette_sum, each, moments[each])) for each in divided])
-    scores = {each: float(total / moments[each].sizes.sum()) for each, total in zip(divided, sums, strict=True)}
-    return [
-        Quality(int(moments[each].sizes.sum()), float(moments[each].costs(each.centres).sum()), scores.get(each))
-        for each in clusterings
-    ]
+    return _qualities(points, clusterings, cluster_moments(points, clusterings))
+
+
+def assess_as_detectors(points: Points, models: Sequence[ClusterModel], radius: float) -> list[tuple[Quality, int]]:
+    """Like ``assess`` by nearest centre, and count the points beyond ``radius`` in the same two passes."""
+    found = points.totals([(WHOLE, partial(_Tally.of, model.centres, radius)) for model in models])
+    if None in found:
+        return [(Quality(0, 0.0, None), 0) for _ in models]
+    qualities = _qualities(points, [model.flattened() for model in models], [tally.moments for tally in found])
+    return [(quality, tally.n_beyond) for quality, tally in zip(qualities, found, strict=True)]
 
 
 def count_by_radius(points: Points, clusterings: Sequence[Clustering], radius: float) -> list[np.ndarray]:
@@ -58,6 +61,34 @@ def count_by_radius(points: Points, clusterings: Sequence[Clustering], radius: f
     ]
 
 
+def _qualities(points: Points, clusterings: Sequence[Clustering], found: Sequence[Moments]) -> list[Quality]:
+    moments = dict(zip(clusterings, found, strict=True))
+    divided = [each for each in moments if np.count_nonzero(moments[each].sizes) > 1]
+    sums = points.totals([(_group_of(each), partial(_silhouette_sum, each, moments[each])) for each in divided])
+    scores = {each: float(total / moments[each].sizes.sum()) for each, total in zip(divided, sums, strict=True)}
+    return [
+        Quality(int(moments[each].sizes.sum()), float(moments[each].costs(each.centres).sum()), scores.get(each))
+        for each in clusterings
+    ]
+
+
+@dataclass(frozen=True, eq=False)
+class _Tally:
+    """The moments of each centre's nearest points, and how many of all points are beyond a radius."""
+
+    moments: Moments
+    n_beyond: int
+
+    @classmethod
+    def of(cls, centres: np.ndarray, radius: float, block: Block) -> Self:
+        labels = kernels.nearest_centre(block, centres)
+        beyond = kernels.distance_to_own(block, centres, labels) > radius * radius
+        return cls(Moments.of(block, labels, len(centres)), int(beyond.sum()))
+
+    def __add__(self, other: Self) -> "_Tally":
+        return _Tally(self.moments + other.moments, self.n_beyond + other.n_beyond)
+
+
 def _group_of(clustering: Clustering) -> int:
     return clustering.group if isinstance(clustering, Fit) else WHOLE
 

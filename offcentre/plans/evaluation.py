@@ -11,7 +11,7 @@ from offcentre.operators import profiling
 from offcentre.operators.agreement import agreement, contingency
 from offcentre.operators.plain_silhouette import estimate_plain_silhouette
 from offcentre.operators.points import PointBlocks
-from offcentre.operators.quality import assess, count_by_radius
+from offcentre.operators.quality import assess, assess_as_detectors
 from offcentre.operators.scoring import RADIUS, beyond, with_cluster, with_nearest
 from offcentre.operators.silhouette import mean_silhouette, silhouette_by_label, with_silhouette
 from offcentre.operators.training import best_scoring
@@ -68,9 +68,9 @@ def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scorecard(spark: SparkSession, data_dir: str, *, radius: float = RADIUS) -> DataFrame:
     """Compare all saved models on specimens and on readings, to see whether a choice of k holds up.
 
-    Rows are labelled by their nearest centre under either kind of model.
+    Rows are labelled by their nearest centre under either kind of model. Each table is scanned twice.
     """
-    models = {name: model.flattened() for name, model in saved_models(spark, data_dir).items()}
+    models = saved_models(spark, data_dir)
     cards = for_each_table(spark, data_dir, ["specimens", "readings"], lambda rows: _scorecard(rows, models, radius))
     return cards.select("model_name", "source_table", "k", "n_rows", "mean_sq_dist", "n_anomalies", "silhouette")
 
@@ -135,12 +135,11 @@ def cluster_drift(spark: SparkSession, data_dir: str, *, model_name: str = KMEAN
 
 
 def _scorecard(rows: DataFrame, models: Mapping[str, ClusterModel], radius: float) -> DataFrame:
-    with PointBlocks.of(rows.where(MEASUREMENTS.finite()), MEASUREMENTS) as points:
-        qualities = assess(points, list(models.values()))
-        counts = count_by_radius(points, list(models.values()), radius)
+    points = PointBlocks.of(rows.where(MEASUREMENTS.finite()), MEASUREMENTS)
+    outcomes = assess_as_detectors(points, list(models.values()), radius)
     records = [
-        (name, model.k, quality.n_rows, quality.cost / quality.n_rows, by_radius[:, 1].sum(), quality.silhouette)
-        for (name, model), quality, by_radius in zip(models.items(), qualities, counts, strict=True)
+        (name, model.k, quality.n_rows, quality.cost / quality.n_rows, n_anomalies, quality.silhouette)
+        for (name, model), (quality, n_anomalies) in zip(models.items(), outcomes, strict=True)
         if quality.n_rows
     ]
     schema = "model_name string, k int, n_rows bigint, mean_sq_dist double, n_anomalies bigint, silhouette double"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offcentre.operators import tuning
+from offcentre.operators.joins import possibly_matching
 from offcentre.operators.scoring import RADIUS, with_distance, with_each_model, with_nearest
 from offcentre.plans import KMEANS_MODEL
 from offcentre.sources.models import saved_model, saved_models
@@ -57,11 +58,9 @@ def verdict_scorecard(spark: SparkSession, data_dir: str, *, radius: float = RAD
 
 def _with_verdict(readings: DataFrame, data_dir: str) -> DataFrame:
     """Keep one copy of each reading that has a decided verdict, with the latest as ``is_odd``."""
-    verdicts = (
-        read_table(readings.sparkSession, data_dir, "reviews")
-        .dropna(subset="is_odd")
-        .groupBy("reading_id")
-        .agg(F.max_by("is_odd", F.struct("reviewed_at", "review_id")).alias("is_odd"))
-    )
+    decided = read_table(readings.sparkSession, data_dir, "reviews").dropna(subset="is_odd")
+    latest = F.max_by("is_odd", F.struct("reviewed_at", "review_id"))
+    verdicts = decided.groupBy("reading_id").agg(latest.alias("is_odd"))
+    reviewed = possibly_matching(readings, decided, "reading_id")
     # Both sides reach the join with one row per id and already partitioned by it, so no id can be hot.
-    return readings.dropDuplicates(["reading_id"]).join(verdicts, "reading_id")
+    return reviewed.dropDuplicates(["reading_id"]).join(verdicts, "reading_id")

@@ -11,7 +11,7 @@ from pyspark.ml.feature import StringIndexer
 from offcentre import ClusterModel, ColumnFeatures
 from offcentre.operators.csv_checks import infer_types
 from offcentre.operators.encoding import encode_text
-from offcentre.operators.joins import lookup, sized
+from offcentre.operators.joins import lookup, possibly_matching, sized
 from offcentre.operators.medians import exact_medians
 from offcentre.operators.neighbours import nearest_targets
 from offcentre.operators.per_group import refit_per_group
@@ -53,6 +53,12 @@ def test_lookup_keeps_every_row_of_hot_null_and_unknown_keys(spark, any_limits):
     assert_same_rows(found.collect(), [(key, key * key if key in range(40) else None) for key in keys])
 
 
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    kept = {row.id for row in possibly_matching(spark.range(20_000), spark.range(0, 20_000, 20), "id").collect()}
+    assert kept >= set(range(0, 20_000, 20))
+    assert len(kept) < 1010
+
+
 def test_every_group_is_trained_once_whichever_route_it_takes(spark, tight_limits):
     sizes = {"small": 5, "fits a task": 100, "turn 1": 200, "turn 1 too": 300, "turn 2": 400, None: 50}
     records = [(name, float(x)) for name, size in sizes.items() for x in range(size)]
