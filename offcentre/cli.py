@@ -65,6 +65,7 @@ def _detect(spark: SparkSession, detector: jobs.Detector, options: argparse.Name
         strict=options.strict,
         rule=RadiusRule(options.radius) if options.sigmas is None else SigmaRule(options.sigmas),
         relearn_codes=options.relearn_codes,
+        store_scores=options.sigmas is not None,
     )
     print(f"Found {detection.n_anomalies} anomalies; the report is in {options.output}/detection/report.")
 

@@ -101,6 +101,7 @@ def train(
     """
     algorithm, features, spark = Algorithm.named(algorithm), as_features(features), rows.sparkSession
     _check_features(rows, features, categories)
+    _check_names_are_free(rows, ["cluster_no"])
     codes = CategoryCodes.learn(rows, categories)
     screen = Screen(features, categories, strict=strict)
     screened = screen.set_aside(codes.needed_by(features).append(rows), f"{output_dir}/set_aside")
@@ -124,18 +125,23 @@ def detect(
     rule: Rule = DEFAULT_RULE,
     categories: Sequence[str] = (),
     strict: bool = False,
+    store_scores: bool = False,
 ) -> Detection:
     """Score rows against the nearest of all centres, and keep those that need attention.
 
     One scan writes both the anomalies and the unusable rows to ``findings``, partitioned by ``finding``,
     and counts them. A row with a null in one of ``categories`` is unusable even if that is no feature.
     Findings keep their text columns next to the codes, so that people can read them.
+
+    A statistical rule takes a scan more, and so does reading the verdicts. Where the rows are costly to read,
+    ``store_scores`` writes them all to ``scored`` in a single scan, and derives everything else from that.
     """
     detector = _as_detector(detector)
-    if taken := [name for name in rows.columns if name.lower() in _RESULT_COLUMNS]:
-        raise ValueError(f"Rename or drop the columns {taken}: results are delivered under those names.")
+    _check_names_are_free(rows, _RESULT_COLUMNS)
     screen = Screen(detector.model.features, categories, rule.allows_infinite, strict)
     scored = with_nearest(detector.codes.append(rows), detector.model)
+    if store_scores:
+        scored = written(scored, f"{output_dir}/scored")
     flagged = rule.flag(scored, baseline=screen.passes())
 
     folder, tally = f"{output_dir}/findings", Observation()
@@ -217,12 +223,13 @@ def train_and_detect(
     """Train on one set of CSV files and report the anomalies of another.
 
     The results are in ``training`` and ``detection`` under ``output_dir``; see ``train`` and ``detect_in_csv``.
+    After inference, either set of files is parsed once.
     """
     shared = {"schema": schema, "known_types": known_types, "strict": strict}
     training = train_on_csv(
         spark, train_path, features, algorithm, f"{output_dir}/training", **shared, **training_options
     )
-    detection_options = {"rule": rule, "relearn_codes": relearn_codes, **shared}
+    detection_options = {"rule": rule, "relearn_codes": relearn_codes, "store_scores": True, **shared}
     detection = detect_in_csv(spark, score_path, training.detector, f"{output_dir}/detection", **detection_options)
     return training, detection
 
@@ -242,6 +249,11 @@ def _as_detector(detector: Detector | ClusterModel) -> Detector:
     return detector if isinstance(detector, Detector) else Detector(detector)
 
 
+def _check_names_are_free(rows: DataFrame, results: Sequence[str]) -> None:
+    if taken := [name for name in rows.columns if name.lower() in results]:
+        raise ValueError(f"Rename or drop the columns {taken}: results are delivered under those names.")
+
+
 def _check_features(rows: DataFrame, features: Features, categories: Sequence[str]) -> None:
     """Check the features against the columns that encoding will leave, before any of the work."""
     features.check(rows.withColumns({index_name(name): F.lit(0.0) for name in categories}).schema)

@@ -1,18 +1,22 @@
 """Properties of physical plans that only matter on large tables, and so would otherwise break unnoticed."""
 
+import datetime
 import re
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from offcentre import ClusterModel, ColumnFeatures, limits
+from offcentre import ClusterModel, ColumnFeatures, RadiusRule, SigmaRule, jobs, limits
 from offcentre.operators.points import WHOLE, PointBlocks
 from offcentre.operators.scoring import with_cluster, with_nearest
+from offcentre.operators.silhouette import mean_silhouette
 from offcentre.operators.training import sweep_k
-from offcentre.plans import detection, evaluation, labelling, preparation, triage
+from offcentre.plans import detection, evaluation, labelling, preparation, triage, tuning
+from offcentre.sources.csv_files import read_csv
 from offcentre.sources.models import saved_model
 from offcentre.sources.tables import MEASUREMENTS, read_measured, read_table
+from offcentre.streaming.incremental import VerdictTable
 
 # The JVM does not compile methods with more bytes of code than this.
 HUGE_METHOD = 8000
@@ -80,6 +84,68 @@ def test_a_large_code_table_is_not_broadcast(spark, odd_dir, plan_of, monkeypatc
     ]
 
 
+def test_a_month_of_readings_is_selected_by_a_pushed_range(spark, tiny_dir, tmp_path, plan_of):
+    table = VerdictTable(spark, saved_model(spark, tiny_dir, "kmeans_5"), str(tmp_path))
+    plan = plan_of(table.score_month(read_table(spark, tiny_dir, "readings"), datetime.date(2024, 12, 1)))
+    assert "GreaterThanOrEqual(uploaded_at,2024-12-01T00:00), LessThan(uploaded_at,2025-01-01T00:00)" in plan
+
+
+@pytest.mark.parametrize("job", [tuning.learn_radius_from_reviews, tuning.verdict_scorecard])
+def test_readings_without_a_review_are_dropped_before_their_shuffle(spark, tiny_dir, plan_of, job):
+    above_the_scan = plan_of(job(spark, tiny_dir)).partition("readings.parquet")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.rpartition("Exchange hashpartitioning")[2])
+
+
+def test_the_scorecard_takes_two_passes_per_table_and_caches_nothing(spark, tiny_dir, monkeypatch):
+    def counted_totals(points, measures):
+        passes.append(len(measures))
+        return totals(points, measures)
+
+    passes, totals = [], PointBlocks.totals
+    monkeypatch.setattr(PointBlocks, "totals", counted_totals)
+    monkeypatch.delattr(PointBlocks, "__enter__")
+    evaluation.model_scorecard(spark, tiny_dir)
+    assert passes == [16] * 4
+
+
+def counting_reads(rows):
+    """Return the same rows, and an accumulator of how many of them have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
+def test_the_scans_of_a_silhouette_do_not_grow_with_its_labels(spark, monkeypatch):
+    def n_scans(n_labels):
+        rows, n_read = counting_reads(spark.range(600).selectExpr("sin(id) AS x", f"id % {n_labels} AS label"))
+        assert mean_silhouette(rows, ["x"], "label").first().n_clusters == n_labels
+        return n_read.value / 600
+
+    monkeypatch.setattr(limits, "HANDED_VALUES", 5)
+    assert n_scans(5) == 2
+    assert n_scans(6) == n_scans(300) <= 4
+
+
+@pytest.mark.parametrize("rule", [RadiusRule(), SigmaRule(2)], ids=["radius", "sigma"])
+def test_training_and_detecting_parse_each_file_once_after_inference(spark, tmp_path, monkeypatch, rule):
+    def read_and_count(*arguments, **options):
+        rows, n_read = counting_reads(read_csv(*arguments, **options))
+        counters.append(n_read)
+        return rows
+
+    counters, path = [], tmp_path / "rows.csv"
+    path.write_text("x,kind\n" + "".join(f"{no % 3 * 10 + no / 100},a\n" for no in range(30)))
+    monkeypatch.setattr(jobs, "read_csv", read_and_count)
+    _, detection = jobs.train_and_detect(spark, str(path), str(path), ["x"], "kmeans", str(tmp_path), rule=rule, ks=[3])
+    assert len(detection.verdicts.collect()) == 30
+    assert [n_read.value for n_read in counters] == [30, 30]
+
+
 def test_passes_over_many_small_partitions_use_few_tasks(spark):
     n_cores = spark.sparkContext.defaultParallelism
     with PointBlocks.of(spark.range(0, 1000, 1, 5 * n_cores), ColumnFeatures(["id"])) as points:
