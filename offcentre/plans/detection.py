@@ -91,6 +91,7 @@ def outline_anomalies(
     outlines = read_table(spark, data_dir, "petal_outlines")
     means = class_means(outlines.where(OUTLINE.finite()), OUTLINE, "species", n_classes)
     if not means:
+        Screen(OUTLINE).set_aside(outlines, f"{output_dir}/findings/finding=set_aside")
         return small_table(spark, [], "outline_id bigint, nearest_species string, sq_dist double")
     model = ClusterModel(OUTLINE, list(means.values()))
     anomalies = jobs.detect(outlines, model, output_dir, rule=RadiusRule(radius, allows_infinite=False)).anomalies

@@ -2,7 +2,6 @@
 
 import io
 import os
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -21,15 +20,13 @@ _shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """Return ``spark.checkpoint.dir``. Only a local session may leave it unset, and then uses its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offcentre-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

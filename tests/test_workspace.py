@@ -36,6 +36,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.new_folder(cluster, "job").startswith("hdfs:///shared/offcentre/job-")
 
 
+def test_a_local_session_falls_back_on_its_warehouse():
+    # A stand-in for a local session; its folder is made up for the test.
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/data/warehouse"}, sparkContext=context)
+    assert workspace.shared_folder(session) == "file:/data/warehouse/checkpoints"
+
+
 def test_workers_import_the_library_from_the_shared_folder(tmp_path):
     command = [sys.executable, "-c", FIT_AS_ON_A_CLUSTER, str(Path(workspace.__file__).parent.parent)]
     subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
