@@ -49,6 +49,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> jobs.Detector:
         seed=options.seed,
         standardise=options.standardise,
         solver=sweep_k_with_mllib if options.mllib else sweep_k,
+        preview=lambda encoded: encoded.show(),
     )
     training.labelled.show()
     return training.detector

@@ -36,13 +36,20 @@ def nearest(model: ClusterModel) -> Column:
 
     Both fields are null if a feature is null or NaN.
     """
-    return _nearest(model.features, map(_constants, model.centres))
+    return _least([_sq_dist(model.features, _constants(centre)) for centre in model.centres])
+
+
+def nearest_over_present(model: ClusterModel) -> Column:
+    """Like ``nearest``, but a null or NaN feature adds nothing to any distance."""
+    squares = (_squared_gaps(model.features, _constants(centre)) for centre in model.centres)
+    return _least([" + ".join(f"coalesce(nanvl({square}, NULL), 0D)" for square in each) for each in squares])
 
 
 def nearest_in_column(features: Features, coordinates: str, max_k: int) -> Column:
     """Like ``nearest``, for up to ``max_k`` centres per row, laid end to end in the array ``coordinates``."""
     positions = np.arange(max_k * features.width).reshape(max_k, features.width)
-    return _nearest(features, ([f"get({quoted(coordinates)}, {at})" for at in centre] for centre in positions))
+    centres = ([f"get({quoted(coordinates)}, {at})" for at in centre] for centre in positions)
+    return _least([_sq_dist(features, centre) for centre in centres])
 
 
 def tree_turns(model: ClusterModel) -> Column:
@@ -64,16 +71,19 @@ def leaf_after(tree: SplitTree, turns: Column, node: int = ROOT) -> Column:
     return F.when(turns[f"at_{node}"], upper).otherwise(lower)
 
 
-def _nearest(features: Features, centres: Iterable[list[str]]) -> Column:
-    distances = [_sq_dist(features, centre) for centre in centres]
+def _least(distances: list[str]) -> Column:
     least = f"nanvl(least({', '.join(distances)}, NULL), NULL)"
     position = f"int(array_position({_array(distances)}, {least}) - 1)"
     return F.expr(f"struct({position} AS cluster_no, {least} AS sq_dist)")
 
 
 def _sq_dist(features: Features, centre: list[str]) -> str:
+    return " + ".join(_squared_gaps(features, centre))
+
+
+def _squared_gaps(features: Features, centre: list[str]) -> list[str]:
     gaps = (f"({term} - {value})" for term, value in zip(features.terms(), centre, strict=True))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    return [f"{gap} * {gap}" for gap in gaps]
 
 
 def _constants(centre: np.ndarray) -> list[str]:

@@ -16,7 +16,9 @@ from offcentre.functions.names import column
 from offcentre.model import Algorithm, ClusterModel, require_model
 from offcentre.operators.encoding import CODE_SCHEMA, NO_CODES, CategoryCodes, index_name, text_columns
 from offcentre.operators.kmeans import SEED
+from offcentre.operators.mllib import FittedModel, from_mllib
 from offcentre.operators.profiling import standard_units
+from offcentre.operators.ranking import first_rows
 from offcentre.operators.scoring import with_cluster, with_nearest
 from offcentre.operators.screening import Screen, problem_counters
 from offcentre.operators.thresholds import RadiusRule, Rule
@@ -73,6 +75,7 @@ class Training:
 class Detection:
     """The outcome of ``detect``. ``verdicts`` has every usable row and is computed only when it is read."""
 
+    model: ClusterModel
     verdicts: DataFrame
     anomalies: DataFrame
     set_aside: DataFrame
@@ -92,17 +95,22 @@ def train(
     standardise: bool = False,
     strict: bool = False,
     solver: Callable[..., Sweep] = sweep_k,
+    preview: Callable[[DataFrame], None] | None = None,
 ) -> Training:
     """Cluster a table, choosing k among ``ks`` by silhouette.
 
     The text columns in ``categories`` are replaced by ``<column>_index`` codes, which may be features.
     Writes ``set_aside`` (unusable rows), ``scores`` (one row per k), ``clusters`` (the usable rows with
     ``cluster_no``) and ``model``. Raises ``ValueError`` if no k has a positive silhouette.
+
+    The function ``preview`` is given the first rows of the encoded table before training starts.
     """
     algorithm, features, spark = Algorithm.named(algorithm), as_features(features), rows.sparkSession
     _check_features(rows, features, categories)
     _check_names_are_free(rows, ["cluster_no"])
     codes = CategoryCodes.learn(rows, categories)
+    if preview:
+        preview(first_rows(codes.encode(rows)))
     screen = Screen(features, categories, strict=strict)
     screened = screen.set_aside(codes.needed_by(features).append(rows), f"{output_dir}/set_aside")
     if standardise:
@@ -119,24 +127,29 @@ def train(
 
 def detect(
     rows: DataFrame,
-    detector: Detector | ClusterModel,
+    detector: Detector | ClusterModel | FittedModel,
     output_dir: str,
     *,
+    features: FeatureSpec | None = None,
     rule: Rule = DEFAULT_RULE,
     categories: Sequence[str] = (),
     strict: bool = False,
     store_scores: bool = False,
+    report: bool = False,
 ) -> Detection:
     """Score rows against the nearest of all centres, and keep those that need attention.
 
+    A model that MLlib fitted is taken as it is, along with the names of its ``features``.
+
     One scan writes both the anomalies and the unusable rows to ``findings``, partitioned by ``finding``,
     and counts them. A row with a null in one of ``categories`` is unusable even if that is no feature.
-    Findings keep their text columns next to the codes, so that people can read them.
+    Findings keep their text columns next to the codes, so that people can read them. With ``report``, a text
+    ``report`` gets one line per anomaly, which names the algorithm and lists the features.
 
     A statistical rule takes a scan more, and so does reading the verdicts. Where the rows are costly to read,
     ``store_scores`` writes them all to ``scored`` in a single scan, and derives everything else from that.
     """
-    detector = _as_detector(detector)
+    detector = _as_detector(detector, features)
     _check_names_are_free(rows, _RESULT_COLUMNS)
     screen = Screen(detector.model.features, categories, rule.allows_infinite, strict)
     scored = with_nearest(detector.codes.append(rows), detector.model)
@@ -147,9 +160,14 @@ def detect(
     folder, tally = f"{output_dir}/findings", Observation()
     findings = _write_findings(flagged, screen, folder, tally)
     n_set_aside = screen.checked_counts(tally, folder)
+    anomalies = findings.where("finding = 'anomaly'").drop("is_anomaly", "problem", "finding")
+    if report:
+        message = anomaly_message(detector.model.features, detector.model.algorithm)
+        anomalies.select(message).write.text(f"{output_dir}/report")
     return Detection(
+        model=detector.model,
         verdicts=flagged.where(screen.passes()).drop(*map(column, detector.codes.columns_in(rows))),
-        anomalies=findings.where("finding = 'anomaly'").drop("is_anomaly", "problem", "finding"),
+        anomalies=anomalies,
         set_aside=findings.where("finding = 'set_aside'").select(*map(column, rows.columns), "problem"),
         n_anomalies=tally.get.get("n_anomalies", 0),
         n_set_aside=n_set_aside,
@@ -181,9 +199,10 @@ def train_on_csv(
 def detect_in_csv(
     spark: SparkSession,
     path: str,
-    detector: Detector | ClusterModel,
+    detector: Detector | ClusterModel | FittedModel,
     output_dir: str,
     *,
+    features: FeatureSpec | None = None,
     schema: str | None = None,
     known_types: str | None = None,
     relearn_codes: bool = False,
@@ -194,15 +213,12 @@ def detect_in_csv(
     Text columns take the detector's training codes. ``relearn_codes`` codes them by their frequencies in
     the new files instead, at the risk that a code means something else to the model.
     """
-    detector = _as_detector(detector)
+    detector = _as_detector(detector, features)
     rows = read_csv(spark, path, schema, known_types=known_types, features=detector.model.features.columns)
     categories = text_columns(rows)
     if relearn_codes and categories:
         detector = Detector(detector.model, CategoryCodes.learn(rows))
-    detection = detect(rows, detector, output_dir, categories=categories, **options)
-    message = anomaly_message(detector.model.features, detector.model.algorithm)
-    detection.anomalies.select(message).write.text(f"{output_dir}/report")
-    return detection
+    return detect(rows, detector, output_dir, categories=categories, report=True, **options)
 
 
 def train_and_detect(
@@ -245,8 +261,13 @@ def _write_findings(flagged: DataFrame, screen: Screen, folder: str, tally: Obse
     return flagged.sparkSession.read.schema(findings.schema).parquet(folder)
 
 
-def _as_detector(detector: Detector | ClusterModel) -> Detector:
-    return detector if isinstance(detector, Detector) else Detector(detector)
+def _as_detector(detector: Detector | ClusterModel | FittedModel, features: FeatureSpec | None) -> Detector:
+    if isinstance(detector, FittedModel):
+        return Detector(from_mllib(detector, as_features(features)))
+    detector = detector if isinstance(detector, Detector) else Detector(detector)
+    if features is not None and list(as_features(features).columns) != list(detector.model.features.columns):
+        raise ValueError(f"The model was trained on {list(detector.model.features.columns)}, not on {features}.")
+    return detector
 
 
 def _check_names_are_free(rows: DataFrame, results: Sequence[str]) -> None:

@@ -124,6 +124,6 @@ def require_model(model: object) -> ClusterModel:
         raise ValueError("No model was given; train or load one first.")
     if not isinstance(model, ClusterModel):
         raise TypeError(
-            f"Expected a ClusterModel, not {type(model).__name__}. MLlib models convert with from_mllib()."
+            f"Expected a ClusterModel, not {type(model).__name__}. Convert MLlib models with from_mllib()."
         )
     return model

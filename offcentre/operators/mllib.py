@@ -16,10 +16,12 @@ from offcentre.operators.points import PointBlocks
 from offcentre.operators.training import K_RANGE, Sweep, score_candidates
 from offcentre.workspace import cached, new_folder
 
+FittedModel = KMeansModel | BisectingKMeansModel
 
-def from_mllib(model: KMeansModel | BisectingKMeansModel, features: FeatureSpec) -> ClusterModel:
+
+def from_mllib(model: FittedModel, features: FeatureSpec) -> ClusterModel:
     """Convert a fitted Euclidean MLlib model. Rows get the same cluster numbers as from its ``transform``."""
-    if not isinstance(model, KMeansModel | BisectingKMeansModel):
+    if not isinstance(model, FittedModel):
         raise TypeError(f"Expected a KMeansModel or BisectingKMeansModel, not {type(model).__name__}.")
     if model.getDistanceMeasure() != "euclidean":
         raise ValueError(f"Only Euclidean models are supported, not {model.getDistanceMeasure()} ones.")
@@ -27,14 +29,23 @@ def from_mllib(model: KMeansModel | BisectingKMeansModel, features: FeatureSpec)
     return ClusterModel(as_features(features), model.clusterCenters(), tree)
 
 
+def fit_with_mllib(
+    rows: DataFrame, features: FeatureSpec, wanted: Sequence[tuple[str, int]], seed: int = SEED
+) -> list[FittedModel]:
+    """Fit one MLlib model for each pair of an algorithm and a k, all from one cache of the rows' vectors."""
+    estimators = {Algorithm.KMEANS: KMeans, Algorithm.BISECTING: BisectingKMeans}
+    unfitted = [estimators[Algorithm.named(algorithm)](k=k, seed=seed) for algorithm, k in wanted]
+    with cached(rows.select(array_to_vector(as_features(features).vector()).alias("features"))) as vectors:
+        return [estimator.fit(vectors) for estimator in unfitted]
+
+
 def sweep_k_with_mllib(
     rows: DataFrame, features: FeatureSpec, algorithm: str, ks: Sequence[int] = K_RANGE, seed: int = SEED
 ) -> Sweep:
     """Like ``training.sweep_k``, with every model fitted by MLlib."""
-    estimator = KMeans if Algorithm.named(algorithm) is Algorithm.KMEANS else BisectingKMeans
     features = as_features(features)
-    with cached(rows.select(array_to_vector(features.vector()).alias("features"))) as vectors:
-        models = {k: from_mllib(estimator(k=k, seed=seed).fit(vectors), features) for k in ks}
+    fitted = fit_with_mllib(rows, features, [(algorithm, k) for k in ks], seed)
+    models = {k: from_mllib(model, features) for k, model in zip(ks, fitted, strict=True)}
     return score_candidates(PointBlocks.of(rows, features), models)
 
 

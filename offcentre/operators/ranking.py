@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offcentre.functions.names import column
 from offcentre.sources.local import small_table
 from offcentre.workspace import checkpointed
 
@@ -20,6 +21,15 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= n)
 
 
+def first_rows(rows: DataFrame, n: int = 20) -> DataFrame:
+    """Return the first ``n`` rows by all columns in turn, nulls last, each led by its ``row_no`` from 1.
+
+    Every partition sends on only its own first ``n``, and the result does not depend on how rows are laid out.
+    """
+    order = [column(name).asc_nulls_last() for name in rows.columns]
+    return rows.orderBy(order).limit(n).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
+
+
 def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     """Number every row of a few large groups from 0, in a total ``order``.
 

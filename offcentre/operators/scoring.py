@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offcentre import limits
 from offcentre.functions import distances, kernels
-from offcentre.functions.features import Features
+from offcentre.functions.features import INFINITY, ColumnFeatures, Features
 from offcentre.functions.kernels import Block
 from offcentre.model import ClusterModel, require_model
 from offcentre.workspace import ship_library
@@ -42,6 +42,23 @@ def with_nearest_in_column(rows: DataFrame, features: Features, coordinates: str
     return _with_fields(rows, distances.nearest_in_column(features, coordinates, max_k))
 
 
+def with_gaps_filled(rows: DataFrame, model: ClusterModel) -> DataFrame:
+    """Like ``with_nearest`` over the features that are present, and fill the null or NaN ones from that centre.
+
+    ``n_filled`` counts them. A filled row is at the same distance from the same centre. Rows with an infinite
+    feature or without any are dropped. The model's features must be unscaled columns; they become doubles.
+    """
+    features = _features_of([model], rows)
+    if not isinstance(features, ColumnFeatures) or features.means is not None:
+        raise ValueError("Only unscaled feature columns can be filled.")
+    present = [F.expr(f"nanvl({term}, NULL)") for term in features.terms()]
+    usable = rows.where(F.greatest(*map(F.abs, present), F.lit(None)) < INFINITY)
+    n_filled = sum(value.isNull().cast("int") for value in present)
+    centre = distances.own_centre(model)
+    filled = {name: F.coalesce(present[at], centre[at]) for at, name in enumerate(features.columns)}
+    return _with_fields(usable, distances.nearest_over_present(model)).withColumns({"n_filled": n_filled, **filled})
+
+
 def with_distance(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """Like ``with_nearest``, and also add the unsquared ``distance``."""
     return with_nearest(rows, model).withColumn("distance", F.sqrt("sq_dist"))

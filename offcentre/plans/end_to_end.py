@@ -1,5 +1,7 @@
 """Train a detector and apply it to new rows, in one job."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from offcentre.functions.features import ColumnFeatures, Features
 from offcentre.model import Algorithm
 from offcentre.operators import training
 from offcentre.operators.encoding import NO_CODES, CategoryCodes, index_name
+from offcentre.operators.mllib import FittedModel, fit_with_mllib
 from offcentre.operators.profiling import standard_units
 from offcentre.operators.scoring import RADIUS
-from offcentre.operators.thresholds import RadiusRule, Rule, SigmaRule
+from offcentre.operators.thresholds import RadiusRule, SigmaRule
 from offcentre.plans import BISECTING_MODEL, N_SIGMAS
 from offcentre.plans.layout import record_columns
 from offcentre.sources.csv_lines import restore_folder
@@ -28,14 +31,16 @@ def train_and_detect(
     algorithm: str = Algorithm.BISECTING,
     radius: float = RADIUS,
     strict: bool = False,
+    preview: Callable[[DataFrame], None] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Cluster the training CSV files with the best k, then test every new CSV record against a fixed radius.
 
     Records without a species or with a null or NaN measurement are set aside. See
-    ``offcentre.jobs.train_and_detect`` for what is written.
+    ``offcentre.jobs.train_and_detect`` for what is written, and ``offcentre.jobs.train`` for ``preview``.
     """
-    verdicts = _verdicts_on_new_files(spark, data_dir, algorithm, RadiusRule(radius), strict, output_dir)
+    rule = RadiusRule(radius)
+    verdicts = _verdicts_on_new_files(spark, data_dir, algorithm, output_dir, rule=rule, strict=strict, preview=preview)
     return verdicts.select(*record_columns(), "k", "silhouette", "centre", "sq_dist", "is_anomaly")
 
 
@@ -58,7 +63,7 @@ def train_and_detect_sigma(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run ``train_and_detect`` with a threshold of the new records' mean distance plus ``n_sigmas`` deviations."""
-    verdicts = _verdicts_on_new_files(spark, data_dir, algorithm, SigmaRule(n_sigmas), strict, output_dir)
+    verdicts = _verdicts_on_new_files(spark, data_dir, algorithm, output_dir, rule=SigmaRule(n_sigmas), strict=strict)
     return verdicts.select(*record_columns(), "k", "centre", "distance", "threshold", "is_anomaly")
 
 
@@ -81,6 +86,27 @@ def detect_in_new_files(
     return detection.anomalies.select(*record_columns(), "sq_dist")
 
 
+def detect_with_fitted_model(
+    spark: SparkSession, data_dir: str, *, radius: float = RADIUS, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
+    """Fit MLlib's own k-means (k = 5) and bisecting k-means (k = 6), and hand each to the detector as it is.
+
+    Returns each model's anomalous readings with all of its centres. Its ``findings`` and ``report`` are written to
+    a folder named after the model's class.
+    """
+    output_dir, names = output_dir or new_folder(spark, "fitted-models"), MEASUREMENTS.columns
+    options = {"features": names, "rule": RadiusRule(radius), "strict": strict, "report": True}
+
+    def anomalies(fitted: FittedModel) -> DataFrame:
+        detection = jobs.detect(_readings(spark, data_dir), fitted, f"{output_dir}/{type(fitted).__name__}", **options)
+        algorithm, centres = F.lit(detection.model.algorithm.value), distances.centre_array(detection.model)
+        return detection.anomalies.select(algorithm, "reading_id", "sq_dist", centres)
+
+    wanted = [(Algorithm.KMEANS, 5), (Algorithm.BISECTING, 6)]
+    kmeans, bisecting = fit_with_mllib(read_measured(spark, data_dir, "specimens"), names, wanted)
+    return anomalies(kmeans).union(anomalies(bisecting)).toDF("algorithm_name", "reading_id", "sq_dist", "centres")
+
+
 def train_save_and_score(
     spark: SparkSession, data_dir: str, *, k: int = 5, radius: float = RADIUS, output_dir: str | None = None
 ) -> DataFrame:
@@ -126,12 +152,12 @@ def category_feature_detect(
 
 
 def _verdicts_on_new_files(
-    spark: SparkSession, data_dir: str, algorithm: str, rule: Rule, strict: bool, output_dir: str | None
+    spark: SparkSession, data_dir: str, algorithm: str, output_dir: str | None, **options: object
 ) -> DataFrame:
     algorithm, output_dir = Algorithm.named(algorithm), output_dir or new_folder(spark, "train-and-detect")
     paths = [restore_folder(read_table(spark, data_dir, name)) for name in ("train_lines", "score_lines")]
     trained, detection = jobs.train_and_detect(
-        spark, *paths, CSV_MEASUREMENTS, algorithm, output_dir, known_types=EXPORT_SCHEMA, rule=rule, strict=strict
+        spark, *paths, CSV_MEASUREMENTS, algorithm, output_dir, known_types=EXPORT_SCHEMA, **options
     )
     sweep = trained.sweep
     return detection.verdicts.withColumns(

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from offcentre.functions import distances
 from offcentre.operators.points import PointBlocks
 from offcentre.operators.quality import cluster_moments
-from offcentre.operators.scoring import RADIUS, beyond, with_cluster, with_distance, with_each_centre, with_nearest
+from offcentre.operators.scoring import (
+    RADIUS,
+    beyond,
+    with_cluster,
+    with_distance,
+    with_each_centre,
+    with_gaps_filled,
+    with_nearest,
+)
 from offcentre.operators.screening import Screen
 from offcentre.plans import BISECTING_MODEL, KMEANS_MODEL
 from offcentre.sources.local import small_table
@@ -73,6 +81,19 @@ def nearest_center(
     return scored.select("reading_id", "cluster_no", "sq_dist", "distance")
 
 
+def fill_missing_features(
+    spark: SparkSession, data_dir: str, *, model_name: str = KMEANS_MODEL, radius: float = RADIUS
+) -> DataFrame:
+    """Give incomplete readings a cluster and a verdict too, by filling their gaps from the nearest centre.
+
+    The distance is taken over the measurements that are present. Each distinct reading is returned, unless it has
+    an infinite measurement or none at all.
+    """
+    readings = read_table(spark, data_dir, "readings").select("reading_id", *MEASUREMENTS.columns)
+    filled = with_gaps_filled(readings.distinct(), saved_model(spark, data_dir, model_name))
+    return filled.select(*readings.columns, "n_filled", "cluster_no", "sq_dist", beyond(radius).alias("is_anomaly"))
+
+
 def tree_vs_nearest(
     spark: SparkSession, data_dir: str, *, model_name: str = BISECTING_MODEL, radius: float = RADIUS
 ) -> DataFrame:

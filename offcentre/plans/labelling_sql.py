@@ -61,3 +61,20 @@ SELECT reading_id, cluster_no, species, suggested_species, support
 FROM {scored(DISTINCT_READINGS, "kmeans_5")} JOIN suggestions USING (cluster_no)
 WHERE sq_dist <= 4 AND species IS DISTINCT FROM suggested_species
 """
+
+FILL_MISSING_FEATURES_SQL = f"""
+WITH vectors AS (
+    SELECT DISTINCT reading_id, [if(isnan(x), NULL, x) FOR x IN [{FEATURES}]] AS xs FROM readings
+), measured AS (
+    SELECT *, [list_sum([(xs[i] - c[i]) * (xs[i] - c[i]) FOR i IN [1, 2, 3, 4]]) FOR c IN centres] AS sq_dists
+    FROM vectors JOIN saved_models ON model_name = 'kmeans_5'
+    WHERE isfinite(list_max([abs(x) FOR x IN xs]))
+), labelled AS (
+    SELECT *, list_min(sq_dists) AS sq_dist, list_position(sq_dists, list_min(sq_dists)) AS place FROM measured
+)
+SELECT reading_id,
+    coalesce(xs[1], centres[place][1]) AS sepal_length_cm, coalesce(xs[2], centres[place][2]) AS sepal_width_cm,
+    coalesce(xs[3], centres[place][3]) AS petal_length_cm, coalesce(xs[4], centres[place][4]) AS petal_width_cm,
+    (4 - list_count(xs))::INT AS n_filled, (place - 1)::INT AS cluster_no, sq_dist, sq_dist > 4 AS is_anomaly
+FROM labelled
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offcentre import jobs
 from offcentre.operators.csv_checks import infer_types, store_validated, validate
 from offcentre.operators.encoding import encode_text
+from offcentre.operators.ranking import first_rows
 from offcentre.operators.scoring import RADIUS
 from offcentre.operators.thresholds import RadiusRule
 from offcentre.plans import BISECTING_MODEL
@@ -31,6 +32,11 @@ def load_and_encode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_text(records).select(*record_columns(), F.col("Species_index").alias("species_index"))
 
 
+def preview_encoded(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
+    """Show the first ``n`` rows of the encoded training table, to see before training which columns became codes."""
+    return first_rows(load_and_encode_csv(spark, data_dir), n)
+
+
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the type that all records give each CSV column, and whether the column can be a feature."""
     return for_each_table(spark, data_dir, ["train_lines", "score_lines", "sheet_lines"], infer_types)

@@ -12,6 +12,11 @@ WITH records AS {csv_records("train_lines")}
 SELECT id, {FEATURES}, species_index FROM records JOIN {codes("records", "species")} USING (species)
 """
 
+PREVIEW_ENCODED_SQL = f"""
+SELECT (row_number() OVER (ORDER BY id, {FEATURES}, species_index))::INT AS row_no, *
+FROM ({LOAD_AND_ENCODE_CSV_SQL}) QUALIFY row_no <= 20
+"""
+
 CSV_INFER_SCHEMA_SQL = rf"""
 WITH lines AS (
     SELECT 'train_lines' AS source_table, * FROM train_lines

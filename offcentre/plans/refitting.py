@@ -1,16 +1,18 @@
-"""Refit saved k-means models on current rows, so that their cluster numbers keep their meaning."""
+"""Refit or replace saved k-means models, so that their cluster numbers keep their meaning."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offcentre.operators import refitting
 from offcentre.operators.per_group import refit_per_group
+from offcentre.operators.rollover import ModelRollover
 from offcentre.operators.scoring import RADIUS
 from offcentre.plans import KMEANS_MODEL
 from offcentre.plans.layout import coordinates
 from offcentre.sources.local import small_table
-from offcentre.sources.models import saved_model
-from offcentre.sources.tables import MEASUREMENT_FIELDS, read_measured
+from offcentre.sources.models import saved_model, saved_models
+from offcentre.sources.tables import MEASUREMENT_FIELDS, read_measured, read_table
+from offcentre.workspace import new_folder
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, *, model_name: str = "kmeans_8") -> DataFrame:
@@ -54,3 +56,27 @@ def approx_kmeans_refresh(spark: SparkSession, data_dir: str, *, model_name: str
     centres = refit.model.centres
     records = zip(range(model.k), centres, clusters.sizes, clusters.costs(centres), strict=True)
     return small_table(spark, records, "cluster_no int, centre array<double>, n_rows bigint, cost double")
+
+
+def model_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    old_name: str = KMEANS_MODEL,
+    new_name: str = "kmeans_7",
+    radius: float = RADIUS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Put one saved model in place of another, and list the distinct readings whose cluster or verdict changes.
+
+    The new centres that are closest to the old ones inherit their numbers. The renumbered model is saved under
+    ``models``, and ``verdicts`` is brought up to date. Repeating the job on the same ``output_dir`` changes nothing.
+    """
+    models = saved_models(spark, data_dir, [old_name, new_name])
+    rollover = ModelRollover(spark, output_dir or new_folder(spark, "rollover"), "reading_id", radius)
+    rollover.begin(read_table(spark, data_dir, "readings"), models[old_name])
+    rollover.roll_over(models[new_name])
+    changes = rollover.changes().withColumnsRenamed({"cluster_no": "new_cluster_no", "sq_dist": "new_sq_dist"})
+    return changes.select(
+        "reading_id", "old_cluster_no", "old_sq_dist", "was_anomaly", "new_cluster_no", "new_sq_dist", "is_anomaly"
+    )

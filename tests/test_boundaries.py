@@ -6,9 +6,9 @@ from datetime import date, datetime
 import pandas as pd
 from pytest import approx
 
-from offcentre.plans import detection, evaluation, tuning
+from offcentre.plans import detection, evaluation, labelling, loading, tuning
 from tests.comparing import assert_same_rows
-from tests.hand_tables import AWAY, ORIGIN, measuring, write_tables
+from tests.hand_tables import AWAY, ORIGIN, csv_lines, measuring, write_tables
 
 
 def test_a_trailing_threshold_uses_exactly_the_seven_days_before(spark, tmp_path):
@@ -64,3 +64,22 @@ def test_unusable_outlines_are_set_aside_even_without_any_centre(spark, tmp_path
     assert detection.outline_anomalies(spark, folder, output_dir=f"{folder}/output").collect() == []
     set_aside = pd.read_parquet(tmp_path / "output/findings/finding=set_aside")
     assert dict(zip(set_aside.outline_id, set_aside.problem, strict=True)) == {1: "wrong_length", 2: "missing_feature"}
+
+
+def test_gaps_are_filled_from_the_centre_that_is_nearest_over_the_rest(spark, tmp_path):
+    rows = [(99.0, None, math.nan, -1.0), (math.nan, 2.0), (None, 3.0), (math.inf, None), (None, math.nan, None, None)]
+    readings = [measuring(*values, reading_id=no) for no, values in enumerate(rows)] * 2
+    result = labelling.fill_missing_features(spark, write_tables(spark, tmp_path, readings=readings))
+    expected = [
+        (0, 99.0, 0.0, 0.0, -1.0, 2, 1, 2.0, False),
+        (1, 0.0, 2.0, 0.0, 0.0, 1, 0, 4.0, False),
+        (2, 0.0, 3.0, 0.0, 0.0, 1, 0, 9.0, True),
+    ]
+    assert_same_rows(result.collect(), expected)
+
+
+def test_the_preview_puts_nan_after_numbers_and_nulls_last(spark, tmp_path):
+    records = [",0,0,0,0,a", "1,,0,0,0,a", "1,NaN,0,0,0,b", "1,Inf,0,0,0,a", "1,Inf,0,0,0,a", "0,0,0,0,0,"]
+    result = loading.preview_encoded(spark, write_tables(spark, tmp_path, train_lines=csv_lines(records))).collect()
+    expected = [(1, math.inf, 0.0), (1, math.inf, 0.0), (1, math.nan, 1.0), (1, None, 0.0), (None, 0.0, 0.0)]
+    assert_same_rows([(*row[:3], row[-1]) for row in result], [(no, *row) for no, row in enumerate(expected, 1)])

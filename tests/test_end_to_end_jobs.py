@@ -68,6 +68,20 @@ def test_train_and_detect_sigma(spark, data_dir, tmp_path):
     assert sorted(flagged.distance) == approx(sorted(distances[distances > threshold]))
 
 
+def test_detect_with_fitted_model(spark, odd_dir, tmp_path):
+    result = end_to_end.detect_with_fitted_model(spark, odd_dir, output_dir=str(tmp_path)).collect()
+    readings = run_sql(odd_dir, f"SELECT reading_id, {sql_fragments.FEATURES} FROM {sql_fragments.COMPLETE_READINGS}")
+    for algorithm, k, most_gain in [("KMeans", 5, 0.01), ("BisectingKMeans", 6, 0.1)]:
+        own = [row for row in result if row.algorithm_name == algorithm]
+        centres, folder = own[0].centres, tmp_path / f"{algorithm}Model"
+        sq_dists = zip(readings, brute.nearest(vectors(readings), centres)[1].tolist(), strict=True)
+        assert_same_rows(own, [(algorithm, row[0], sq_dist, centres) for row, sq_dist in sq_dists if sq_dist > 4])
+        assert len(centres) == k
+        assert brute.gain_from_moving(brute.points_of(odd_dir, "specimens"), centres) <= most_gain
+        assert spark.read.text(f"{folder}/report").where(f"value LIKE '% for {algorithm}: %'").count() == len(own)
+        assert set(pd.read_parquet(folder / "findings/finding=set_aside").problem) == {"missing_feature"}
+
+
 def assert_counts_follow(result, specimens: np.ndarray, readings: np.ndarray, k: int) -> np.ndarray:
     """Check a table of centres with their counts, and return which readings are anomalies."""
     rows = sorted(result.collect())

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.clustering import GaussianMixtureModel, KMeansModel
 
 import offcentre
 from offcentre import ClusterModel, ColumnFeatures, Detector, RadiusRule, SigmaRule, cli
@@ -64,7 +65,9 @@ def test_command_line_trains_once_and_detects_later(spark, training_csv, new_csv
     settings = ["--algorithm", "kmeans", "--max-k", "5", "--standardise", "--features", *FEATURES]
     cli.main(["train", training_csv, "--output", str(tmp_path), *settings])
     cli.main(["detect", new_csv, "--model", f"{tmp_path}/training/model", "--radius", "1", "--output", str(tmp_path)])
-    assert "Found 2 anomalies" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert shown.index("row_no") < shown.index("Kind.Name_index") < shown.index("cluster_no")
+    assert "Found 2 anomalies" in shown
     assert report_lines(spark, tmp_path)[0].endswith("[10.0, 25.0]")
 
 
@@ -83,6 +86,12 @@ def test_bad_arguments_are_rejected_before_any_file_is_read(spark, tmp_path):
         offcentre.detect_in_csv(spark, absent, None, absent)
     with pytest.raises(TypeError, match="ClusterModel"):
         offcentre.detect_in_csv(spark, absent, "kmeans", absent)
+    with pytest.raises(ValueError, match="was trained on"):
+        offcentre.detect_in_csv(spark, absent, TWO_CENTRES, absent, features=["y", "x"])
+    with pytest.raises(ValueError, match="non-empty list"):
+        offcentre.detect_in_csv(spark, absent, KMeansModel(), absent)
+    with pytest.raises(TypeError, match="GaussianMixtureModel"):
+        offcentre.detect_in_csv(spark, absent, GaussianMixtureModel(), absent, features=FEATURES)
     with pytest.raises(ValueError, match="negative"):
         RadiusRule(-1.0)
     with pytest.raises(TypeError, match="n_sigmas"):
@@ -101,6 +110,8 @@ def test_features_must_be_present_and_numeric(spark, tmp_path, name, error):
 def test_input_columns_are_not_silently_replaced_by_results(spark, tmp_path):
     with pytest.raises(ValueError, match="Distance"):
         offcentre.detect(small_table(spark, [], "x int, y int, Distance int"), TWO_CENTRES, str(tmp_path))
+    with pytest.raises(ValueError, match="Cluster_No"):
+        offcentre.train(small_table(spark, [], "x int, Cluster_No int"), ["x"], "kmeans", str(tmp_path))
 
 
 def test_training_fails_with_the_scores_if_none_is_positive(spark, tmp_path):
