@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.llm.arrays import changes, mix, runs
-from offcentre.llm.frames import shuffle_partitions
+from offcentre.llm.frames import IDENTITY, shuffle_partitions
 from offcentre.workspace import ship_library
 
 # Records that a task gathers before it packs them, and that it should receive for one range of keys.
@@ -53,26 +53,31 @@ class Exchange:
 
     def run(
         self,
-        rows: DataFrame,
+        docs: DataFrame,
         produce: Callable[[Batches], Iterable[np.ndarray]],
         n_records: float,
         consume: Callable[[np.ndarray], pa.RecordBatch],
         schema: str,
     ) -> DataFrame:
-        """Turn ``rows`` into about ``n_records`` records, and hand ``consume`` all those of each range of keys."""
-        ship_library(rows.sparkSession)
-        n_partitions = shuffle_partitions(rows)
+        """Turn documents into about ``n_records`` records, and hand ``consume`` all those of each range of keys.
+
+        Where combining sends a record depends on its lot. Every task therefore sorts its input first, so that one
+        which runs again after an executor was lost makes the same lots.
+        """
+        ship_library(docs.sparkSession)
+        n_partitions = shuffle_partitions(docs)
         ranges_each = max(1, math.ceil(n_records * self.record.itemsize / RANGE_BYTES / n_partitions))
         hops = [n_partitions * ranges_each]
         while hops[0] > FAN_OUT:
             hops.insert(0, math.ceil(hops[0] / FAN_OUT))
 
         parcel_schema = "range_no int, parcel binary"
-        parcels = rows.mapInArrow(lambda batches: self._packed(produce(batches), hops[0]), parcel_schema)
+        ordered = docs.sortWithinPartitions(*IDENTITY, "text")
+        parcels = ordered.mapInArrow(lambda batches: self._packed(produce(batches), hops[0]), parcel_schema)
         for n_ranges in hops[1:]:
             salted = parcels.repartition(n_partitions, "range_no", F.pmod(F.hash("parcel"), F.lit(FAN_OUT)))
             relay = partial(self._relayed, n_ranges)
-            parcels = salted.sortWithinPartitions("range_no").mapInArrow(relay, parcel_schema)
+            parcels = salted.sortWithinPartitions("range_no", "parcel").mapInArrow(relay, parcel_schema)
 
         def by_range(batches: Batches) -> Batches:
             for _, group in groupby(self._unpacked(batches), itemgetter(0)):

@@ -25,6 +25,9 @@ from offcentre.llm.texts import Texts, list_array, slices
 # Runs are rare in prose, and naming them peels a symbol off each end of every window. So most levels name pairs.
 _LEVELS_PER_RUN_LEVEL = 4
 
+# Windows that are spelled at once, which bounds the memory that the levels of a very long text take.
+_SPELLED_WINDOWS = 1 << 15
+
 
 def remove_repeated_words(
     docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text_column: str = "text"
@@ -102,8 +105,11 @@ class _GrammarMatcher:
     def parse(self, texts: Texts) -> Windows:
         words = texts.words()
         symbols = texts.hashes(words)
-        firsts = np.arange(len(symbols) - self.width + 1)
-        names, longest = spell(symbols, np.ones(len(symbols), np.int64), firsts, firsts + self.width - 1)
+        names, longest = np.empty((2, max(len(symbols) - self.width + 1, 0)), np.uint64)
+        for first in range(0, len(names), _SPELLED_WINDOWS):
+            some = symbols[first : first + _SPELLED_WINDOWS + self.width - 1]
+            firsts, place = np.arange(len(some) - self.width + 1), slice(first, first + _SPELLED_WINDOWS)
+            names[place], longest[place] = spell(some, np.ones(len(some), np.int64), firsts, firsts + self.width - 1)
         return Windows(words.offsets, mix(longest), changes(longest), lambda starts, _: names[starts, None])
 
     def classes(self, records: np.ndarray) -> np.ndarray:

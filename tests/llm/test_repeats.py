@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from offcentre.llm.arrays import mix
 from offcentre.llm.recompression import remove_repeated_words, spell
 from offcentre.llm.suffix_array import common_prefixes, suffix_array
 from offcentre.llm.suffix_dedup import remove_repeated_bytes
+from offcentre.sources.local import small_table
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force as brute
 from tests.llm.made_up import documents, edited, in_any_order, odd_rows, prose
@@ -97,6 +99,21 @@ def test_windows_are_spelled_alike_exactly_if_they_are_equal(parts, width):
     assert len(set(windows)) == len(set(names)) == len(set(zip(windows, names, longest, strict=True)))
 
 
+def test_a_task_that_gets_its_rows_in_another_order_routes_them_alike(spark):
+    def produce(batches):
+        for docs in batches:
+            yield parcels.new_records(parcels.OCCURRENCE, docs, np.arange(len(docs)), key=7, weight=1)
+
+    def routes(doc_ids):
+        docs = small_table(spark, [(no, 0, "") for no in doc_ids], "doc_id long, variant long, text string").coalesce(1)
+        return sorted(parcels.OCCURRENCES.run(docs, produce, 999, listed, "doc_id long, key long").collect())
+
+    def listed(records):
+        return pa.record_batch({name: records[name].astype(np.int64) for name in ("doc_id", "key")})
+
+    assert routes(range(999)) == routes(reversed(range(999)))
+
+
 def test_a_crowded_key_leaves_a_task_once():
     records = np.zeros(1000, parcels.OCCURRENCE)
     records["key"], records["doc_id"], records["weight"] = [7] * 999 + [8], range(1000), 1
