@@ -12,7 +12,7 @@ from offcentre.workspace import new_folder, written
 IDENTITY = ["doc_id", "variant"]
 
 # Models hold a table per language, so this bounds their size.
-MAX_LANGUAGES = 512
+MAX_LANGUAGES = 800
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,11 +56,10 @@ def language_sizes(docs: DataFrame, language_column: str) -> dict[str | None, in
     return sizes
 
 
-def language_numbers(language_column: str, languages: Sequence[str | None]) -> Column:
-    """Return ``language_no``: the place of a row's language among ``languages``, or -1."""
-    language = column(language_column).cast("string")
-    place = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), language) - 1
-    return F.coalesce(place, F.lit(languages.index(None) if None in languages else -1)).alias("language_no")
+def language_numbers(language: Column, languages: Sequence[str | None]) -> Column:
+    """Return the place of a row's language among ``languages``, or -1."""
+    place = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), language.cast("string")) - 1
+    return F.coalesce(place, F.lit(languages.index(None) if None in languages else -1))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

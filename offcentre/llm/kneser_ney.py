@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.arrays import mix, sums
+from offcentre.llm.arrays import mix, offsets_of, sums
 from offcentre.llm.frames import language_numbers, language_sizes, stored
 from offcentre.llm.parcels import Batches
 from offcentre.llm.texts import Texts, list_array, slices, struct_array, text_function
@@ -75,7 +75,9 @@ class SortedHashes:
         if not len(self.hashes):
             return np.full(len(grams), default)
         hashes = mix(grams)
-        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        # Searching in order keeps to the part of the array that is already in the processor's cache.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
         return np.where(self.hashes[places] == hashes, self.values[places], np.float64(default))
 
 
@@ -115,7 +117,8 @@ def fit_ngrams(docs: DataFrame, order: int = 5, text_column: str = "text", langu
         raise ValueError("The order must be between 1 and 6.")
     ship_library(docs.sparkSession)
     languages = list(language_sizes(docs, language_column))
-    texts = docs.select(column(text_column).cast("string").alias("text"), language_numbers(language_column, languages))
+    language_no = language_numbers(column(language_column), languages)
+    texts = docs.select(column(text_column).cast("string"), language_no).toDF("text", "language_no")
     counts = texts.mapInArrow(partial(_count_grams, order), "gram long, n long").groupBy("gram")
     levels = [stored(counts.agg(F.sum("n").alias("n")), "ngram-counts")]
     # A shorter n-gram counts the different bytes that come before it.
@@ -157,30 +160,31 @@ def discounts_for(n_grams: Sequence[int]) -> tuple[float, ...]:
 def score_texts(
     docs: DataFrame,
     model: NgramModel,
+    languages: Sequence[Column],
     carried: Sequence[Column],
     text_column: str = "text",
-    language_column: str = "lang",
 ) -> DataFrame:
     """Return for every row the ``carried`` columns and the natural ``log_probability`` of its whole text.
 
-    That is 0 for a null or empty text, and null for a language that the model does not know.
+    That is the mean under the row's one or more ``languages``. It is 0 for a null or empty text, and null if the
+    model does not know one of them.
     """
     ship_library(docs.sparkSession)
     common = SortedHashes.of(model.log_probabilities(_commonest(model.counts)).toArrow())
     common, order = docs.sparkSession.sparkContext.broadcast(common), model.order
     score = text_function(
-        lambda texts, language_nos: _score_common(common.value, order, texts, language_nos),
+        lambda texts, *language_nos: _score_common(common.value, order, texts, np.column_stack(language_nos)),
         "log_probability double, rare array<long>",
-        2 << 20,
     )
-    scores = score(column(text_column).cast("string"), language_numbers(language_column, model.languages))
+    numbers = (language_numbers(language, model.languages) for language in languages)
+    scores = score(column(text_column).cast("string"), *numbers)
     scored = docs.select(F.struct(*carried).alias("carried"), scores.alias("score"))
     scored = stored(scored.select(F.monotonically_increasing_id().alias("row_no"), "carried", "score.*"), "scores")
     rare = scored.select("row_no", F.explode("rare").alias("gram"))
     rare_values = stored(model.log_probabilities(rare), "rare-ngrams")
     rest = rare.join(rare_values.hint("merge"), "gram").groupBy("row_no").agg(F.sum("value").alias("rest"))
-    total = (F.col("log_probability") + F.coalesce("rest", F.lit(0))).alias("log_probability")
-    return scored.join(rest.hint("merge"), "row_no", "left").select("carried.*", total)
+    mean = (F.col("log_probability") + F.coalesce("rest", F.lit(0))) / len(languages)
+    return scored.join(rest.hint("merge"), "row_no", "left").select("carried.*", mean.alias("log_probability"))
 
 
 def _tail_bits(order: int) -> int:
@@ -237,15 +241,18 @@ def _commonest(counts: DataFrame) -> DataFrame:
     return counts
 
 
-def _score_common(common: SortedHashes, order: int, strings: pa.Array, language_nos: pa.Array) -> pa.StructArray:
-    """Add up the log-probabilities of each text's common n-grams, and list its other n-grams."""
-    is_known = language_nos.to_numpy() >= 0
+def _score_common(common: SortedHashes, order: int, strings: pa.Array, language_nos: np.ndarray) -> pa.StructArray:
+    """Add up the log-probabilities of each text's common n-grams in all its languages, and list its other n-grams."""
+    is_known = (language_nos >= 0).all(axis=1)
     texts = Texts.of(pc.if_else(is_known, strings, ""))
-    gram_nos, grams = pd.factorize(_grams(order, texts, language_nos.to_numpy()), size_hint=1 << 18)
-    values = common.get(grams, np.nan)[gram_nos]
-    rare = np.flatnonzero(np.isnan(values))
-    values[rare] = 0
+    choices, choice_nos = np.unique(language_nos, axis=0, return_inverse=True)
+    gram_nos, distinct = pd.factorize(_grams(order, texts, choice_nos), size_hint=1 << 18)
+    grams = (distinct & ~_LANGUAGE_BITS)[:, None] | choices[distinct >> _LANGUAGE_SHIFT] << _LANGUAGE_SHIFT
+    values = common.get(grams.ravel(), np.nan).reshape(grams.shape)
+    places = np.flatnonzero(np.isnan(values).any(axis=1)[gram_nos])
+    is_rare = np.isnan(values[gram_nos[places]])
+    rare_offsets = offsets_of(is_rare.sum(axis=1))[np.searchsorted(places, texts.offsets)]
     return struct_array(
-        log_probability=pa.array(sums(values, texts.offsets), mask=~is_known),
-        rare=list_array(grams[gram_nos[rare]], np.searchsorted(rare, texts.offsets)),
+        log_probability=pa.array(sums(np.nansum(values, axis=1)[gram_nos], texts.offsets), mask=~is_known),
+        rare=list_array(grams[gram_nos[places]][is_rare], rare_offsets),
     )

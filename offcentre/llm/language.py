@@ -64,7 +64,8 @@ def fit_languages(
     trie = PieceTrie(vocabulary)
     log_probabilities = np.full((trie.n_pieces, len(sizes)), -np.log(trie.n_pieces), np.float32)
     word_counts = (
-        labelled.select(language_numbers(language_column, list(sizes)), valid_text(text_column).alias("text"))
+        labelled.select(language_numbers(column(language_column), list(sizes)), valid_text(text_column))
+        .toDF("language_no", "text")
         .mapInArrow(_count_words, "language_no long, word binary, n long")
         .groupBy("language_no", "word")
         .agg(F.sum("n").alias("n"))

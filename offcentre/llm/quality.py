@@ -4,10 +4,15 @@ Perplexity is per token, a run of letters and digits. Symbols cost probability b
 the band even where it is common, as do noise and the wrong language. Below the band lies text that is too easy to
 predict, such as filler. A band is centred on the language's median and sized by its median deviation, which junk
 cannot shift much, and it rejects nothing where all documents are alike.
+
+A model finds even noise easy once it has learned from it, and one that has not is baffled by a mere quotation. So
+each half of the corpus gets a model, and a text's perplexity is the geometric mean under both. Copies and near
+copies make a text easier still, so one that has any has no lower bound. Its whole family counts as one document in
+the medians, which it could otherwise take over.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.arrays import covered, mix, owners, ranges, sums, window_hashes
+from offcentre.llm.arrays import covered, mix, offsets_of, owners, ranges, sums, window_hashes
 from offcentre.llm.frames import identity, stored, unused_name
 from offcentre.llm.kneser_ney import NgramModel, fit_ngrams, score_texts
+from offcentre.llm.shingles import ShingleSets
 from offcentre.llm.texts import Texts, byte_set, struct_array, text_function
-from offcentre.operators.joins import measured
+from offcentre.operators.joins import lookup, measured
 from offcentre.sources.local import small_table
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -30,6 +36,9 @@ _TOKEN_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(
 _LINE_BYTES = ~byte_set(b"\n")
 _REPEAT_WORDS = 5
 
+# A text's least window hash in each of three orders. Near copies are all but sure to share one.
+_FAMILY_KEYS = ["first_minimum", "second_minimum", "third_minimum"]
+
 # The standard deviation of a normal distribution, in median deviations.
 _SIGMA_PER_MEDIAN_DEVIATION = 1.4826
 
@@ -65,27 +74,32 @@ def judge_quality(
     The statistics are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with
     a word that equal an earlier line) and ``n_repeat_words`` (words in any five-word window that occurs twice).
     ``base_failed`` says that the text is too short or too repetitive, and ``kept`` that it is neither and lies
-    with its ``log_perplexity`` between ``band_low`` and ``band_high``. Without a ``model``, one is learned from all of
-    ``docs``.
+    with its ``log_perplexity`` between ``band_low`` and ``band_high``. A ``model`` of other, trusted documents may be
+    given; otherwise all of ``docs`` are counted, half by half.
 
     A null or empty text has no words and no perplexity, and fails. Null is a language of its own. Where a text has
     no perplexity or no band, the other rules decide. Rows with a null or repeated id, and repeated rows, each get
     their own result. Other columns are ignored.
     """
-    model = model or fit_ngrams(docs, text_column=text_column, language_column=language_column)
-    statistics = text_function(_statistics, ", ".join(f"{name} long" for name in [*STATISTICS, "n_tokens"]))
-    carried = [
+    texts = docs.select(
         *identity(id_column, text_column),
         column(language_column).cast("string").alias("lang"),
-        statistics(column(text_column).cast("string")).alias("statistics"),
-    ]
-    scored = score_texts(docs, model, carried, text_column, language_column).select("*", "statistics.*")
+        column(text_column).cast("string").alias("text"),
+    )
+    languages = [F.col("lang")]
+    if model is None:
+        model = fit_ngrams(texts.withColumn("lang", F.concat_ws(" ", F.pmod(F.xxhash64("text"), F.lit(2)), "lang")))
+        languages = [F.concat_ws(" ", F.lit(half), "lang") for half in (0, 1)]
+    fields = ", ".join(f"{name} long" for name in [*STATISTICS, "n_tokens", *_FAMILY_KEYS])
+    carried = [*map(F.col, texts.drop("text").columns), text_function(_statistics, fields)("text").alias("statistics")]
+    scored = score_texts(texts, model, languages, carried).select("*", "statistics.*")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measures = {
         "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
         "log_perplexity": F.when(F.col("n_words") > 0, -F.col("log_probability") / F.col("n_tokens")),
     }
-    banded = _with_bands(stored(scored.withColumns(measures).drop("statistics"), "perplexities"), rules)
+    scored = stored(scored.withColumns(measures).drop("statistics"), "perplexities")
+    banded = _with_bands(_with_family_sizes(scored), rules)
     in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))
 
@@ -106,16 +120,24 @@ def drop_low_quality(
     return docs.join(measured(stored(rejected, "rejected")).for_join(), own == F.col(key), "left_anti")
 
 
+def _with_family_sizes(scored: DataFrame) -> DataFrame:
+    """Replace the family keys by ``family_size``, the most documents that share one of them."""
+    sizes = scored.select(F.explode(F.array(_FAMILY_KEYS)).alias("key")).dropna().groupBy("key").count()
+    sizes = measured(stored(sizes.where(F.col("count") > 1), "family-sizes"))
+    for key in _FAMILY_KEYS:
+        scored = lookup(scored, replace(sizes, rows=sizes.rows.toDF(key, "size")), [key])
+        scored = scored.withColumn(key, F.col("size")).drop("size")
+    return stored(scored.withColumn("family_size", F.greatest(F.lit(1), *_FAMILY_KEYS)).drop(*_FAMILY_KEYS), "families")
+
+
 def _with_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     surprise = F.col("log_perplexity")
     widening = F.sqrt(F.greatest(F.lit(1), rules.steady_tokens / F.col("n_tokens")))
     centred = _with_median(scored, surprise, "centre", rules)
     spread = _with_median(centred, F.abs(surprise - F.col("centre")) / widening, "deviation", rules)
     sigma = widening * F.greatest(_SIGMA_PER_MEDIAN_DEVIATION * F.col("deviation"), F.lit(rules.least_sigma))
-    band = {
-        "band_low": F.col("centre") - rules.sigmas_below * sigma,
-        "band_high": F.col("centre") + rules.sigmas_above * sigma,
-    }
+    lowest = F.when(F.col("family_size") == 1, F.col("centre") - rules.sigmas_below * sigma).otherwise(0.0)
+    band = {"band_low": lowest, "band_high": F.col("centre") + rules.sigmas_above * sigma}
     return spread.withColumns(band).drop("centre", "deviation")
 
 
@@ -123,9 +145,11 @@ def _with_median(scored: DataFrame, value: Column, name: str, rules: QualityRule
     """Append each language's median over the documents that pass the other rules, from a histogram of them all."""
     usable = scored.where(~F.col("base_failed") & value.isNotNull())
     # Its bins widen with the value, so that no outlier can make them many.
-    histogram = usable.groupBy("lang", F.sinh(F.round(F.asinh(value), 3)).alias("value")).count()
-    medians = histogram.groupBy("lang").agg(F.percentile("value", 0.5, F.col("count")), F.sum("count")).collect()
-    medians = [(language, median) for language, median, n_docs in medians if n_docs >= rules.least_documents]
+    bins = usable.groupBy("lang", F.sinh(F.round(F.asinh(value), 3)).alias("value"))
+    histogram = bins.agg(F.sum(1 / F.col("family_size")).alias("n_families"))
+    median = F.percentile("value", 0.5, F.round(1000 * F.col("n_families")).cast("long"))
+    medians = histogram.groupBy("lang").agg(median, F.round(F.sum("n_families"))).collect()
+    medians = [(language, median) for language, median, n_texts in medians if n_texts >= rules.least_documents]
     medians = small_table(scored.sparkSession, medians, f"language string, {name} double")
     return scored.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("language")), "left").drop("language")
 
@@ -143,8 +167,8 @@ def _statistics(strings: pa.Array) -> pa.StructArray:
     is_seen = pd.Index(texts.hashes(lines) + salts[owners(lines.counts)]).duplicated()
     n_windows = np.maximum(words.counts - _REPEAT_WORDS + 1, 0)
     starts = ranges(words.offsets[:-1], n_windows)
-    windows = window_hashes(texts.hashes(words), _REPEAT_WORDS)[starts] + salts.repeat(n_windows)
-    repeated = starts[pd.Index(windows).duplicated(keep=False)]
+    windows = window_hashes(texts.hashes(words), _REPEAT_WORDS)[starts]
+    repeated = starts[pd.Index(windows + salts.repeat(n_windows)).duplicated(keep=False)]
     return struct_array(
         n_words=words.counts,
         word_chars=sums(words.ends - words.starts, words.offsets) - per_text(texts.data & 0xC0 == 0x80),
@@ -152,4 +176,11 @@ def _statistics(strings: pa.Array) -> pa.StructArray:
         n_dup_lines=sums(has_word & is_seen, lines.offsets),
         n_repeat_words=sums(covered(repeated, repeated + _REPEAT_WORDS, len(words.starts)), words.offsets),
         n_tokens=np.maximum(texts.words(_TOKEN_BYTES).counts, 1),
+        **_family_keys(windows, n_windows),
     )
+
+
+def _family_keys(windows: np.ndarray, n_windows: np.ndarray) -> dict[str, pa.Array]:
+    minima = np.zeros((len(_FAMILY_KEYS), len(n_windows)), np.int64)
+    minima[:, n_windows > 0] = ShingleSets(windows, offsets_of(n_windows)).minima(len(_FAMILY_KEYS)).T
+    return {key: pa.array(values, mask=n_windows == 0) for key, values in zip(_FAMILY_KEYS, minima, strict=True)}

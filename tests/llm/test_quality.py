@@ -23,7 +23,7 @@ def test_scores_follow_the_definition_on_seen_and_unseen_text(spark, sample_rows
     unseen = [(0, text, language) for text in (sample_rows[9][1][:500], "日本 77", "x") for language in corpora]
     model = fit_ngrams(documents(spark, training, FIELDS))
     docs = documents(spark, [*training, *unseen, (0, "text", "unknown")], FIELDS)
-    rows = score_texts(docs, model, [F.col("text"), F.col("lang")]).collect()
+    rows = score_texts(docs, model, [F.col("lang")], [F.col("text"), F.col("lang")]).collect()
     definitions = {language: brute.KneserNey(texts, 5) for language, texts in corpora.items()}
     assert len(rows) == len(training) + len(unseen) + 1
     for text, language, found in rows:
@@ -55,6 +55,14 @@ def test_each_language_has_its_own_upper_and_lower_bound(spark):
     assert in_any_order(kept.collect()) == in_any_order(documents(spark, clean + rare, FIELDS).collect())
 
 
+def test_masses_of_copies_neither_move_the_band_nor_fall_below_it(spark, any_bounds):
+    texts = [prose(no, 200) for no in range(30)] + [prose("copied", 200)] * 100
+    texts += [prose("varied", 200) + " " + prose(no, 3) for no in range(100)]
+    junk = prose("junk", 200).replace(" ", "$$$ | ")
+    rows = [(no, text, "one") for no, text in enumerate([junk, *texts])]
+    assert [row.doc_id for row in judge_quality(documents(spark, rows, FIELDS)).collect() if not row.kept] == [0]
+
+
 def test_statistics_of_odd_rows_and_at_the_limits(spark):
     refrain = prose("refrain", 5)
     limits = {
