@@ -74,8 +74,8 @@ def find_contamination(
     ship_library(docs.sparkSession)
     items = benchmark.select(column(item_id_column).alias("item_id"), valid_text(item_text_column).alias("text"))
     items = items.distinct()
-    # An index takes about twice the space of its items, and more while it is built.
-    n_blocks = max(1, math.ceil(8 * measured(items).n_bytes / limits.BROADCAST_BYTES))
+    # An index takes up to three times the space of its items.
+    n_blocks = max(1, math.ceil(3 * measured(items).n_bytes / limits.BROADCAST_BYTES))
 
     def matches_in(block_no: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block_no).toArrow()

@@ -30,8 +30,11 @@ UNDETERMINED = "und"
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _EVEN_SHARE = 1e-3
 
-# Text whose words are made distinct at once, and lattice states times languages that are worked on at once.
+# Text whose words are made distinct at once.
 _SLICE_BYTES = 6 << 20
+
+# Text that is scored at once, and lattice states that are worked on at once, each times the number of languages.
+_SCORED_BYTES = 96 << 20
 _LATTICE_CELLS = 1 << 17
 
 
@@ -95,7 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_function(lambda texts: _predict(shared.value, texts), "lang_pred string, score double", _SLICE_BYTES)
+    slice_bytes = min(_SLICE_BYTES, _SCORED_BYTES // len(model.languages))
+    predict = text_function(lambda texts: _predict(shared.value, texts), "lang_pred string, score double", slice_bytes)
     return with_fields(docs, predict(valid_text(text_column)))
 
 

@@ -73,9 +73,9 @@ def judge_quality(
 
     The statistics are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with
     a word that equal an earlier line) and ``n_repeat_words`` (words in any five-word window that occurs twice).
-    ``base_failed`` says that the text is too short or too repetitive, and ``kept`` that it is neither and lies
-    with its ``log_perplexity`` between ``band_low`` and ``band_high``. A ``model`` of other, trusted documents may be
-    given; otherwise all of ``docs`` are counted, half by half.
+    ``base_failed`` says that the text is too short or too repetitive, and ``kept`` that it is neither and that its
+    ``log_perplexity`` is between ``band_low`` and ``band_high``. A ``model`` of other, trusted documents may be given;
+    otherwise all of ``docs`` are counted, half by half.
 
     A null or empty text has no words and no perplexity, and fails. Null is a language of its own. Where a text has
     no perplexity or no band, the other rules decide. Rows with a null or repeated id, and repeated rows, each get

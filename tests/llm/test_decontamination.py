@@ -24,8 +24,9 @@ def test_the_bit_parallel_distance_equals_the_full_table(item, text):
     assert least_edits(item, text) == brute.least_edits(item, text)
 
 
-def test_every_match_within_the_budget_is_found(spark, any_bounds, monkeypatch):
-    monkeypatch.setattr(limits, "BROADCAST_BYTES", max(limits.BROADCAST_BYTES, 3000))
+@pytest.mark.parametrize("broadcast_bytes", [limits.BROADCAST_BYTES, 700], ids=["one block", "several blocks"])
+def test_every_match_within_the_budget_is_found(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(0)
     items = [chance.choices("abcde", k=n_words) for n_words in (8, 9, 10, 14, 15, 23, 40, 70)]
     texts = []

@@ -7,7 +7,7 @@ import zlib
 from offcentre.llm import reports
 from offcentre.llm.secret_scan import BASE58, BASE62, SHAPE_RULES, find_secrets, redact_secrets
 from tests.llm import brute_force as brute
-from tests.llm.made_up import documents, in_any_order, odd_rows, prose
+from tests.llm.made_up import documents, odd_rows, prose
 
 FRAGMENTS = [
     *["token", "ToKen", "toKen", "password", "passwd", "SECRET", "ſecret", "api_key", "apikey", "AKIA", "akia"],
