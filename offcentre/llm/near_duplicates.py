@@ -22,17 +22,18 @@ from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
 from offcentre.llm import parcels
-from offcentre.llm.arrays import changes, offsets_of, ranges, runs, sums
+from offcentre.llm.arrays import offsets_of, ranges, sums
 from offcentre.llm.components import connected_components
-from offcentre.llm.frames import IDENTITY, identity, stored, unused_name
+from offcentre.llm.frames import stored, unused_name
 from offcentre.llm.hamming_index import HammingIndex
 from offcentre.llm.parcels import Batches
 from offcentre.llm.shingles import ShingleSets
 from offcentre.llm.texts import Texts, slices, text_function
-from offcentre.operators.joins import Sized, grouped_for_heavy_work, lookup, measured
+from offcentre.operators.joins import Sized, grouped_for_heavy_work, lookup, measured, possibly_matching
 
-# Shingles in one slice of a neighbourhood, where a document counts as at least a thousandth of that.
+# About the most shingles and documents in one slice of a neighbourhood. A task holds two slices at once.
 SLICE_SHINGLES = 250_000
+SLICE_DOCUMENTS = 250
 
 # Text that is hashed at once: its shingles stay in a processor's cache for all the MinHash orders.
 _HASHED_BYTES = 1 << 18
@@ -97,7 +98,7 @@ def drop_near_duplicates(
 
 
 def _roots(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> Sized:
-    texts = docs.select(*identity(id_column, text_column), column(text_column).cast("string").alias("text"))
+    texts = docs.select(column(id_column).cast("long"), column(text_column).cast("string")).toDF("doc_id", "text")
     signed = _signed_candidates(texts.where(F.col("doc_id").isNotNull()), similarity)
     firsts = signed.groupBy("fingerprint").agg(F.min("row_no").alias("first_row"), F.min("doc_id").alias("first_id"))
     copies = signed.drop("text").join(stored(firsts, "distinct-sets").hint("merge"), "fingerprint")
@@ -106,7 +107,7 @@ def _roots(docs: DataFrame, similarity: Similarity, id_column: str, text_column:
         "row_no",
         "signature",
         F.col("first_id").alias("node"),
-        F.greatest("n_shingles", F.lit(SLICE_SHINGLES // 1000)).alias("weight"),
+        F.greatest("n_shingles", F.lit(SLICE_SHINGLES // SLICE_DOCUMENTS)).alias("weight"),
     )
     members = stored(similarity.index.neighbourhoods(distinct).join(distinct.hint("merge"), "row_no"), "neighbours")
     sizes = members.groupBy("pivot").agg(_n_slices(F.sum("weight"), F.count("*")).alias("n_slices"))
@@ -124,16 +125,16 @@ def _roots(docs: DataFrame, similarity: Similarity, id_column: str, text_column:
 def _signed_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Store the documents that could be within the radius of another, with a row number and their signature."""
     index = similarity.index
-    n_recurring = parcels.OCCURRENCES.run(
-        texts,
+    recurring = parcels.OCCURRENCES.run(
+        texts.withColumn("variant", F.lit(0)),
         partial(_minimum_occurrences, similarity),
         texts.count() * index.n_symbols,
-        _count_recurring,
-        "doc_id long, variant long, n long",
+        lambda occurrences: pa.record_batch({"doc_id": parcels.recurring(occurrences)["doc_id"].copy()}),
+        "doc_id long",
     )
-    totals = n_recurring.groupBy(IDENTITY).agg(F.sum("n").alias("n"))
-    candidates = measured(stored(totals.where(F.col("n") >= index.n_symbols - index.radius).drop("n"), "candidates"))
-    signed = texts.join(candidates.for_join(), IDENTITY, "left_semi").mapInArrow(
+    enough = recurring.groupBy("doc_id").count().where(F.col("count") >= index.n_symbols - index.radius)
+    candidates = measured(stored(enough.select("doc_id"), "candidates"))
+    signed = texts.join(candidates.for_join(), "doc_id", "left_semi").mapInArrow(
         partial(_sign, similarity), "doc_id long, text string, n_shingles long, fingerprint binary, signature binary"
     )
     return stored(signed.withColumn("row_no", F.monotonically_increasing_id()), "signatures")
@@ -147,12 +148,6 @@ def _minimum_occurrences(similarity: Similarity, batches: Batches) -> Iterator[n
         yield parcels.new_records(parcels.OCCURRENCE, docs, rows, key=keys, weight=1)
 
 
-def _count_recurring(occurrences: np.ndarray) -> pa.RecordBatch:
-    found = parcels.recurring(occurrences)
-    starts, lengths = runs(changes(found["doc_id"], found["variant"]))
-    return pa.record_batch(parcels.identities(found.take(starts)) | {"n": lengths})
-
-
 def _sign(similarity: Similarity, batches: Batches) -> Batches:
     for docs in slices(batches, _HASHED_BYTES):
         sets = ShingleSets.of(docs["text"], similarity.shingle_words)
@@ -212,7 +207,9 @@ def _links(tiles: DataFrame, signed: DataFrame, similarity: Similarity) -> DataF
     matched = grouped_for_heavy_work(tiles, keys).applyInArrow(
         lambda tile: _with_partner(similarity.index, tile), tiles.schema.toNullable()
     )
-    with_texts = matched.join(signed.select("row_no", "text").hint("merge"), "row_no")
+    matched = stored(matched, "matched-signatures")
+    texts = possibly_matching(signed.select("row_no", "text"), matched, "row_no")
+    with_texts = matched.join(texts.hint("merge"), "row_no")
     return grouped_for_heavy_work(with_texts, keys).applyInArrow(
         lambda tile: _confirmed(similarity, tile), "node long, other long"
     )
