@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offcentre.llm.frames import stored
-from offcentre.operators.joins import Sized, lookup, measured
+from offcentre.operators.joins import Sized, lookup, row_bytes
 
 
 def connected_components(links: DataFrame) -> Sized:
@@ -18,16 +18,27 @@ def connected_components(links: DataFrame) -> Sized:
     """
     links = _downward(links, *map(F.col, links.columns))
     while True:
-        parents = measured(stored(links.groupBy("node").agg(F.min("root").alias("parent")), "parents"))
+        parents, is_final = _parents(links)
+        if is_final:
+            return replace(parents, rows=links)
         above = replace(parents, rows=parents.rows.toDF("root", "above"))
         joined = lookup(lookup(links, parents, ["node"]), above, ["root"])
-        to_parent = F.col("root") == F.col("parent")
-        if not joined.where(~to_parent | F.col("above").isNotNull()).count():
-            return replace(parents, rows=links)
-        lower_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
+        lower_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         links = _downward(joined, lower_end, F.coalesce("above", "root"))
 
 
+def _parents(links: DataFrame) -> tuple[Sized, bool]:
+    """Store and measure every node's parent. Also tell whether each such node has no link but that to its parent."""
+    ends = links.union(links.select("root", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("n_links")).dropna()
+    tally = Observation()
+    measures = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes(nodes.schema)), "most_links": F.max("n_links")}
+    observed = nodes.observe(tally, *(measure.alias(name) for name, measure in measures.items()))
+    parents = stored(observed.drop("n_links"), "parents")
+    n_rows, n_bytes, most_links = (tally.get.get(name) or 0 for name in measures)
+    return Sized(parents, n_rows, n_bytes), most_links <= 1
+
+
 def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
     """Store the distinct links, each from its greater end to its lesser."""
     ordered = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
