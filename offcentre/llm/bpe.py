@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
 from offcentre.llm.arrays import offsets_of
-from offcentre.llm.frames import valid_text
+from offcentre.llm.frames import prepare_workers, valid_text
 from offcentre.llm.merges import Merges
 from offcentre.llm.texts import Texts, list_array, slices, text_function
-from offcentre.workspace import ship_library
 
 # The published split pattern of GPT-2 vocabularies.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -47,7 +46,7 @@ def encode(
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("Chunks need at least one character, and their overlap cannot be negative.")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     merges = docs.sparkSession.sparkContext.broadcast(Merges(vocabulary))
     is_long = F.coalesce(F.octet_length(column(text_column)), F.lit(0)) > chunk_chars
     columns = [column(id_column).cast("long").alias("doc_id"), valid_text(text_column).alias("text")]
@@ -80,7 +79,7 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes], ids_column: str = "toke
     A null list or a null id gives no bytes, and an id outside the vocabulary fails the job. An input column
     named ``decoded`` is replaced.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     pieces = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary, pa.binary()))
 
     @F.arrow_udf("binary")

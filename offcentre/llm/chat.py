@@ -20,9 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offcentre.functions.names import column
-from offcentre.llm.frames import valid_text
+from offcentre.llm.frames import prepare_workers, valid_text
 from offcentre.llm.texts import SLICE_BYTES, slices
-from offcentre.workspace import ship_library
 
 
 class Message(NamedTuple):
@@ -88,7 +87,7 @@ def format_conversations(
     """
     if max_turns < 1:
         raise ValueError("A part needs room for at least one turn.")
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     conv_id, turn, role, text = columns
     rows = turns.select(
         column(conv_id).alias("conv_id"),

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from offcentre import limits
 from offcentre.functions.names import column
 from offcentre.llm.arrays import changes, merged, offsets_of, owners, portions, ranges, runs, window_hashes
-from offcentre.llm.frames import stored, unused_name, valid_text
+from offcentre.llm.frames import prepare_workers, stored, unused_name, valid_text
 from offcentre.llm.texts import Texts, byte_set, list_array, struct_array, text_function
 from offcentre.operators.joins import lookup, measured
-from offcentre.workspace import ship_library
 
 _WORD_BYTES = byte_set(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128, 256)))
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
@@ -71,7 +70,7 @@ def find_contamination(
     repeated item is listed once. Documents need no id, repeated rows get the same result, and input columns
     of the two names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(column(item_id_column).alias("item_id"), valid_text(item_text_column).alias("text"))
     items = items.distinct()
     # An index takes up to three times the space of its items.

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
 from offcentre.llm.arrays import mix, offsets_of, sums
-from offcentre.llm.frames import language_numbers, language_sizes, stored
+from offcentre.llm.frames import language_numbers, language_sizes, prepare_workers, stored
 from offcentre.llm.parcels import Batches
 from offcentre.llm.texts import Texts, list_array, slices, struct_array, text_function
 from offcentre.sources.local import small_table
-from offcentre.workspace import ship_library
 
 # Most n-grams whose probabilities are broadcast, and weights that a shard should hold; each takes 12 bytes.
 COMMON_GRAMS = 500_000
@@ -115,7 +114,7 @@ def fit_ngrams(docs: DataFrame, order: int = 5, text_column: str = "text", langu
     """Learn from all documents. Null is a language of its own, a null text is empty, and repeated rows count again."""
     if not 1 <= order <= 6:
         raise ValueError("The order must be between 1 and 6.")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     languages = list(language_sizes(docs, language_column))
     language_no = language_numbers(column(language_column), languages)
     texts = docs.select(column(text_column).cast("string"), language_no).toDF("text", "language_no")
@@ -169,7 +168,7 @@ def score_texts(
     That is the mean under the row's one or more ``languages``. It is 0 for a null or empty text, and null if the
     model does not know one of them.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     common = SortedHashes.of(model.log_probabilities(_commonest(model.counts)).toArrow())
     common, order = docs.sparkSession.sparkContext.broadcast(common), model.order
     score = text_function(

@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
 from offcentre.llm.arrays import portions
-from offcentre.llm.frames import language_numbers, language_sizes, spread, stored, valid_text, with_fields
+from offcentre.llm.frames import (
+    language_numbers,
+    language_sizes,
+    prepare_workers,
+    spread,
+    stored,
+    valid_text,
+    with_fields,
+)
 from offcentre.llm.lattice import Lattice, PieceTrie
 from offcentre.llm.texts import Texts, slices, struct_array, text_function
-from offcentre.workspace import ship_library
 
 UNDETERMINED = "und"
 
@@ -61,7 +68,7 @@ def fit_languages(
     it knows no language.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     labelled = docs.where(column(text_column).isNotNull() & column(language_column).isNotNull())
     sizes = language_sizes(labelled, language_column)
     trie = PieceTrie(vocabulary)
@@ -96,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     slice_bytes = min(_SLICE_BYTES, _SCORED_BYTES // len(model.languages))
     predict = text_function(lambda texts: _predict(shared.value, texts), "lang_pred string, score double", slice_bytes)

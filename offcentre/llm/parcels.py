@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.llm.arrays import changes, mix, runs
-from offcentre.llm.frames import IDENTITY, shuffle_partitions
-from offcentre.workspace import ship_library
+from offcentre.llm.frames import IDENTITY, prepare_workers, shuffle_partitions
 
 # Records that a task gathers before it packs them, and that it should receive for one range of keys.
 PACKED_BYTES = 24 << 20
@@ -64,7 +63,7 @@ class Exchange:
         Where combining sends a record depends on its lot. Every task therefore sorts its input first, so that one
         which runs again after an executor was lost makes the same lots.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         n_partitions = shuffle_partitions(docs)
         ranges_each = max(1, math.ceil(n_records * self.record.itemsize / RANGE_BYTES / n_partitions))
         hops = [n_partitions * ranges_each]

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.frames import valid_text
+from offcentre.llm.frames import prepare_workers, valid_text
 from offcentre.llm.texts import text_function
-from offcentre.workspace import ship_library
 
 # The digits of the two number systems in which keys carry their checksums.
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -113,7 +112,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", rules: Sequence[Rul
     A null or empty text has an empty list. Every row is scanned on its own, so repeated rows and null ids
     are kept, and an input column named ``secrets`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = _Scanner(rules)
@@ -129,7 +128,7 @@ def redact_secrets(
 
     All rows and columns stay, and a null text stays null.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def redact(texts: pa.Array) -> pa.Array:
         scanner = _Scanner(rules)

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offcentre.llm.arrays import changes
-from offcentre.llm.frames import shuffle_partitions, stored, unused_name
+from offcentre.llm.frames import prepare_workers, shuffle_partitions, stored, unused_name
 from offcentre.sources.local import small_table
-from offcentre.workspace import ship_library
 
 SAMPLES_PER_RANGE = 8
 
@@ -54,7 +53,7 @@ def assign_shards(
     """
     if n_shards < 1 or not 0 < tolerance <= 1:
         raise ValueError("There must be at least one shard, and the tolerance must be above 0 and at most 1.")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     position = F.concat(*(F.lpad(F.hex(F.xxhash64(part)), _KEY_DIGITS, "0") for part in (key, tie_breaker)))
     records = rows.groupBy(position.alias("position")).agg(
         F.count("*").alias("n_rows"), F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size")
