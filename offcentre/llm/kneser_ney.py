@@ -30,7 +30,7 @@ from offcentre.llm.texts import Texts, list_array, slices, struct_array, text_fu
 from offcentre.sources.local import small_table
 
 # Most n-grams whose probabilities are broadcast, and weights that a shard should hold; each takes 12 bytes.
-COMMON_GRAMS = 500_000
+COMMON_GRAMS = 1_000_000
 SHARD_WEIGHTS = 200_000
 
 # An n-gram is one number: its language, a flag for the weight of a context, its order, then up to six bytes.
