@@ -5,6 +5,9 @@ return the columns that they were given, including any extra ones, whatever thei
 through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from offcentre.llm.near_duplicates import drop_near_duplicates
 from offcentre.llm.quality import drop_low_quality
 from offcentre.llm.secret_scan import redact_secrets
 from offcentre.llm.vocabulary import read_vocabulary
+from offcentre.sources import folders
 from offcentre.workspace import new_folder, written
 
 
@@ -55,14 +59,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the result of the last.
 
     Each stage is written as Parquet under ``output_dir``, by default a new folder in ``spark.checkpoint.dir``,
     and the next one reads it from there.
+
+    ``resume_from`` names the output folder of a stopped run over the same documents. Work then starts after the
+    last stage that was committed there. That folder is only read, and a half-written stage in it is ignored.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    source, pending = f"{sf_dir}/documents.parquet", STAGES
+    for n_done, (name, _) in enumerate(STAGES, 1):
+        if resume_from and folders.exists(spark, f"{resume_from}/{name}/_SUCCESS"):
+            source, pending = f"{resume_from}/{name}", STAGES[n_done:]
+    docs = spark.read.parquet(source)
+    for name, stage in pending:
         docs = written(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and show how many documents and tokens came out."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the stages' tables")
+    parser.add_argument("--resume-from", help="output folder of a stopped run, whose finished stages are not repeated")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    encoded = run(spark, options.data_dir, options.output_dir, options.resume_from)
+    encoded.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).fillna(0).show()
+
+
+if __name__ == "__main__":
+    main()
