@@ -52,3 +52,23 @@ def test_each_stage_takes_effect(spark, tmp_path, run_on):
 
 def test_an_empty_table_passes_through_all_stages(run_on):
     assert run_on([]) == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, capsys):
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    # The quality rules would drop so short a text, if they ran again.
+    documents(spark, [(1, "kept before", None, None, 11)], FIELDS).write.parquet(f"{stopped}/decontamination")
+    (stopped / "secret_scan").mkdir()
+    # The broken file is made up for the test.
+    (stopped / "secret_scan/part-0.parquet").write_text("half-written")
+    before = sorted(stopped.rglob("*"))
+
+    corpus_pipeline.main([str(tmp_path), str(resumed), "--resume-from", str(stopped)])
+
+    ids = brute.tokenizer().encode_ordinary("kept before")
+    assert f"|1|{len(ids)}|" in capsys.readouterr().out.replace(" ", "")
+    assert sorted(stage.name for stage in resumed.iterdir()) == ["bpe_encoding", "secret_scan"]
+    assert sorted(stopped.rglob("*")) == before
+    finished = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/unused", resume_from=str(resumed))
+    assert finished.collect() == [(1, ids, len(ids))]
+    assert not (tmp_path / "unused").exists()
