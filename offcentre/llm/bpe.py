@@ -12,7 +12,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,9 @@ from offcentre.functions.names import column
 from offcentre.llm.arrays import offsets_of
 from offcentre.llm.frames import prepare_workers, valid_text
 from offcentre.llm.merges import Merges
+from offcentre.llm.pre_tokens import SPLIT_PATTERN, split
 from offcentre.llm.texts import Texts, list_array, slices, text_function
 
-# The published split pattern of GPT-2 vocabularies.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
 # How far the pattern looks past the end of a match. Boundaries nearer to the end of a chunk may be false.
 _LOOKAHEAD_CHARS = 2
 
@@ -51,7 +49,7 @@ def encode(
     is_long = F.coalesce(F.octet_length(column(text_column)), F.lit(0)) > chunk_chars
     columns = [column(id_column).cast("long").alias("doc_id"), valid_text(text_column).alias("text")]
 
-    encode_whole = text_function(lambda texts: merges.value.encode(_pre_tokens(texts)), "array<int>", 2 << 20)
+    encode_whole = text_function(lambda texts: merges.value.encode(split(texts)), "array<int>", 2 << 20)
     short = docs.where(~is_long).select(columns).select("doc_id", encode_whole("text").alias("token_ids"))
 
     cut = partial(_chunks, chunk_chars, overlap_chars)
@@ -113,12 +111,9 @@ def stitch(chunks: Sequence[tuple[int, str, Sequence[int]]]) -> Iterator[list[st
         yield [text[first:end] for first, end in pairwise(agreed)]
 
 
-def _pre_tokens(texts: pa.Array) -> pa.ListArray:
-    return pa.array([SPLIT_PATTERN.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-
-
 def _pre_token_lengths(texts: pa.Array) -> pa.ListArray:
-    return pa.array([list(map(len, SPLIT_PATTERN.findall(text))) for text in texts.to_pylist()], pa.list_(pa.int32()))
+    pre_tokens = split(texts)
+    return pa.ListArray.from_arrays(pre_tokens.offsets, pc.utf8_length(pre_tokens.flatten()))
 
 
 def _chunks(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,17 +5,19 @@ import struct
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from offcentre.llm import bpe, reports
 from offcentre.llm.merges import Merges
+from offcentre.llm.pre_tokens import split
 from offcentre.llm.vocabulary import read_vocabulary
 from offcentre.sources.local import small_table
 from tests.llm import brute_force as brute
 from tests.llm.made_up import documents, in_any_order, odd_rows
 
-FRAGMENTS = [*"'slrevd 1!é日\n\t\x1c\x85 ", "  ", "'ll", "😀", "<|endoftext|>", "aaaaaaaa", "the"]
+FRAGMENTS = [*"'slrevd 1!é日\n\t\x1c\x85 ", "  ", "'ll", "😀", "<|endoftext|>", "aaaaaaaa", "the", "\u088f", "\U00011de0"]
 
 
 @settings(deadline=None, max_examples=500)
@@ -26,6 +28,16 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, chunk_chars
     assert sum(bpe.stitch(chunks), []) == bpe.SPLIT_PATTERN.findall(text)
 
 
+@pytest.mark.parametrize(("category", "member"), [("L", "a"), ("N", "1")])
+def test_every_code_point_is_a_letter_or_digit_just_where_the_independent_tokenizer_says_so(category, member):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=rf"\p{category}", mergeable_ranks=ranks, special_tokens={})
+    n_parts = split(pa.array([member + character for character in characters])).value_lengths().to_pylist()
+    joining = {character for character, n in zip(characters, n_parts, strict=True) if n == 1}
+    assert not joining ^ set(sieve.decode(sieve.encode_ordinary("".join(characters))))
+
+
 def test_merges_of_short_and_long_pre_tokens(vocabulary):
     chance = random.Random(0)
     alphabets = ("a", "ab", "etaoinsh", "é日本", ".-", " ")
