@@ -44,8 +44,9 @@ def assign_shards(
     """Append ``shard``, from 0, and ``slot``, the row's place in its shard, from 0 without gaps.
 
     A shard's total ``size`` differs from the mean by at most ``tolerance`` times the mean, or by the largest
-    record if that is more. Rows of equal ``key`` share a shard unless together they exceed that bound; then
-    ``tie_breaker`` divides them. Rows that are equal in both count as one record, in consecutive slots.
+    row if that is more. Rows of equal ``key`` share a shard unless together they exceed that bound; then
+    ``tie_breaker`` divides them. Rows that are equal in both take consecutive slots, and if they too exceed the
+    bound, their order in the input divides them.
 
     Null is a key like any other, and a size that is null or below 1 counts as 1. With few rows, some shards
     stay empty. Input columns named ``shard`` or ``slot`` are replaced. The rows are shuffled once; only the
@@ -54,18 +55,21 @@ def assign_shards(
     if n_shards < 1 or not 0 < tolerance <= 1:
         raise ValueError("There must be at least one shard, and the tolerance must be above 0 and at most 1.")
     prepare_workers(rows.sparkSession)
-    position = F.concat(*(F.lpad(F.hex(F.xxhash64(part)), _KEY_DIGITS, "0") for part in (key, tie_breaker)))
-    records = rows.groupBy(position.alias("position")).agg(
-        F.count("*").alias("n_rows"), F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size")
-    )
+    at, range_no, place = (unused_name(rows, name) for name in ("position", "range_no", "place"))
     n_ranges = max(2 * n_shards / tolerance, shuffle_partitions(rows))
-    splitters, loads = _split(stored(records, "shard-keys"), n_ranges)
+    placed = rows.withColumn(at, F.concat(_digits(key), _digits(tie_breaker)))
+    records, limits = _weighed(placed, at, size, n_ranges)
+    # Each of these outweighs two ranges, so there are fewer of them than of ranges.
+    crowded = records.where((F.col("n_rows") > 1) & (F.col("weight") > limits.most)).select(F.col("position").alias(at))
+    if not crowded.isEmpty():
+        placed = _told_apart(placed, at, F.broadcast(crowded))
+        records, limits = _weighed(placed, at, size, n_ranges)
+    splitters, loads = _split(records, limits)
 
-    at, range_no, place = (unused_name(rows, name) for name in ("position", "range_no", "place"))
     places = small_table(
         rows.sparkSession, _pack(loads, n_shards), f"{range_no} long, {place} struct<shard: int, first_slot: long>"
     )
-    placed = rows.withColumn(at, position).withColumn(range_no, _range_of(splitters, F.col(at)))
+    placed = placed.withColumn(range_no, _range_of(splitters, F.col(at)))
     slot = F.col(place).first_slot + F.row_number().over(Window.partitionBy(range_no).orderBy(at)) - 1
     sharded = placed.join(F.broadcast(places), range_no, "left")
     return sharded.withColumns({"shard": F.col(place).shard, "slot": slot}).drop(at, range_no, place)
@@ -76,12 +80,31 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _split(records: DataFrame, n_ranges: float) -> tuple[list[str], pd.DataFrame]:
-    """Subdivide until no range is overfull. Return the splitters, and the measures of the ranges that have rows."""
+def _digits(value: Column) -> Column:
+    return F.lpad(F.hex(F.xxhash64(value)), _KEY_DIGITS, "0")
+
+
+def _weighed(placed: DataFrame, at: str, size: Column, n_ranges: float) -> tuple[DataFrame, _Limits]:
+    """Store one record for each position, with the number, size and weight of its rows, and derive the limits."""
+    records = placed.groupBy(F.col(at).alias("position")).agg(
+        F.count("*").alias("n_rows"), F.sum(F.greatest(size.cast("long"), F.lit(1))).alias("size")
+    )
+    records = stored(records, "shard-keys")
     ((n_rows, total, largest),) = records.agg(F.sum("n_rows"), F.sum("size"), F.max("size")).fillna(1).collect()
     target = total / n_ranges
-    limits = _Limits(target, 2 * target, max(2 * target, largest))
-    records = records.withColumn("weight", F.greatest("size", F.col("n_rows") * (_LEAST_WEIGHT * total / n_rows)))
+    weight = F.greatest("size", F.col("n_rows") * (_LEAST_WEIGHT * total / n_rows))
+    return records.withColumn("weight", weight), _Limits(target, 2 * target, max(2 * target, largest))
+
+
+def _told_apart(placed: DataFrame, at: str, crowded: DataFrame) -> DataFrame:
+    """Give each row at a crowded position a tie-breaker of its own, which is stored so that all passes agree on it."""
+    own = F.concat(F.substring(at, 1, _KEY_DIGITS), _digits(F.monotonically_increasing_id()))
+    numbered = stored(placed.join(crowded, at, "left_semi").withColumn(at, own), "repeated-rows")
+    return placed.join(crowded, at, "left_anti").unionByName(numbered)
+
+
+def _split(records: DataFrame, limits: _Limits) -> tuple[list[str], pd.DataFrame]:
+    """Subdivide until no range is overfull. Return the splitters, and the measures of the ranges that have rows."""
     splitters = []
     for draw_no in count():
         ranged = records.withColumn("range_no", _range_of(splitters, F.col("position")))

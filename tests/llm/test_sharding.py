@@ -42,6 +42,16 @@ def test_a_hot_text_is_divided_while_small_groups_stay_together(spark):
     assert in_any_order(sharded(docs.repartition(3), 7).collect()) == in_any_order(rows.itertuples(index=False))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_as_a_third_of_the_table_is_divided(spark, doc_id):
+    given = [*((no, prose(no, 9)) for no in range(3000)), *[(doc_id, prose("hot", 9))] * 1500]
+    result = sharded(documents(spark, given), 24)
+    rows = result.toPandas()
+    assert in_any_order(result.select("doc_id", "text").collect()) == in_any_order(given)
+    assert_balanced_and_gapless(rows, rows.text.str.encode("utf-8").str.len(), 24)
+    assert result.columns == documents(spark, given).columns
+
+
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     write_shards(sharded(documents(spark, odd_rows()), 40), f"{tmp_path}/shards")
     written = spark.read.parquet(f"{tmp_path}/shards")
