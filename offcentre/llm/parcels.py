@@ -10,13 +10,14 @@ Records are a structured dtype with a well-mixed ``uint64`` field ``key``. A ``t
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ OCCURRENCE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("variant", "u4"), ("sta
 # The bits of a key that are worth sending where a chance collision only costs some work.
 FILTER_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
+_DOCUMENT = [*IDENTITY, "text"]
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -61,7 +64,7 @@ class Exchange:
         """Turn documents into about ``n_records`` records, and hand ``consume`` all those of each range of keys.
 
         Where combining sends a record depends on its lot. Every task therefore sorts its input first, so that one
-        which runs again after an executor was lost makes the same lots.
+        which runs again after an executor was lost makes the same lots. Of repeated rows, it takes only one.
         """
         prepare_workers(docs.sparkSession)
         n_partitions = shuffle_partitions(docs)
@@ -71,8 +74,8 @@ class Exchange:
             hops.insert(0, math.ceil(hops[0] / FAN_OUT))
 
         parcel_schema = "range_no int, parcel binary"
-        ordered = docs.sortWithinPartitions(*IDENTITY, "text")
-        parcels = ordered.mapInArrow(lambda batches: self._packed(produce(batches), hops[0]), parcel_schema)
+        ordered = docs.sortWithinPartitions(_DOCUMENT)
+        parcels = ordered.mapInArrow(lambda batches: self._packed(produce(_distinct(batches)), hops[0]), parcel_schema)
         for n_ranges in hops[1:]:
             salted = parcels.repartition(n_partitions, "range_no", F.pmod(F.hash("parcel"), F.lit(FAN_OUT)))
             relay = partial(self._relayed, n_ranges)
@@ -130,6 +133,17 @@ class Exchange:
         return self._packed((records for _, records in self._unpacked(batches)), n_ranges)
 
 
+def _distinct(batches: Batches) -> Batches:
+    """Drop every document that equals the one before it."""
+    last = None
+    for batch in filter(len, batches):
+        docs = batch.select(_DOCUMENT)
+        is_same = reduce(pc.and_, (pc.equal(values[1:], values[:-1]) for values in docs.columns)).fill_null(False)
+        is_same = np.append(docs[:1] == last, is_same.to_numpy(zero_copy_only=False))
+        last = docs[-1:]
+        yield batch.filter(~is_same) if is_same.any() else batch
+
+
 def new_records(record: np.dtype, docs: pa.RecordBatch, rows: np.ndarray, **fields: object) -> np.ndarray:
     """Make one record for each of ``rows``, with that document's identity. Fields that are not given are zero."""
     records = np.zeros(len(rows), record)

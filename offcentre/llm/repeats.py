@@ -109,8 +109,8 @@ def removed_spans(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[pa.ListAr
 
 
 def _attached(texts: DataFrame, marks: DataFrame, mark: Column, name: str) -> DataFrame:
-    """Join a list of marks to each document. No filter reaches the texts, so both such joins share one shuffle."""
-    lists = marks.groupBy(IDENTITY).agg(F.collect_list(mark).alias(name))
+    """Join its distinct marks to each document. No filter reaches the texts, so both such joins share one shuffle."""
+    lists = marks.groupBy(IDENTITY).agg(F.collect_set(mark).alias(name))
     return texts.join(lists.hint("shuffle_hash"), IDENTITY, "left")
 
 

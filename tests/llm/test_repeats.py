@@ -44,6 +44,15 @@ def test_hard_cases(spark, any_bounds, remove, expected):
     assert in_any_order(result.collect()) == in_any_order(expected(corpus()))
 
 
+@each_operator
+def test_a_row_may_be_repeated_very_often(spark, remove, expected):
+    rows = [(1, prose(1, 200)), (2, f"{prose(2, 30)} {prose(1, 200)}"), (3, prose(3, 200))]
+    docs = documents(spark, [*rows, *[rows[1]] * 29_999])
+    counted = remove(docs).groupBy("doc_id", "removed", "kept").count()
+    wanted = [(no, removed, kept, 30_000 if no == 2 else 1) for no, _, removed, kept in expected(rows)]
+    assert in_any_order(counted.collect()) == in_any_order(wanted)
+
+
 @each_operator
 @pytest.mark.parametrize("width", [8, 21])
 def test_random_text_of_few_letters(spark, remove, expected, width):
@@ -114,6 +123,21 @@ def test_a_task_that_gets_its_rows_in_another_order_routes_them_alike(spark):
     assert routes(range(999)) == routes(reversed(range(999)))
 
 
+def test_a_repeated_row_leaves_a_task_once(spark, setting):
+    def produce(batches):
+        for docs in batches:
+            yield parcels.new_records(parcels.OCCURRENCE, docs, np.arange(len(docs)), key=7, weight=1)
+
+    def listed(records):
+        return pa.record_batch(parcels.identities(records))
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    rows = [(1, 0, "a"), (1, 0, "b"), (1, 1, "b"), (2, 1, "b")]
+    docs = small_table(spark, rows * 25, "doc_id long, variant long, text string").coalesce(1)
+    sent = parcels.OCCURRENCES.run(docs, produce, 100, listed, "doc_id long, variant long")
+    assert in_any_order(sent.collect()) == [row[:2] for row in rows]
+
+
 def test_a_crowded_key_leaves_a_task_once():
     records = np.zeros(1000, parcels.OCCURRENCE)
     records["key"], records["doc_id"], records["weight"] = [7] * 999 + [8], range(1000), 1
