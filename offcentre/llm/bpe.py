@@ -54,10 +54,11 @@ def encode(
 
     cut = partial(_chunks, chunk_chars, overlap_chars)
     # Counting the copies of a chunk keeps repeated rows apart, and deals the chunks of a text over the tasks.
+    # They are counted per input partition, so that no task has to give out more copies than one has read.
     chunks = (
         docs.where(is_long)
         .select(columns)
-        .withColumn("text_hash", F.xxhash64("text"))
+        .withColumn("text_hash", F.xxhash64("text", F.spark_partition_id()))
         .mapInArrow(cut, "doc_id long, text_hash long, start long, text string")
         .groupBy("doc_id", "text_hash", "start", "text")
         .agg(F.count("*").alias("n_copies"))

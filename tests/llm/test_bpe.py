@@ -15,7 +15,7 @@ from offcentre.llm.pre_tokens import split
 from offcentre.llm.vocabulary import read_vocabulary
 from offcentre.sources.local import small_table
 from tests.llm import brute_force as brute
-from tests.llm.made_up import documents, in_any_order, odd_rows
+from tests.llm.made_up import documents, in_any_order, odd_rows, prose
 
 FRAGMENTS = [*"'slrevd 1!é日\n\t\x1c\x85 ", "  ", "'ll", "😀", "<|endoftext|>", "aaaaaaaa", "the", "\u088f", "\U00011de0"]
 
@@ -55,6 +55,15 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, chunk_sizes):
     assert in_any_order(result.collect()) == in_any_order(expected)
 
 
+def test_the_copies_of_a_long_row_come_from_several_tasks(spark, vocabulary, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    text = prose(1, 200)
+    encoded = bpe.encode(documents(spark, [(7, text)] * 400).repartition(16), vocabulary, chunk_chars=501)
+    rows = encoded.selectExpr("*", "spark_partition_id() AS task_no").collect()
+    assert [row[:2] for row in rows] == [(7, brute.tokenizer().encode_ordinary(text))] * 400
+    assert len({row.task_no for row in rows}) > 3
+
+
 def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
     expected = []
     for doc_id, text in sample_rows:
