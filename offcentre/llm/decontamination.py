@@ -1,7 +1,9 @@
 """Find documents that contain a benchmark item, exactly or with a few edits, by pigeonhole matching.
 
 An item that may have k edits is split into k + 1 pieces, of which any copy keeps at least one intact. Tasks
-look all pieces up by hash, and check the text around each hit with Myers' bit-parallel edit distance.
+look all pieces up by hash, and check the text around each hit with Myers' bit-parallel edit distance. Most hits
+are common phrases, and counting settles them first: an edit breaks at most two of an item's pairs of adjacent
+words, so a stretch that has too few of those pairs cannot match (Jokinen and Ukkonen, 1991).
 
 An edit inserts, deletes or replaces a word. Words are lower-cased runs of letters and digits, so case, spacing
 and punctuation do not count; in scripts that are written without spaces, each character is a word.
@@ -11,7 +13,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from offcentre import limits
 from offcentre.functions.names import column
-from offcentre.llm.arrays import changes, merged, offsets_of, owners, portions, ranges, runs, window_hashes
+from offcentre.llm.arrays import changes, merged, mix, offsets_of, owners, portions, ranges, runs, sums, window_hashes
 from offcentre.llm.frames import prepare_workers, stored, unused_name, valid_text
 from offcentre.llm.texts import Texts, byte_set, list_array, struct_array, text_function
 from offcentre.operators.joins import lookup, measured
@@ -31,8 +34,9 @@ _WORD_BYTES = byte_set(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
-# Pairs of a hit and an item that a task holds at once.
+# Pairs of a hit and an item that a task holds at once, and words around them that it looks up at once.
 _CANDIDATES_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -150,7 +154,7 @@ class _PieceIndex:
     def search(self, texts: pa.Array) -> pa.ListArray:
         words, offsets = _word_hashes(texts)
         found = {}
-        for text_no, item_no, start, end in self._stretches(words, offsets):
+        for text_no, item_no, start, end in self._candidates(words, offsets):
             item = self.words[self.offsets[item_no] : self.offsets[item_no + 1]]
             edits = least_edits(item.tolist(), words[start:end].tolist())
             if edits <= found.get((text_no, item_no), self.edits[item_no]):
@@ -168,23 +172,47 @@ class _PieceIndex:
             keys.append(found[places[-1]])
         return np.concatenate(places), np.concatenate(keys)
 
-    def _stretches(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Yield text, item, start and end of the stretches of words in which a hit could be part of a match."""
-        places, keys = self._hits(words)
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """Yield text, item, start and end of the stretches of words that could hold a match."""
+        (places, keys), pairs = self._hits(words), window_hashes(words, 2)
         for first, last in portions(offsets_of(self.n_pieces[keys]), _CANDIDATES_AT_ONCE):
             n_pieces = self.n_pieces[keys[first:last]]
             pieces = ranges(self.first_pieces[keys[first:last]], n_pieces)
-            hits = np.repeat(places[first:last], n_pieces)
-            text_nos, item_nos = np.searchsorted(offsets, hits, "right") - 1, self.piece_items[pieces]
-            aligned = hits - self.piece_starts[pieces]
-            starts = np.maximum(aligned - self.edits[item_nos], offsets[text_nos])
-            ends = np.minimum(aligned + self.n_words[item_nos] + self.edits[item_nos], offsets[text_nos + 1])
-            order = np.lexsort((item_nos, text_nos))
-            for group in np.split(order, np.flatnonzero(changes(text_nos[order], item_nos[order]))[1:]):
-                text_no, item_no = text_nos[group[0]], item_nos[group[0]]
-                if not self.is_short[item_no] or offsets[text_no + 1] - offsets[text_no] == self.n_words[item_no]:
-                    for start, end in zip(*merged(starts[group], ends[group]), strict=True):
-                        yield text_no, item_no, start, end
+            stretches = self._stretches(offsets, places[first:last].repeat(n_pieces), pieces)
+            _, item_nos, starts, ends = stretches.T
+            least_pairs = self.n_words[item_nos] - 1 - 2 * self.edits[item_nos]
+            yield from stretches[self._count_pairs(pairs, item_nos, starts, ends) >= least_pairs].tolist()
+
+    def _stretches(self, offsets: np.ndarray, hits: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Return a row of text, item, start and end for each maximal stretch that a match through a hit may touch."""
+        text_nos, item_nos = np.searchsorted(offsets, hits, "right") - 1, self.piece_items[pieces]
+        aligned = hits - self.piece_starts[pieces]
+        starts = np.maximum(aligned - self.edits[item_nos], offsets[text_nos])
+        ends = np.minimum(aligned + self.n_words[item_nos] + self.edits[item_nos], offsets[text_nos + 1])
+        may_match = ~self.is_short[item_nos] | (np.diff(offsets)[text_nos] == self.n_words[item_nos])
+
+        # Texts are set one word apart, and laid out anew for each item, so that only stretches of one pair merge.
+        apart = offsets + np.arange(len(offsets))
+        shifts = item_nos * apart[-1] + text_nos
+        starts, ends = merged((starts + shifts)[may_match], (ends + shifts)[may_match])
+        item_nos, text_nos = starts // apart[-1], np.searchsorted(apart, starts % apart[-1], "right") - 1
+        shifts = item_nos * apart[-1] + text_nos
+        return np.column_stack([text_nos, item_nos, starts - shifts, ends - shifts])
+
+    def _count_pairs(self, pairs: np.ndarray, item_nos: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Count the pairs of adjacent words in each stretch that its item has too."""
+        counts, n_pairs = np.empty_like(starts), ends - starts - 1
+        for some in starmap(slice, portions(offsets_of(n_pairs), _WORDS_AT_ONCE)):
+            keys = pairs[ranges(starts[some], n_pairs[some])] + mix(item_nos[some]).repeat(n_pairs[some])
+            counts[some] = sums(self._item_pairs.get_indexer(keys) >= 0, offsets_of(n_pairs[some]))
+        return counts
+
+    @cached_property
+    def _item_pairs(self) -> pd.Index:
+        """Each item's pairs of adjacent words, hashed with its number. Tasks build this, so it is not broadcast."""
+        n_pairs = np.maximum(self.n_words - 1, 0)
+        pairs = window_hashes(self.words, 2)[ranges(self.offsets[:-1], n_pairs)]
+        return pd.Index(pairs + mix(owners(n_pairs))).unique()
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

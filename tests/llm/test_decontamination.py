@@ -51,6 +51,23 @@ def test_every_match_within_the_budget_is_found(spark, monkeypatch, broadcast_by
     assert 30 < sum(map(bool, expected)) < 120
 
 
+def test_edits_that_each_break_two_word_pairs_are_found_up_to_the_budget(spark):
+    item = [f"word{no}" for no in range(40)]
+    texts = [["other" if no in range(1, 3 * n, 3) else word for no, word in enumerate(item)] for n in range(11)]
+    docs = documents(spark, enumerate(map(" ".join, texts))).coalesce(1)
+    found = find_contamination(docs, benchmark(spark, [(5, " ".join(item))]))
+    expected = [(n_edits, [(5, n_edits)] if n_edits <= 8 else []) for n_edits in range(11)]
+    assert in_any_order(found.select("doc_id", "matches").collect()) == in_any_order(expected)
+
+
+def test_an_opening_that_all_items_share_is_no_match(spark):
+    opening = "which of the following statements is true about"
+    items = [(no, f"{opening} {prose(no, 30)}") for no in range(2000)]
+    rows = [*((no, f"{opening} {prose(f'text {no}', 50)}") for no in range(500)), (500, items[7][1])]
+    found = find_contamination(documents(spark, rows).coalesce(1), benchmark(spark, items)).where("contaminated")
+    assert in_any_order(found.select("doc_id", "matches").collect()) == [(500, ((7, 0),))]
+
+
 def test_the_planted_items_of_the_sample_are_found_and_no_others(spark, sample_dir, sample_rows):
     items = pd.read_parquet(f"{sample_dir}/benchmark.parquet")
     held = {doc_id: [item.item_id for item in items.itertuples() if item.text in text] for doc_id, text in sample_rows}
