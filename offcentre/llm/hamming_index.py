@@ -1,4 +1,4 @@
-"""A multi-index Hamming join (after Norouzi, Punjani and Fleet, 2012) on signatures of 8-bit symbols.
+"""A multi-index Hamming join (after Norouzi, Punjani and Fleet, 2012) on signatures of b-bit symbols.
 
 A signature is split into chunks. Two signatures that differ in fewer than ``n_chunks * (chunk_errors + 1)``
 symbols must, by pigeonhole, have a chunk with at most ``chunk_errors`` differences. So each chunk is indexed once
@@ -13,26 +13,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offcentre.llm.arrays import GOLDEN, mix
 from offcentre.llm.frames import stored
 from offcentre.llm.texts import Texts, list_array
 
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """How signatures are split and how many errors a chunk may have."""
+    """How signatures are split, how many errors a chunk may have, and how many bits a symbol has.
+
+    Unrelated rows share a key by chance once there are about as many rows as keys. Four symbols of 8 bits do for
+    some millions of rows; those of 16 bits do for any corpus, at twice the size of a signature.
+    """
 
     n_chunks: int = 32
     chunk_symbols: int = 5
     chunk_errors: int = 1
+    symbol_bits: int = 16
 
     def __post_init__(self):
         if self.n_chunks < 1 or self.chunk_errors < 0 or not 1 <= self.chunk_symbols - self.chunk_errors <= 6:
             raise ValueError("An index needs a chunk, and each must keep between one and six symbols in its keys.")
+        if self.symbol_bits not in (8, 16):
+            raise ValueError("A symbol must have 8 or 16 bits.")
 
     @property
     def n_symbols(self) -> int:
         return self.n_chunks * self.chunk_symbols
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.dtype(f"<u{self.symbol_bits // 8}")
+
     @property
     def radius(self) -> int:
         """The greatest distance at which a pair is certain to be found."""
@@ -40,16 +52,17 @@ class HammingIndex:
 
     def symbols(self, signatures: pa.Array) -> np.ndarray:
         """Return binary signatures as a matrix."""
-        return Texts.of(signatures).data.reshape(-1, self.n_symbols)
+        return Texts.of(signatures).data.view(self.symbol_type).reshape(-1, self.n_symbols)
 
     def keys(self, symbols: np.ndarray) -> np.ndarray:
-        """Return a row of keys per signature: a number for the chunk and the errors, then the remaining symbols."""
+        """Return a row of keys per signature: hashes of the chunk, the errors' places and the remaining symbols."""
         kept = np.array(list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)))
         places = np.concatenate([kept + chunk_no * self.chunk_symbols for chunk_no in range(self.n_chunks)])
-        keys = np.arange(len(places))
+        keys = np.tile(mix(np.arange(len(places))), (len(symbols), 1))
         for column in places.T:
-            keys = keys << 8 | symbols[:, column]
-        return keys
+            keys *= GOLDEN
+            keys += symbols[:, column]
+        return keys.view(np.int64)
 
     def near(self, symbols: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         """Keep those of the ``others`` whose signature is within the radius of that of ``row``."""

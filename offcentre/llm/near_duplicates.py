@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by 8-bit MinHash signatures and a multi-index Hamming join.
+"""Group near-duplicate documents by b-bit MinHash signatures and a multi-index Hamming join.
 
 1. A document can be within the index's radius of another only if enough of its MinHash values occur again. Most
    documents fail that test, even those that share boilerplate, and are not indexed.
@@ -157,14 +157,15 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
                 "doc_id": docs["doc_id"].take(rows),
                 "text": docs["text"].take(rows),
                 "n_shingles": sets.sizes[rows],
-                "fingerprint": _binary_rows(sets.fingerprints()[rows].view(np.uint8)),
-                "signature": _binary_rows(sets.minima(similarity.index.n_symbols).astype(np.uint8)),
+                "fingerprint": _binary_rows(sets.fingerprints()[rows]),
+                "signature": _binary_rows(sets.minima(similarity.index.n_symbols).astype(similarity.index.symbol_type)),
             }
         )
 
 
 def _binary_rows(matrix: np.ndarray) -> pa.BinaryArray:
-    return Texts(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
+    rows = matrix.view(np.uint8)
+    return Texts(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).to_arrow()
 
 
 def _n_slices(weight: Column, n_rows: Column) -> Column:

@@ -50,12 +50,14 @@ def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(6, 7, 2), HammingIndex(9, 4, 0)], ids=str)
-def test_signatures_within_the_radius_share_a_neighbourhood(spark, index):
+@pytest.mark.parametrize("symbol_bits", [8, 16])
+@pytest.mark.parametrize("layout", [(), (6, 7, 2), (9, 4, 0)], ids=str)
+def test_signatures_within_the_radius_share_a_neighbourhood(spark, layout, symbol_bits):
+    index = HammingIndex(*layout, symbol_bits=symbol_bits)
     # The worst case: every chunk has one error too many, but for one chunk that is spared an error.
     chance, signatures = np.random.default_rng(0), []
     for _ in range(40):
-        original = chance.integers(0, 256, index.n_symbols, np.uint8)
+        original = chance.integers(0, 1 << symbol_bits, index.n_symbols, index.symbol_type)
         starts = chance.permutation(range(0, index.n_symbols, index.chunk_symbols))
         errors = np.ravel([at + chance.permutation(index.chunk_symbols)[: index.chunk_errors + 1] for at in starts])
         signatures += [original, original ^ np.isin(np.arange(index.n_symbols), errors[: index.radius])]
@@ -80,3 +82,13 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     expected = [(node, root) for node, root in brute.components(links).items() if node != root]
     assert sorted(roots.rows.collect()) == sorted(expected)
     assert roots.n_rows == len(expected)
+
+
+def test_only_narrow_symbols_let_unrelated_rows_share_keys():
+    def n_collisions(symbol_bits):
+        index = HammingIndex(n_chunks=1, symbol_bits=symbol_bits)
+        symbols = np.random.default_rng(0).integers(1 << symbol_bits, size=(1_000_000, 5), dtype=index.symbol_type)
+        return (np.diff(np.sort(index.keys(symbols), axis=None)) == 0).sum()
+
+    assert n_collisions(8) > 400
+    assert n_collisions(HammingIndex().symbol_bits) == 0
