@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.arrays import mix, offsets_of, sums
+from offcentre.llm.arrays import changes, mix, offsets_of, runs, sums
 from offcentre.llm.frames import language_numbers, language_sizes, prepare_workers, stored
 from offcentre.llm.parcels import Batches
 from offcentre.llm.texts import Texts, list_array, slices, struct_array, text_function
@@ -33,6 +33,10 @@ from offcentre.sources.local import small_table
 COMMON_GRAMS = 1_000_000
 SHARD_WEIGHTS = 200_000
 
+# Text whose n-grams are counted at once, and text that is turned into n-grams at once, which takes several copies.
+_COUNTED_BYTES = 4 << 20
+_CUT_BYTES = 1 << 17
+
 # An n-gram is one number: its language, a flag for the weight of a context, its order, then up to six bytes.
 _ORDER_SHIFT, _LANGUAGE_SHIFT = 48, 52
 _LANGUAGE_BITS = 0x7FF << _LANGUAGE_SHIFT
@@ -206,9 +210,17 @@ def _grams(order: int, texts: Texts, language_nos: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(order: int, batches: Batches) -> Batches:
-    for docs in slices(batches, 4 << 20):
-        grams = _grams(order, Texts.of(docs["text"]), docs["language_no"].to_numpy())
-        yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
+    return (_counted(order, docs) for docs in slices(batches, _COUNTED_BYTES))
+
+
+def _counted(order: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    gathered = bytearray()
+    for some in slices([docs], _CUT_BYTES):
+        gathered += _grams(order, Texts.of(some["text"]), some["language_no"].to_numpy()).data
+    grams = np.frombuffer(gathered, np.int64)
+    grams.sort()
+    starts, counts = runs(changes(grams))
+    return pa.record_batch({"gram": grams[starts], "n": counts})
 
 
 def _weights(grams: DataFrame) -> DataFrame:
