@@ -95,28 +95,28 @@ class Exchange:
     def _joined(self, parts: list[np.ndarray]) -> np.ndarray:
         return np.concatenate([part.view(np.uint8) for part in parts]).view(self.record)
 
-    def _lots(self, parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        held, n_bytes = [], 0
-        for part in parts:
-            held.append(part)
-            n_bytes += part.nbytes
-            if n_bytes >= PACKED_BYTES:
-                lot, held, n_bytes = self._joined(held), [], 0
-                yield lot
-        if n_bytes:
-            yield self._joined(held)
-
     def _packed(self, parts: Iterable[np.ndarray], n_ranges: int) -> Batches:
+        """Gather records into lots, of which only one is held at a time, and cut each into parcels."""
+        lot = bytearray()
+        for part in parts:
+            lot += part.view(np.uint8).data
+            if len(lot) >= PACKED_BYTES:
+                yield self._parcels(lot, n_ranges)
+                lot = bytearray()
+        if lot:
+            yield self._parcels(lot, n_ranges)
+
+    def _parcels(self, lot: bytearray, n_ranges: int) -> pa.RecordBatch:
         """Numbers are stored byte column by byte column, which lets the constant ones compress to nothing."""
         compress, cut = zstandard.ZstdCompressor(level=3).compress, self._number_bytes
-        for records in map(self.combine, self._lots(parts)):
-            range_nos = ((records["key"] >> 32) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
-            order = np.argsort(range_nos, kind="stable")
-            starts, _ = runs(changes(range_nos[order]))
-            table = records.view(np.uint8).reshape(-1, self.record.itemsize)
-            contents = (table.take(rows, axis=0) for rows in np.split(order, starts[1:]))
-            parcels = [compress(content[:, :cut].T.tobytes() + content[:, cut:].tobytes()) for content in contents]
-            yield pa.record_batch({"range_no": range_nos[order[starts]].astype(np.int32), "parcel": parcels})
+        records = self.combine(np.frombuffer(lot, self.record))
+        range_nos = ((records["key"] >> 32) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
+        order = np.argsort(range_nos, kind="stable")
+        starts, _ = runs(changes(range_nos[order]))
+        table = records.view(np.uint8).reshape(-1, self.record.itemsize)
+        contents = (table.take(rows, axis=0) for rows in np.split(order, starts[1:]))
+        parcels = [compress(content[:, :cut].T.tobytes() + content[:, cut:].tobytes()) for content in contents]
+        return pa.record_batch({"range_no": range_nos[order[starts]].astype(np.int32), "parcel": parcels})
 
     def _unpacked(self, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         decompress, cut = zstandard.ZstdDecompressor().decompress, self._number_bytes
