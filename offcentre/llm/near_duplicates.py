@@ -75,7 +75,7 @@ def find_near_duplicates(
     A null or wordless text is linked with nothing, and so is a row with a null id, which is kept. Rows that share
     an id are one document, with the links of all their texts. Other columns are ignored.
     """
-    roots = _roots(docs, similarity, id_column, text_column)
+    roots = group_roots(docs, similarity, id_column, text_column)
     set_size = text_function(lambda texts: pa.array(ShingleSets.of(texts, similarity.shingle_words).sizes), "long")
     sizes = docs.select(
         column(id_column).cast("long").alias("node"), set_size(column(text_column).cast("string")).alias("n_shingles")
@@ -93,11 +93,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the rows that ``find_near_duplicates`` keeps, with all their columns unchanged."""
     node = unused_name(docs, "node")
-    dropped = _roots(docs, similarity, id_column, text_column).for_join().select(F.col("node").alias(node))
+    dropped = group_roots(docs, similarity, id_column, text_column).for_join().select(F.col("node").alias(node))
     return docs.join(dropped, column(id_column).cast("long") == F.col(node), "left_anti")
 
 
-def _roots(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> Sized:
+def group_roots(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> Sized:
+    """Return as ``node`` each id that is linked to a lesser one, and as ``root`` the least id of its group."""
     texts = docs.select(column(id_column).cast("long"), column(text_column).cast("string")).toDF("doc_id", "text")
     signed = _signed_candidates(texts.where(F.col("doc_id").isNotNull()), similarity)
     firsts = signed.groupBy("fingerprint").agg(F.min("row_no").alias("first_row"), F.min("doc_id").alias("first_id"))

@@ -7,12 +7,12 @@ cannot shift much, and it rejects nothing where all documents are alike.
 
 A model finds even noise easy once it has learned from it, and one that has not is baffled by a mere quotation. So
 each half of the corpus gets a model, and a text's perplexity is the geometric mean under both. Copies and near
-copies make a text easier still, so one that has any has no lower bound. Its whole family counts as one document in
-the medians, which it could otherwise take over.
+copies would make a text easier still, and could take over the medians. So a family, the confirmed near duplicates
+within one language, counts as one document in both the models and the medians. Every member is held to both bounds.
 """
 
 import string
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.arrays import covered, mix, offsets_of, owners, ranges, sums, window_hashes
+from offcentre.llm.arrays import covered, mix, owners, ranges, sums, window_hashes
 from offcentre.llm.frames import identity, stored, unused_name
 from offcentre.llm.kneser_ney import NgramModel, fit_ngrams, score_texts
-from offcentre.llm.shingles import ShingleSets
+from offcentre.llm.near_duplicates import Similarity, group_roots
 from offcentre.llm.texts import Texts, byte_set, struct_array, text_function
-from offcentre.operators.joins import lookup, measured
+from offcentre.operators.joins import Sized, lookup, matching, measured, not_matching
 from offcentre.sources.local import small_table
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -36,9 +36,6 @@ _TOKEN_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(
 _LINE_BYTES = ~byte_set(b"\n")
 _REPEAT_WORDS = 5
 
-# A text's least window hash in each of three orders. Near copies are all but sure to share one.
-_FAMILY_KEYS = ["first_minimum", "second_minimum", "third_minimum"]
-
 # The standard deviation of a normal distribution, in median deviations.
 _SIGMA_PER_MEDIAN_DEVIATION = 1.4826
 
@@ -75,7 +72,7 @@ def judge_quality(
     a word that equal an earlier line) and ``n_repeat_words`` (words in any five-word window that occurs twice).
     ``base_failed`` says that the text is too short or too repetitive, and ``kept`` that it is neither and that its
     ``log_perplexity`` is between ``band_low`` and ``band_high``. A ``model`` of other, trusted documents may be given;
-    otherwise all of ``docs`` are counted, half by half.
+    otherwise ``docs`` are counted half by half, each family of ``family_size`` copies by its shortest text.
 
     A null or empty text has no words and no perplexity, and fails. Null is a language of its own. Where a text has
     no perplexity or no band, the other rules decide. Rows with a null or repeated id, and repeated rows, each get
@@ -86,11 +83,14 @@ def judge_quality(
         column(language_column).cast("string").alias("lang"),
         column(text_column).cast("string").alias("text"),
     )
+    texts = texts.withColumn("node", F.xxhash64("doc_id", "lang", "variant", "text"))
+    copies = _copies(texts)
     languages = [F.col("lang")]
     if model is None:
-        model = fit_ngrams(texts.withColumn("lang", F.concat_ws(" ", F.pmod(F.xxhash64("text"), F.lit(2)), "lang")))
+        halves = texts.withColumn("lang", F.concat_ws(" ", F.pmod(F.xxhash64("text"), F.lit(2)), "lang"))
+        model = fit_ngrams(_one_per_family(halves.select("node", "lang", "text"), copies))
         languages = [F.concat_ws(" ", F.lit(half), "lang") for half in (0, 1)]
-    fields = ", ".join(f"{name} long" for name in [*STATISTICS, "n_tokens", *_FAMILY_KEYS])
+    fields = ", ".join(f"{name} long" for name in [*STATISTICS, "n_tokens"])
     carried = [*map(F.col, texts.drop("text").columns), text_function(_statistics, fields)("text").alias("statistics")]
     scored = score_texts(texts, model, languages, carried).select("*", "statistics.*")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -99,7 +99,7 @@ def judge_quality(
         "log_perplexity": F.when(F.col("n_words") > 0, -F.col("log_probability") / F.col("n_tokens")),
     }
     scored = stored(scored.withColumns(measures).drop("statistics"), "perplexities")
-    banded = _with_bands(_with_family_sizes(scored), rules)
+    banded = _with_bands(_with_family_sizes(scored, copies), rules)
     in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))
 
@@ -120,14 +120,32 @@ def drop_low_quality(
     return docs.join(measured(stored(rejected, "rejected")).for_join(), own == F.col(key), "left_anti")
 
 
-def _with_family_sizes(scored: DataFrame) -> DataFrame:
-    """Replace the family keys by ``family_size``, the most documents that share one of them."""
-    sizes = scored.select(F.explode(F.array(_FAMILY_KEYS)).alias("key")).dropna().groupBy("key").count()
-    sizes = measured(stored(sizes.where(F.col("count") > 1), "family-sizes"))
-    for key in _FAMILY_KEYS:
-        scored = lookup(scored, replace(sizes, rows=sizes.rows.toDF(key, "size")), [key])
-        scored = scored.withColumn(key, F.col("size")).drop("size")
-    return stored(scored.withColumn("family_size", F.greatest(F.lit(1), *_FAMILY_KEYS)).drop(*_FAMILY_KEYS), "families")
+def _copies(texts: DataFrame) -> Sized:
+    """List each ``node`` in a family of several rows, with its own ``n_rows`` and whether it ``stands_in`` for all."""
+    roots = group_roots(texts, Similarity(), "node", "text")
+    nodes = texts.groupBy("node", "lang", F.octet_length("text").alias("n_bytes")).agg(F.count("*").alias("n_rows"))
+    members = lookup(stored(nodes, "distinct-rows"), roots, ["node"])
+    members = members.withColumn("family", F.xxhash64(F.coalesce("root", "node"), "lang"))
+    # The shortest text stands in, because one that repeats another many times over is also its near duplicate.
+    shortest = F.min(F.struct("n_bytes", "node")).node
+    families = members.groupBy("family").agg(F.sum("n_rows").alias("family_size"), shortest.alias("shortest"))
+    families = measured(stored(families.where(F.col("family_size") > 1), "family-sizes"))
+    stands_in = (F.col("node") == F.col("shortest")).alias("stands_in")
+    copies = members.join(families.for_join(), "family").select("node", "n_rows", "family_size", stands_in)
+    return measured(stored(copies, "family-members"))
+
+
+def _one_per_family(texts: DataFrame, copies: Sized) -> DataFrame:
+    """Keep the rows without copies and one row of each family. Only a stand-in whose row is repeated is grouped."""
+    stands_in, is_repeated = F.col("stands_in"), F.col("n_rows") > 1
+    single = not_matching(texts, measured(copies.rows.where(~stands_in | is_repeated).select("node")), ["node"])
+    repeated = measured(copies.rows.where(stands_in & is_repeated).select("node"))
+    return single.union(matching(texts, repeated, ["node"]).distinct()) if repeated.n_rows else single
+
+
+def _with_family_sizes(scored: DataFrame, copies: Sized) -> DataFrame:
+    sized = lookup(scored, copies, ["node"]).fillna(1, "family_size")
+    return stored(sized.drop("node", "n_rows", "stands_in"), "families")
 
 
 def _with_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
@@ -136,8 +154,8 @@ def _with_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     centred = _with_median(scored, surprise, "centre", rules)
     spread = _with_median(centred, F.abs(surprise - F.col("centre")) / widening, "deviation", rules)
     sigma = widening * F.greatest(_SIGMA_PER_MEDIAN_DEVIATION * F.col("deviation"), F.lit(rules.least_sigma))
-    lowest = F.when(F.col("family_size") == 1, F.col("centre") - rules.sigmas_below * sigma).otherwise(0.0)
-    band = {"band_low": lowest, "band_high": F.col("centre") + rules.sigmas_above * sigma}
+    centre = F.col("centre")
+    band = {"band_low": centre - rules.sigmas_below * sigma, "band_high": centre + rules.sigmas_above * sigma}
     return spread.withColumns(band).drop("centre", "deviation")
 
 
@@ -176,11 +194,4 @@ def _statistics(strings: pa.Array) -> pa.StructArray:
         n_dup_lines=sums(has_word & is_seen, lines.offsets),
         n_repeat_words=sums(covered(repeated, repeated + _REPEAT_WORDS, len(words.starts)), words.offsets),
         n_tokens=np.maximum(texts.words(_TOKEN_BYTES).counts, 1),
-        **_family_keys(windows, n_windows),
     )
-
-
-def _family_keys(windows: np.ndarray, n_windows: np.ndarray) -> dict[str, pa.Array]:
-    minima = np.zeros((len(_FAMILY_KEYS), len(n_windows)), np.int64)
-    minima[:, n_windows > 0] = ShingleSets(windows, offsets_of(n_windows)).minima(len(_FAMILY_KEYS)).T
-    return {key: pa.array(values, mask=n_windows == 0) for key, values in zip(_FAMILY_KEYS, minima, strict=True)}

@@ -63,6 +63,34 @@ def test_masses_of_copies_neither_move_the_band_nor_fall_below_it(spark, any_bou
     assert [row.doc_id for row in judge_quality(documents(spark, rows, FIELDS)).collect() if not row.kept] == [0]
 
 
+def test_filler_falls_below_the_band_whether_distinct_or_copied(spark):
+    # The filler is made up for the test. With so few words, distinct texts share some phrases.
+    def filler(seed):
+        return " ".join(random.Random(seed).choices(["kaka", "lolo", "mimi", "nene", "susu", "zozo", "anan"], k=300))
+
+    clean = [prose(no, 400) for no in range(120)] + [prose("copied", 400)] * 100
+    clean += [prose("varied", 400) + " " + prose(no, 3) for no in range(100)]
+    junk = [filler(no) for no in range(30)] + [filler("copied")] * 50 + [filler("twice")] * 2
+    junk += [filler("varied") + " " + prose(no, 1) for no in range(20)]
+    rows = [(no, text, "one") for no, text in enumerate(clean + junk)]
+    verdicts = judge_quality(documents(spark, rows, FIELDS)).toPandas()
+    assert sorted(verdicts.doc_id[verdicts.kept]) == list(range(len(clean)))
+    assert (verdicts.log_perplexity < verdicts.band_low).sum() == len(junk)
+    assert verdicts.base_failed.sum() < 5
+
+
+def test_copies_change_no_perplexity_or_band_whatever_their_ids(spark):
+    def measures(rows):
+        verdicts = judge_quality(documents(spark, rows, FIELDS)).collect()
+        assert len(verdicts) == len(rows)
+        names = ("log_perplexity", "band_low", "band_high")
+        return {(row.lang, row.variant, name): row[name] for row in verdicts for name in names}
+
+    rows = [(no, prose(no, 200), language) for no in range(21) for language in ("one", None)]
+    copies = [rows[0], (None, prose(1, 200), None)] * 20 + [(no, prose(2, 200), "one") for no in range(40)]
+    assert measures(rows + copies) == approx(measures(rows))
+
+
 def test_statistics_of_odd_rows_and_at_the_limits(spark):
     refrain = prose("refrain", 5)
     limits = {
