@@ -14,14 +14,15 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offcentre.functions.names import column
-from offcentre.llm.frames import prepare_workers, valid_text
+from offcentre.llm.frames import prepare_workers, stored, valid_text
 from offcentre.llm.texts import SLICE_BYTES, slices
+from offcentre.operators.joins import matching, measured, not_matching
 
 
 class Message(NamedTuple):
@@ -78,9 +79,9 @@ def format_conversations(
     """Render conversations that are stored as one row per turn. ``columns`` names their four columns.
 
     Returns ``conv_id``, the ``text``, the span of each of its ``turns``, a ``loss_mask`` that covers just the texts
-    of the ``trained_roles``, and ``rewrites_history``. Each block of ``max_turns`` turn numbers is a part with a row
-    of its own, and a block with more rows than that is cut again, so a huge conversation is neither held nor
-    rendered by one task. Parts are in order by ``first_turn`` and then ``part_no``.
+    of the ``trained_roles``, and ``rewrites_history``. A conversation of up to ``max_turns`` rows is rendered whole,
+    however its turns are numbered. A longer one is cut after every ``max_turns`` rows, so that it is neither held nor
+    rendered by one task. Each part is a row, numbered from 0 by ``part_no``, and is rendered without the others.
 
     Turns are ordered by number, null last, then by role and text; repeated rows are all rendered. A null role or
     text is empty, and the rows with a null id are one conversation. Other columns are ignored.
@@ -94,12 +95,11 @@ def format_conversations(
         column(turn).cast("long").alias("turn"),
         valid_text(role).alias("role"),
         valid_text(text).alias("text"),
-    ).withColumn("block", F.expr(f"turn div {max_turns}"))
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("turn"), "role", "text"
     )
+    dealt = _with_part_numbers(rows, max_turns).repartition("conv_id", "part_no")
+    ordered = dealt.sortWithinPartitions("conv_id", "part_no", F.asc_nulls_last("turn"), "role", "text")
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(_FORMATTED_FIELDS)])
-    render = partial(_parts, template, frozenset(trained_roles), max_turns)
+    render = partial(_parts, template, frozenset(trained_roles))
     return ordered.mapInArrow(lambda batches: _in_batches(render(batches), to_arrow_schema(schema)), schema)
 
 
@@ -138,22 +138,40 @@ def _escaped(text: str) -> str:
     return text.replace("\\", "\\\\").replace("##", "#\\#").replace("</turn>", "<\\/turn>")
 
 
-def _parts(
-    template: Template, trained_roles: Collection[str], max_turns: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
+def _with_part_numbers(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Append ``part_no``, a row's position in its conversation divided by ``max_turns``.
+
+    Only long conversations need positions. Their rows are ranked within blocks of turn numbers and the sizes of
+    the earlier blocks are added, so that no task has to sort the texts of a whole conversation.
+    """
+    sizes = rows.groupBy("conv_id").count()
+    long = measured(stored(sizes.where(F.col("count") > max_turns).select("conv_id"), "long-conversations"))
+    whole = not_matching(rows, long, ["conv_id"]).withColumn("part_no", F.lit(0))
+    if not long.n_rows:
+        return whole
+    block = F.struct("conv_id", F.expr(f"turn div {max_turns}").alias("block_no"))
+    blocked = matching(rows, long, ["conv_id"]).withColumn("block", block)
+    so_far = F.sum("count").over(Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.block_no")))
+    offsets = blocked.groupBy("block").count().select("block", (so_far - F.col("count")).alias("n_before"))
+    rank = F.row_number().over(Window.partitionBy("block").orderBy("turn", "role", "text"))
+    ranked = blocked.withColumn("rank", rank).join(measured(stored(offsets, "turn-offsets")).for_join(), "block")
+    return whole.union(ranked.select(*rows.columns, F.expr(f"(n_before + rank - 1) div {max_turns}").cast("int")))
+
+
+def _parts(template: Template, trained_roles: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in slices(batches) for row in batch.to_pylist())
-    for (conv_id, _), block in groupby(rows, itemgetter("conv_id", "block")):
-        for part_no, part in enumerate(batched(block, max_turns)):
-            text, spans, rewrites = locate_turns(template, [Message(row["role"], row["text"]) for row in part])
-            yield {
-                "conv_id": conv_id,
-                "first_turn": part[0]["turn"],
-                "part_no": part_no,
-                "text": text,
-                "turns": spans,
-                "loss_mask": [(span.text_start, span.text_end) for span in spans if span.role in trained_roles],
-                "rewrites_history": rewrites,
-            }
+    for (conv_id, part_no), group in groupby(rows, itemgetter("conv_id", "part_no")):
+        part = list(group)
+        text, spans, rewrites = locate_turns(template, [Message(row["role"], row["text"]) for row in part])
+        yield {
+            "conv_id": conv_id,
+            "first_turn": part[0]["turn"],
+            "part_no": part_no,
+            "text": text,
+            "turns": spans,
+            "loss_mask": [(span.text_start, span.text_end) for span in spans if span.role in trained_roles],
+            "rewrites_history": rewrites,
+        }
 
 
 def _in_batches(parts: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

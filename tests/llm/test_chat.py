@@ -65,6 +65,30 @@ def test_turns_that_a_template_forgets_get_empty_spans():
     assert texts_of(output, spans) == ["", "", "", "a"]
 
 
+def test_a_rewriting_template_is_detected_however_turns_are_numbered(spark):
+    def template(messages):
+        *earlier, last = (f"{role}: {text}\n" for role, text in messages)
+        return "<s>" + "".join(earlier).replace("[hm] ", "") + last
+
+    numberings = {1: [0, 1000, 2000, 3000], 2: [510, 511, 512, 513], None: [-(2**40), 0, 2**40, None]}
+    rows = [(no, turn, *one) for no, turns in numberings.items() for turn, one in zip(turns, DIALOGUE, strict=True)]
+    parts = format_conversations(documents(spark, rows[::-1], FIELDS), template)
+    expected = [(no, template(DIALOGUE), True) for no in numberings]
+    assert in_any_order(parts.select("conv_id", "text", "rewrites_history").collect()) == in_any_order(expected)
+
+
+def test_long_conversations_are_cut_by_position(spark, any_bounds):
+    numberings = {1: [-9, -1, 0, 3, 3, 3, 4, 900, 2**40, None], 2: [0, 10, 20, 30], None: [1, 50, *[None] * 7]}
+    rows, expected = [], []
+    for no, turns in numberings.items():
+        messages = [Message("user", f"{place:02d}") for place in range(len(turns))]
+        rows += [(no, turn, *message) for turn, message in zip(turns, messages, strict=True)]
+        for part_no, first in enumerate(range(0, len(turns), 4)):
+            expected.append((no, part_no, turns[first], chat.marked_turns(messages[first : first + 4])))
+    parts = format_conversations(documents(spark, rows[::-1], FIELDS), max_turns=4)
+    assert in_any_order(parts.select("conv_id", "part_no", "first_turn", "text").collect()) == in_any_order(expected)
+
+
 def test_odd_and_huge_conversations_are_read_back(spark):
     conversations = {
         1: [(-3, "system", "s"), (0, "assistant", "tie"), (0, "user", "x"), (0, "user", "x"), (None, "user", "last")],
