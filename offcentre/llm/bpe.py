@@ -5,10 +5,10 @@ the middle of a pre-token, but the split pattern never looks back: once two scan
 from there on. The chunks are stitched at such boundaries, and the pre-tokens are then merged into ids.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,18 @@ from offcentre.functions.names import column
 from offcentre.llm.arrays import offsets_of
 from offcentre.llm.frames import prepare_workers, valid_text
 from offcentre.llm.merges import Merges
-from offcentre.llm.pre_tokens import SPLIT_PATTERN, split
+from offcentre.llm.pre_tokens import SPLIT_PATTERN, cut_before, split
 from offcentre.llm.texts import Texts, list_array, slices, text_function
 
 # How far the pattern looks past the end of a match. Boundaries nearer to the end of a chunk may be false.
 _LOOKAHEAD_CHARS = 2
 
+# Text that is encoded at once. The more it is, the more of its pre-tokens are repeats that need no merging.
+_ENCODED_BYTES = 2 << 20
+
+# Where a chunk starts in its text, its own text, and the lengths of its pre-tokens.
+type Chunk = tuple[int, str, Sequence[int]]
+
 
 def encode(
     docs: DataFrame,
@@ -49,7 +55,7 @@ def encode(
     is_long = F.coalesce(F.octet_length(column(text_column)), F.lit(0)) > chunk_chars
     columns = [column(id_column).cast("long").alias("doc_id"), valid_text(text_column).alias("text")]
 
-    encode_whole = text_function(lambda texts: merges.value.encode(split(texts)), "array<int>", 2 << 20)
+    encode_whole = text_function(lambda texts: merges.value.encode(split(texts)), "array<int>", _ENCODED_BYTES)
     short = docs.where(~is_long).select(columns).select("doc_id", encode_whole("text").alias("token_ids"))
 
     cut = partial(_chunks, chunk_chars, overlap_chars)
@@ -65,8 +71,9 @@ def encode(
     )
     long = (
         chunks.withColumn("lengths", text_function(_pre_token_lengths, "array<int>")("text"))
-        .groupBy("doc_id", "text_hash")
-        .applyInArrow(lambda group: _encode_chunks(merges, group), "doc_id long, n_copies long, token_ids array<int>")
+        .repartition("doc_id", "text_hash")
+        .sortWithinPartitions("doc_id", "text_hash", "start")
+        .mapInArrow(partial(_encode_chunks, merges), "doc_id long, n_copies long, token_ids array<int>")
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "n_copies")))
     )
     return short.unionByName(long.select("doc_id", "token_ids"))
@@ -91,8 +98,13 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes], ids_column: str = "toke
     return rows.withColumn("decoded", joined_bytes(column(ids_column)))
 
 
-def stitch(chunks: Sequence[tuple[int, str, Sequence[int]]]) -> Iterator[list[str]]:
-    """Yield a text's pre-tokens, chunk by chunk, from each chunk's start, text and pre-token lengths.
+def stitch(chunks: Sequence[Chunk]) -> Iterator[list[str]]:
+    """Yield a text's pre-tokens, chunk by chunk, from each chunk's start, text and pre-token lengths."""
+    return (pre_tokens.to_pylist() for pre_tokens in _stitched(chunks))
+
+
+def _stitched(chunks: Sequence[Chunk]) -> Iterator[pa.StringArray]:
+    """Yield the pre-tokens that each chunk adds to those before it.
 
     Where an overlap holds no shared boundary, as inside a very long word, the text is scanned on from the
     last certain boundary until it meets one of the next chunk's.
@@ -101,15 +113,17 @@ def stitch(chunks: Sequence[tuple[int, str, Sequence[int]]]) -> Iterator[list[st
     text += chunks[-1][1]
     position = 0
     for start, chunk, lengths in chunks:
-        boundaries = list(accumulate(lengths, initial=start))
+        boundaries = start + offsets_of(lengths)
         if start + len(chunk) < len(text):
-            del boundaries[bisect_left(boundaries, start + len(chunk) - _LOOKAHEAD_CHARS) :]
+            boundaries = boundaries[boundaries < start + len(chunk) - _LOOKAHEAD_CHARS]
         agreed = [position]
-        while (place := bisect_left(boundaries, agreed[-1])) < len(boundaries) and boundaries[place] != agreed[-1]:
+        while (place := boundaries.searchsorted(agreed[-1])) < len(boundaries) and boundaries[place] != agreed[-1]:
             agreed.append(SPLIT_PATTERN.match(text, agreed[-1]).end())
-        agreed += boundaries[place + 1 :]
-        position = agreed[-1]
-        yield [text[first:end] for first, end in pairwise(agreed)]
+        agreed = np.concatenate([agreed, boundaries[place + 1 :]])
+        opens = np.zeros(agreed[-1] - position, bool)
+        opens[agreed[:-1] - position] = True
+        yield cut_before(Texts.of(pa.array([text[position : agreed[-1]]], pa.string())), opens).flatten()
+        position = int(agreed[-1])
 
 
 def _pre_token_lengths(texts: pa.Array) -> pa.ListArray:
@@ -127,8 +141,33 @@ def _chunks(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBat
         )
 
 
-def _encode_chunks(merges: Broadcast, group: pa.Table) -> pa.Table:
-    chunks = [(row["start"], row["text"], row["lengths"]) for row in group.sort_by("start").to_pylist()]
-    encoded = (merges.value.encode(pa.array([pre_tokens], pa.list_(pa.string()))) for pre_tokens in stitch(chunks))
-    ids = pa.concat_arrays([part.flatten() for part in encoded])
-    return group.select(["doc_id", "n_copies"])[:1].append_column("token_ids", list_array(ids, np.array([0, len(ids)])))
+def _encode_chunks(merges: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stitch chunks that come in order, and merge the pre-tokens of many texts at once."""
+    waiting, n_bytes = [], 0
+    for (doc_id, _, n_copies), group in groupby(_keyed_chunks(batches), itemgetter(0)):
+        pre_tokens = pa.concat_arrays(list(_stitched([chunk for _, chunk in group])))
+        waiting.append((doc_id, n_copies, pre_tokens))
+        n_bytes += pc.sum(pc.binary_length(pre_tokens)).as_py()
+        if n_bytes >= _ENCODED_BYTES:
+            yield _encoded(merges.value, waiting, n_bytes)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield _encoded(merges.value, waiting, n_bytes)
+
+
+def _keyed_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Chunk]]:
+    for batch in batches:
+        for row, lengths in zip(batch.drop_columns("lengths").to_pylist(), batch["lengths"], strict=True):
+            chunk = row["start"], row["text"], lengths.values.to_numpy()
+            yield (row["doc_id"], row["text_hash"], row["n_copies"]), chunk
+
+
+def _encoded(merges: Merges, texts: Sequence[tuple[int | None, int, pa.Array]], n_bytes: int) -> pa.RecordBatch:
+    """Merge in several lots if a text is very long, so that it does not enlarge the working arrays."""
+    doc_ids, n_copies, by_text = zip(*texts, strict=True)
+    pre_tokens, edges = pa.concat_arrays(by_text), offsets_of(list(map(len, by_text)))
+    lot_edges = np.linspace(0, len(pre_tokens), max(1, n_bytes // _ENCODED_BYTES) + 1, dtype=np.int64)
+    lots = [merges.encode(list_array(pre_tokens, edges.clip(first, end))) for first, end in pairwise(lot_edges)]
+    n_ids = sum(lot.value_lengths().to_numpy() for lot in lots)
+    token_ids = list_array(pa.concat_arrays([lot.flatten() for lot in lots]), offsets_of(n_ids))
+    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "n_copies": n_copies, "token_ids": token_ids})

@@ -2,20 +2,28 @@
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offcentre.llm.arrays import offsets_of, ranges
+from offcentre.llm.arrays import GOLDEN, offsets_of, ranges
 from offcentre.llm.texts import Texts, list_array
 
 # Pre-tokens of up to this many bytes are merged side by side, and longer ones one at a time.
 _SHORT_BYTES = 48
 
-# Stands for no token, and for the rank of a pair that does not merge.
-_NONE = np.iinfo(np.int32).max
+# Short pre-tokens are merged with others of a like length: these are the greatest lengths of their classes.
+_WIDTHS = (8, 12, 16, _SHORT_BYTES)
+
+# Bytes that are merged side by side, few enough for their working arrays to stay in a processor's cache.
+_MERGED_BYTES = 1 << 17
+
+# Stands for no token, and for the rank of a pair that does not merge. A rank and a place fit 32 bits together.
+_NONE = np.iinfo(np.int32).max // _SHORT_BYTES - 1
 
 
 class Merges:
@@ -25,14 +33,15 @@ class Merges:
         ranks = {piece: rank for rank, piece in enumerate(vocabulary) if piece}
         self._vocabulary = pa.array(vocabulary, pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._rank_of_pair = {
+        rank_of_pair = {
             ranks[piece[:cut]] << 32 | ranks[piece[cut:]]: rank
             for piece, rank in ranks.items()
             for cut in range(1, len(piece))
             if piece[:cut] in ranks and piece[cut:] in ranks
         }
-        self._pairs = pd.Index(list(self._rank_of_pair), np.int64)
-        self._ranks = np.array([*self._rank_of_pair.values(), _NONE], np.int32)
+        self._pairs = np.array(list(rank_of_pair), np.int64)
+        self._ranks = np.array([*rank_of_pair.values(), _NONE], np.int32)
+        self._two_byte_ranks = np.array([ranks.get(two.to_bytes(2), _NONE) for two in range(1 << 16)], np.int32)
 
     def encode(self, pre_tokens: pa.ListArray) -> pa.ListArray:
         """Turn lists of pre-tokens into lists of ids. Each distinct pre-token is merged once."""
@@ -48,40 +57,55 @@ class Merges:
         whole = pc.index_in(pre_tokens, self._vocabulary).fill_null(_NONE).to_numpy()
         is_token = whole != _NONE
         ids[starts[is_token]], n_ids[is_token] = whole[is_token], 1
-        self._merge_short(ids, starts, n_ids)
+        pair_ranks = self._two_byte_ranks.take(texts.data.astype(np.uint16) << 8 | np.roll(texts.data, -1))
+        for narrower, width in pairwise((1, *_WIDTHS)):
+            fitting, step = np.flatnonzero((n_ids > narrower) & (n_ids <= width)), _MERGED_BYTES // width
+            for first in range(0, len(fitting), step):
+                rows = fitting[first : first + step]
+                n_ids[rows] = self._merge_short(ids, pair_ranks, starts[rows], n_ids[rows])
         for row in np.flatnonzero(n_ids > _SHORT_BYTES):
             result = self._merge_long(ids[starts[row] : starts[row] + n_ids[row]].tolist())
             ids[starts[row] : starts[row] + len(result)], n_ids[row] = result, len(result)
         return list_array(ids[ranges(starts, n_ids)], offsets_of(n_ids))
 
-    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, n_ids: np.ndarray) -> None:
-        """Merge in place. Pre-tokens of one width form a matrix, and join the next narrower one after a merge."""
-        rows = np.empty(0, np.int64)
-        symbols = ranks = np.empty((0, _SHORT_BYTES + 1), np.int32)
-        for width in range(_SHORT_BYTES, 1, -1):
-            joining = np.flatnonzero(n_ids == width)
-            # A last column without a token stands beyond both ends of a row.
-            fresh = np.full((len(joining), width + 1), _NONE, np.int32)
-            fresh[:, :width] = ids[starts[joining, None] + np.arange(width)]
-            rows, symbols = np.concatenate([rows, joining]), np.concatenate([symbols, fresh])
-            ranks = np.concatenate([ranks, self._pair_ranks(fresh, np.roll(fresh, -1, axis=1))])
-
-            best = ranks.argmin(axis=1)
-            token = ranks[np.arange(len(rows)), best]
-            done = token == _NONE
-            ids[starts[rows[done], None] + np.arange(width)], n_ids[rows[done]] = symbols[done, :width], width
-
-            stays = ~done[:, None] & (np.arange(width + 1) != best[:, None] + 1)
-            symbols, ranks = symbols[stays].reshape(-1, width), ranks[stays].reshape(-1, width)
-            rows, best, token = rows[~done], best[~done], token[~done]
-            each = np.arange(len(rows))
-            symbols[each, best] = token
-            ranks[each, best - 1] = self._pair_ranks(symbols[each, best - 1], token)
-            ranks[each, best] = self._pair_ranks(token, symbols[each, best + 1])
+    def _merge_short(
+        self, ids: np.ndarray, pair_ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Merge in place, and return the new lengths. Each pre-token is a column of cells, linked up and down."""
+        # A last row without a token stands beyond the end of every column.
+        places, n_columns = np.arange(lengths.max() + 1, dtype=np.int32)[:, None], len(starts)
+        sources = starts + places
+        symbol_grid = np.where(places < lengths, ids.take(sources, mode="clip"), _NONE)
+        key_grid = np.where(places < lengths - 1, pair_ranks.take(sources, mode="clip"), _NONE) * _SHORT_BYTES + places
+        symbols, keys = symbol_grid.ravel(), key_grid.ravel()
+        before, after = np.arange(-n_columns, len(keys) - n_columns), np.arange(n_columns, len(keys) + n_columns)
+        while len(columns := np.flatnonzero((best := key_grid.min(axis=0)) < _NONE * _SHORT_BYTES)):
+            token, place = np.divmod(best[columns], _SHORT_BYTES)
+            left = place * n_columns + columns
+            previous, right = before[left], after[left]
+            following = after[right]
+            symbols[left], symbols[right], keys[right] = token, _NONE, _NONE * _SHORT_BYTES
+            after[left], before[following] = following, left
+            keys[left] = self._pair_ranks(token, symbols[following]) * _SHORT_BYTES + place
+            previous, token = previous[place > 0], token[place > 0]
+            keys[previous] = self._pair_ranks(symbols[previous], token) * _SHORT_BYTES + previous // n_columns
+        is_left = symbol_grid != _NONE
+        n_left = is_left.sum(axis=0)
+        ids[ranges(starts, n_left)] = symbol_grid.T[is_left.T]
+        return n_left
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        return self._ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+        return self._ranks[self._pair_index.get_indexer(pairs.view(np.uint64) * GOLDEN)]
+
+    @cached_property
+    def _pair_index(self) -> pd.Index:
+        """The pairs are scrambled one to one, because as they are they crowd a few slots of a hash table."""
+        return pd.Index(self._pairs.view(np.uint64) * GOLDEN)
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks[:-1].tolist(), strict=True))
 
     def _merge_long(self, symbols: list[int]) -> list[int]:
         """Merge through a heap over a linked list, so that a pre-token of any length takes n log n steps."""

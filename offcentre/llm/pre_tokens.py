@@ -4,10 +4,16 @@ That is the version by which ``tiktoken`` splits. The ``regex`` package knows la
 a text with a newly encoded letter other ids than the model will get from its own tokenizer.
 """
 
+from functools import cache
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from offcentre.llm.arrays import offsets_of
+from offcentre.llm.texts import Texts, list_array
+
 # The code points that ``regex`` takes for letters, and for digits, but Unicode 16 does not.
 _LATER_LETTERS = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
@@ -20,18 +26,61 @@ _LATER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 
 _LATER = regex.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), f"[{_LATER_LETTERS}{_LATER_DIGITS}]")
 
-# The published split pattern of GPT-2 vocabularies, and the same with the later characters as symbols.
-_PUBLISHED_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_LETTERS, _DIGITS = rf"[\p{{L}}--{_LATER}]+", rf"[\p{{N}}--{_LATER}]+"
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+
+# The published split pattern of GPT-2 vocabularies, with the later characters as symbols.
 SPLIT_PATTERN = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--{_LATER}]+| ?[\p{{N}}--{_LATER}]+| ?[[^\s\p{{L}}\p{{N}}]{_LATER}]+"
-    r"|\s+(?!\S)|\s+",
+    "|".join(_CONTRACTIONS) + rf"| ?{_LETTERS}| ?{_DIGITS}| ?[[^\s\p{{L}}\p{{N}}]{_LATER}]+|\s+(?!\S)|\s+",
     regex.VERSION1,
 )
 
+_SYMBOL, _LETTER, _DIGIT, _BLANK = range(4)
+
 
 def split(texts: pa.Array) -> pa.ListArray:
-    """Return the matches of ``SPLIT_PATTERN`` in non-null texts, by the faster pattern wherever both agree."""
-    has_later = pc.match_substring_regex(texts, _LATER).to_pylist()
-    patterns = (SPLIT_PATTERN if flag else _PUBLISHED_PATTERN for flag in has_later)
-    matches = [pattern.findall(text) for pattern, text in zip(patterns, texts.to_pylist(), strict=True)]
-    return pa.array(matches, pa.list_(pa.string()))
+    """Return the matches of ``SPLIT_PATTERN`` in non-null texts.
+
+    Whether a match starts at a character depends only on its near neighbours, so all are decided at once.
+    """
+    whole = Texts.of(texts)
+    points = np.frombuffer(str(whole.data, "utf-8").encode("utf-32-le"), "<u4")
+    kinds = _kinds()[points]
+    is_edge = np.zeros(len(points) + 1, bool)
+    is_edge[offsets_of(pc.utf8_length(texts).to_numpy())] = True
+    opens = is_edge.copy()
+    opens[1:-1] |= kinds[1:] != kinds[:-1]
+
+    # The last blank before anything else leaves its run, and if it is a space it joins what follows.
+    is_last_blank = (kinds[:-1] == _BLANK) & (kinds[1:] != _BLANK) & ~is_edge[1:-1]
+    opens[:-2] |= is_last_blank
+    opens[1:-1] &= ~(is_last_blank & (points[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero(opens[:-1] & (points == ord("'")))
+    for contraction in _CONTRACTIONS:
+        starts = apostrophes
+        for place, letter in enumerate(contraction[1:], 1):
+            starts = starts[~is_edge[starts + place]]
+            starts = starts[points[starts + place] == ord(letter)]
+        opens[starts + 1], opens[starts + len(contraction)] = False, True
+    return cut_before(whole, opens[:-1])
+
+
+def cut_before(texts: Texts, opens: np.ndarray) -> pa.ListArray:
+    """Cut texts into lists of strings, given a flag for each character. The first of every text must be flagged."""
+    is_head = texts.data & 0xC0 != 0x80
+    is_cut = np.append(is_head, True)
+    is_cut[:-1][is_head] = opens
+    cuts = np.flatnonzero(is_cut)
+    return list_array(Texts(texts.data, cuts).to_arrow().view(pa.string()), np.searchsorted(cuts, texts.offsets))
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """Tell for every code point which of the pattern's four classes it is in."""
+    characters = str(np.arange(0x110000, dtype="<u4"), "utf-32-le", "surrogatepass")
+    kinds = np.full(len(characters), _SYMBOL, np.uint8)
+    for kind, members in ((_LETTER, _LETTERS), (_DIGIT, _DIGITS), (_BLANK, r"\s+")):
+        for run in regex.finditer(members, characters, regex.VERSION1):
+            kinds[run.start() : run.end()] = kind
+    return kinds

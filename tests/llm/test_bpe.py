@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -28,6 +29,24 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, chunk_chars
     assert sum(bpe.stitch(chunks), []) == bpe.SPLIT_PATTERN.findall(text)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "'re", "'ve", "'m", "'S"]), max_size=12).map("".join)))
+def test_texts_that_are_split_together_each_give_the_matches_of_the_pattern(texts):
+    sliced = pa.array(["before'", *texts, "s"]).slice(1, len(texts))
+    assert split(sliced).to_pylist() == [bpe.SPLIT_PATTERN.findall(text) for text in texts]
+
+
+def test_splitting_makes_no_python_object_per_pre_token():
+    texts = pa.array([" a" * 500_000])
+    split(texts)
+    tracemalloc.start()
+    n_pre_tokens = len(split(texts).flatten())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_pre_tokens == 500_000
+    assert peak < 40 * n_pre_tokens
+
+
 @pytest.mark.parametrize(("category", "member"), [("L", "a"), ("N", "1")])
 def test_every_code_point_is_a_letter_or_digit_just_where_the_independent_tokenizer_says_so(category, member):
     characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
@@ -64,6 +83,35 @@ def test_the_copies_of_a_long_row_come_from_several_tasks(spark, vocabulary, set
     assert len({row.task_no for row in rows}) > 3
 
 
+def test_long_texts_are_merged_together_and_not_chunk_by_chunk(spark, vocabulary, monkeypatch):
+    n_calls = spark.sparkContext.accumulator(0)
+
+    class CountedMerges:
+        def __init__(self, merges):
+            self.value, self._merges = self, merges
+
+        def encode(self, pre_tokens):
+            n_calls.add(1)
+            return self._merges.encode(pre_tokens)
+
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: (CountedMerges if type(value) is Merges else broadcast)(value)
+    )
+    rows = [(no, prose(no, 300)) for no in range(60)]
+    result = bpe.encode(documents(spark, rows), vocabulary, chunk_chars=501).collect()
+    assert in_any_order(result) == in_any_order((no, brute.tokenizer().encode_ordinary(text)) for no, text in rows)
+    assert 0 < n_calls.value <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_text_of_several_megabytes_keeps_its_ids_among_shorter_ones(spark, vocabulary, setting):
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    rows = [(no, prose(no, 6000) * (120 if no == 3 else 1)) for no in range(8)]
+    result = bpe.encode(documents(spark, rows), vocabulary).toArrow().sort_by("doc_id")
+    expected = [brute.tokenizer().encode_ordinary(text) for _, text in rows]
+    assert [ids.values.to_numpy().tolist() for ids in result["token_ids"]] == expected
+
+
 def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
     expected = []
     for doc_id, text in sample_rows:
