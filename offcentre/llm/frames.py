@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.workspace import new_folder, ship_library, written
+from offcentre.workspace import bound_batches, new_folder, ship_library, written
 
 # What tells two input rows apart: the id, and a checksum of the text in case an id is used twice.
 IDENTITY = ["doc_id", "variant"]
@@ -14,16 +14,14 @@ IDENTITY = ["doc_id", "variant"]
 # Models hold a table per language, so this bounds their size.
 MAX_LANGUAGES = 800
 
-# Spark's own bound on an Arrow batch is 64 MB, of which a task holds several copies outside the heap.
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Text that a Python worker is sent at once.
 _BATCH_BYTES = 6 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the library to the Python workers, and bound the batches of text sent to them unless the session does."""
     ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    bound_batches(spark, _BATCH_BYTES)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

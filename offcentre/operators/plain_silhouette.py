@@ -18,7 +18,7 @@ from offcentre.functions import kernels
 from offcentre.functions.kernels import Block, Moments
 from offcentre.model import ClusterModel
 from offcentre.operators.kmeans import SEED
-from offcentre.operators.points import PointBlocks, split_by
+from offcentre.operators.points import PointBlocks
 from offcentre.operators.seeding import Candidates, summarise, with_draws
 from offcentre.sources.local import small_table
 
@@ -36,8 +36,7 @@ def estimate_plain_silhouette(
     The true mean lies between ``at_least`` and ``at_most``, and both are within ``tolerance`` of the estimate.
     Raises ``ValueError`` if proving that would take more cells than ``limits.SUMMARY_CELLS``.
     """
-    unlabelled = PointBlocks.of(rows, model.features)
-    with unlabelled.regrouped(lambda block: split_by(block, model.label(block))) as points:
+    with PointBlocks.by_label(rows, model.features, model.label) as points:
         found = points.totals([(cluster_no, Moments.of) for cluster_no in range(model.k)])
         clusters = {cluster_no: moments for cluster_no, moments in enumerate(found) if moments is not None}
         unscored = [[None] * 3] * len(clusters)
