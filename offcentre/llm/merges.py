@@ -22,6 +22,9 @@ _WIDTHS = (8, 12, 16, _SHORT_BYTES)
 # Bytes that are merged side by side, few enough for their working arrays to stay in a processor's cache.
 _MERGED_BYTES = 1 << 17
 
+# Most short pre-tokens whose ids are kept from one batch to the next.
+_REMEMBERED = 1 << 16
+
 # Stands for no token, and for the rank of a pair that does not merge. A rank and a place fit 32 bits together.
 _NONE = np.iinfo(np.int32).max // _SHORT_BYTES - 1
 
@@ -42,13 +45,28 @@ class Merges:
         self._pairs = np.array(list(rank_of_pair), np.int64)
         self._ranks = np.array([*rank_of_pair.values(), _NONE], np.int32)
         self._two_byte_ranks = np.array([ranks.get(two.to_bytes(2), _NONE) for two in range(1 << 16)], np.int32)
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._n_uses = np.zeros(0, np.int64)
 
     def encode(self, pre_tokens: pa.ListArray) -> pa.ListArray:
-        """Turn lists of pre-tokens into lists of ids. Each distinct pre-token is merged once."""
-        coded = pre_tokens.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self._encode_each(coded.dictionary).take(coded.indices)
+        """Turn lists of pre-tokens into lists of ids. Each distinct pre-token is merged once, unless it is known."""
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, pre_tokens.flatten().cast(pa.binary())]).dictionary_encode()
+        distinct, codes = coded.dictionary, coded.indices[n_known:]
+        distinct_ids = pa.concat_arrays([self._known_ids, self._encode_each(distinct[n_known:])])
+        self._remember(distinct, distinct_ids, np.bincount(codes.to_numpy(), minlength=len(distinct)))
+        ids = distinct_ids.take(codes)
         return list_array(ids.flatten(), ids.offsets.to_numpy()[offsets_of(pre_tokens.value_lengths().to_numpy())])
 
+    def _remember(self, pre_tokens: pa.BinaryArray, ids: pa.ListArray, n_uses: np.ndarray) -> None:
+        """Keep the most used short pre-tokens, the newest on a tie. Those that were known before come first."""
+        n_uses[: len(self._n_uses)] += self._n_uses
+        kept = np.flatnonzero(pc.binary_length(pre_tokens).to_numpy() <= _SHORT_BYTES)
+        if len(kept) > _REMEMBERED:
+            merits = n_uses[kept] * len(n_uses) + kept
+            kept = kept[merits >= np.partition(merits, -_REMEMBERED)[-_REMEMBERED]]
+        self._known, self._known_ids, self._n_uses = pre_tokens.take(kept), ids.take(kept), n_uses[kept]
+
     def _encode_each(self, pre_tokens: pa.BinaryArray) -> pa.ListArray:
         texts = Texts.of(pre_tokens)
         starts, n_ids = texts.offsets[:-1], texts.lengths

@@ -65,6 +65,19 @@ def test_merges_of_short_and_long_pre_tokens(vocabulary):
     assert encoded.to_pylist() == [brute.tokenizer().encode_ordinary(word) for word in words]
 
 
+def test_common_pre_tokens_are_not_merged_again_in_every_batch(vocabulary, monkeypatch):
+    monkeypatch.setattr("offcentre.llm.merges._REMEMBERED", 50, raising=False)
+    merges, merged = Merges(vocabulary), []
+    encode_each = merges._encode_each
+    monkeypatch.setattr(merges, "_encode_each", lambda some: merged.extend(some.to_pylist()) or encode_each(some))
+    for no in range(20):
+        text = prose(no, 200) + " quarzwelp" * 9 + " " + "z" * 99
+        assert merges.encode(split(pa.array([text, ""]))).to_pylist() == [brute.tokenizer().encode_ordinary(text), []]
+    assert merged.count(b" quarzwelp") == 1
+    assert merged.count(b" " + b"z" * 99) == 20
+    assert len(merges._known) == 50
+
+
 @pytest.mark.parametrize("chunk_sizes", [{}, {"chunk_chars": 501, "overlap_chars": 4}], ids=["default", "small"])
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, chunk_sizes):
     chance = random.Random(0)
