@@ -153,6 +153,7 @@ def _encode_chunks(merges: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             waiting, n_bytes = [], 0
     if waiting:
         yield _encoded(merges.value, waiting, n_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def _keyed_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Chunk]]:

@@ -14,14 +14,22 @@ IDENTITY = ["doc_id", "variant"]
 # Models hold a table per language, so this bounds their size.
 MAX_LANGUAGES = 800
 
-# Text that a Python worker is sent at once.
-_BATCH_BYTES = 6 << 20
+# Text that a Python worker is sent at once. Its reply can be many times as large, and both lie outside the heap.
+_BATCH_BYTES = 2 << 20
 
+# Vectored reads fetch a row group's whole text column at once, which takes further buffers outside the heap.
+_VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship the library to the Python workers, and bound the batches of text sent to them unless the session does."""
+
+def prepare_workers(spark: SparkSession, batch_bytes: int = _BATCH_BYTES) -> None:
+    """Ship the library to the Python workers, and have text read and sent to them in small pieces.
+
+    Settings that the application has made itself stay as they are.
+    """
     ship_library(spark)
-    bound_batches(spark, _BATCH_BYTES)
+    bound_batches(spark, batch_bytes)
+    if all(spark.conf.get(prefix + _VECTORED_READS_SETTING, None) is None for prefix in ("", "spark.hadoop.")):
+        spark.conf.set(_VECTORED_READS_SETTING, False)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

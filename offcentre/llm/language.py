@@ -68,7 +68,7 @@ def fit_languages(
     it knows no language.
     """
     spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(spark, _SLICE_BYTES)
     labelled = docs.where(column(text_column).isNotNull() & column(language_column).isNotNull())
     sizes = language_sizes(labelled, language_column)
     trie = PieceTrie(vocabulary)
@@ -103,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    prepare_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession, _SLICE_BYTES)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     slice_bytes = min(_SLICE_BYTES, _SCORED_BYTES // len(model.languages))
     predict = text_function(lambda texts: _predict(shared.value, texts), "lang_pred string, score double", slice_bytes)

@@ -22,13 +22,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offcentre.llm.arrays import changes, mix, runs
+from offcentre.llm.arrays import changes, mix, offsets_of, portions, runs
 from offcentre.llm.frames import IDENTITY, prepare_workers, shuffle_partitions
 
 # Records that a task gathers before it packs them, and that it should receive for one range of keys.
 PACKED_BYTES = 24 << 20
 RANGE_BYTES = 16 << 20
 
+# Records whose parcels are handed to Spark at once, which receives them outside the heap.
+_SENT_BYTES = 2 << 20
+
 # Most parcels that one lot of records is cut into. More ranges are reached in several hops, to keep parcels large.
 FAN_OUT = 4096
 
@@ -101,22 +104,24 @@ class Exchange:
         for part in parts:
             lot += part.view(np.uint8).data
             if len(lot) >= PACKED_BYTES:
-                yield self._parcels(lot, n_ranges)
+                yield from self._parcels(lot, n_ranges)
                 lot = bytearray()
         if lot:
-            yield self._parcels(lot, n_ranges)
+            yield from self._parcels(lot, n_ranges)
 
-    def _parcels(self, lot: bytearray, n_ranges: int) -> pa.RecordBatch:
+    def _parcels(self, lot: bytearray, n_ranges: int) -> Batches:
         """Numbers are stored byte column by byte column, which lets the constant ones compress to nothing."""
         compress, cut = zstandard.ZstdCompressor(level=3).compress, self._number_bytes
         records = self.combine(np.frombuffer(lot, self.record))
         range_nos = ((records["key"] >> 32) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
         order = np.argsort(range_nos, kind="stable")
-        starts, _ = runs(changes(range_nos[order]))
+        starts, lengths = runs(changes(range_nos[order]))
+        range_nos, members = range_nos[order[starts]].astype(np.int32), np.split(order, starts[1:])
         table = records.view(np.uint8).reshape(-1, self.record.itemsize)
-        contents = (table.take(rows, axis=0) for rows in np.split(order, starts[1:]))
-        parcels = [compress(content[:, :cut].T.tobytes() + content[:, cut:].tobytes()) for content in contents]
-        return pa.record_batch({"range_no": range_nos[order[starts]].astype(np.int32), "parcel": parcels})
+        for first, end in portions(offsets_of(lengths) * self.record.itemsize, _SENT_BYTES):
+            contents = (table.take(rows, axis=0) for rows in members[first:end])
+            parcels = [compress(content[:, :cut].T.tobytes() + content[:, cut:].tobytes()) for content in contents]
+            yield pa.record_batch({"range_no": range_nos[first:end], "parcel": parcels})
 
     def _unpacked(self, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         decompress, cut = zstandard.ZstdDecompressor().decompress, self._number_bytes

@@ -102,7 +102,10 @@ def text_function(compute: Callable[..., pa.Array], result_type: str, size: int
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
-        return pa.concat_arrays([compute(*part.columns) for part in slices([batch], size)])
+        result = pa.concat_arrays([compute(*part.columns) for part in slices([batch], size)])
+        # Workers outlive their tasks, and NumPy cannot use the freed memory that Arrow's pool holds on to.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(by_slice, result_type).asNondeterministic()
 
