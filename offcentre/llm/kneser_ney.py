@@ -16,14 +16,13 @@ from functools import partial, reduce
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.arrays import changes, mix, offsets_of, runs, sums
+from offcentre.llm.arrays import changes, mix, offsets_of, ranges, runs
 from offcentre.llm.frames import language_numbers, language_sizes, prepare_workers, stored
 from offcentre.llm.parcels import Batches
 from offcentre.llm.texts import Texts, list_array, slices, struct_array, text_function
@@ -37,6 +36,10 @@ SHARD_WEIGHTS = 200_000
 _COUNTED_BYTES = 4 << 20
 _CUT_BYTES = 1 << 17
 
+# Distinct n-grams whose counts a task adds up, and that it then hands to Spark at once; each takes 16 bytes.
+HELD_GRAMS = 1_000_000
+_SENT_GRAMS = 1 << 17
+
 # An n-gram is one number: its language, a flag for the weight of a context, its order, then up to six bytes.
 _ORDER_SHIFT, _LANGUAGE_SHIFT = 48, 52
 _LANGUAGE_BITS = 0x7FF << _LANGUAGE_SHIFT
@@ -79,9 +82,13 @@ class SortedHashes:
             return np.full(len(grams), default)
         hashes = mix(grams)
         # Searching in order keeps to the part of the array that is already in the processor's cache.
-        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
-        places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
-        return np.where(self.hashes[places] == hashes, self.values[places], np.float64(default))
+        # The leading bits give order enough, so the others carry the row, which is faster than an indirect sort.
+        row_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        order = (np.sort(hashes & ~row_bits | np.arange(len(hashes), dtype=np.uint64)) & row_bits).view(np.int64)
+        hashes, found = hashes[order], np.empty(len(hashes))
+        places = np.searchsorted(self.hashes[:-1], hashes)
+        found[order] = np.where(self.hashes[places] == hashes, self.values[places], np.float64(default))
+        return found
 
 
 @dataclass(frozen=True, eq=False)
@@ -198,19 +205,32 @@ def _shard_of(gram: Column, n_shards: int) -> Column:
     return F.pmod(F.xxhash64(gram.bitwiseAND(_SHARD_BITS)), F.lit(n_shards))
 
 
-def _grams(order: int, texts: Texts, language_nos: np.ndarray) -> np.ndarray:
-    """Return the n-gram that ends at each byte. Before a text stand bytes 255, which UTF-8 never uses."""
-    shifted = Texts(np.concatenate([np.zeros(7, np.uint8), _FOLDING.take(texts.data)]), texts.offsets)
-    grams = shifted.eights()[: len(texts.data)].view(">i8").astype(np.int64)
-    grams &= (1 << 8 * order) - 1
+def _tails(order: int, texts: Texts) -> np.ndarray:
+    """Return the ``order`` bytes that end at each byte. Before a text stand bytes 255, which UTF-8 never uses."""
+    shifted = Texts(np.concatenate([np.zeros(7, np.uint8), texts.translated(_FOLDING)]), texts.offsets)
+    tails = shifted.eights()[: len(texts.data)].view(">i8") & (1 << 8 * order) - 1
     for place in range(order - 1):
-        grams[texts.offsets[:-1][texts.lengths > place] + place] |= (1 << 8 * order) - (1 << 8 * (place + 1))
+        tails[texts.offsets[:-1][texts.lengths > place] + place] |= (1 << 8 * order) - (1 << 8 * (place + 1))
+    return tails
+
+
+def _grams(order: int, texts: Texts, language_nos: np.ndarray) -> np.ndarray:
+    """Return the n-gram that ends at each byte."""
+    grams = _tails(order, texts)
     grams |= np.repeat(language_nos << _LANGUAGE_SHIFT | order << _ORDER_SHIFT, texts.lengths)
     return grams
 
 
 def _count_grams(order: int, batches: Batches) -> Batches:
-    return (_counted(order, docs) for docs in slices(batches, _COUNTED_BYTES))
+    """Batches share most of their n-grams, so adding them up here spares Spark most of the rows."""
+    held = None
+    for docs in slices(batches, _COUNTED_BYTES):
+        held = _counted(order, docs) if held is None else _added(held, _counted(order, docs))
+        if len(held) >= HELD_GRAMS:
+            yield from _in_small_batches(held)
+            held = None
+    if held is not None:
+        yield from _in_small_batches(held)
 
 
 def _counted(order: int, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -223,6 +243,19 @@ def _counted(order: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"gram": grams[starts], "n": counts})
 
 
+def _added(one: pa.RecordBatch, other: pa.RecordBatch) -> pa.RecordBatch:
+    grams, counts = (np.concatenate([one[name].to_numpy(), other[name].to_numpy()]) for name in ("gram", "n"))
+    # Both are in order already, so a stable sort only merges them.
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    starts = np.flatnonzero(changes(grams))
+    return pa.record_batch({"gram": grams[starts], "n": np.add.reduceat(counts[order], starts)})
+
+
+def _in_small_batches(counts: pa.RecordBatch) -> Batches:
+    return (counts.slice(first, _SENT_GRAMS) for first in range(0, len(counts), _SENT_GRAMS))
+
+
 def _weights(grams: DataFrame) -> DataFrame:
     """Return each n-gram's discounted share of its context, and what each context leaves to the shorter one."""
     context = F.col("gram").bitwiseAND(~0xFF).bitwiseOR(_CONTEXT_FLAG)
@@ -254,16 +287,30 @@ def _commonest(counts: DataFrame) -> DataFrame:
 
 def _score_common(common: SortedHashes, order: int, strings: pa.Array, language_nos: np.ndarray) -> pa.StructArray:
     """Add up the log-probabilities of each text's common n-grams in all its languages, and list its other n-grams."""
+    choices, choice_nos = np.unique(language_nos, axis=0, return_inverse=True)
+    n_texts, text_bits = len(strings), len(strings).bit_length()
+    if len(choices).bit_length() + 8 * order + text_bits > 63:
+        halves = slice(n_texts // 2), slice(n_texts // 2, None)
+        return pa.concat_arrays([_score_common(common, order, strings[half], language_nos[half]) for half in halves])
     is_known = (language_nos >= 0).all(axis=1)
     texts = Texts.of(pc.if_else(is_known, strings, ""))
-    choices, choice_nos = np.unique(language_nos, axis=0, return_inverse=True)
-    gram_nos, distinct = pd.factorize(_grams(order, texts, choice_nos), size_hint=1 << 18)
-    grams = (distinct & ~_LANGUAGE_BITS)[:, None] | choices[distinct >> _LANGUAGE_SHIFT] << _LANGUAGE_SHIFT
+    # One number holds the choice of languages, the bytes and the text. Sorting these brings equal n-grams together
+    # several times faster than a hash table does, which outgrows the processor's cache.
+    keys = _tails(order, texts)
+    keys <<= text_bits
+    keys |= np.repeat(choice_nos << (8 * order + text_bits) | np.arange(n_texts), texts.lengths)
+    keys.sort()
+    text_nos = keys & (1 << text_bits) - 1
+    keys >>= text_bits
+    starts, counts = runs(changes(keys))
+    distinct, heads = keys[starts], choices.T << _LANGUAGE_SHIFT | order << _ORDER_SHIFT
+    grams = heads.take(distinct >> 8 * order, axis=1) | distinct & (1 << 8 * order) - 1
     values = common.get(grams.ravel(), np.nan).reshape(grams.shape)
-    places = np.flatnonzero(np.isnan(values).any(axis=1)[gram_nos])
-    is_rare = np.isnan(values[gram_nos[places]])
-    rare_offsets = offsets_of(is_rare.sum(axis=1))[np.searchsorted(places, texts.offsets)]
+    totals = np.bincount(text_nos, np.nansum(values, axis=0).repeat(counts), n_texts)
+    rows, rare = np.nonzero(np.isnan(values))
+    holders = text_nos[ranges(starts[rare], counts[rare])].astype(np.min_scalar_type(n_texts))
+    rare_grams = grams[rows, rare].repeat(counts[rare])[np.argsort(holders, kind="stable")]
     return struct_array(
-        log_probability=pa.array(sums(np.nansum(values, axis=1)[gram_nos], texts.offsets), mask=~is_known),
-        rare=list_array(grams[gram_nos[places]][is_rare], rare_offsets),
+        log_probability=pa.array(totals, pa.float64(), mask=~is_known),
+        rare=list_array(rare_grams, offsets_of(np.bincount(holders, minlength=n_texts))),
     )

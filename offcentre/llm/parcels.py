@@ -120,7 +120,8 @@ class Exchange:
         table = records.view(np.uint8).reshape(-1, self.record.itemsize)
         for first, end in portions(offsets_of(lengths) * self.record.itemsize, _SENT_BYTES):
             contents = (table.take(rows, axis=0) for rows in members[first:end])
-            parcels = [compress(content[:, :cut].T.tobytes() + content[:, cut:].tobytes()) for content in contents]
+            # A strided view turns into bytes several times faster by way of a copy.
+            parcels = [compress(b"".join([some[:, :cut].T.copy(), some[:, cut:].copy()])) for some in contents]
             yield pa.record_batch({"range_no": range_nos[first:end], "parcel": parcels})
 
     def _unpacked(self, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:

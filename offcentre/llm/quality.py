@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
-from offcentre.llm.arrays import covered, mix, owners, ranges, sums, window_hashes
+from offcentre.llm.arrays import changes, covered, mix, owners, ranges, sums, window_hashes
 from offcentre.llm.frames import identity, stored, unused_name
 from offcentre.llm.kneser_ney import NgramModel, fit_ngrams, score_texts
 from offcentre.llm.near_duplicates import Similarity, group_roots
-from offcentre.llm.texts import Texts, byte_set, struct_array, text_function
+from offcentre.llm.texts import Spans, Texts, byte_set, struct_array, text_function
 from offcentre.operators.joins import Sized, lookup, matching, measured, not_matching
 from offcentre.sources.local import small_table
 
@@ -172,6 +172,12 @@ def _with_median(scored: DataFrame, value: Column, name: str, rules: QualityRule
     return scored.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("language")), "left").drop("language")
 
 
+def _occurs_twice(hashes: np.ndarray) -> np.ndarray:
+    """Flag every hash that has an equal. Sorting finds the few that do, and only those go into a hash table."""
+    ordered = np.sort(hashes)
+    return pd.Index(hashes).isin(ordered[~changes(ordered)])
+
+
 def _statistics(strings: pa.Array) -> pa.StructArray:
     texts = Texts.of(strings)
     words, lines = texts.words(), texts.words(_LINE_BYTES)
@@ -181,16 +187,19 @@ def _statistics(strings: pa.Array) -> pa.StructArray:
 
     # Adding a hash of the text's number keeps equal lines and windows of different texts apart.
     salts = mix(np.arange(len(strings)))
+    # Only a line that is as long as another of its text can equal one.
+    alike = np.flatnonzero(_occurs_twice(mix(lines.ends - lines.starts) + salts[owners(lines.counts)]))
+    lines = Spans(lines.starts[alike], lines.ends[alike], np.searchsorted(alike, lines.offsets))
     has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
     is_seen = pd.Index(texts.hashes(lines) + salts[owners(lines.counts)]).duplicated()
     n_windows = np.maximum(words.counts - _REPEAT_WORDS + 1, 0)
     starts = ranges(words.offsets[:-1], n_windows)
     windows = window_hashes(texts.hashes(words), _REPEAT_WORDS)[starts]
-    repeated = starts[pd.Index(windows + salts.repeat(n_windows)).duplicated(keep=False)]
+    repeated = starts[_occurs_twice(windows + salts.repeat(n_windows))]
     return struct_array(
         n_words=words.counts,
         word_chars=sums(words.ends - words.starts, words.offsets) - per_text(texts.data & 0xC0 == 0x80),
-        n_symbols=per_text(_SYMBOL_BYTES.take(texts.data)),
+        n_symbols=per_text(texts.translated(_SYMBOL_BYTES)),
         n_dup_lines=sums(has_word & is_seen, lines.offsets),
         n_repeat_words=sums(covered(repeated, repeated + _REPEAT_WORDS, len(words.starts)), words.offsets),
         n_tokens=np.maximum(texts.words(_TOKEN_BYTES).counts, 1),

@@ -62,9 +62,13 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(self.data))]
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
+    def translated(self, table: np.ndarray) -> np.ndarray:
+        """Look up every byte in a table of 256 bytes or flags. The result is read-only."""
+        return np.frombuffer(self.data.tobytes().translate(table.tobytes()), table.dtype)
+
     def words(self, word_bytes: np.ndarray = _WORD_BYTES) -> Spans:
         """Find the longest runs of ``word_bytes`` in each text; by default, of anything but ASCII white space."""
-        inside = word_bytes.take(self.data)
+        inside = self.translated(word_bytes)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
@@ -77,12 +81,18 @@ class Texts:
         return np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 
     def hashes(self, spans: Spans) -> np.ndarray:
-        """Return a 64-bit hash of the bytes of each span."""
-        n_blocks = (spans.ends - spans.starts + 7) >> 3
-        places = np.repeat(spans.starts, n_blocks) + 8 * ranges(0, n_blocks)
-        n_left = np.repeat(spans.ends, n_blocks) - places
-        blocks = self.eights()[places] & _LOW_BYTES.take(n_left, mode="clip")
-        return mix(sums(mix(blocks + n_left.view(np.uint64) * GOLDEN), offsets_of(n_blocks)))
+        """Return a 64-bit hash of the bytes of each span. No span may be empty."""
+        eights, lengths = self.eights(), spans.ends - spans.starts
+
+        def blocks(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            return mix((eights[places] & _LOW_BYTES.take(n_left, mode="clip")) + n_left.view(np.uint64) * GOLDEN)
+
+        # Most words end within their first eight bytes.
+        totals, long = blocks(spans.starts, lengths), np.flatnonzero(lengths > 8)
+        n_more = (lengths[long] - 1) >> 3
+        places = spans.starts[long].repeat(n_more) + 8 * ranges(1, n_more)
+        totals[long] += sums(blocks(places, spans.ends[long].repeat(n_more) - places), offsets_of(n_more))
+        return mix(totals)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
