@@ -11,18 +11,19 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offcentre.functions.names import column
 from offcentre.llm import parcels
-from offcentre.llm.arrays import offsets_of, ranges, sums
+from offcentre.llm.arrays import mix, offsets_of, ranges, sums
 from offcentre.llm.components import connected_components
 from offcentre.llm.frames import stored, unused_name
 from offcentre.llm.hamming_index import HammingIndex
@@ -38,6 +39,10 @@ SLICE_DOCUMENTS = 250
 # Text that is hashed at once: its shingles stay in a processor's cache for all the MinHash orders.
 _HASHED_BYTES = 1 << 18
 
+# Occurrences of MinHash values. An id can be a hash, which does not compress and takes more room than the value.
+# So their ``doc_id`` is a running number of the text, and only one more record per text has its ``real_id``.
+_MINIMA = replace(parcels.OCCURRENCES, record=np.dtype([*parcels.OCCURRENCE.descr, ("real_id", "i8")]))
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -126,14 +131,16 @@ def group_roots(docs: DataFrame, similarity: Similarity, id_column: str, text_co
 def _signed_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Store the documents that could be within the radius of another, with a row number and their signature."""
     index = similarity.index
-    recurring = parcels.OCCURRENCES.run(
+    recurring = _MINIMA.run(
         texts.withColumn("variant", F.lit(0)),
         partial(_minimum_occurrences, similarity),
-        texts.count() * index.n_symbols,
-        lambda occurrences: pa.record_batch({"doc_id": parcels.recurring(occurrences)["doc_id"].copy()}),
-        "doc_id long",
+        texts.count() * (index.n_symbols + 1),
+        _recurring_minima,
+        "text_no long, real_id long",
     )
-    enough = recurring.groupBy("doc_id").count().where(F.col("count") >= index.n_symbols - index.radius)
+    # Each text has one record with its id. Its others have 0 there, and each stands for a value that recurs.
+    by_text = recurring.groupBy("text_no").agg(F.sum("real_id").alias("doc_id"), (F.count("*") - 1).alias("n_values"))
+    enough = by_text.where(F.col("n_values") >= index.n_symbols - index.radius)
     candidates = measured(stored(enough.select("doc_id"), "candidates"))
     signed = texts.join(candidates.for_join(), "doc_id", "left_semi").mapInArrow(
         partial(_sign, similarity), "doc_id long, text string, n_shingles long, fingerprint binary, signature binary"
@@ -142,11 +149,25 @@ def _signed_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _minimum_occurrences(similarity: Similarity, batches: Batches) -> Iterator[np.ndarray]:
+    """Give every text a record per MinHash value, and one for its id, which is always passed on as it weighs 0.
+
+    Texts arrive sorted, so a task that runs again numbers them alike.
+    """
+    first_no = TaskContext.get().partitionId() << 32
     for docs in slices(batches, _HASHED_BYTES):
         sets = ShingleSets.of(docs["text"], similarity.shingle_words)
         keys = sets.minima(similarity.index.n_symbols).ravel() & parcels.FILTER_BITS
-        rows = np.flatnonzero(sets.sizes).repeat(similarity.index.n_symbols)
-        yield parcels.new_records(parcels.OCCURRENCE, docs, rows, key=keys, weight=1)
+        worded = np.flatnonzero(sets.sizes)
+        rows = worded.repeat(similarity.index.n_symbols)
+        yield parcels.new_records(_MINIMA.record, docs, rows, doc_id=first_no + rows, key=keys, weight=1)
+        text_nos, ids = first_no + worded, docs["doc_id"].to_numpy()[worded]
+        yield parcels.new_records(_MINIMA.record, docs, worded, doc_id=text_nos, key=mix(text_nos), real_id=ids)
+        first_no += len(docs)
+
+
+def _recurring_minima(occurrences: np.ndarray) -> pa.RecordBatch:
+    found = parcels.recurring(occurrences)
+    return pa.record_batch({"text_no": found["doc_id"].copy(), "real_id": found["real_id"].copy()})
 
 
 def _sign(similarity: Similarity, batches: Batches) -> Batches:

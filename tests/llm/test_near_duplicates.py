@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from offcentre.llm import reports, reports_sql
+from offcentre.llm import near_duplicates, reports, reports_sql
 from offcentre.llm.components import connected_components
 from offcentre.llm.hamming_index import HammingIndex
 from offcentre.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -50,6 +50,30 @@ def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_ids_that_are_hashes_are_not_shuffled_with_every_minhash_value(spark, monkeypatch, setting):
+    def weighed(parcels, *arguments):
+        n_bytes.append(parcels.selectExpr("sum(octet_length(parcel))").first()[0])
+        return deal(parcels, *arguments)
+
+    rows = [(random.Random(no).getrandbits(63), prose(no, 200)) for no in range(1500)]
+    texts = small_table(spark, rows, "doc_id long, text string").coalesce(1)
+    n_bytes, deal = [], type(texts).repartitionById
+    monkeypatch.setattr(type(texts), "repartitionById", weighed)
+    setting("spark.sql.shuffle.partitions", 100)
+    assert near_duplicates._signed_candidates(texts, Similarity()).isEmpty()
+    # The value itself takes six bytes.
+    assert 0 < sum(n_bytes) < 8 * len(rows) * Similarity().index.n_symbols
+
+
+def test_texts_keep_their_ids_across_tasks_even_if_extreme_repeated_or_null(spark):
+    ids = [0, -1, 2**63 - 1, -(2**63), 2**32, 7, 7, None]
+    rows = [(doc_id, prose(no, 100)) for no, doc_id in enumerate(ids)]
+    rows += [(0, None), (7, ""), (8, " "), (9, prose("alone", 100)), (7, prose("unshared", 100))]
+    rows += [(100 + no, edited(prose(no, 100), no, 1)) for no in range(len(ids))] + [(9, prose("alone", 100))] * 2
+    found = find_near_duplicates(documents(spark, rows).repartition(3))
+    assert in_any_order(found.collect()) == in_any_order(brute.near_duplicates(rows))
+
+
 @pytest.mark.parametrize("symbol_bits", [8, 16])
 @pytest.mark.parametrize("layout", [(), (6, 7, 2), (9, 4, 0)], ids=str)
 def test_signatures_within_the_radius_share_a_neighbourhood(spark, layout, symbol_bits):
