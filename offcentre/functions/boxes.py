Shuffle only the rows that can change a nearest specimen

Symptom: anomaly_nearest_specimen wrote and read 39 MB of shuffle to match 109019 anomalies in 0.06 GB of input.
Evidence: A random sample gave remote readings a loose search radius and outliers stretched the cells' boxes, so each anomaly went to about four cells and every distinct specimen was shuffled twice.
Fix: Half of the bounded set that tasks hold is now outlying specimens, which gives a close first answer. Small cells that cannot beat it are ruled out before their specimens are shuffled. Only lists of at most 16384 cells or regions are broadcast.
Effect: at 1 GB of input CPU 538 -> 365 s, shuffle 0.69 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.49 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 176 -> 115 MB; at 6 GB of input CPU 3254 -> 1652 s, shuffle 10.04 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 2.88 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 587 -> 302 MB; with hot keys, at 1 GB of input CPU 521 -> 429 s, shuffle 0.68 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.49 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 210 -> 115 MB.

@@ -62,6 +62,10 @@ class BoxTree:
             nodes = 2 * nodes + (queries[self.axes[nodes], each] >= self.cuts[nodes])
         return nodes - self.n_leaves
 
+    def sq_dists_to_leaves(self, queries: Block, leaves: np.ndarray) -> np.ndarray:
+        """Return the squared distance from each query to the box of the leaf given for it."""
+        return self._sq_dists_to_boxes(queries, leaves + self.n_leaves)
+
     def leaves_within(self, queries: Block, sq_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return, ordered by query, the ``(query, leaf)`` positions whose box is within the query's radius."""
         asking = np.arange(queries.shape[1])
@@ -107,11 +111,13 @@ class BoxTree:
     ) -> tuple[np.ndarray, np.ndarray]:
         asking, nodes = asking.repeat(2), 2 * nodes.repeat(2)
         nodes[1::2] += 1
-        points = queries.take(asking, axis=1)
-        closest = np.minimum(np.maximum(points, self.lows.take(nodes, axis=1)), self.highs.take(nodes, axis=1))
-        near = np.flatnonzero(_sum_of_squares(points - closest) <= sq_radii.take(asking))
+        near = np.flatnonzero(self._sq_dists_to_boxes(queries.take(asking, axis=1), nodes) <= sq_radii.take(asking))
         return asking.take(near), nodes.take(near)
 
+    def _sq_dists_to_boxes(self, points: Block, nodes: np.ndarray) -> np.ndarray:
+        closest = np.minimum(np.maximum(points, self.lows.take(nodes, axis=1)), self.highs.take(nodes, axis=1))
+        return _sum_of_squares(points - closest)
+
 
 def _keep_best(
     positions: np.ndarray, least: np.ndarray, asking: np.ndarray, tried: np.ndarray, sq_dists: np.ndarray

@@ -1,8 +1,9 @@
 """An exact nearest-neighbour join between two tables, neither of which needs to be small.
 
-A sample of the targets divides the space into cells. The nearest sampled target bounds how far a query
-must look, so the query is sent only to the cells whose true bounding box is within that bound. Crowded
-cells are split into tiles on both sides, each tile is searched in one task, and the best answer wins.
+A sample of the targets divides the space into small cells. Every task holds that sample and a bounded number of
+outlying targets, and the nearest of those is a query's first answer. Only the cells whose true bounding box is as
+near can improve on it, so only their targets are shuffled, and a query goes once to each region of such cells.
+Crowded regions are split into tiles on both sides, each tile is searched in one task, and the best answer wins.
 """
 
 from collections.abc import Iterator
@@ -10,22 +11,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from offcentre import limits
 from offcentre.functions.boxes import BoxTree
 from offcentre.functions.features import Features
-from offcentre.functions.kernels import as_block
+from offcentre.functions.kernels import Block, as_block
 from offcentre.functions.names import column
 from offcentre.operators.joins import grouped_for_heavy_work
 from offcentre.operators.ranking import top_per_group
-from offcentre.workspace import checkpointed, ship_library
+from offcentre.workspace import checkpointed, new_folder, ship_library, written
 
-_MIN_SAMPLE_ROWS = 8192
-_SAMPLE_ROWS_PER_CELL = 32
-_TILE = ("cell", "query_tile", "target_tile")
+# Distinct target vectors that every task holds. Half are drawn at random, and up to half are outliers.
+_MIN_HELD_PLACES = 8192
+_HELD_PLACES_PER_REGION = 32
+
+_CELLS_PER_REGION = 64
+_TILE = ("region", "query_tile", "target_tile")
+
+# Queries whose cells are listed at once. This bounds a task's memory even if they can rule out no cell.
+_QUERIES_PER_STEP = 128
 
 
 def nearest_targets(
@@ -41,19 +48,36 @@ def nearest_targets(
     vector = features.vector().alias("vector")
     barred_id = column(barred) if barred else F.lit(None).cast(targets.schema[target_id].dataType)
     asking = queries.select(column(query_id).alias("query_id"), vector, barred_id.alias("barred_id")).distinct()
-    # Of the targets in one place, only the first can be chosen, or the second if that one is barred.
     places = targets.select(vector, column(target_id).alias("target_id"))
-    places = checkpointed(top_per_group(places, ["vector"], [F.col("target_id")], 2 if barred else 1).drop("rank_no"))
     schema = StructType([asking.schema["query_id"], places.schema["target_id"]]).add("sq_dist", "double")
-    if not (n_places := places.count()):
+    if not (n_places := places.agg(_n_places()).first()[0]):
         nothing = (F.lit(None).cast(field.dataType) for field in schema.fields[1:])
         return asking.select("query_id", *nothing).toDF(query_id, target_id, "sq_dist")
 
-    sample, grid = _divide_space(places, n_places, features.width)
-    places = _with_cell(places, grid)
-    cells = _describe_cells(places, features.width)
-    visits = checkpointed(_with_cells_to_visit(asking, sample, _with_true_boxes(grid, cells)))
-    query_tiles, target_tiles = (grouped_for_heavy_work(side, _TILE) for side in _tiles(visits, places, cells))
+    # Of the targets in one place, only the first can be chosen, or the second if that one is barred.
+    n_per_place = 2 if barred else 1
+    sample, grid, cells_per_region = _divide_space(places, n_places, n_per_place, features.width)
+    located = written(_with_cell(places, grid), new_folder(places.sparkSession, "located-targets"))
+    # Outliers are the nearest to most remote queries, and they would stretch the boxes of their cells.
+    is_outlier = _is_outlier(located, sample.num_rows)
+    outliers = _first_in_place(located.where(is_outlier).select(places.columns), n_per_place).toArrow()
+    # A sampled outlier is held only once, or its second copy could not be barred.
+    sample = sample.filter(_positions(sample["target_id"], outliers) < 0).cast(outliers.schema)
+    held = pa.concat_tables([outliers, sample]).sort_by("target_id")
+    others = located.where(~is_outlier)
+    grid = _with_true_boxes(grid, _describe_cells(others, features.width))
+    planned = checkpointed(_with_cells_to_visit(asking, held, places.schema["target_id"], grid))
+
+    def region_of(cell: Column) -> Column:
+        return F.floor(cell / cells_per_region)
+
+    regions = F.array_distinct(F.transform("cells", region_of))
+    visits = planned.select(*asking.columns, "sq_reach", F.explode(regions).alias("region"))
+    # There are at most SEARCH_CELLS cells. Targets in those that no query visits stop here, before any shuffle.
+    visited = others.join(F.broadcast(planned.select(F.explode("cells").alias("cell")).distinct()), "cell", "left_semi")
+    visited = visited.select(*places.columns, region_of(F.col("cell")).alias("region"))
+    sides = _tiles(visits, checkpointed(_first_in_place(visited, n_per_place)))
+    query_tiles, target_tiles = (grouped_for_heavy_work(side, _TILE) for side in sides)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found, sq_dists = np.full(asked.num_rows, -1), asked["sq_reach"].to_numpy()
@@ -67,7 +91,8 @@ def nearest_targets(
         return pa.table(answers, schema.names)
 
     best = F.min(F.struct("sq_dist", "target_id"))
-    answers = query_tiles.cogroup(target_tiles).applyInArrow(search, schema)
+    first_answers = planned.where("is_answered").select("query_id", "target_id", "sq_reach")
+    answers = query_tiles.cogroup(target_tiles).applyInArrow(search, schema).union(first_answers)
     winners = answers.groupBy("query_id").agg(best["target_id"], best["sq_dist"])
     return winners.toDF(query_id, target_id, "sq_dist")
 
@@ -77,32 +102,57 @@ def _positions(ids: pa.Array | pa.ChunkedArray, targets: pa.Table) -> np.ndarray
     return pc.index_in(ids, targets["target_id"], skip_nulls=True).fill_null(-1).to_numpy()
 
 
-def _divide_space(places: DataFrame, n_places: int, width: int) -> tuple[pa.Table, BoxTree]:
-    """Return a sample of the targets, bounded by the number of cells, and a tree with a leaf per cell."""
+def _n_places() -> Column:
+    """About how many distinct vectors there are. The estimate only sizes the search, and changes no answer."""
+    return F.approx_count_distinct(F.xxhash64("vector"))
+
+
+def _first_in_place(places: DataFrame, n: int) -> DataFrame:
+    return top_per_group(places, ["vector"], [F.col("target_id")], n).drop("rank_no")
+
+
+def _divide_space(places: DataFrame, n_places: int, n_per_place: int, width: int) -> tuple[pa.Table, BoxTree, int]:
+    """Return a bounded sample of the targets, a tree with a leaf per cell, and how many adjacent cells are a region."""
     parallelism = places.sparkSession.sparkContext.defaultParallelism
-    n_cells = min(limits.SEARCH_CELLS, max(2 * parallelism, 4 * n_places // limits.SEARCH_TILE_ROWS))
-    fraction = min(1.0, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells) / n_places)
-    sample = places.sample(fraction, seed=0).toArrow()
-    return sample, BoxTree.of(as_block(sample["vector"], width), max_leaves=n_cells)
+    n_regions = min(limits.SEARCH_CELLS, max(2 * parallelism, 4 * n_places // limits.SEARCH_TILE_ROWS))
+    n_sampled = max(_MIN_HELD_PLACES, _HELD_PLACES_PER_REGION * n_regions) // 2
+    # Drawn by hash, a place has the same chance however many targets it holds.
+    is_sampled = F.pmod(F.xxhash64("vector"), F.lit(n_places)) < n_sampled
+    sample = _first_in_place(places.where(is_sampled), n_per_place).toArrow()
+    n_cells = min(limits.SEARCH_CELLS, _CELLS_PER_REGION * n_regions)
+    grid = BoxTree.of(as_block(sample["vector"], width), max_leaves=n_cells)
+    return sample, grid, max(1, grid.n_leaves >> (n_regions - 1).bit_length())
 
 
 def _with_cell(places: DataFrame, grid: BoxTree) -> DataFrame:
-    @F.arrow_udf("bigint")
+    """Add the ``cell``, and as ``remoteness`` the magnitude of the gap to its sampled box, or null inside that."""
+
+    @F.arrow_udf("cell bigint, sq_gap double")
     def locate(vectors: pa.Array) -> pa.Array:
-        return pa.array(grid.leaf_of(as_block(vectors, len(grid.lows))))
+        block = as_block(vectors, len(grid.lows))
+        cells = grid.leaf_of(block)
+        return pa.StructArray.from_arrays([cells, grid.sq_dists_to_leaves(block, cells)], ["cell", "sq_gap"])
+
+    # Marked so that the function is not evaluated once for each field.
+    located = places.withColumn("location", locate.asNondeterministic()("vector"))
+    return located.select(*places.columns, "location.cell", F.floor(F.log2("location.sq_gap")).alias("remoteness"))
 
-    # Marked so that the null check of a later join does not evaluate the function a second time.
-    return places.withColumn("cell", locate.asNondeterministic()("vector"))
+
+def _is_outlier(located: DataFrame, n_places: int) -> Column:
+    """Flag the targets above the least remoteness that about ``n_places`` places exceed at most."""
+    remoteness, n_outliers = F.col("remoteness"), 0
+    histogram = located.where(remoteness.isNotNull()).groupBy(remoteness).agg(_n_places()).collect()
+    for level, n_more in sorted(histogram, reverse=True):
+        n_outliers += n_more
+        if n_outliers > n_places:
+            return remoteness.isNotNull() & (remoteness > level)
+    return remoteness.isNotNull()
 
 
 def _describe_cells(places: DataFrame, width: int) -> DataFrame:
     coordinates = [F.col("vector")[position] for position in range(width)]
-    return checkpointed(
-        places.groupBy("cell").agg(
-            F.count("*").alias("n_targets"),
-            F.array(*map(F.min, coordinates)).alias("low"),
-            F.array(*map(F.max, coordinates)).alias("high"),
-        )
+    return places.groupBy("cell").agg(
+        F.array(*map(F.min, coordinates)).alias("low"), F.array(*map(F.max, coordinates)).alias("high")
     )
 
 
@@ -114,37 +164,49 @@ def _with_true_boxes(grid: BoxTree, cells: DataFrame) -> BoxTree:
     return grid.with_boxes(lows, highs)
 
 
-def _with_cells_to_visit(asking: DataFrame, sample: pa.Table, grid: BoxTree) -> DataFrame:
-    """Repeat each query for every ``cell`` within its ``sq_reach``, the bound that the sample gives."""
+def _with_cells_to_visit(asking: DataFrame, held: pa.Table, target_id: StructField, grid: BoxTree) -> DataFrame:
+    """Add the nearest held ``target_id``, its squared distance as ``sq_reach``, and the ``cells`` within that.
+
+    ``is_answered`` is false, and the reach infinite, if no held target may be chosen.
+    """
+    fields = StructType([target_id, *StructType.fromDDL("is_answered boolean, sq_reach double, cells array<int>")])
+
+    def cells_within(block: Block, sq_reach: np.ndarray) -> Iterator[pa.Array]:
+        for first in range(0, len(sq_reach), _QUERIES_PER_STEP):
+            some = slice(first, first + _QUERIES_PER_STEP)
+            visitors, cells = grid.leaves_within(block[:, some], sq_reach[some])
+            offsets = visitors.searchsorted(np.arange(len(sq_reach[some]) + 1))
+            yield pa.ListArray.from_arrays(offsets, cells.astype(np.int32))
 
-    @F.arrow_udf("sq_reach double, cells array<bigint>")
+    @F.arrow_udf(fields)
     def plan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sampled = BoxTree.of(as_block(sample["vector"], len(grid.lows)))
+        tree, ids = BoxTree.of(as_block(held["vector"], len(grid.lows))), held["target_id"].combine_chunks()
         for vectors, barred_ids in batches:
             block = as_block(vectors, len(grid.lows))
-            _, sq_reach = sampled.nearest(block, barred=_positions(barred_ids, sample))
-            visitors, cells = grid.leaves_within(block, sq_reach)
-            lists = pa.ListArray.from_arrays(visitors.searchsorted(np.arange(len(vectors) + 1)), cells)
-            yield pa.StructArray.from_arrays([pa.array(sq_reach), lists], ["sq_reach", "cells"])
+            found, sq_reach = tree.nearest(block, barred=_positions(barred_ids, held))
+            nearest = ids.take(pa.array(found, mask=found < 0))
+            cells = pa.concat_arrays(list(cells_within(block, sq_reach)))
+            yield pa.StructArray.from_arrays([nearest, found >= 0, sq_reach, cells], fields.names)
 
     planned = asking.withColumn("plan", plan.asNondeterministic()("vector", "barred_id"))
-    return planned.select(*asking.columns, "plan.sq_reach", F.explode("plan.cells").alias("cell"))
+    return planned.select(*asking.columns, "plan.*")
 
 
-def _tiles(visits: DataFrame, places: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Salt both sides of each cell, so that every query meets every target of the cell in one tile."""
-    sizes = visits.groupBy("cell").count().join(cells, "cell")
+def _tiles(visits: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Salt both sides of each region, so that every query meets every target of the region in one tile."""
+    n_targets = places.groupBy("region").agg(F.count("*").alias("n_targets"))
+    sizes = visits.groupBy("region").count().join(n_targets, "region")
     layout = checkpointed(
         sizes.select(
-            "cell",
+            "region",
             F.ceil(F.col("count") / limits.SEARCH_TILE_ROWS).alias("n_query_tiles"),
             F.ceil(F.col("n_targets") / limits.SEARCH_TILE_ROWS).alias("n_target_tiles"),
         )
     )
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The layout has at most SEARCH_CELLS rows. Targets in cells that no query visits stop here.
-        return rows.join(F.broadcast(layout), "cell").select(
+        # The layout has at most SEARCH_CELLS rows.
+        return rows.join(F.broadcast(layout), "region").select(
             *rows.columns,
             F.pmod(F.xxhash64(f"{own}_id"), F.col(f"n_{own}_tiles")).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}_tiles") - 1)).alias(f"{other}_tile"),
