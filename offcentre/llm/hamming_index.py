@@ -10,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offcentre.llm.arrays import GOLDEN, mix
@@ -72,7 +72,8 @@ class HammingIndex:
         """Group the rows of ``row_no`` and ``signature`` so that any two within the radius share a ``pivot``.
 
         The pivot of a key is the least row that has it. Similar rows share many keys but few pivots, so they
-        are grouped only a few times, and no pairs are formed. Rows that share no key are left out.
+        are grouped only a few times, and no pairs are formed. Rows that share no key are left out, and so is
+        a group that lies wholly within its rows' first one.
         """
 
         @F.arrow_udf("array<long>")
@@ -84,4 +85,12 @@ class HammingIndex:
         buckets = entries.groupBy("key").agg(F.min("row_no").alias("pivot"), F.count("*").alias("n_rows"))
         # Stored, the buckets are a plain side of the join, in which adaptive execution can split a hot key.
         shared = stored(buckets.where(F.col("n_rows") > 1).drop("n_rows"), "shared-keys")
-        return entries.join(shared.hint("merge"), "key").select("pivot", "row_no").distinct()
+        return _without_enclosed(entries.join(shared.hint("merge"), "key").select("pivot", "row_no").distinct())
+
+
+def _without_enclosed(members: DataFrame) -> DataFrame:
+    """Drop each neighbourhood whose rows all have the same, lesser pivot as their least, and so meet there anyway."""
+    members = stored(members.withColumn("least", F.min("pivot").over(Window.partitionBy("row_no"))), "pivots")
+    is_enclosed = (F.min("least") == F.max("least")) & (F.max("least") < F.col("pivot"))
+    enclosed = members.groupBy("pivot").agg(is_enclosed.alias("is_enclosed")).where("is_enclosed").select("pivot")
+    return members.drop("least").join(stored(enclosed, "enclosed-pivots").hint("merge"), "pivot", "left_anti")

@@ -90,6 +90,16 @@ def test_signatures_within_the_radius_share_a_neighbourhood(spark, layout, symbo
     assert sorted(index.neighbourhoods(signed).collect()) == [(no - no % 2, no) for no in range(80)]
 
 
+def test_a_neighbourhood_is_left_out_only_if_all_its_rows_meet_in_another(spark):
+    index = HammingIndex(n_chunks=2, chunk_symbols=1, chunk_errors=0, symbol_bits=8)
+    family, chain = [(1, 1), (1, 2), (1, 2)], [(3, 3), (3, 4), (5, 4)]
+    bridged_pairs = [(6, 6), (7, 7), (6, 8), (7, 8)]
+    ship_library(spark)
+    signed = small_table(spark, enumerate(map(bytes, family + chain + bridged_pairs)), "row_no long, signature binary")
+    groups = [[0, 1, 2], [3, 4], [4, 5], [6, 8], [7, 9], [8, 9]]
+    assert sorted(index.neighbourhoods(signed).collect()) == [(rows[0], row) for rows in groups for row in rows]
+
+
 def test_an_index_must_reach_the_threshold():
     assert Similarity().miss_chance < 3e-5
     assert Similarity(min_percent=80).miss_chance < 1e-8
